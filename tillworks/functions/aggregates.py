@@ -1,0 +1,14 @@
+"""Aggregates shared by the reports."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def sum_if(condition: Column, value: Column | str) -> Column:
+    """The sum of ``value`` over a group's rows that meet ``condition``; 0 if none does."""
+    return F.sum(F.when(condition, F.col(value) if isinstance(value, str) else value).otherwise(0))
+
+
+def or_zero(column: str) -> Column:
+    """A measure that an outer join may have left null, as 0 and under its own name."""
+    return F.coalesce(column, F.lit(0)).alias(column)
