@@ -57,8 +57,8 @@ def read_rows(folder, table: str) -> list[SimpleNamespace]:
 
 def run_sql(folder, sql: str) -> pa.Table:
     with duckdb.connect() as database:
-        for table in TABLES:
-            database.register(table, pq.read_table(Path(folder) / f"{table}.parquet"))
+        for path in (path for path in Path(folder).iterdir() if path.stem in TABLES):
+            database.register(path.stem, pq.read_table(path))
         return pa.table(database.sql(sql))
 
 

@@ -48,7 +48,7 @@ def taste_groups(bought: DataFrame) -> DataFrame:
         factors.select("id", array_to_vector("features").alias("factors"))
     )
     points = materialize(points.drop("factors"))
-    groups = KMeans(k=TASTE_GROUPS, maxIter=15, tol=0.01, predictionCol="group", seed=1).fit(points).transform(points)
+    groups = KMeans(k=TASTE_GROUPS, maxIter=15, tol=0.01, predictionCol="group", solver="row", seed=1).fit(points).transform(points)
     return bought.select("email").distinct().join(groups, F.hash("email") == F.col("id")).select("email", "group")
 
 

@@ -30,7 +30,7 @@ def segment_customers(shop: Shop, segments: int = 5) -> DataFrame:
     standardized = ((log - mean) / (spread or 1.0) for log, mean, spread in zip(logs, means, spreads))
     points = customers.withColumn("features", array_to_vector(F.array(*standardized)))
 
-    model = KMeans(k=segments, maxIter=100, tol=0.01, seed=1).fit(points)
+    model = KMeans(k=segments, maxIter=100, tol=0.01, solver="row", seed=1).fit(points)
     spending = [centre[-1] for centre in model.clusterCenters()]
     by_spending = sorted(range(len(spending)), key=spending.__getitem__)
     segment = F.array_position(F.lit(by_spending), F.col("prediction")) - 1

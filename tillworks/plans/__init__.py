@@ -8,3 +8,183 @@ A job that publishes also takes ``output_dir``; without one it uses a new folder
 given, so a log can be applied slice by slice to the same output. Requests that the output has
 already seen are skipped.
 """
+
+from tillworks.plans.accounts import (
+    access_audit,
+    account_log_replay,
+    account_state_merge,
+    delete_accounts,
+    failed_login_bursts,
+    login_audit,
+    register_accounts,
+    revived_token_accesses,
+)
+from tillworks.plans.catalog import (
+    approx_lookalike_products,
+    catalog_category_upsert,
+    catalog_duplicate_names,
+    catalog_file_records,
+    catalog_import,
+    catalog_new_links,
+    catalog_new_products,
+    catalog_record_errors,
+    catalog_upload_precheck,
+    product_category_lists,
+)
+from tillworks.plans.closing import shop_batch_close, snapshot_export
+from tillworks.plans.customers import (
+    approx_active_users,
+    customer_cohort_retention,
+    customer_sessions,
+    customer_value_summary,
+    orders_without_account,
+    search_to_order_attribution,
+    wallet_linked_customers,
+)
+from tillworks.plans.database import order_database_append, shop_database_extract
+from tillworks.plans.lifecycle import (
+    apply_deliveries,
+    apply_payments,
+    apply_pickups,
+    commands_on_foreign_orders,
+    delivery_lead_times,
+    open_order_aging,
+    order_command_precheck,
+    order_lifecycle_replay,
+    order_stage_history,
+    order_state_merge,
+)
+from tillworks.plans.money import courier_earnings, escrow_daily_ledger, order_settlement
+from tillworks.plans.orders import (
+    customer_order_headers,
+    order_history_export,
+    order_intake,
+    order_invoice_lines,
+    order_item_errors,
+    order_new_lines,
+    order_request_items,
+    orders_to_deliver,
+)
+from tillworks.plans.predictions import (
+    category_demand_forecast,
+    category_suggestions,
+    customer_segments,
+    delivery_time_estimates,
+    product_recommendations,
+    suspicious_account_scores,
+    unpaid_order_risk,
+)
+from tillworks.plans.quality import (
+    escrow_reconciliation,
+    order_total_reconciliation,
+    rejection_summary,
+    request_log_compaction,
+    shop_integrity_check,
+)
+from tillworks.plans.reports import (
+    category_order_facts,
+    category_statistics_report,
+    product_order_facts,
+    product_statistics_refresh,
+    product_statistics_report,
+)
+from tillworks.plans.sales import (
+    approx_best_sellers,
+    approx_category_buyers,
+    approx_order_value_quantiles,
+    category_rank_by_month,
+    category_sales_rollup,
+    frequent_product_sets,
+    idle_products,
+    product_copurchase_rank,
+    product_demand_trend,
+    product_revenue_classes,
+    products_bought_together,
+    top_products_per_category,
+)
+from tillworks.plans.search import category_search, product_search, searches_without_products
+
+__all__ = [
+    "access_audit",
+    "account_log_replay",
+    "account_state_merge",
+    "apply_deliveries",
+    "apply_payments",
+    "apply_pickups",
+    "approx_active_users",
+    "approx_best_sellers",
+    "approx_category_buyers",
+    "approx_lookalike_products",
+    "approx_order_value_quantiles",
+    "catalog_category_upsert",
+    "catalog_duplicate_names",
+    "catalog_file_records",
+    "catalog_import",
+    "catalog_new_links",
+    "catalog_new_products",
+    "catalog_record_errors",
+    "catalog_upload_precheck",
+    "category_demand_forecast",
+    "category_order_facts",
+    "category_rank_by_month",
+    "category_sales_rollup",
+    "category_search",
+    "category_statistics_report",
+    "category_suggestions",
+    "commands_on_foreign_orders",
+    "courier_earnings",
+    "customer_cohort_retention",
+    "customer_order_headers",
+    "customer_segments",
+    "customer_sessions",
+    "customer_value_summary",
+    "delete_accounts",
+    "delivery_lead_times",
+    "delivery_time_estimates",
+    "escrow_daily_ledger",
+    "escrow_reconciliation",
+    "failed_login_bursts",
+    "frequent_product_sets",
+    "idle_products",
+    "login_audit",
+    "open_order_aging",
+    "order_command_precheck",
+    "order_database_append",
+    "order_history_export",
+    "order_intake",
+    "order_invoice_lines",
+    "order_item_errors",
+    "order_lifecycle_replay",
+    "order_new_lines",
+    "order_request_items",
+    "order_settlement",
+    "order_stage_history",
+    "order_state_merge",
+    "order_total_reconciliation",
+    "orders_to_deliver",
+    "orders_without_account",
+    "product_category_lists",
+    "product_copurchase_rank",
+    "product_demand_trend",
+    "product_order_facts",
+    "product_recommendations",
+    "product_revenue_classes",
+    "product_search",
+    "product_statistics_refresh",
+    "product_statistics_report",
+    "products_bought_together",
+    "register_accounts",
+    "rejection_summary",
+    "request_log_compaction",
+    "revived_token_accesses",
+    "search_to_order_attribution",
+    "searches_without_products",
+    "shop_batch_close",
+    "shop_database_extract",
+    "shop_integrity_check",
+    "snapshot_export",
+    "suspicious_account_scores",
+    "top_products_per_category",
+    "unpaid_order_risk",
+    "wallet_linked_customers",
+]

@@ -23,7 +23,7 @@ def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
         missing -= {column.lower() for column in spark.read.parquet(path).columns}
     if missing:
         raise SchemaError(f"{path} lacks the columns {sorted(missing)}")
-    return rows
+    return rows.select(*TABLES[table])
 
 
 def largest_id(rows: DataFrame) -> int | None:

@@ -4,3 +4,25 @@ Each micro-batch goes through the same operators as the batch jobs and is commit
 of the output folder, state included. Keeping state in those tables, rather than in a per-key state
 function, lets a hot order or email be spread over many tasks.
 """
+
+from tillworks.streaming.access import access_guard_stream, search_trends_stream
+from tillworks.streaming.catalog import catalog_import_stream
+from tillworks.streaming.orders import (
+    order_intake_stream,
+    order_lifecycle_stream,
+    order_state_late_stream,
+    overdue_pickups_stream,
+)
+from tillworks.streaming.reports import category_ranking_stream, product_statistics_stream
+
+__all__ = [
+    "access_guard_stream",
+    "catalog_import_stream",
+    "category_ranking_stream",
+    "order_intake_stream",
+    "order_lifecycle_stream",
+    "order_state_late_stream",
+    "overdue_pickups_stream",
+    "product_statistics_stream",
+    "search_trends_stream",
+]
