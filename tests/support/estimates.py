@@ -127,7 +127,7 @@ def unpaid_order_risk(shop, rows):
     unpaid, paid = (np.sort([risk for _, outcome, risk in rows if outcome == side]) for side in (True, False))
     auc = (np.searchsorted(paid, unpaid, "left") + np.searchsorted(paid, unpaid, "right")).mean() / 2 / len(paid)
     assert auc >= 0.6
-    return auc
+    return (auc,)
 
 
 def customer_segments(shop, rows):
