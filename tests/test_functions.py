@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.checks import is_email
 from tillworks.functions.csv_text import split_fields, split_records, unquote
-from tillworks.functions.json_values import member, positive_integer, with_parsed_body
+from tillworks.functions.json_values import positive_integer, with_parsed_body
 from tillworks.functions.money import parse_price, payout
 from tillworks.functions.patterns import literal_runs, term_regex
 from tillworks.functions.wallets import is_address, wallet
@@ -62,8 +62,8 @@ def test_json_integers_and_absent_keys(spark):
     wanted |= {'{"id": "x", "id": 3}': (True, 3), ' {"\\u0069d"\n:4} ': (True, 4)}
     without_id = [None, "", '{"ID": 1}', '{"x": {"id": 1}}', '[{"id": 1}]', '{"id": 1} x', '{"id": 1},1] ', "{'id': 1}"]
     wanted |= dict.fromkeys(without_id, (False, None))
-    parsed = with_parsed_body(spark.createDataFrame([(body,) for body in wanted], "body string"))
-    value = member("json", "id")
+    parsed = with_parsed_body(spark.createDataFrame([(body,) for body in wanted], "body string"), "struct<id: variant>")
+    value = F.col("json.id")
     assert dict(parsed.select("body", F.struct(value.isNotNull(), positive_integer(value))).collect()) == wanted
 
 

@@ -10,28 +10,22 @@ from pyspark.sql import functions as F
 from tillworks.session import prepare
 
 
-def with_parsed_body(requests: DataFrame) -> DataFrame:
-    """Add ``json``: the ``body`` column as a variant, null unless it is exactly one JSON value."""
+def with_parsed_body(requests: DataFrame, shape: str) -> DataFrame:
+    """Add ``json``: the ``body`` column as the struct ``shape``, null unless it is exactly one JSON object.
+
+    A part that does not fit its declared shape is null and spoils nothing else. A ``variant``
+    field fits any value, JSON null included, so it is null only if its key is absent.
+    """
     prepare(requests.sparkSession)
     # Spark stops reading after the first value. Wrapping the body in a list that must end with
     # the body's own hash exposes any text that follows that value.
     seal = F.xxhash64("body")
     wrapped = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(","), seal.cast("string"), F.lit("]")))
     intact = F.try_variant_get("json", "$[1]", "bigint") == seal
-    value = F.when(intact, F.try_variant_get("json", "$[0]", "variant"))
+    value = F.when(intact, F.try_variant_get("json", "$[0]", shape))
     return requests.withColumn("json", wrapped).withColumn("json", value)
 
 
-def member(value: Column | str, key: str) -> Column:
-    """The value under ``key``; SQL null only if the key is absent or ``value`` is no object."""
-    return F.try_variant_get(value, f"$.{key}", "variant")
-
-
-def elements(value: Column | str, key: str) -> Column:
-    """The list under ``key``; null if there is none."""
-    return F.try_variant_get(value, f"$.{key}", "array<variant>")
-
-
 def positive_integer(value: Column) -> Column:
     """The value if it is a JSON integer from 1 to 2^63-1, else null."""
     number = value.try_cast("bigint")

@@ -20,7 +20,7 @@ PRIOR_TRIPS = 1
 
 def with_load(trips: DataFrame, order_lines: DataFrame) -> DataFrame:
     """Add ``load``, which rises from 0 towards 1 with the order's number of lines."""
-    sizes = order_lines.join(trips, "order_id", "left_semi").groupBy("order_id").count()
+    sizes = order_lines.groupBy("order_id").count()
     return trips.join(sizes, "order_id", "left").withColumn("load", or_zero("count") / (or_zero("count") + 10)).drop("count")
 
 

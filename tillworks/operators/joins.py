@@ -3,15 +3,18 @@
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def lookup(rows: DataFrame, summary: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
-    """Join ``rows`` to a ``summary`` that was just aggregated by the join key.
+    """Join ``rows``, which may have a hot key, to a ``summary`` that was just grouped or joined by that key.
 
-    Adaptive execution splits a hot key only if both sides come straight from a shuffle. An
-    aggregate that is already partitioned by the key has none, so it is given one here.
+    Adaptive execution splits a hot key only if both sides come straight from a shuffle, and Spark
+    does not shuffle a side that it knows to be partitioned by the key. Passing the key through
+    ``greatest`` leaves its value alone but makes Spark forget that. A broadcast join pays nothing.
     """
-    return rows.join(summary.hint("rebalance"), on, how)
+    keys = [on] if isinstance(on, str) else on
+    return rows.join(summary.withColumns({key: F.greatest(key, key) for key in keys}), on, how)
 
 
 def stack(*parts: DataFrame) -> DataFrame:

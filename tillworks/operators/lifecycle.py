@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.checks import accepted, first_failure
-from tillworks.functions.json_values import as_text, is_absent_or_empty, member, positive_integer, with_parsed_body
+from tillworks.functions.json_values import as_text, is_absent_or_empty, positive_integer, with_parsed_body
 from tillworks.functions.money import amount_due
 from tillworks.functions.wallets import ZERO_ADDRESS, courier_wallet, is_address, stored_address, wallet
 from tillworks.operators.joins import lookup, stack
@@ -50,6 +50,8 @@ STATE = [
     "changed_at",
 ]
 
+_BODY = "struct<id: variant, address: variant, keys: variant, passphrase: variant>"
+
 
 def parse_commands(commands: DataFrame, kinds: tuple[str, ...] = COMMAND_KINDS) -> DataFrame:
     """One row per distinct command of the given kinds, with everything that its body decides.
@@ -57,15 +59,15 @@ def parse_commands(commands: DataFrame, kinds: tuple[str, ...] = COMMAND_KINDS)
     ``field_fault`` is the message for a missing or malformed field other than the id. ``wallet``
     is the courier's address for a pick-up, and the signer's otherwise. Keys are not carried along.
     """
-    parsed = with_parsed_body(commands.where(F.col("kind").isin(*kinds))).withColumns(
-        {key: member("json", key) for key in ("id", "address", "keys", "passphrase")}
+    parsed = with_parsed_body(commands.where(F.col("kind").isin(*kinds)), _BODY)
+    picks_up, order_id, address = F.col("kind") == PICK_UP, F.col("json.id"), F.col("json.address")
+    address_fault = first_failure(
+        (is_absent_or_empty(address), NO_ADDRESS),
+        (~is_address(as_text(address)), BAD_ADDRESS),
     )
-    picks_up = F.col("kind") == PICK_UP
-    address = F.col("address")
-    address_fault = first_failure((is_absent_or_empty(address), NO_ADDRESS), (~is_address(as_text(address)), BAD_ADDRESS))
     signature_fault = first_failure(
-        (is_absent_or_empty(F.col("keys")), NO_KEYS),
-        (is_absent_or_empty(F.col("passphrase")), NO_PASSPHRASE),
+        (is_absent_or_empty(F.col("json.keys")), NO_KEYS),
+        (is_absent_or_empty(F.col("json.passphrase")), NO_PASSPHRASE),
         (F.col("signer").isNull(), BAD_CREDENTIALS),
     )
     return parsed.select(
@@ -73,8 +75,8 @@ def parse_commands(commands: DataFrame, kinds: tuple[str, ...] = COMMAND_KINDS)
         "ts",
         "kind",
         "email",
-        F.col("id").isNotNull().alias("has_id"),
-        positive_integer(F.col("id")).alias("order_id"),
+        order_id.isNotNull().alias("has_id"),
+        positive_integer(order_id).alias("order_id"),
         F.when(picks_up, address_fault).otherwise(signature_fault).alias("field_fault"),
         wallet(F.when(picks_up, as_text(address)).otherwise(F.col("signer"))).alias("wallet"),
     ).distinct()

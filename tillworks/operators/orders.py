@@ -109,7 +109,7 @@ def category_order_facts(shop: Shop) -> DataFrame:
     )
     unsold = lookup(placed, lines(shop).select("product_id").distinct(), "product_id", "left_anti")
     unlinked = categories.join(links.select("category_id").distinct(), "category_id", "left_anti")
-    return stack(sales.join(placed, "product_id"), unsold, unlinked).select(
+    return stack(lookup(sales, placed, "product_id", "inner"), unsold, unlinked).select(
         "category_name", "link_id", "product_id", "line_id", "quantity", "order_id", "status"
     )
 

@@ -51,12 +51,16 @@ def match_terms(terms: DataFrame, names: DataFrame) -> DataFrame:
 
     by_fragment = ["field", "fragment"]
     widths_in_use = fragments.agg(F.collect_set("width")).scalar()
+    last_start = F.length("text") - F.col("width") + 1
     cut_names = (
         names.withColumn("widths", widths_in_use)
-        .select("field", "id", "text", F.explode("widths").alias("width"))
-        .select("field", "id", "text", F.explode(substrings(F.col("text"), F.col("width"))).alias("fragment"))
+        .withColumn("width", F.explode("widths"))
+        .where(F.length("text") >= F.col("width"))
+        .withColumn("start", F.explode(F.sequence(F.lit(1), last_start)))
+        .withColumn("fragment", F.substr("text", "start", "width"))
     )
-    index = materialize(lookup(cut_names, fragments.select(*by_fragment).distinct(), by_fragment, "left_semi"))
+    wanted = lookup(cut_names, fragments.select(*by_fragment).distinct(), by_fragment, "left_semi")
+    index = materialize(wanted.select(*by_fragment, "id", "text").distinct())
 
     # A term with a fragment that no name holds picks that one, and so has no candidates at all.
     rarest = (
