@@ -1,4 +1,4 @@
-"""Aggregates shared by the reports."""
+"""Small expressions that many reports share."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,3 +12,8 @@ def sum_if(condition: Column, value: Column | str) -> Column:
 def or_zero(column: str) -> Column:
     """A measure that an outer join may have left null, as 0 and under its own name."""
     return F.coalesce(column, F.lit(0)).alias(column)
+
+
+def computed_once(costly: Column) -> Column:
+    """``costly``, in a form that Spark does not copy into every later filter that mentions it."""
+    return F.explode(F.array(costly))

@@ -9,7 +9,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.aggregates import or_zero
+from tillworks.functions.columns import or_zero
 from tillworks.models.fitted import Fitted
 
 SHORTEST_HOURS = 1 / 60

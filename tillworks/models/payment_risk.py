@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.aggregates import or_zero
+from tillworks.functions.columns import or_zero
 from tillworks.functions.times import date_of
 from tillworks.models.fitted import Fitted
 from tillworks.operators import orders

@@ -13,7 +13,7 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillworks.functions.aggregates import or_zero
+from tillworks.functions.columns import or_zero
 from tillworks.functions.times import date_of
 from tillworks.operators import catalog, orders
 from tillworks.operators.customers import customer

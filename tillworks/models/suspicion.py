@@ -7,8 +7,8 @@ ones are at the rate of the average email, so a busy reseller is not suspicious
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.aggregates import sum_if
 from tillworks.functions.checks import accepted
+from tillworks.functions.columns import sum_if
 from tillworks.operators import access, customers, lifecycle
 from tillworks.operators.accounts import BAD_CREDENTIALS, AccountReplay
 from tillworks.operators.joins import lookup, stack

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillworks.functions.aggregates import or_zero
 from tillworks.functions.checks import accepted
+from tillworks.functions.columns import or_zero
 from tillworks.functions.times import seconds, time_slot
 from tillworks.operators.accounts import BAD_CREDENTIALS
 from tillworks.operators.customers import customer

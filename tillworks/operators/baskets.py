@@ -10,10 +10,10 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillworks.functions.aggregates import or_zero
+from tillworks.functions.columns import or_zero
 from tillworks.operators import catalog, orders
 from tillworks.operators.joins import lookup, stack
-from tillworks.session import materialize
+from tillworks.session import concurrently, materialize
 from tillworks.sources.tables import Shop
 
 # Baskets with more products than this are bulk baskets, and are cut into chunks of about this size.
@@ -98,15 +98,27 @@ def copurchase_rank(items: DataFrame, iterations: int = 20, damping: float = 0.8
     itself. That equals a flow along all pairs, at the cost of the order lines alone.
     """
     shared = materialize(_with_size(materialize(items)).where("size > 1"))
+    neighbours, scores = concurrently(
+        items.sparkSession,
+        lambda: materialize(_neighbour_counts(shared)),
+        lambda: _page_rank(shared, iterations, damping),
+    )
+    return neighbours.join(scores, "product_id").select("product_id", "neighbours", "score")
+
+
+def _page_rank(sized: DataFrame, iterations: int, damping: float) -> DataFrame:
+    chunks = materialize(_chunks(sized, BULK_SIZE).select("order_id", "products"))
+    members = F.explode("products").alias("product_id")
     nodes = materialize(
-        shared.groupBy("product_id").agg(F.sum(F.col("size") - 1).alias("weight"), F.count("*").alias("baskets"))
+        sized.groupBy("product_id").agg(F.sum(F.col("size") - 1).alias("weight"), F.count("*").alias("baskets"))
     )
     start = 1 / max(nodes.count(), 1)
     scores = nodes.withColumn("score", F.lit(start))
     outflow = F.col("score") / F.col("weight")
     for _ in range(iterations):
-        pooled = shared.join(scores, "product_id").groupBy("order_id").agg(F.sum(outflow).alias("flow"))
-        received = lookup(shared, pooled, "order_id", "inner").select("product_id", "flow")
+        sent = chunks.select("order_id", members).join(scores, "product_id", "left")
+        pooled = sent.groupBy("order_id").agg(F.sum(outflow).alias("flow"))
+        received = lookup(chunks, pooled, "order_id").select(members, "flow")
         own = scores.withColumn("flow", -outflow * F.col("baskets"))
         scores = materialize(
             stack(received, own)
@@ -117,7 +129,7 @@ def copurchase_rank(items: DataFrame, iterations: int = 20, damping: float = 0.8
                 ((1 - damping) * start + damping * F.sum("flow")).alias("score"),
             )
         )
-    return _neighbour_counts(shared).join(scores, "product_id").select("product_id", "neighbours", "score")
+    return scores
 
 
 def _neighbour_counts(sized: DataFrame) -> DataFrame:
@@ -150,18 +162,28 @@ def _with_size(items: DataFrame) -> DataFrame:
     return lookup(items, items.groupBy("order_id").agg(F.count("*").alias("size")), "order_id", "inner")
 
 
-def _pair_counts(sized: DataFrame, chunk_size: int) -> DataFrame:
-    """Count pairs tile by tile, a tile being two chunks of a basket, so one basket can occupy many tasks."""
-    chunks = (
+def _chunks(sized: DataFrame, chunk_size: int) -> DataFrame:
+    """Each basket as lists of ``products`` of about ``chunk_size`` at most."""
+    return (
         sized.withColumn("chunks", F.ceil(F.col("size") / chunk_size))
         .groupBy("order_id", "chunks", F.pmod(F.xxhash64("product_id"), "chunks").alias("chunk"))
         .agg(F.collect_list("product_id").alias("products"))
+    )
+
+
+def _pair_counts(sized: DataFrame, chunk_size: int) -> DataFrame:
+    """Count pairs tile by tile, a tile being two chunks of a basket, so one basket can occupy many tasks."""
+    chunks = (
+        _chunks(sized, chunk_size)
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
         .withColumns({"low": F.least("chunk", "partner"), "high": F.greatest("chunk", "partner")})
     )
-    # A fixed number of partitions: tiles are small as rows, so adaptive execution would merge them.
     tile = ["order_id", "low", "high"]
-    sides = (F.first(F.when(F.col("chunk") == F.col(side), F.col("products")), True).alias(f"{side}_products") for side in tile[1:])
+    sides = (
+        F.first(F.when(F.col("chunk") == F.col(side), F.col("products")), True).alias(f"{side}_products")
+        for side in ("low", "high")
+    )
+    # A fixed number of partitions: tiles are small as rows, so adaptive execution would merge them.
     return (
         chunks.repartition(_shuffle_partitions(sized), *tile)
         .groupBy(*tile)

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.checks import first_failure
+from tillworks.functions.columns import computed_once
 from tillworks.functions.csv_text import split_fields, split_records, unquote
 from tillworks.functions.money import parse_price
 from tillworks.operators.joins import lookup
@@ -32,7 +33,7 @@ def file_records(uploads: DataFrame, keep_empty: bool = False) -> DataFrame:
         explode(split_records("content")).alias("line_no", "record"),
     )
     # One file can outweigh all others, so its records are spread out before they are taken apart.
-    split = records.hint("rebalance").withColumn("fields", split_fields("record"))
+    split = records.hint("rebalance").withColumn("fields", computed_once(split_fields("record")))
     complete = F.size("fields") == len(FIELDS)
     return split.select(
         "upload_id",
@@ -47,7 +48,8 @@ def file_records(uploads: DataFrame, keep_empty: bool = False) -> DataFrame:
 def record_errors(records: DataFrame) -> DataFrame:
     """Every record with the wrong number of fields or without a valid price."""
     problem = first_failure((_wrong_field_count(), "field_count"), (_wrong_price(), "price"))
-    return records.select("upload_id", "line_no", problem.alias("problem"), "price_text").dropna(subset="problem")
+    rated = records.select("upload_id", "line_no", computed_once(problem).alias("problem"), "price_text")
+    return rated.dropna(subset="problem")
 
 
 def duplicate_names(records: DataFrame, products: DataFrame) -> DataFrame:

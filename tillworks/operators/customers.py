@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillworks.functions.aggregates import sum_if
+from tillworks.functions.columns import sum_if
 from tillworks.functions.times import month_label, month_start
 from tillworks.functions.wallets import wallet
 from tillworks.operators import catalog, orders

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.aggregates import or_zero
 from tillworks.functions.checks import accepted
+from tillworks.functions.columns import or_zero
 from tillworks.functions.times import date_of, hours_between
 from tillworks.operators.joins import lookup
 from tillworks.operators.lifecycle import Replay, status_given

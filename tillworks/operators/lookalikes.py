@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.patterns import substrings
+from tillworks.functions.columns import computed_once
 from tillworks.operators.joins import lookup, stack
 from tillworks.session import materialize
 
@@ -39,7 +39,8 @@ def lookalike_products(records: DataFrame, products: DataFrame, crowded: int = C
 
     cut = pairs.where("new != old").select("new", "old", _pieces("new").alias("a"), _pieces("old").alias("b"))
     similarity = F.size(F.array_intersect("a", "b")) / F.size(F.array_union("a", "b"))
-    similar = cut.select("new", "old", similarity.alias("similarity")).where(F.col("similarity") >= MIN_SIMILARITY)
+    measured = cut.select("new", "old", computed_once(similarity).alias("similarity"))
+    similar = measured.where(F.col("similarity") >= MIN_SIMILARITY)
     return uploaded.join(similar.join(stored, "old"), "new").select("upload_id", "line_no", "product_id", "similarity")
 
 
@@ -70,7 +71,7 @@ def _split_crowded(buckets: DataFrame, names: DataFrame, limit: int) -> DataFram
 
 
 def _pieces(column: str) -> Column:
-    return substrings(F.col(column), F.lit(3))
+    return F.array_distinct(F.regexp_extract_all(column, F.lit("(?s)(?=(...))."), 1))
 
 
 def _band_keys(name: Column) -> Column:

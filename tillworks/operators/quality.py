@@ -5,7 +5,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillworks.functions.aggregates import or_zero
+from tillworks.functions.columns import or_zero
 from tillworks.functions.times import date_of, seconds
 from tillworks.functions.wallets import courier_wallet
 from tillworks.operators import catalog

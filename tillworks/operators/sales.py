@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillworks.functions.aggregates import or_zero
+from tillworks.functions.columns import or_zero
 from tillworks.functions.times import date_of, month_label, month_start
 from tillworks.operators import catalog, orders, reports
 from tillworks.operators.joins import lookup, stack

@@ -2,12 +2,15 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tillworks.sources.files import Files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # Settings that results or skew handling depend on. They can be changed in a running session.
@@ -22,13 +25,14 @@ LAUNCH_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.checkpoint.compress": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A stream runs the same few hundred generated classes in every batch; the default keeps 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_INTERMEDIATES = "tillworks.intermediates"
+_intermediates_by_shared_folder: dict[str, str] = {}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session for the library's jobs. Without ``master``, spark-submit decides."""
@@ -68,9 +72,28 @@ def scratch_folder(spark: SparkSession) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute ``rows`` once into the shared folder, where they outlive any executor.
+
+    They are written as Parquet rather than checkpointed, so later steps read only the columns that
+    they need and the planner knows their true size. The files are removed when the session ends.
+    """
+    spark = rows.sparkSession
+    folder = spark.sparkContext.getLocalProperty(_INTERMEDIATES) or _session_intermediates(spark)
+    path = f"{folder}/{uuid.uuid4().hex}"
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def short_lived_intermediates(spark: SparkSession) -> Iterator[None]:
+    """Remove what is materialized inside the block at its end. A stream would otherwise fill the disk."""
+    shared = shared_folder(spark)
+    with Files(spark, shared).temporary_folder(shared) as folder:
+        spark.sparkContext.setLocalProperty(_INTERMEDIATES, folder)
+        try:
+            yield
+        finally:
+            spark.sparkContext.setLocalProperty(_INTERMEDIATES, None)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
@@ -78,3 +101,10 @@ def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
+
+
+def _session_intermediates(spark: SparkSession) -> str:
+    shared = shared_folder(spark)
+    if shared not in _intermediates_by_shared_folder:
+        _intermediates_by_shared_folder[shared] = Files(spark, shared).folder_until_exit(shared)
+    return _intermediates_by_shared_folder[shared]

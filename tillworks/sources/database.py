@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.schemas import TABLES, SchemaError
+from tillworks.session import materialize
 
 SETTINGS_PREFIX = "spark.tillworks.database."
 SHOP_TABLES = ("categories", "product_categories", "products", "order_lines", "shop_orders")
@@ -65,7 +66,9 @@ class Database:
         if first_id is None:
             return
         missing = rows.join(self.read(rows.sparkSession, table, first_id), rows.columns, "left_anti")
-        missing.repartition(self.connections, "id").write.jdbc(self.url, table, "append", self._properties)
+        # Each connection fills its own stretch of the primary key, in order.
+        in_order = materialize(missing).repartitionByRange(self.connections, "id").sortWithinPartitions("id")
+        in_order.write.jdbc(self.url, table, "append", self._properties)
 
     @property
     def _properties(self) -> dict[str, str]:

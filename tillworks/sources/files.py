@@ -56,6 +56,23 @@ class Files:
                     copy(source, target, _COPY_BUFFER)
             target.write(tail.encode())
 
+    def folder_until_exit(self, parent: str) -> str:
+        """Make a new folder under ``parent`` that is removed when the application ends."""
+        folder = f"{parent}/temporary-{uuid.uuid4().hex}"
+        self._system.mkdirs(self._path(folder))
+        self._system.deleteOnExit(self._path(folder))
+        return folder
+
+    @contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """Make a new folder under ``parent`` that is removed when the block ends."""
+        folder = self.folder_until_exit(parent)
+        try:
+            yield folder
+        finally:
+            self._system.delete(self._path(folder), True)
+            self._system.cancelDeleteOnExit(self._path(folder))
+
     def parquet_columns(self, path: str) -> set[str]:
         """The column names in the footer of one Parquet file at or under ``path``."""
         found = self._system.listFiles(self._path(path), True)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillworks.functions.aggregates import or_zero
+from tillworks.functions.columns import or_zero
 from tillworks.functions.times import seconds
 from tillworks.operators.access import ALLOWED, access_decisions
 from tillworks.operators.accounts import REVOCATION_SECONDS
