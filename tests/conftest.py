@@ -6,6 +6,9 @@ from tests.support.awkward_shop import write_awkward_shop
 from tests.support.one_by_one import OneByOne
 from tillworks.session import build_session
 
+# The tests run thousands of tiny stages, none long enough to repay the optimizing compiler.
+JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -15,8 +18,7 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(scratch / "shared"),
         "spark.sql.warehouse.dir": str(scratch / "tables"),
         "spark.driver.memory": "6g",
-        # The tests run thousands of tiny stages, none long enough to repay the optimizing compiler.
-        "spark.driver.extraJavaOptions": f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Dderby.system.home={scratch}",
+        "spark.driver.extraJavaOptions": f"{JAVA_OPTIONS} -Dderby.system.home={scratch}",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

@@ -15,22 +15,90 @@ from tests.support.tables import at, write_shop
 
 ZERO = "0x" + "0" * 40
 WALLETS = ["0x" + "ab" * 20, "0X" + "AB" * 20, "ab" * 20, "0x" + "c1" * 20, "12" * 20, ZERO]
-EMAILS = ["ann@shop.xq", "Ann@shop.xq", "ANN@SHOP.XQ", "bo_1@shop.xq", "žofie@a_b.xqz", "Žofie@a_b.xqz", "雲@shop.xq", "dee@shop.xq"]
+EMAILS = [
+    "ann@shop.xq",
+    "Ann@shop.xq",
+    "ANN@SHOP.XQ",
+    "bo_1@shop.xq",
+    "žofie@a_b.xqz",
+    "Žofie@a_b.xqz",
+    "雲@shop.xq",
+    "dee@shop.xq",
+]
 BAD_EMAILS = [None, "", " ", "a.b@shop.xq", "ann@shop.xq\n", "ann@sh0p.xq", "ann@shop.x", "a" * 250 + "@shop.xq"]
 CREDENTIALS = ["made-up-1", "made-up-1 ", "MADE-UP-1", "🎁" * 8]
 BAD_CREDENTIALS = [None, "", "🎁" * 7, "x" * 257]
-CATEGORY_NAMES = ["", "Toys", "toys", " Toys", "50% off", "a_b", "in\\out", 'the "best", really', "Écru", "🎁", "ｚ", "idle"]
+CATEGORY_NAMES = [
+    "",
+    "Toys",
+    "toys",
+    " Toys",
+    "50% off",
+    "a_b",
+    "in\\out",
+    'the "best", really',
+    "Écru",
+    "🎁",
+    "ｚ",
+    "idle",
+]
 PRODUCT_NAMES = [
     *("", "ab", "Lamp", "lamp", "lamp%", "lamp\\", "oak table", "Oak  Table", "100% wool", "3\\4 size", "v_2", "vx2"),
     *("a🎁b", "Crème", "creme", 'say "hi", twice', "two\nlines", "line 5.", "(a+)*[", "Steel Kettle Classic KT-100 "),
 ]
-TERMS = [None, "", " ", "%", "_", "__", "\\", "LAMP", "lamp\\", "a_b", "a🎁", "_🎁_", "oak%le", "0\\%", "3\\\\4", "3\\4", "v\\_2"]
+TERMS = [
+    None,
+    "",
+    " ",
+    "%",
+    "_",
+    "__",
+    "\\",
+    "LAMP",
+    "lamp\\",
+    "a_b",
+    "a🎁",
+    "_🎁_",
+    "oak%le",
+    "0\\%",
+    "3\\\\4",
+    "3\\4",
+    "v\\_2",
+]
 TERMS += ["o_l", "crè", "(a+)*[", "%a+)_[", "kettle classic", "kettle%classics", "toys", "n\\\\o", "nothing", "\\l\\a"]
 PRICES = ["1", "2.5", " 3.25 ", "+.5", "7.", "1e2", "0.0000005", "99999999999999.999999"]
-BAD_PRICES = ["", "0", "-1", "nan", "inf", "0.0000004", "1e14", "1e-999999999", "1e999999999999", "1,5", "1_0", "٣", "1d", "\t1"]
+BAD_PRICES = [
+    "",
+    "0",
+    "-1",
+    "nan",
+    "inf",
+    "0.0000004",
+    "1e14",
+    "1e-999999999",
+    "1e999999999999",
+    "1,5",
+    "1_0",
+    "٣",
+    "1d",
+    "\t1",
+]
 NOT_COUNTS = [None, 0, -1, "1", 1.0, True, [1], {"id": 1}, 2**63]
 NOT_WALLETS = [None, "", " ", 12, int("12" * 20), "ab" * 19, "0x0x" + "ab" * 20, "ab" * 20 + "\n", ["ab" * 20]]
-NOT_OBJECTS = [None, "", "null", "[]", "7", '"{}"', "{'id': 1}", '{"id": 1', '{"id": 1,}', '{"id": 1} x', '{"id": 1}, 2', '{"id": 1}]']
+NOT_OBJECTS = [
+    None,
+    "",
+    "null",
+    "[]",
+    "7",
+    '"{}"',
+    "{'id': 1}",
+    '{"id": 1',
+    '{"id": 1,}',
+    '{"id": 1} x',
+    '{"id": 1}, 2',
+    '{"id": 1}]',
+]
 
 
 def write_awkward_shop(folder, seed: int = 0) -> str:
@@ -46,7 +114,14 @@ def _snapshot(dice: random.Random) -> dict:
     prices = [Decimal(price) for price in ("0", "0.1", "0.100001", "5", "10.000001", "1003", "-2.5")]
     days = [1, 1, 2, 7, 8, 14, 15, 28, 29, 45, 90, 91, 200, 297]
     orders = [
-        (number, pick(prices), pick(statuses), at(pick([0, 9000.5, 86399.999999])) - timedelta(pick(days)), pick(emails), f"0xc{number}")
+        (
+            number,
+            pick(prices),
+            pick(statuses),
+            at(pick([0, 9000.5, 86399.999999])) - timedelta(pick(days)),
+            pick(emails),
+            f"0xc{number}",
+        )
         for number in range(1, 81)
     ]
     escrows = [
@@ -64,10 +139,17 @@ def _snapshot(dice: random.Random) -> dict:
     return {
         "categories": list(enumerate(CATEGORY_NAMES)),
         "products": [(key, name, pick(prices)) for key, name in zip(product_ids, PRODUCT_NAMES, strict=True)],
-        "product_categories": [(3 * number, pick([*product_ids, 999]), pick([*range(11), 999])) for number in range(45)],
+        "product_categories": [
+            (3 * number, pick([*product_ids, 999]), pick([*range(11), 999])) for number in range(45)
+        ],
         "shop_orders": orders,
         "order_lines": [
-            (2 * number, pick([*range(1, 70), 999]), pick([*product_ids[2:], 1, 1, 1, 2, 2, 3, 999]), pick([1, 1, 2, 3, 500, 0, -1]))
+            (
+                2 * number,
+                pick([*range(1, 70), 999]),
+                pick([*product_ids[2:], 1, 1, 1, 2, 2, 3, 999]),
+                pick([1, 1, 2, 3, 500, 0, -1]),
+            )
             for number in range(280)
         ],
         "escrows": escrows,
@@ -85,7 +167,11 @@ def _requests(dice: random.Random) -> dict:
         return pick(good) if dice.random() < 0.88 else pick(bad)
 
     def body(**members) -> str | None:
-        pairs = [f"{json.dumps(key)}:{pick(['', ' '])}{json.dumps(value)}" for key, value in members.items() if dice.random() < 0.96]
+        pairs = [
+            f"{json.dumps(key)}:{pick(['', ' '])}{json.dumps(value)}"
+            for key, value in members.items()
+            if dice.random() < 0.96
+        ]
         overridden = [f'"{pick(list(members))}": 1'] if dice.random() < 0.1 else []
         return mostly(["{" + ",\n".join(overridden + pairs) + "} "], NOT_OBJECTS)
 
@@ -93,7 +179,14 @@ def _requests(dice: random.Random) -> dict:
         rows = []
         for number in dice.sample(range(3 * count), count):
             ts = moment()
-            rows.append((number, ts, ts + timedelta(seconds=pick([0, 1, 600, 600.000001, 3600, 3600.5, 200000, -90000])), *values(ts)))
+            rows.append(
+                (
+                    number,
+                    ts,
+                    ts + timedelta(seconds=pick([0, 1, 600, 600.000001, 3600, 3600.5, 200000, -90000])),
+                    *values(ts),
+                )
+            )
         return dice.sample(rows + rows[::7], count + len(rows[::7]))
 
     def upload() -> str | None:
@@ -101,7 +194,9 @@ def _requests(dice: random.Random) -> dict:
         writer = csv.writer(text, lineterminator=pick(["\n", "\r\n"]), quoting=pick([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]))
         for _ in range(pick([0, 1, 2, 2, 3])):
             new_name = pick(["Item {}", "item {}", 'Item {}, "new"\r\nmodel']).format(dice.randrange(25))
-            name = mostly([new_name], [*PRODUCT_NAMES, *["Steel Kettle Classic KT-100", "steel kettle classic kt-1000 "] * 5])
+            name = mostly(
+                [new_name], [*PRODUCT_NAMES, *["Steel Kettle Classic KT-100", "steel kettle classic kt-1000 "] * 5]
+            )
             categories = "|".join(dice.choices([*CATEGORY_NAMES, "New", "NEW", "Newer", "ÉCRU"], k=pick([1, 2, 3])))
             record = [categories, name, mostly(PRICES, BAD_PRICES)]
             writer.writerow(record if dice.random() < 0.95 else pick([[], record[:2], [*record, ""]]))
@@ -109,7 +204,10 @@ def _requests(dice: random.Random) -> dict:
 
     def order_request(_):
         def item():
-            members = {"id": mostly([1, 2, 3, 2**33], [*NOT_COUNTS, 999]), "quantity": mostly([1, 2, 10**12], NOT_COUNTS)}
+            members = {
+                "id": mostly([1, 2, 3, 2**33], [*NOT_COUNTS, 999]),
+                "quantity": mostly([1, 2, 10**12], NOT_COUNTS),
+            }
             return mostly([members], [None, 5, json.dumps(members), {"id": 1}, {"ID": 1, "quantity": 1}, [members]])
 
         items = mostly([[item() for _ in range(pick([0, 1, 1, 2, 3]))]], [None, "[]", {"id": 1, "quantity": 1}])
@@ -127,10 +225,16 @@ def _requests(dice: random.Random) -> dict:
         return kind, mostly(EMAILS, BAD_EMAILS), mostly(CREDENTIALS, BAD_CREDENTIALS), *names
 
     def call(ts):
-        issued_at = mostly([ts - timedelta(seconds=pick([0, 300, 3600, -5]))], [None, ts - timedelta(seconds=3600.000001)])
-        route, email = pick(["/search", "/search", "/order", "/status", "/Search"]), mostly(EMAILS, [None, "", "guest1@shop.xq"])
+        issued_at = mostly(
+            [ts - timedelta(seconds=pick([0, 300, 3600, -5]))], [None, ts - timedelta(seconds=3600.000001)]
+        )
+        route, email = pick(
+            ["/search", "/search", "/order", "/status", "/Search"]
+        ), mostly(EMAILS, [None, "", "guest1@shop.xq"])
         token_role = mostly(["customer"], [None, "", "Customer", "courier", "customer,owner"])
-        return route, mostly(["customer"], ["owner", ""]), email, token_role, issued_at, pick(TERMS), pick([None, pick(TERMS)])
+        return route, mostly(
+            ["customer"], ["owner", ""]
+        ), email, token_role, issued_at, pick(TERMS), pick([None, pick(TERMS)])
 
     def within_hours():
         return at(300 * dice.randrange(60) + pick([0, 0, 0.000001]))

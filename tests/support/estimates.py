@@ -135,7 +135,12 @@ def customer_segments(shop, rows):
     for order in shop.shop_orders:
         orders[order.email.lower()].append(order)
     measures = [
-        (email, (today - max(order.created_at for order in own).date()).days, len(own), sum(order.price for order in own))
+        (
+            email,
+            (today - max(order.created_at for order in own).date()).days,
+            len(own),
+            sum(order.price for order in own),
+        )
         for email, own in orders.items()
     ]
     assert_same_rows([row[:4] for row in rows], measures)
@@ -160,7 +165,9 @@ def category_demand_forecast(shop, rows):
         for category_id in filed[line.product_id]:
             units[category_id, order.created_at.date()] += line.quantity
     days = [today - timedelta(back) for back in range(14)] if today else []
-    assert_same_rows([row[:3] for row in rows], [(c.id, day, units[c.id, day]) for c in shop.categories for day in days])
+    assert_same_rows(
+        [row[:3] for row in rows], [(c.id, day, units[c.id, day]) for c in shop.categories for day in days]
+    )
     with_history = {category_id for category_id, day in units if day not in days}
     error = baseline_error = 0
     for category_id, day, actual, forecast in rows:

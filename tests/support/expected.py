@@ -67,6 +67,10 @@ def order_intake(shop):
     return shop.intake.outcomes
 
 
+def order_verdict(shop):
+    return [(request_id, message, *priced) for request_id, message, _, *priced in shop.intake.outcomes]
+
+
 def order_new_lines(shop):
     return shop.intake.lines
 
@@ -123,7 +127,9 @@ def delivery_lead_times(shop):
 def commands_on_foreign_orders(shop):
     owner = {order.id: order.email.lower() for order in shop.shop_orders}
     signed = (command for command in shop.lifecycle.outcomes if command.kind != "pick_up" and command.order_id in owner)
-    for email, tries in _grouped((c for c in signed if c.email.lower() != owner[c.order_id]), lambda c: c.email.lower()):
+    for email, tries in _grouped(
+        (c for c in signed if c.email.lower() != owner[c.order_id]), lambda c: c.email.lower()
+    ):
         orders = {command.order_id for command in tries}
         accepted = sum(command.message is None for command in tries)
         yield email, len(tries), accepted, len(orders), len(set(map(owner.get, orders))), tries[0].ts, tries[-1].ts
@@ -169,7 +175,8 @@ def revived_token_accesses(shop):
     for call in (call for call in shop.calls if call.code == 200):
         if deletions := [event.ts for event in call.history if event.kind == "delete" and event.ts >= call.issued_at]:
             sign_up = [event for event in call.history if event.kind != "delete"][-1]
-            yield call.access_id, call.email.lower(), call.route, call.token_role, deletions[-1], sign_up.ts, sign_up.role_name
+            token = call.email.lower(), call.route, call.token_role
+            yield call.access_id, *token, deletions[-1], sign_up.ts, sign_up.role_name
 
 
 def failed_login_bursts(shop):
@@ -200,12 +207,21 @@ def product_statistics_refresh(shop):
 
 def shop_batch_close(shop):
     sold, waiting = _closing_units(shop)
-    links = [(link.id, link.product_id, link.category_id) for link in shop.product_categories if link.product_id in shop.product]
+    links = [
+        (link.id, link.product_id, link.category_id)
+        for link in shop.product_categories
+        if link.product_id in shop.product
+    ]
     linked = defaultdict(list)
     for _, product_id, category_id in links + shop.imported.links:
         linked[category_id].append(product_id)
     rows = [
-        (name, len(set(linked[key])), sum(sold[product] for product in linked[key]), sum(waiting[product] for product in linked[key]))
+        (
+            name,
+            len(set(linked[key])),
+            sum(sold[product] for product in linked[key]),
+            sum(waiting[product] for product in linked[key]),
+        )
         for key, name, _ in catalog_category_upsert(shop)
     ]
     return [(place, *row) for place, row in enumerate(sorted(rows, key=lambda row: (-row[2], row[0])), 1)]
@@ -215,11 +231,16 @@ def rejection_summary(shop):
     outcomes = chain(
         (("upload", upload.ts, outcome[1]) for upload, outcome in zip(shop.catalog_uploads, shop.imported.outcomes)),
         (("order", request.ts, outcome[1]) for request, outcome in zip(shop.order_requests, shop.intake.outcomes)),
-        ((request.kind, request.ts, request.message) for request in shop.lifecycle.outcomes + shop.account_log.outcomes),
+        (
+            (request.kind, request.ts, request.message)
+            for request in shop.lifecycle.outcomes + shop.account_log.outcomes
+        ),
     )
     for (kind, day), requests in _grouped(outcomes, lambda outcome: (outcome[0], outcome[1].date())):
         messages = (message or "accepted" for _, _, message in requests)
-        masked = ("Product NAME already exists." if kind == "upload" and m.startswith("Product") else m for m in messages)
+        masked = (
+            "Product NAME already exists." if kind == "upload" and m.startswith("Product") else m for m in messages
+        )
         for reason, count in Counter(re.sub(r"\d+", "N", message) for message in masked).items():
             yield kind, day, reason, count, count / len(requests)
 
@@ -272,7 +293,9 @@ def frequent_product_sets(shop):
             holders[product].add(number)
 
     def extend(chosen, options):
-        options = [(product, baskets) for product, baskets in options if len(baskets) >= max(5, len(shop.baskets) / 1000)]
+        options = [
+            (product, baskets) for product, baskets in options if len(baskets) >= max(5, len(shop.baskets) / 1000)
+        ]
         for index, (product, baskets) in enumerate(options):
             grown = [*chosen, product]
             if chosen:

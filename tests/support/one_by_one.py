@@ -30,7 +30,9 @@ def plain_wallet(address: str) -> str:
 
 
 def looks_like_wallet(value) -> bool:
-    return isinstance(value, str) and len(plain_wallet(value)) == 40 and set(plain_wallet(value)) <= set(string.hexdigits)
+    return (
+        isinstance(value, str) and len(plain_wallet(value)) == 40 and set(plain_wallet(value)) <= set(string.hexdigits)
+    )
 
 
 def looks_like_email(text: str) -> bool:
@@ -95,7 +97,9 @@ class OneByOne:
 
         return {
             upload.upload_id: [
-                record(upload, *numbered) for numbered in enumerate(csv.reader(io.StringIO(upload.content or "", newline="")))
+                record(upload, *numbered) for numbered in enumerate(
+                    csv.reader(io.StringIO(upload.content or "", newline=""))
+                )
             ]
             for upload in self.catalog_uploads
         }
@@ -116,7 +120,9 @@ class OneByOne:
         names = {product.name.lower() for product in self.products}
         category_ids = {row.name.lower(): row.id for row in sorted(self.categories, key=lambda row: -row.id)}
         tables = (result.products, result.categories, result.links)
-        last_product, last_category, last_link = map(_last_id, (self.products, self.categories, self.product_categories))
+        last_product, last_category, last_link = map(
+            _last_id, (self.products, self.categories, self.product_categories)
+        )
         for upload in self.catalog_uploads:
             message, sizes = self.upload_message(upload, names), list(map(len, tables))
             for record in [] if message else self.records[upload.upload_id]:
@@ -129,7 +135,9 @@ class OneByOne:
                         result.categories.append((last_category, piece))
                     last_link += 1
                     result.links.append((last_link, last_product, category_ids[piece.lower()]))
-            result.outcomes.append((upload.upload_id, message, *(len(rows) - size for rows, size in zip(tables, sizes))))
+            result.outcomes.append(
+                (upload.upload_id, message, *(len(rows) - size for rows, size in zip(tables, sizes)))
+            )
         return result
 
     def items(self, request) -> list[SimpleNamespace] | None:
@@ -140,7 +148,10 @@ class OneByOne:
         for item_no, element in enumerate(listed):
             element = element if isinstance(element, dict) else {}
             product_id, quantity = as_count(element.get("id")), as_count(element.get("quantity"))
-            states = ["missing" if key not in element else "ok" if as_count(element[key]) else "invalid" for key in ("id", "quantity")]
+            states = [
+                "missing" if key not in element else "ok" if as_count(element[key]) else "invalid"
+                for key in ("id", "quantity")
+            ]
             problem = first(
                 (states[0] == "missing", "Product id is missing"),
                 (states[1] == "missing", "Product quantity is missing"),
@@ -149,7 +160,11 @@ class OneByOne:
                 (product_id not in self.product, "Invalid product"),
             )
             message = problem and f"{problem} for request number {item_no}."
-            items.append(SimpleNamespace(item_no=item_no, states=states, product_id=product_id, quantity=quantity, message=message))
+            items.append(
+                SimpleNamespace(
+                    item_no=item_no, states=states, product_id=product_id, quantity=quantity, message=message
+                )
+            )
         return items
 
     @cached_property
@@ -174,7 +189,9 @@ class OneByOne:
                 result.lines.append((last_line, last_order, item.product_id, item.quantity, value))
             price = sum(values, Decimal(0))
             result.outcomes.append((request.request_id, None, last_order, len(items), price))
-            result.placed.append(SimpleNamespace(**vars(request), wallet=plain_wallet(address), line_count=len(items), price=price))
+            result.placed.append(
+                SimpleNamespace(**vars(request), wallet=plain_wallet(address), line_count=len(items), price=price)
+            )
         return result
 
     def opening_states(self) -> dict:
@@ -260,13 +277,21 @@ class OneByOne:
         """Every call with its code, its message and its email's account events up to then."""
         judged = []
         for call in self.access_log:
-            history = [event for event in self.account_log.events[call.email and call.email.lower()] if event.ts <= call.ts]
+            history = [
+                event for event in self.account_log.events[call.email and call.email.lower()] if event.ts <= call.ts
+            ]
             has_token = call.email is not None and call.issued_at is not None
             code, message = first(
                 (not has_token, (401, "Missing Authorization Header")),
                 (has_token and age(call.issued_at, call.ts) > 3600, (401, "Token has expired")),
-                (call.token_role is None or call.required_role not in call.token_role, (401, "Missing Authorization Header")),
-                (history and history[-1].kind == "delete" and age(history[-1].ts, call.ts) <= 3600, (403, "Permission denied!")),
+                (
+                    call.token_role is None or call.required_role not in call.token_role,
+                    (401, "Missing Authorization Header"),
+                ),
+                (
+                    history and history[-1].kind == "delete" and age(history[-1].ts, call.ts) <= 3600,
+                    (403, "Permission denied!"),
+                ),
                 (True, (200, None)),
             )
             judged.append(SimpleNamespace(**vars(call), code=code, message=message, history=history))
@@ -291,8 +316,14 @@ def _escrow_message(command, state) -> str | None:
         return first(unpaid, ended)
     stranger = plain_wallet(command.signer) != state.customer
     if command.kind == "deliver":
-        return first((stranger, "Invalid customer account."), unpaid, (state.courier == ZEROS, "Delivery not complete."), ended)
-    return first((stranger, "Insufficient funds."), (state.paid, "Transfer already complete."), (state.ended, "Insufficient funds."))
+        return first(
+            (stranger, "Invalid customer account."), unpaid, (state.courier == ZEROS, "Delivery not complete."), ended
+        )
+    return first(
+        (stranger, "Insufficient funds."),
+        (state.paid, "Transfer already complete."),
+        (state.ended, "Insufficient funds."),
+    )
 
 
 def _account_message(request, existing: list, matching: list) -> str | None:

@@ -31,5 +31,11 @@ def run_side_by_side(run: Callable, cases: Iterable[tuple]) -> dict[tuple, Futur
 
 def selected_cases(request, *parameters: str) -> list[tuple]:
     """The values of ``parameters`` in those tests of the requesting module that are going to run."""
-    own = (item.callspec.params for item in request.session.items if item.module is request.module and hasattr(item, "callspec"))
-    return list(dict.fromkeys(tuple(values[name] for name in parameters) for values in own if values.keys() >= set(parameters)))
+    own = (
+        item.callspec.params
+        for item in request.session.items
+        if item.module is request.module and hasattr(item, "callspec")
+    )
+    return list(
+        dict.fromkeys(tuple(values[name] for name in parameters) for values in own if values.keys() >= set(parameters))
+    )

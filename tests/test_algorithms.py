@@ -1,6 +1,7 @@
 """The paths that only large data takes, reached here by making the limits small."""
 
 import random
+import re
 from collections import Counter
 from itertools import combinations
 
@@ -9,12 +10,15 @@ from pyspark.sql import functions as F
 
 from tests.support.estimates import lookalike_pairs
 from tests.support.one_by_one import OneByOne
-from tests.support.tables import assert_same_rows, at, sample_shop, tuples
+from tests.support.tables import assert_same_rows, at, run_sql, sample_shop, tuples
+from tillworks.operators import orders
 from tillworks.operators.baskets import bought_together, copurchase_rank
+from tillworks.operators.catalog import with_joined_categories
 from tillworks.operators.catalog_files import file_records
 from tillworks.operators.components import component_roots
 from tillworks.operators.lookalikes import lookalike_products
 from tillworks.operators.name_claims import contested_name_owners
+from tillworks.plans.sql import statements
 from tillworks.sources.warehouse import open_shop
 
 
@@ -41,13 +45,17 @@ def test_components_of_a_long_chain_and_a_hub(spark):
     chain = random.Random(5).sample(range(1000), 1000)
     edges = [*zip(chain, chain[1:]), *((5000, spoke) for spoke in range(2000, 2300)), (7000, 7000)]
     roots = component_roots(spark.createDataFrame(edges, "one int, other int"))
-    assert_same_rows(roots, [*((node, 0) for node in range(1, 1000)), *((node, 2000) for node in [*range(2001, 2300), 5000])])
+    assert_same_rows(
+        roots, [*((node, 0) for node in range(1, 1000)), *((node, 2000) for node in [*range(2001, 2300), 5000])]
+    )
 
 
 def test_pairs_are_exact_when_most_baskets_are_bulk(spark):
     dice = random.Random(6)
     baskets = [sorted(dice.sample(range(40), dice.choice([1, 2, 3, 4, 6, 9, 9, 25]))) for _ in range(40)]
-    items = spark.createDataFrame([(n, product) for n, basket in enumerate(baskets) for product in basket], "order_id long, product_id long")
+    items = spark.createDataFrame(
+        [(n, product) for n, basket in enumerate(baskets) for product in basket], "order_id long, product_id long"
+    )
     counts = Counter(pair for basket in baskets for pair in combinations(basket, 2))
     found = bought_together(items, bulk_size=4).select("product_a", "product_b", "together")
     assert_same_rows(found, [(*pair, count) for pair, count in counts.items() if count >= 3])
@@ -57,7 +65,9 @@ def test_pairs_are_exact_when_most_baskets_are_bulk(spark):
 def order_of_everything(spark):
     """One basket with 100,000 products, five billion pairs, and two small baskets per couple of products."""
     products = spark.range(100_000).select(F.col("id").alias("product_id"))
-    return products.selectExpr("explode(array(-1, product_id div 2, 100000 + product_id div 2)) AS order_id", "product_id")
+    return products.selectExpr(
+        "explode(array(-1, product_id div 2, 100000 + product_id div 2)) AS order_id", "product_id"
+    )
 
 
 def test_an_order_of_the_whole_catalog_is_not_paired_up(order_of_everything):
@@ -76,3 +86,16 @@ def test_splitting_crowded_buckets_loses_no_lookalike(spark):
     split = tuples(lookalike_products(records, shop.products, crowded=0))
     assert_same_rows(split, lookalike_products(records, shop.products))
     assert len(split) >= 0.95 * len(lookalike_pairs(OneByOne(sample_shop("sf0.01")))) > 0
+
+
+def test_an_order_too_large_for_one_record_continues_in_others(spark, awkward_dir):
+    history = orders.order_history(open_shop(spark, awkward_dir), page_size=2)
+    assert history.agg(F.max(F.size("products")), F.min(F.size("products"))).first() == (2, 0)
+    wanted = run_sql(awkward_dir, statements()["order_history_export"])
+    assert_same_rows(with_joined_categories(orders.history_items(history)), wanted)
+
+
+@pytest.mark.parametrize(("facts", "how"), [("product_order_facts", "left"), ("category_order_facts", "full")])
+def test_facts_equal_a_chain_of_outer_joins_of_either_kind(spark, awkward_dir, facts, how):
+    chain = re.sub("(LEFT|FULL) JOIN", f"{how} JOIN", statements()[facts])
+    assert_same_rows(getattr(orders, facts)(open_shop(spark, awkward_dir), how), run_sql(awkward_dir, chain))

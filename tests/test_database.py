@@ -48,7 +48,9 @@ def test_extract_copies_every_row_unchanged(derby, awkward, tmp_path):
     assert_same_rows(plans.shop_database_extract(derby.spark, str(tmp_path)), expected.shop_database_extract(awkward))
     copy = open_shop(derby.spark, str(tmp_path))
     for table in SHOP_TABLES:
-        assert sorted(tuples(getattr(copy, table))) == sorted(tuple(vars(row).values()) for row in getattr(awkward, table))
+        assert sorted(tuples(getattr(copy, table))) == sorted(
+            tuple(vars(row).values()) for row in getattr(awkward, table)
+        )
 
 
 @pytest.mark.parametrize("connections", [1, 7])

@@ -27,7 +27,14 @@ def parsed_csv():
 
 
 def test_prices(spark):
-    good = {" 1.5 ": "1.5", "+.5": "0.5", "7.": "7", "1.25E+2": "125", "0.0000005": "0.000001", "1." + "0" * 60 + "1": "1"}
+    good = {
+        " 1.5 ": "1.5",
+        "+.5": "0.5",
+        "7.": "7",
+        "1.25E+2": "125",
+        "0.0000005": "0.000001",
+        "1." + "0" * 60 + "1": "1",
+    }
     bad = ["", "0", "-1", "nan", "inf", "1e14", "99999999999999.9999995", "0.0000004", "1e-999999999", "1f", "١", "1\n"]
     wanted = {text: Decimal(price) for text, price in good.items()} | dict.fromkeys(bad)
     assert evaluate(spark, parse_price("text"), wanted) == wanted
@@ -57,7 +64,9 @@ def test_payout_takes_the_owners_part_from_what_the_courier_left(spark):
 
 
 def test_json_integers_and_absent_keys(spark):
-    present = {"7": 7, str(2**63 - 1): 2**63 - 1} | dict.fromkeys([str(2**63), "0", "-1", "null", '"7"', "7.0", "7e0", "true", "[7]"])
+    present = {"7": 7, str(2**63 - 1): 2**63 - 1} | dict.fromkeys(
+        [str(2**63), "0", "-1", "null", '"7"', "7.0", "7e0", "true", "[7]"]
+    )
     wanted = {f'{{"id": {value}}}': (True, number) for value, number in present.items()}
     wanted |= {'{"id": "x", "id": 3}': (True, 3), ' {"\\u0069d"\n:4} ': (True, 4)}
     without_id = [None, "", '{"ID": 1}', '{"x": {"id": 1}}', '[{"id": 1}]', '{"id": 1} x', '{"id": 1},1] ', "{'id': 1}"]
@@ -101,7 +110,9 @@ def test_terms_match_like_sql_patterns(spark):
     wanted = {pair: row[0] for pair, row in zip(pairs, duckdb.execute(fits, [list(map(json.dumps, pairs))]).fetchall())}
     term = F.col("term")
     rows = spark.createDataFrame(pairs, "term string, name string")
-    for row in rows.select("*", F.regexp_like("name", term_regex(term)).alias("fits"), literal_runs(term).alias("runs")).collect():
+    for row in rows.select(
+        "*", F.regexp_like("name", term_regex(term)).alias("fits"), literal_runs(term).alias("runs")
+    ).collect():
         assert row.fits == wanted[row.term, row.name]
         assert not row.fits or all(run in row.name for run in row.runs)
 

@@ -35,13 +35,17 @@ def changes_that_must_not_matter(shop, job: str) -> dict:
         return {getattr(order, key) for order in shop.shop_orders if today - order.created_at.date() < timedelta(days)}
 
     last_two_weeks, scored = recent(14, "id"), recent(90, "contract")
-    other_lines = {"order_lines": lambda line: {"product_id": 7, "quantity": 99} if line.order_id in last_two_weeks else {}}
+    other_lines = {
+        "order_lines": lambda line: {"product_id": 7, "quantity": 99} if line.order_id in last_two_weeks else {}
+    }
     return {
         "product_recommendations": other_lines,
         "category_demand_forecast": other_lines,
         "unpaid_order_risk": {"escrows": lambda escrow: {"paid": not escrow.paid} if escrow.contract in scored else {}},
         "category_suggestions": {"product_categories": lambda link: {"category_id": 1}},
-        "delivery_time_estimates": {"order_commands": lambda command: {"signer": None} if command.kind == "deliver" else {}},
+        "delivery_time_estimates": {
+            "order_commands": lambda command: {"signer": None} if command.kind == "deliver" else {}
+        },
     }[job]
 
 
@@ -61,14 +65,20 @@ def runs(request, spark, shop, tmp_path_factory):
 
 @pytest.mark.parametrize(
     ("job", "truth"),
-    [("product_recommendations", []), ("category_demand_forecast", ["actual_units"]), ("unpaid_order_risk", ["unpaid"])],
+    [
+        ("product_recommendations", []),
+        ("category_demand_forecast", ["actual_units"]),
+        ("unpaid_order_risk", ["unpaid"]),
+    ],
 )
 def test_held_out_rows_do_not_influence_predictions(runs, job, truth):
     first, _, second = runs[job,].result()
     assert_same_rows(first.drop(*truth), second.drop(*truth))
 
 
-@pytest.mark.parametrize(("job", "truth"), [("category_suggestions", []), ("delivery_time_estimates", ["actual_hours"])])
+@pytest.mark.parametrize(
+    ("job", "truth"), [("category_suggestions", []), ("delivery_time_estimates", ["actual_hours"])]
+)
 def test_a_saved_model_scores_without_its_training_data(runs, job, truth):
     first, _, second = runs[job,].result()
     assert_same_rows(first.drop(*truth), second.drop(*truth))
@@ -85,7 +95,9 @@ def test_a_saved_model_scores_without_its_training_data(runs, job, truth):
 )
 def test_published_quality_is_the_true_one(runs, shop, job, table, figures):
     result, warehouse, _ = runs[job,].result()
-    assert_same_rows(warehouse.read(f"{table}_quality").selectExpr(*figures), [getattr(estimates, job)(shop, tuples(result))])
+    assert_same_rows(
+        warehouse.read(f"{table}_quality").selectExpr(*figures), [getattr(estimates, job)(shop, tuples(result))]
+    )
 
 
 @pytest.mark.parametrize("job", ["delivery_time_estimates"])

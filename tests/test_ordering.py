@@ -33,7 +33,9 @@ def test_positions_start_again_for_each_key(sliced_spark, rows):
 
 def test_running_totals_are_exact(sliced_spark):
     rows = [("a", turn, Decimal("0.000001") * (turn - 150) ** 3) for turn in range(400)]
-    totals = with_running_totals(sliced_spark.createDataFrame(rows, SCHEMA), ["turn"], total=F.col("value"), count=F.lit(1))
+    totals = with_running_totals(
+        sliced_spark.createDataFrame(rows, SCHEMA), ["turn"], total=F.col("value"), count=F.lit(1)
+    )
     wanted = zip(accumulate(row[2] for row in rows), range(1, 401))
     assert [(row.total, row["count"]) for row in totals.orderBy("turn").collect()] == list(wanted)
 

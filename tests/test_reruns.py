@@ -41,7 +41,9 @@ def reruns(request, spark, awkward, tmp_path_factory):
 
     def run(job):
         runs = [{"requests_dir": part} for part in (first, second, first)] if job in TAKE_SLICES else [{}, {}]
-        return [getattr(plans, job)(spark, awkward.folder, str(folder / job), **options) for options in runs][-1].toArrow()
+        return [
+            getattr(plans, job)(spark, awkward.folder, str(folder / job), **options) for options in runs
+        ][-1].toArrow()
 
     return run_side_by_side(run, selected_cases(request, "job"))
 
@@ -65,8 +67,12 @@ def test_a_stopped_close_publishes_nothing_and_can_be_repeated(spark, awkward, t
 
     flat = str(tmp_path / "flat")
     assert plans.snapshot_export(spark, output, flat).count() == len(SNAPSHOT_TABLES)
-    products, categories = (sorted(tuples(run_sql(flat, statements()[f"{kind}_statistics_report"]))) for kind in ("product", "category"))
-    documents = [json.loads(Path(output, f"{kind}_statistics.json").read_text("utf-8")) for kind in ("product", "category")]
+    products, categories = (
+        sorted(tuples(run_sql(flat, statements()[f"{kind}_statistics_report"]))) for kind in ("product", "category")
+    )
+    documents = [
+        json.loads(Path(output, f"{kind}_statistics.json").read_text("utf-8")) for kind in ("product", "category")
+    ]
     assert documents[0] == {"statistics": [dict(zip(["name", "sold", "waiting"], row)) for row in products]}
     assert documents[1] == {"statistics": [name for _, name, _ in categories]}
 
@@ -83,7 +89,9 @@ def test_late_log_rows_join_their_own_day(spark, awkward, tmp_path):
     report = plans.request_log_compaction(spark, awkward.folder, str(output))
     assert written == set(output.rglob("part-*"))
     for log in LOGS:
-        assert_same_rows(getattr(open_shop(spark, str(output)), log), [vars(row).values() for row in getattr(awkward, log)])
+        assert_same_rows(
+            getattr(open_shop(spark, str(output)), log), [vars(row).values() for row in getattr(awkward, log)]
+        )
         days = spark.read.parquet(str(output / f"{log}.parquet")).groupBy("log_date").count()
         assert_same_rows(days, report.where(report.log_name == log).select("log_date", "kept_rows"))
 
@@ -99,7 +107,9 @@ def test_a_sign_up_ends_the_revocation_that_a_deletion_began(spark, awkward, tmp
     output = Warehouse(spark, str(tmp_path))
     assert_same_rows(output.read("revocations"), deletions.select("email", "revoked_until"))
     deleted = {row.email for row in deletions.collect()}
-    assert_same_rows(output.read("accounts"), [vars(row).values() for row in awkward.accounts if row.email.lower() not in deleted])
+    assert_same_rows(
+        output.read("accounts"), [vars(row).values() for row in awkward.accounts if row.email.lower() not in deleted]
+    )
     assert not output.has("shop_orders")
 
     signed_up = plans.register_accounts(spark, awkward.folder, str(tmp_path)).dropna(subset="role_name")

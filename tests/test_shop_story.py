@@ -150,7 +150,9 @@ def test_an_earlier_files_name_outranks_a_later_repeat_within_the_file(spark, tm
 
 def test_rejected_requests_are_kept_with_their_content(spark, story):
     output = Warehouse(spark, story)
-    assert_same_rows(output.read("rejected_uploads").select("content", "message"), [upload for upload in UPLOADS if upload[1]])
+    assert_same_rows(
+        output.read("rejected_uploads").select("content", "message"), [upload for upload in UPLOADS if upload[1]]
+    )
     bodies = [(json.dumps(body), message) for body, message in REQUESTS if message]
     assert_same_rows(output.read("rejected_order_requests").select("body", "message"), bodies)
     assert output.read("rejected_commands").count() == sum(bool(command[-1]) for command in COMMANDS)
@@ -197,7 +199,9 @@ def test_one_search_is_written_as_json(spark, story, tmp_path):
     plans.category_search(spark, story, str(tmp_path), name="2")
     hit = {"product_id": 3, "name": "Product2", "price": 29.89, "categories": ["Category1", "Category2"]}
     assert exported(spark, tmp_path, "product_hits") == [{"name_term": "product2", "category_term": "1", **hit}]
-    assert exported(spark, tmp_path, "category_hits") == [{"name_term": "2", "category_term": "", "categories": hit["categories"]}]
+    assert exported(spark, tmp_path, "category_hits") == [
+        {"name_term": "2", "category_term": "", "categories": hit["categories"]}
+    ]
 
 
 def test_history_nests_products_in_orders(spark, story, tmp_path):
@@ -210,6 +214,7 @@ def test_history_nests_products_in_orders(spark, story, tmp_path):
         "status": "COMPLETE",
         "price": 179,
         "created": "2026-01-01T00:00:08",
+        "products_before": 0,
         "products": [
             {"name": "Product0", "price": 27.34, "quantity": 2, "categories": ["Category0"]},
             {"name": "Product1", "price": 41.44, "quantity": 3, "categories": ["Category0"]},

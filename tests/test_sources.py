@@ -68,7 +68,9 @@ def test_changes_are_laid_over_the_opening_tables(spark, tmp_path, monkeypatch):
             change = Append(categories(spark, *written.items()))
         else:
             written, removed = dict.fromkeys(dice.sample([*range(8), 100], 3), f"step {step}"), dice.sample(range(8), 3)
-            change = Upsert(categories(spark, *written.items()), ["id"], categories(spark, *((key, "") for key in removed)))
+            change = Upsert(
+                categories(spark, *written.items()), ["id"], categories(spark, *((key, "") for key in removed))
+            )
         table = {key: name for key, name in table.items() if key not in removed} | written
         Warehouse(spark, root, opening).publish({"categories": change})
         assert_same_rows(open_shop(spark, root).categories, table.items())
@@ -79,9 +81,15 @@ def test_changes_are_laid_over_the_opening_tables(spark, tmp_path, monkeypatch):
 
 def test_one_failing_table_holds_all_others_back(spark, tmp_path):
     root = str(tmp_path)
-    Warehouse(spark, root).publish({"one": Replace(spark.range(1)), "report": JsonDocument(spark.range(1), F.col("id"), ["id"])})
+    Warehouse(spark, root).publish(
+        {"one": Replace(spark.range(1)), "report": JsonDocument(spark.range(1), F.col("id"), ["id"])}
+    )
     broken = spark.range(1).select(F.raise_error("made to fail").cast("bigint").alias("id"))
-    changes = {"one": Replace(spark.range(5)), "two": Replace(broken), "report": JsonDocument(spark.range(5), F.col("id"), ["id"])}
+    changes = {
+        "one": Replace(spark.range(5)),
+        "two": Replace(broken),
+        "report": JsonDocument(spark.range(5), F.col("id"), ["id"]),
+    }
     with pytest.raises(PySparkException, match="made to fail"):
         Warehouse(spark, root).publish(changes)
     assert tuples(Warehouse(spark, root).read("one")) == [(0,)]

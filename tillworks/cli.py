@@ -37,6 +37,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     options = vars(build_parser().parse_args(arguments))
     name, master = options.pop("job"), options.pop("master")
     settings = dict(setting.split("=", 1) for setting in options.pop("conf"))
+    logging.basicConfig(format="%(levelname)s %(message)s")
+    logging.getLogger("tillworks").setLevel(logging.INFO)
     spark = spark or build_session(master, settings)
     try:
         (_run_batch if name in plans.__all__ else _run_stream)(spark, JOBS[name], **options)

@@ -25,7 +25,10 @@ def fit(shop: Shop) -> Fitted:
         .groupBy("word", "category_id")
         .count()
         .groupBy("word")
-        .agg(F.min(F.struct(-F.col("count"), "category_id"))["category_id"].alias("category_id"), F.max("count").alias("agreeing"))
+        .agg(
+            F.min(F.struct(-F.col("count"), "category_id"))["category_id"].alias("category_id"),
+            F.max("count").alias("agreeing"),
+        )
     )
     confidence = (F.col("agreeing") / (F.col("count") + SMOOTHING)).alias("confidence")
     return Fitted(best.join(words.groupBy("word").count(), "word").select("word", "category_id", confidence), {})
@@ -35,7 +38,11 @@ def suggest(model: Fitted, records: DataFrame) -> DataFrame:
     """upload_id, line_no, category_id and confidence for each record; null if nothing was learned."""
     votes = records.select("upload_id", "line_no", _each_word()).join(model.table, "word", "left")
     strongest = F.max(F.struct("confidence", "category_id")).alias("vote")
-    return votes.groupBy("upload_id", "line_no").agg(strongest).select("upload_id", "line_no", "vote.category_id", "vote.confidence")
+    return (
+        votes.groupBy("upload_id", "line_no")
+        .agg(strongest)
+        .select("upload_id", "line_no", "vote.category_id", "vote.confidence")
+    )
 
 
 def hit_rates(model: Fitted, suggestions: DataFrame, records: DataFrame, shop: Shop) -> DataFrame:
@@ -43,7 +50,11 @@ def hit_rates(model: Fitted, suggestions: DataFrame, records: DataFrame, shop: S
     names = catalog.categories(shop).select("category_id", F.lower("name").alias("suggested"))
     commonest = model.table.where("word = ''").join(names, "category_id").select("suggested").scalar()
     listed = F.split(F.lower("categories"), r"\|")
-    judged = suggestions.join(records, ["upload_id", "line_no"]).join(names, "category_id", "left").withColumn("commonest", commonest)
+    judged = (
+        suggestions.join(records, ["upload_id", "line_no"])
+        .join(names, "category_id", "left")
+        .withColumn("commonest", commonest)
+    )
     return judged.agg(
         F.count("*").alias("records"),
         F.avg(F.array_contains(listed, F.col("suggested")).cast("int")).alias("hit_rate"),

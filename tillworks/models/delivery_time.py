@@ -21,7 +21,11 @@ PRIOR_TRIPS = 1
 def with_load(trips: DataFrame, order_lines: DataFrame) -> DataFrame:
     """Add ``load``, which rises from 0 towards 1 with the order's number of lines."""
     sizes = order_lines.groupBy("order_id").count()
-    return trips.join(sizes, "order_id", "left").withColumn("load", or_zero("count") / (or_zero("count") + 10)).drop("count")
+    return (
+        trips.join(sizes, "order_id", "left")
+        .withColumn("load", or_zero("count") / (or_zero("count") + 10))
+        .drop("count")
+    )
 
 
 def fit(finished: DataFrame) -> Fitted:
@@ -33,7 +37,9 @@ def fit(finished: DataFrame) -> Fitted:
     slope = slope or 0.0
     intercept = math.log(HOURS_WITHOUT_HISTORY) if mean is None else mean - slope * mean_load
     pace = F.sum(log_hours - intercept - slope * F.col("load")) / (F.count("*") + PRIOR_TRIPS)
-    return Fitted(finished.groupBy("email").agg(pace.alias("pace")), {"intercept": intercept, "slope": slope, "median": median})
+    return Fitted(
+        finished.groupBy("email").agg(pace.alias("pace")), {"intercept": intercept, "slope": slope, "median": median}
+    )
 
 
 def estimate(model: Fitted, trips: DataFrame) -> DataFrame:

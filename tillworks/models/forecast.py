@@ -69,7 +69,9 @@ def _daily_grid(shop: Shop, horizon: int) -> DataFrame:
         .withColumn("order_date", F.date_add(first_day, "day"))
         .dropna(subset="order_date")
     )
-    return materialize(calendar.join(units, ["category_id", "order_date"], "left").withColumn("units", or_zero("units")))
+    return materialize(
+        calendar.join(units, ["category_id", "order_date"], "left").withColumn("units", or_zero("units"))
+    )
 
 
 def _project(past: list[int], horizon: int) -> list[float]:

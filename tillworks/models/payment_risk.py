@@ -61,12 +61,16 @@ def score(model: Fitted, unknown: DataFrame) -> DataFrame:
     """Add ``risk`` to ``examples``. A new customer is taken to be average."""
     terms = (feature * model.constants.get(name, 0.0) for name, feature in _features(model.constants).items())
     log_odds = sum(terms, F.lit(model.constants["intercept"]))
-    return unknown.join(model.table, "email", "left").select(*unknown.columns, (1 / (1 + F.exp(-log_odds))).alias("risk"))
+    return unknown.join(model.table, "email", "left").select(
+        *unknown.columns, (1 / (1 + F.exp(-log_odds))).alias("risk")
+    )
 
 
 def ranking_quality(scored: DataFrame) -> DataFrame:
     """``auc``: the chance that an unpaid order has a higher risk than a paid one, ties counting half."""
-    levels = scored.groupBy("risk").agg(F.count_if("unpaid").alias("unpaid"), F.count_if(~F.col("unpaid")).alias("paid"))
+    levels = scored.groupBy("risk").agg(
+        F.count_if("unpaid").alias("unpaid"), F.count_if(~F.col("unpaid")).alias("paid")
+    )
     beaten = F.col("unpaid") * (F.col("paid_so_far") - F.col("paid") / 2)
     return with_running_totals(levels, ["risk"], paid_so_far=F.col("paid")).agg(
         F.sum("unpaid").alias("unpaid_orders"),

@@ -6,6 +6,8 @@ have. Scoring every customer against every product would grow with the square of
 grows with the number of purchases.
 """
 
+from itertools import chain
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Normalizer
 from pyspark.ml.functions import array_to_vector
@@ -15,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.columns import or_zero
 from tillworks.functions.times import date_of
+from tillworks.models.fitted import in_fixed_order
 from tillworks.operators import catalog, orders
 from tillworks.operators.customers import customer
 from tillworks.operators.joins import stack
@@ -26,6 +29,8 @@ TASTE_GROUPS = 24
 FACTORS = 20
 # The weight of a group's own purchases in its ranking; the rest is the whole shop's.
 GROUP_WEIGHT = 0.75
+PURCHASES_PER_BLOCK = 2_000_000
+RANKS_PER_ROW = 1000
 
 
 def purchases(shop: Shop, held_out_days: int = 0) -> DataFrame:
@@ -37,18 +42,18 @@ def purchases(shop: Shop, held_out_days: int = 0) -> DataFrame:
 
 def taste_groups(bought: DataFrame) -> DataFrame:
     """Each customer's ``group``, learned from distinct pairs of email and product_id."""
-    if bought.isEmpty():
+    size = bought.count()
+    if not size:
         return one_group(bought)
     # The factorization takes 32-bit ids. A clash of hashes only blurs two tastes a little.
     coded = bought.select(F.hash("email").alias("user"), F.hash("product_id").alias("item"), F.lit(1.0).alias("rating"))
-    blocks = int(bought.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = max(bought.sparkSession.sparkContext.defaultParallelism, size // PURCHASES_PER_BLOCK)
     factorization = ALS(rank=FACTORS, maxIter=6, implicitPrefs=True, alpha=10.0, regParam=0.1, seed=1)
-    factors = factorization.setNumBlocks(blocks).fit(coded).userFactors
-    points = Normalizer(inputCol="factors", outputCol="features").transform(
-        factors.select("id", array_to_vector("features").alias("factors"))
-    )
-    points = materialize(points.drop("factors"))
-    groups = KMeans(k=TASTE_GROUPS, maxIter=15, tol=0.01, predictionCol="group", solver="row", seed=1).fit(points).transform(points)
+    factors = factorization.setNumBlocks(blocks).fit(in_fixed_order(coded, "user", "item")).userFactors
+    vectors = factors.select("id", array_to_vector("features").alias("factors"))
+    points = materialize(Normalizer(inputCol="factors", outputCol="features").transform(vectors).drop("factors"))
+    clustering = KMeans(k=TASTE_GROUPS, maxIter=15, tol=0.01, predictionCol="group", solver="row", seed=1)
+    groups = clustering.fit(in_fixed_order(points, "id")).transform(points)
     return bought.select("email").distinct().join(groups, F.hash("email") == F.col("id")).select("email", "group")
 
 
@@ -62,9 +67,10 @@ def recommend(bought: DataFrame, groups: DataFrame, count: int = 10) -> DataFram
     members = materialize(bought.groupBy("email").agg(F.count("*").alias("owned")).join(groups, "email"))
     # One entry per group, of which there is a fixed number.
     sizes = dict(members.groupBy("group").agg(F.sum("owned")).collect())
-    group_sizes = F.map_from_arrays(F.lit(list(sizes)).cast("array<int>"), F.lit(list(sizes.values())).cast("array<bigint>"))
+    group_sizes = F.create_map(*map(F.lit, chain(*sizes.items()))).cast("map<int, bigint>")
     in_group = bought.join(members, "email").groupBy("product_id", "group").agg(F.count("*").alias("in_group"))
-    score = GROUP_WEIGHT * or_zero("in_group") / F.col("size") + (1 - GROUP_WEIGHT) * F.col("count") / sum(sizes.values())
+    group_share, shop_share = or_zero("in_group") / F.col("size"), F.col("count") / sum(sizes.values())
+    score = GROUP_WEIGHT * group_share + (1 - GROUP_WEIGHT) * shop_share
     scores = (
         bought.groupBy("product_id")
         .count()
@@ -75,7 +81,11 @@ def recommend(bought: DataFrame, groups: DataFrame, count: int = 10) -> DataFram
     rankings = with_position(scores, [F.desc("score"), "product_id"], "rank", within="group")
 
     # Looking as far down as a customer owns products, plus count, is sure to find count new ones.
-    candidates = members.select("email", "group", F.explode(F.sequence(F.lit(1), F.col("owned") + count)).alias("rank"))
+    # A reseller's long stretch of ranks is cut up first, so that it is shared among tasks.
+    depth = F.col("owned") + count
+    stretches = members.withColumn("first", F.explode(F.sequence(F.lit(1), depth, F.lit(RANKS_PER_ROW))))
+    ranks = F.sequence("first", F.least(F.col("first") + RANKS_PER_ROW - 1, depth))
+    candidates = stretches.hint("rebalance").select("email", "group", F.explode(ranks).alias("rank"))
     place = F.row_number().over(Window.partitionBy("email").orderBy("rank"))
     return (
         candidates.join(rankings, ["group", "rank"])

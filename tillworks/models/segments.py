@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.times import date_of
+from tillworks.models.fitted import in_fixed_order
 from tillworks.operators.customers import customer
 from tillworks.operators.orders import latest_order_date
 from tillworks.session import materialize
@@ -17,7 +18,9 @@ MEASURES = ("recency_days", "order_count", "order_value")
 def segment_customers(shop: Shop, segments: int = 5) -> DataFrame:
     """Every customer's measures and ``segment``. Segments are numbered from the lowest spenders up."""
     totals = shop.shop_orders.groupBy(customer()).agg(
-        F.max(date_of("created_at")).alias("last_date"), F.count("*").alias("order_count"), F.sum("price").alias("order_value")
+        F.max(date_of("created_at")).alias("last_date"),
+        F.count("*").alias("order_count"),
+        F.sum("price").alias("order_value"),
     )
     recency = F.datediff(latest_order_date(shop), "last_date")
     customers = materialize(totals.withColumn("recency_days", recency).select("email", *MEASURES))
@@ -30,7 +33,7 @@ def segment_customers(shop: Shop, segments: int = 5) -> DataFrame:
     standardized = ((log - mean) / (spread or 1.0) for log, mean, spread in zip(logs, means, spreads))
     points = customers.withColumn("features", array_to_vector(F.array(*standardized)))
 
-    model = KMeans(k=segments, maxIter=100, tol=0.01, solver="row", seed=1).fit(points)
+    model = KMeans(k=segments, maxIter=100, tol=0.01, solver="row", seed=1).fit(in_fixed_order(points, "email"))
     spending = [centre[-1] for centre in model.clusterCenters()]
     by_spending = sorted(range(len(spending)), key=spending.__getitem__)
     segment = F.array_position(F.lit(by_spending), F.col("prediction")) - 1

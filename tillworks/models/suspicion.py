@@ -25,8 +25,9 @@ def account_signals(shop: Shop) -> DataFrame:
     def from_accounts() -> list[DataFrame]:
         replay = AccountReplay(shop.account_requests, shop.accounts)
         calls = access.access_decisions(shop.access_log, replay.events)
+        logins = replay.logins.where("field_fault IS NULL")
         return [
-            _tally("failed_logins", replay.logins.where(F.col("field_fault").isNull()), F.col("message") == BAD_CREDENTIALS),
+            _tally("failed_logins", logins, F.col("message") == BAD_CREDENTIALS),
             _tally("refused_calls", calls.dropna(subset="email"), ~accepted()),
         ]
 

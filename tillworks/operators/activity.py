@@ -79,9 +79,15 @@ def failed_login_bursts(logins: DataFrame, gap: int = 300, min_failures: int = 5
         .drop("run")
     )
     # The watched period is at least a slot long, so it holds a slot's first or last success if it holds any.
-    successes = attempts.where("succeeded").groupBy("email", "slot").agg(F.min("ts").alias("earliest"), F.max("ts").alias("latest"))
+    successes = (
+        attempts.where("succeeded")
+        .groupBy("email", "slot")
+        .agg(F.min("ts").alias("earliest"), F.max("ts").alias("latest"))
+    )
     watched_until = F.col("last_at") + seconds(gap)
-    watched = bursts.withColumn("slot", F.explode(F.sequence(time_slot(F.col("first_at"), gap), time_slot(watched_until, gap))))
+    watched = bursts.withColumn(
+        "slot", F.explode(F.sequence(time_slot(F.col("first_at"), gap), time_slot(watched_until, gap)))
+    )
     inside = (F.col("latest") >= F.col("first_at")) & (F.col("earliest") <= watched_until)
     return (
         watched.join(successes, ["email", "slot"], "left")
@@ -109,7 +115,9 @@ def search_attribution(access_log: DataFrame, placed: DataFrame, horizon: int =
         )
     )
     terms = searches.groupBy("name_term").agg(F.count("*").alias("searches"))
-    return terms.join(credited, "name_term", "left").select("name_term", "searches", *map(or_zero, credited.columns[1:]))
+    return terms.join(credited, "name_term", "left").select(
+        "name_term", "searches", *map(or_zero, credited.columns[1:])
+    )
 
 
 def failed_searches(access_log: DataFrame, shop: Shop) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillworks.functions.columns import or_zero
 from tillworks.operators import catalog, orders
 from tillworks.operators.joins import lookup, stack
-from tillworks.session import concurrently, materialize
+from tillworks.session import concurrently, materialize, shuffle_partitions
 from tillworks.sources.tables import Shop
 
 # Baskets with more products than this are bulk baskets, and are cut into chunks of about this size.
@@ -78,11 +78,16 @@ def frequent_sets(items: DataFrame, min_baskets: int = 5, one_in: int = 1000) ->
     threshold = max(min_baskets, math.ceil(baskets / one_in))
     # At most one_in times the mean basket size products are frequent, which bounds every list below.
     frequent = items.groupBy("product_id").count().where(F.col("count") >= threshold)
-    lists = lookup(items, frequent, "product_id", "left_semi").groupBy("order_id").agg(F.collect_list("product_id").alias("items"))
+    lists = (
+        lookup(items, frequent, "product_id", "left_semi")
+        .groupBy("order_id")
+        .agg(F.collect_list("product_id").alias("items"))
+    )
     lists = materialize(lists.where(F.size("items") > 1).select("items"))
     # Half a basket below the threshold, so that rounding cannot move it.
     min_support = min(1.0, (threshold - 0.5) / max(lists.count(), 1))
-    found = FPGrowth(minSupport=min_support, numPartitions=_shuffle_partitions(items)).fit(lists).freqItemsets
+    mining = FPGrowth(minSupport=min_support, numPartitions=shuffle_partitions(items.sparkSession))
+    found = mining.fit(lists).freqItemsets
     return found.where((F.size("items") > 1) & (F.col("freq") >= threshold)).select(
         F.array_join(F.sort_array("items").cast("array<string>"), ",").alias("product_ids"),
         F.size("items").alias("set_size"),
@@ -138,7 +143,9 @@ def _neighbour_counts(sized: DataFrame) -> DataFrame:
     Baskets are compared as bitmaps in words of 64 product ids.
     """
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod("product_id", F.lit(64)).cast("int"))
-    words = materialize(sized.groupBy("order_id", F.shiftright("product_id", 6).alias("word")).agg(F.bit_or(bit).alias("bits")))
+    words = materialize(
+        sized.groupBy("order_id", F.shiftright("product_id", 6).alias("word")).agg(F.bit_or(bit).alias("bits"))
+    )
     largest = materialize(
         sized.groupBy("product_id")
         .agg(F.max(F.struct("size", "order_id")).alias("basket"))
@@ -185,7 +192,7 @@ def _pair_counts(sized: DataFrame, chunk_size: int) -> DataFrame:
     )
     # A fixed number of partitions: tiles are small as rows, so adaptive execution would merge them.
     return (
-        chunks.repartition(_shuffle_partitions(sized), *tile)
+        chunks.repartition(shuffle_partitions(sized.sparkSession), *tile)
         .groupBy(*tile)
         .agg(*sides)
         .withColumn("one", F.explode("low_products"))
@@ -194,7 +201,3 @@ def _pair_counts(sized: DataFrame, chunk_size: int) -> DataFrame:
         .groupBy(F.least("one", "other").alias("product_a"), F.greatest("one", "other").alias("product_b"))
         .agg(F.count("*").alias("together"))
     )
-
-
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -37,7 +37,11 @@ def category_lists(shop: Shop) -> DataFrame:
         .groupBy("product_id")
         .agg(F.sort_array(F.collect_set("name")).alias("categories"))
     )
-    return products(shop).join(names, "product_id", "left").withColumn("categories", F.coalesce("categories", F.array()))
+    return (
+        products(shop)
+        .join(names, "product_id", "left")
+        .withColumn("categories", F.coalesce("categories", F.array()))
+    )
 
 
 def with_joined_categories(rows: DataFrame) -> DataFrame:

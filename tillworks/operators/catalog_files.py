@@ -7,7 +7,7 @@ from tillworks.functions.checks import first_failure
 from tillworks.functions.columns import computed_once
 from tillworks.functions.csv_text import split_fields, split_records, unquote
 from tillworks.functions.money import parse_price
-from tillworks.operators.joins import lookup
+from tillworks.operators.joins import lookup, named_in
 from tillworks.session import materialize
 
 FIELDS = ("categories", "name", "price_text")
@@ -55,7 +55,8 @@ def record_errors(records: DataFrame) -> DataFrame:
 def duplicate_names(records: DataFrame, products: DataFrame) -> DataFrame:
     """Every record whose name, in any case, is a stored product's or came earlier in its file."""
     named = records.where(F.col("name").isNotNull())
-    stored = products.groupBy(F.lower("name").alias("name_key")).agg(F.min("id").alias("product_id"))
+    namesakes = named_in(products.withColumn("name_key", F.lower("name")), named, "name_key")
+    stored = namesakes.groupBy("name_key").agg(F.min("id").alias("product_id"))
     repeated = (
         named.groupBy("upload_id", "name_key")
         .agg(F.min("line_no").alias("first_line_no"), F.count("*").alias("uses"))

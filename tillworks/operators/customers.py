@@ -36,7 +36,8 @@ def value_summary(shop: Shop) -> DataFrame:
 
 def cohort_retention(shop_orders: DataFrame) -> DataFrame:
     """How many customers of each first-order month order in each later month, and for how much."""
-    months = shop_orders.groupBy(customer(), month_start("created_at").alias("month")).agg(F.sum("price").alias("value"))
+    month = month_start("created_at").alias("month")
+    months = shop_orders.groupBy(customer(), month).agg(F.sum("price").alias("value"))
     # Both windows see at most one row per calendar month in each of their groups.
     cohorts = (
         months.withColumn("cohort", F.min("month").over(Window.partitionBy("email")))

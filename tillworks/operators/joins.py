@@ -17,6 +17,15 @@ def lookup(rows: DataFrame, summary: DataFrame, on: str | list[str], how: str =
     return rows.join(summary.withColumns({key: F.greatest(key, key) for key in keys}), on, how)
 
 
+def named_in(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows of a stored table whose key occurs in a batch.
+
+    An outer join from a small batch would shuffle the whole table, because the side that is kept
+    cannot be broadcast. Its keys can be, when they are few, and then the table is only scanned.
+    """
+    return table.join(batch.select(key).distinct(), key, "left_semi")
+
+
 def stack(*parts: DataFrame) -> DataFrame:
     """All rows of all ``parts``, with nulls in the columns that a part lacks."""
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)

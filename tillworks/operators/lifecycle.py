@@ -111,9 +111,8 @@ class Replay:
 
     def __init__(self, commands: DataFrame, states: DataFrame):
         self._columns = commands.columns
-        self._commands = materialize(commands.join(states, "order_id", "left")).withColumn(
-            "step", F.struct("ts", "command_id", "wallet", "email")
-        )
+        step = F.struct("ts", "command_id", "wallet", "email")
+        self._commands = materialize(lookup(commands, states, "order_id")).withColumn("step", step)
 
     @cached_property
     def milestones(self) -> DataFrame:

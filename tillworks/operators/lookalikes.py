@@ -22,7 +22,9 @@ CROWDED = 16
 
 def lookalike_products(records: DataFrame, products: DataFrame, crowded: int = CROWDED) -> DataFrame:
     """upload_id, line_no, product_id and similarity of each record and product with similar names."""
-    uploaded = materialize(records.where(F.length("name_key") >= 3).select("upload_id", "line_no", F.col("name_key").alias("new")))
+    uploaded = materialize(
+        records.where(F.length("name_key") >= 3).select("upload_id", "line_no", F.col("name_key").alias("new"))
+    )
     stored = products.select(F.col("id").alias("product_id"), F.lower("name").alias("old")).where(F.length("old") >= 3)
     names = stack(
         uploaded.select(F.lit(True).alias("is_new"), F.col("new").alias("name")),
@@ -35,7 +37,9 @@ def lookalike_products(records: DataFrame, products: DataFrame, crowded: int = C
     new, old = (buckets.where(side).select("bucket", F.col("tag").alias(f"{name}_tag")) for name, side in sides.items())
     pairs = new.join(old, "bucket").select("new_tag", "old_tag").distinct()
     for name, side in sides.items():
-        pairs = pairs.join(names.where(side).select(F.col("tag").alias(f"{name}_tag"), F.col("name").alias(name)), f"{name}_tag")
+        pairs = pairs.join(
+            names.where(side).select(F.col("tag").alias(f"{name}_tag"), F.col("name").alias(name)), f"{name}_tag"
+        )
 
     cut = pairs.where("new != old").select("new", "old", _pieces("new").alias("a"), _pieces("old").alias("b"))
     similarity = F.size(F.array_intersect("a", "b")) / F.size(F.array_union("a", "b"))
@@ -55,7 +59,9 @@ def _split_crowded(buckets: DataFrame, names: DataFrame, limit: int) -> DataFram
     if crowded.isEmpty():
         return buckets
     members = buckets.join(crowded, "bucket", "left_semi")
-    pieces = names.join(members, ["is_new", "tag"], "left_semi").select("is_new", "tag", F.explode(_pieces("name")).alias("piece"))
+    pieces = names.join(members, ["is_new", "tag"], "left_semi").select(
+        "is_new", "tag", F.explode(_pieces("name")).alias("piece")
+    )
     by_rarity = F.sort_array(F.collect_list(F.struct("count", "piece")))["piece"]
     needed = F.count("*") - F.floor(F.count("*") * MIN_SIMILARITY) + 1
     rare = (

@@ -79,10 +79,10 @@ def _sorted_slices(rows: DataFrame, order: list) -> DataFrame:
 def _totals_before(sliced: DataFrame, amounts: dict[str, Column]) -> dict[str, Column]:
     """For each amount, its sum over the slices before a row's own. One row per slice is collected."""
     sums = sliced.groupBy(_SLICE).agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
-    by_slice = {row[_SLICE]: row for row in sums.collect()}
-    before = {}
-    for name, kind in sums.dtypes[1:]:
-        totals = ((by_slice[number][name] or 0) if number in by_slice else 0 for number in range(max(by_slice, default=0)))
-        offsets = F.split(F.lit(",".join(map(str, accumulate(totals, initial=0)))), ",")
-        before[name] = offsets.cast(f"array<{kind}>")[F.col(_SLICE)]
+    rows, before = sums.collect(), {}
+    for name, kind in sums.drop(_SLICE).dtypes:
+        by_slice = {row[_SLICE]: row[name] for row in rows}
+        offsets = accumulate((by_slice.get(number) or 0 for number in range(max(by_slice, default=0))), initial=0)
+        # One text literal, because a literal per slice would cost a call into the JVM each.
+        before[name] = F.split(F.lit(",".join(map(str, offsets))), ",").cast(f"array<{kind}>")[F.col(_SLICE)]
     return before

@@ -1,13 +1,20 @@
 """Stored orders and their lines: headers, histories, invoices and the detail behind the reports."""
 
+from typing import Literal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.times import date_of, iso_seconds
 from tillworks.operators import catalog
 from tillworks.operators.joins import lookup, stack
+from tillworks.operators.ordering import with_position
 from tillworks.sources.tables import Shop
 
+PAGE_SIZE = 10_000
+
+_FROM_THE_MANY_SIDE = {"left": "inner", "full": "left"}
+
 
 def headers(shop: Shop) -> DataFrame:
     """The orders, with ``order_id`` and ``order_price`` named apart from a product's id and price."""
@@ -39,35 +46,36 @@ def customer_orders(orders: DataFrame, customers: DataFrame | str) -> DataFrame:
     return chosen.select("id", "email", "price", "status", iso_seconds("created_at").alias("created"))
 
 
-def order_history(shop: Shop, customers: DataFrame | str | None = None) -> DataFrame:
+def order_history(shop: Shop, customers: DataFrame | str | None = None, page_size: int = PAGE_SIZE) -> DataFrame:
     """One row per order, with its ``products`` nested in the order in which they were listed.
 
-    As on the customer's status page, a product listed twice shows only its first quantity.
+    As on the customer's status page, a product listed twice shows only its first quantity. An
+    order with more than ``page_size`` products would not fit a row and continues in further ones;
+    ``products_before`` says how many of its products earlier rows hold.
     """
     if customers is None:
         orders = shop.shop_orders.withColumn("created", iso_seconds("created_at"))
     else:
         orders = customer_orders(shop.shop_orders, customers)
-    listed = (
-        _per_product(shop, F.min("line_id").alias("line_id"), F.min_by("quantity", "line_id").alias("quantity"))
-        .groupBy("order_id")
-        .agg(F.sort_array(F.collect_list(F.struct("line_id", "name", "price", "quantity", "categories"))).alias("listed"))
-    )
+    first_line = [F.min("line_id").alias("line_id"), F.min_by("quantity", "line_id").alias("quantity")]
+    items = _paged(_per_product(shop.replacing(shop_orders=orders), *first_line), shop.order_lines, page_size)
+    item = F.struct("line_id", "name", "price", "quantity", "categories")
+    pages = items.groupBy("order_id", "products_before").agg(F.sort_array(F.collect_list(item)).alias("listed"))
     products = F.coalesce(F.transform("listed", lambda product: product.dropFields("line_id")), F.array())
     return (
         orders.withColumnRenamed("id", "order_id")
-        .join(listed, "order_id", "left")
-        .select("order_id", "email", "status", "price", "created", products.alias("products"))
+        .join(pages, "order_id", "left")
+        .withColumn("products", products)
+        .select("order_id", "email", "status", "price", "created", or_zero("products_before"), "products")
     )
 
 
 def history_items(history: DataFrame) -> DataFrame:
     """``order_history`` as one row per product. An order without any has one row, with item_no 0."""
-    order = ["email", "status", "order_price", "created"]
-    items = history.withColumnRenamed("price", "order_price").select(
-        "order_id", *order, F.posexplode_outer("products").alias("at", "product")
-    )
-    return items.select("order_id", F.coalesce(F.col("at") + 1, F.lit(0)).alias("item_no"), *order, "product.*")
+    items = history.select("*", F.posexplode_outer("products").alias("at", "product"))
+    item_no = F.coalesce(F.col("products_before") + F.col("at") + 1, F.lit(0)).cast("int").alias("item_no")
+    order_price = F.col("price").alias("order_price")
+    return items.select("order_id", item_no, "email", "status", order_price, "created", "product.*")
 
 
 def invoice_lines(shop: Shop) -> DataFrame:
@@ -77,40 +85,52 @@ def invoice_lines(shop: Shop) -> DataFrame:
     return summed.select("order_id", "product_id", "name", "price", "quantity", "line_count", line_value, "categories")
 
 
-def product_order_facts(shop: Shop) -> DataFrame:
-    """Product, line and order in one row, keeping whichever of them has no partner.
+def product_order_facts(shop: Shop, how: Literal["left", "full"] = "full") -> DataFrame:
+    """Product, line and order in one row: all of them with 'full', what products lead to with 'left'.
 
-    This equals two full outer joins. Those cannot be split at a hot key or broadcast, so the
-    lines are joined from the left and the products and orders without lines are added.
+    A full outer join can be neither split at a hot key nor broadcast, so the lines are joined
+    from the left and the rows without lines are added.
     """
     products = shop.products.select(F.col("id").alias("product_id"), "name")
     orders = headers(shop).select("order_id", "status")
-    named = lines(shop).withColumnsRenamed({"product_id": "named_product", "order_id": "named_order"})
-    matched = named.join(products, F.col("named_product") == F.col("product_id"), "left").join(
-        orders, F.col("named_order") == F.col("order_id"), "left"
+    matched = (
+        lines(shop)
+        .withColumnsRenamed({"product_id": "named_product", "order_id": "named_order"})
+        .join(orders, F.col("named_order") == F.col("order_id"), "left")
+        .join(products, F.col("named_product") == F.col("product_id"), _FROM_THE_MANY_SIDE[how])
     )
-    unordered = products.join(lines(shop).select("product_id").distinct(), "product_id", "left_anti")
-    empty = orders.join(lines(shop).select("order_id").distinct(), "order_id", "left_anti")
-    return stack(matched, unordered, empty).select("product_id", "name", "line_id", "quantity", "order_id", "status")
+    parts = [matched, products.join(lines(shop).select("product_id").distinct(), "product_id", "left_anti")]
+    if how == "full":
+        parts.append(orders.join(lines(shop).select("order_id").distinct(), "order_id", "left_anti"))
+    return stack(*parts).select("product_id", "name", "line_id", "quantity", "order_id", "status")
 
 
-def category_order_facts(shop: Shop) -> DataFrame:
-    """Every category with its links, products, lines and orders; null from where the chain stops."""
-    links = shop.product_categories.select(F.col("id").alias("link_id"), "category_id", F.col("product_id").alias("linked"))
+def category_order_facts(shop: Shop, how: Literal["left", "full"] = "left") -> DataFrame:
+    """Every category with its links, products, lines and orders; null from where the chain stops.
+
+    With 'full', the links, products, lines and orders that no category leads to appear as well.
+    """
+    links = shop.product_categories.withColumnRenamed("id", "link_id")
     categories = catalog.categories(shop).withColumnRenamed("name", "category_name")
-    # Joining from the side with many rows per key lets a hot category or product be split.
-    placed = links.join(categories, "category_id").join(
-        catalog.products(shop).select("product_id"), F.col("linked") == F.col("product_id"), "left"
-    )
-    sales = (
-        lines(shop)
-        .withColumnRenamed("order_id", "named_order")
-        .join(headers(shop).select("order_id", "status"), F.col("named_order") == F.col("order_id"), "left")
-    )
-    unsold = lookup(placed, lines(shop).select("product_id").distinct(), "product_id", "left_anti")
-    unlinked = categories.join(links.select("category_id").distinct(), "category_id", "left_anti")
-    return stack(lookup(sales, placed, "product_id", "inner"), unsold, unlinked).select(
-        "category_name", "link_id", "product_id", "line_id", "quantity", "order_id", "status"
+    filed = links.join(categories, "category_id", _FROM_THE_MANY_SIDE[how])
+    return stack(
+        lookup(product_order_facts(shop, how), filed, "product_id", _FROM_THE_MANY_SIDE[how]),
+        filed.join(catalog.products(shop), "product_id", "left_anti").drop("product_id"),
+        categories.join(links.select("category_id").distinct(), "category_id", "left_anti"),
+    ).select("category_name", "link_id", "product_id", "line_id", "quantity", "order_id", "status")
+
+
+def _paged(items: DataFrame, order_lines: DataFrame, page_size: int) -> DataFrame:
+    """Add ``products_before``: the number of the order's products on pages before an item's own."""
+    on_one_page = items.withColumn("products_before", F.lit(0).cast("bigint"))
+    oversized = order_lines.groupBy("order_id").count().where(F.col("count") > page_size)
+    if oversized.isEmpty():
+        return on_one_page
+    numbered = with_position(lookup(items, oversized, "order_id", "left_semi"), ["line_id"], "at", within="order_id")
+    before = F.col("at") - 1
+    return stack(
+        lookup(on_one_page, oversized, "order_id", "left_anti"),
+        numbered.withColumn("products_before", before - before % page_size),
     )
 
 

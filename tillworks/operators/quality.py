@@ -68,12 +68,12 @@ def integrity_violations(shop: Shop) -> DataFrame:
 
 def integrity_summary(shop: Shop, violations: DataFrame) -> DataFrame:
     """Every rule with the number of rows checked and the number that break it."""
-    checked = stack(
-        *(
-            getattr(shop, table).agg(F.count("*").alias("checked")).withColumn("rule_name", F.explode(F.lit(list(rules))))
-            for table, rules in INTEGRITY_RULES.items()
-        )
-    )
+
+    def size_per_rule(table: str) -> DataFrame:
+        size = getattr(shop, table).agg(F.count("*").alias("checked"))
+        return size.withColumn("rule_name", F.explode(F.lit(list(INTEGRITY_RULES[table]))))
+
+    checked = stack(*map(size_per_rule, INTEGRITY_RULES))
     broken = violations.groupBy("rule_name").agg(F.count("*").alias("violations"))
     return checked.join(broken, "rule_name", "left").select("rule_name", "checked", or_zero("violations"))
 
@@ -139,9 +139,10 @@ def rejection_summary(*outcomes: DataFrame) -> DataFrame:
     """Count outcomes (kind, ts, message) per kind, date and reason, with positions and names masked."""
     unnamed = F.regexp_replace("message", r"(?s)\AProduct .* already exists\.\z", "Product NAME already exists.")
     reason = F.coalesce(F.regexp_replace(unnamed, r"(line|number) [0-9]+\.\z", "$1 N."), F.lit("accepted"))
-    requests = stack(*(rows.select("kind", date_of("ts").alias("request_date"), reason.alias("reason")) for rows in outcomes))
-    counts = requests.groupBy("kind", "request_date", "reason").agg(F.count("*").alias("requests"))
-    return counts.withColumn("share", F.col("requests") / F.sum("requests").over(Window.partitionBy("kind", "request_date")))
+    requests = stack(*(rows.select("kind", "ts", "message") for rows in outcomes))
+    groups = requests.groupBy("kind", date_of("ts").alias("request_date"), reason.alias("reason"))
+    share = F.col("requests") / F.sum("requests").over(Window.partitionBy("kind", "request_date"))
+    return groups.agg(F.count("*").alias("requests")).withColumn("share", share)
 
 
 def _flag(rows: DataFrame, column: str, keys: DataFrame, flag: str) -> DataFrame:

@@ -60,7 +60,9 @@ def top_products(shop: Shop, count: int = 10) -> DataFrame:
     # Spark applies the limit within each task before it shuffles, so a large category stays small.
     place = F.row_number().over(Window.partitionBy("category_id").orderBy(F.desc("sold"), "product_id"))
     best = candidates.withColumn("place", place).where(F.col("place") <= count).join(totals, "category_id")
-    return best.select("category_id", "place", "product_id", "name", "sold", (F.col("sold") / F.col("total")).alias("share"))
+    return best.select(
+        "category_id", "place", "product_id", "name", "sold", (F.col("sold") / F.col("total")).alias("share")
+    )
 
 
 def revenue_classes(shop: Shop) -> DataFrame:
@@ -111,17 +113,30 @@ def demand_trend(shop: Shop) -> DataFrame:
     by_day = Window.partitionBy("product_id").orderBy(F.unix_date("order_date"))
     spans = {"units_7d": -6, "units_28d": -27, "units_to_date": Window.unboundedPreceding}
     existing = daily_units(shop).join(catalog.products(shop).select("product_id"), "product_id")
-    return existing.withColumns({name: F.sum("units").over(by_day.rangeBetween(start, 0)) for name, start in spans.items()})
+    return existing.withColumns(
+        {name: F.sum("units").over(by_day.rangeBetween(start, 0)) for name, start in spans.items()}
+    )
 
 
 def category_rank_by_month(shop: Shop) -> DataFrame:
     """The category ranking for each month with orders, and the places gained since the one before."""
     month = month_start("created_at").alias("month")
     sold = reports.delivered_lines(shop).groupBy("product_id", month).agg(F.sum("quantity").alias("sold"))
-    units = catalog.links(shop).join(sold, "product_id").groupBy("category_id", "month").agg(F.sum("sold").alias("total_quantity"))
+    units = (
+        catalog.links(shop)
+        .join(sold, "product_id")
+        .groupBy("category_id", "month")
+        .agg(F.sum("sold").alias("total_quantity"))
+    )
     months = shop.shop_orders.select(month).distinct().agg(F.collect_list("month")).scalar()
-    calendar = catalog.categories(shop).withColumn("months", months).select("category_id", "name", F.explode("months").alias("month"))
-    filled = calendar.join(units, ["category_id", "month"], "left").withColumn("total_quantity", or_zero("total_quantity"))
+    calendar = (
+        catalog.categories(shop)
+        .withColumn("months", months)
+        .select("category_id", "name", F.explode("months").alias("month"))
+    )
+    filled = calendar.join(units, ["category_id", "month"], "left").withColumn(
+        "total_quantity", or_zero("total_quantity")
+    )
     earlier_place = F.lag("place").over(Window.partitionBy("category_id").orderBy("month"))
     return reports.ranked(filled, "total_quantity", within="month").select(
         month_label("month").alias("order_month"),

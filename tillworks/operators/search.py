@@ -36,7 +36,9 @@ def logged_searches(access_log: DataFrame) -> DataFrame:
 
 def one_search(spark: SparkSession, name: str | None = None, category: str | None = None) -> DataFrame:
     """A table of searches that holds just this one."""
-    return spark.range(1, numPartitions=1).select(F.lit(name or "").alias("name_term"), F.lit(category or "").alias("category_term"))
+    return spark.range(1, numPartitions=1).select(
+        F.lit(name or "").alias("name_term"), F.lit(category or "").alias("category_term")
+    )
 
 
 def match_terms(terms: DataFrame, names: DataFrame) -> DataFrame:
@@ -73,6 +75,13 @@ def match_terms(terms: DataFrame, names: DataFrame) -> DataFrame:
     return index.join(rarest, by_fragment).where(fits).select("field", "term", "id")
 
 
+def by_name(table: DataFrame, searches: DataFrame, field: str) -> DataFrame:
+    """Each distinct term in one field of ``searches``, with the rows of ``table`` whose name it matches."""
+    terms = normalized(searches).unpivot([], field, "field", "term").distinct()
+    hits = match_terms(terms, _names(field, table))
+    return hits.join(table, "id").select(F.col("term").alias(field), *table.columns)
+
+
 class CatalogSearch:
     """The answers to the distinct searches in a table of name_term and category_term.
 
@@ -82,13 +91,13 @@ class CatalogSearch:
 
     def __init__(self, searches: DataFrame, shop: Shop):
         self._shop = shop
-        self._searches = materialize(normalized(searches).select(*TERMS).distinct())
+        self.searches = materialize(normalized(searches).select(*TERMS).distinct())
 
     @property
     def products(self) -> DataFrame:
         """One row per search and product found, with the list of all the product's categories."""
         named, filed = F.col("name_term") != "", F.col("category_term") != ""
-        by_name = self._searches.where(named | ~filed).join(self._product_hits, "name_term")
+        by_name = self.searches.where(named | ~filed).join(self._product_hits, "name_term")
         in_category = (
             self._shop.product_categories.join(self._category_hits.where(filed), "category_id")
             .select("category_term", "product_id")
@@ -97,7 +106,7 @@ class CatalogSearch:
         found = stack(
             by_name.where(~filed),
             lookup(by_name.where(filed), in_category, ["category_term", "product_id"], "left_semi"),
-            self._searches.where(~named).join(in_category, "category_term"),
+            self.searches.where(~named).join(in_category, "category_term"),
         )
         detailed = lookup(found, catalog.category_lists(self._shop), "product_id", "inner")
         return detailed.select(*TERMS, "product_id", "name", "price", "categories")
@@ -108,9 +117,13 @@ class CatalogSearch:
         links = self._shop.product_categories.select("product_id", "category_id").distinct()
         stocked = lookup(self._product_hits, links, "product_id", "inner")
         even_if_empty = catalog.categories(self._shop).select(F.lit("").alias("name_term"), "category_id")
-        counts = stack(stocked, even_if_empty).groupBy("name_term", "category_id").agg(F.count("product_id").alias("product_count"))
+        counts = (
+            stack(stocked, even_if_empty)
+            .groupBy("name_term", "category_id")
+            .agg(F.count("product_id").alias("product_count"))
+        )
         return (
-            self._searches.join(counts, "name_term")
+            self.searches.join(counts, "name_term")
             .join(self._category_hits, ["category_term", "category_id"], "left_semi")
             .join(catalog.categories(self._shop), "category_id")
             .select(*TERMS, "name", "product_count")
@@ -121,18 +134,15 @@ class CatalogSearch:
         """The searches that find no product, with the term that is the ``cause``."""
         known_names = self._product_hits.select("name_term", F.lit(True).alias("known")).distinct()
         served = self.categories.where("product_count > 0").select(*TERMS).distinct()
-        unserved = lookup(self._searches.join(served, TERMS, "left_anti"), known_names, "name_term")
+        unserved = lookup(self.searches.join(served, TERMS, "left_anti"), known_names, "name_term")
         cause = F.when(F.col("known").isNull(), "name").when(F.col("category_term") != "", "category")
         return unserved.select(*TERMS, cause.alias("cause")).dropna(subset="cause")
 
     @cached_property
     def _hits(self) -> DataFrame:
-        def names(field: str, table: DataFrame) -> DataFrame:
-            return table.select(F.lit(field).alias("field"), "id", F.lower("name").alias("text"))
-
-        terms = self._searches.unpivot([], TERMS, "field", "term").distinct()
-        everything = stack(names("name_term", self._shop.products), names("category_term", self._shop.categories))
-        return materialize(match_terms(terms, everything))
+        terms = self.searches.unpivot([], TERMS, "field", "term").distinct()
+        names = stack(_names("name_term", self._shop.products), _names("category_term", self._shop.categories))
+        return materialize(match_terms(terms, names))
 
     @property
     def _product_hits(self) -> DataFrame:
@@ -144,3 +154,7 @@ class CatalogSearch:
 
     def _hits_of(self, field: str, id_name: str) -> DataFrame:
         return self._hits.where(F.col("field") == field).select(F.col("term").alias(field), F.col("id").alias(id_name))
+
+
+def _names(field: str, table: DataFrame) -> DataFrame:
+    return table.select(F.lit(field).alias("field"), "id", F.lower("name").alias("text"))

@@ -22,6 +22,7 @@ from tillworks.plans.accounts import (
 from tillworks.plans.catalog import (
     approx_lookalike_products,
     catalog_category_upsert,
+    catalog_csv_export,
     catalog_duplicate_names,
     catalog_file_records,
     catalog_import,
@@ -63,6 +64,7 @@ from tillworks.plans.orders import (
     order_item_errors,
     order_new_lines,
     order_request_items,
+    order_verdict,
     orders_to_deliver,
 )
 from tillworks.plans.predictions import (
@@ -102,7 +104,13 @@ from tillworks.plans.sales import (
     products_bought_together,
     top_products_per_category,
 )
-from tillworks.plans.search import category_search, product_search, searches_without_products
+from tillworks.plans.search import (
+    categories_by_name,
+    category_search,
+    product_search,
+    products_by_name,
+    searches_without_products,
+)
 
 __all__ = [
     "access_audit",
@@ -117,6 +125,7 @@ __all__ = [
     "approx_lookalike_products",
     "approx_order_value_quantiles",
     "catalog_category_upsert",
+    "catalog_csv_export",
     "catalog_duplicate_names",
     "catalog_file_records",
     "catalog_import",
@@ -124,6 +133,7 @@ __all__ = [
     "catalog_new_products",
     "catalog_record_errors",
     "catalog_upload_precheck",
+    "categories_by_name",
     "category_demand_forecast",
     "category_order_facts",
     "category_rank_by_month",
@@ -161,6 +171,7 @@ __all__ = [
     "order_stage_history",
     "order_state_merge",
     "order_total_reconciliation",
+    "order_verdict",
     "orders_to_deliver",
     "orders_without_account",
     "product_category_lists",
@@ -173,6 +184,7 @@ __all__ = [
     "product_statistics_refresh",
     "product_statistics_report",
     "products_bought_together",
+    "products_by_name",
     "register_accounts",
     "rejection_summary",
     "request_log_compaction",

@@ -11,7 +11,7 @@ from tillworks.operators import catalog, catalog_files
 from tillworks.operators.catalog_import import CatalogImport
 from tillworks.operators.lookalikes import lookalike_products
 from tillworks.session import materialize
-from tillworks.sources.uploads import read_upload_folder
+from tillworks.sources.uploads import read_upload_folder, write_upload_folder
 from tillworks.sources.warehouse import Append, Changes, Replace, Warehouse, open_shop
 
 
@@ -80,6 +80,14 @@ def product_category_lists(spark: SparkSession, data_dir: str, output_dir: str |
     return as_doubles(catalog.with_joined_categories(counted))
 
 
+def catalog_csv_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the catalog to a new folder as upload files; return what an import would read from them."""
+    folder = output_dir or scratch_folder(spark)
+    lists = catalog.category_lists(open_shop(spark, data_dir))
+    write_upload_folder(lists.select(F.array_join("categories", "|"), "name", "price"), folder)
+    return catalog_file_records(spark, data_dir, folder).select("categories", "name", "price")
+
+
 def read_uploads(spark: SparkSession, data_dir: str, csv_dir: str | None) -> DataFrame:
     """The uploads in ``csv_dir`` if it is given, or else those in the table."""
     return read_upload_folder(spark, csv_dir) if csv_dir else open_shop(spark, data_dir).catalog_uploads
@@ -98,6 +106,8 @@ def import_changes(warehouse: Warehouse, uploads: DataFrame) -> Changes:
 
 
 def _preview(spark: SparkSession, data_dir: str, output_dir: str | None) -> tuple[Warehouse, CatalogImport]:
-    """The import of all uploads into the opening catalog, whatever the output holds already."""
-    shop = open_shop(spark, data_dir)
-    return Warehouse(spark, output_dir, data_dir), CatalogImport(shop.catalog_uploads, shop)
+    """The import of all uploads into the opening catalog. It takes the place of any earlier preview."""
+    shop, warehouse = open_shop(spark, data_dir), Warehouse(spark, output_dir, data_dir)
+    if warehouse.has("upload_outcomes"):
+        raise ValueError(f"{warehouse.root} holds a real import; a preview needs a folder of its own")
+    return warehouse, CatalogImport(shop.catalog_uploads, shop)

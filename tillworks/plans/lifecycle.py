@@ -1,12 +1,15 @@
 """Applying pay, pick-up and delivery commands to orders and escrows."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillworks.functions.checks import accepted
 from tillworks.functions.money import as_doubles
 from tillworks.operators import fulfilment
+from tillworks.operators.joins import named_in
 from tillworks.operators.lifecycle import Replay, order_states, parse_commands, precheck, replay_log
 from tillworks.schemas import COMMAND_KINDS, DELIVER, PAY, PICK_UP
+from tillworks.session import concurrently, materialize
 from tillworks.sources.warehouse import Append, Changes, Upsert, Warehouse, open_shop
 
 
@@ -22,7 +25,8 @@ def apply_payments(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, requests_dir: str | None = None
 ) -> DataFrame:
     """Apply only the payments: a customer's first valid one funds the order's escrow."""
-    return _apply(spark, data_dir, output_dir, requests_dir, (PAY,)).select("command_id", "order_id", "message", "amount")
+    outcomes = _apply(spark, data_dir, output_dir, requests_dir, (PAY,))
+    return outcomes.select("command_id", "order_id", "message", "amount")
 
 
 def apply_pickups(
@@ -83,15 +87,16 @@ def commands_on_foreign_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return fulfilment.foreign_order_commands(replay_log(shop), shop.shop_orders)
 
 
-def advance_orders(warehouse: Warehouse, commands: DataFrame, kinds: tuple[str, ...] = COMMAND_KINDS) -> tuple[Replay, Changes]:
-    """Replay commands not seen before, and say what they change in ``shop_orders`` and ``escrows``."""
-    shop = warehouse.shop
-    replay = Replay(parse_commands(warehouse.unseen(commands, "command_outcomes", "command_id"), kinds), order_states(shop))
-    return replay, {
+def advance_orders(warehouse: Warehouse, commands: DataFrame, kinds: tuple[str, ...] = COMMAND_KINDS) -> Changes:
+    """What commands not seen before change in ``shop_orders`` and ``escrows``."""
+    shop, unseen = warehouse.shop, warehouse.unseen(commands, "command_outcomes", "command_id")
+    replay = Replay(parse_commands(unseen, kinds), order_states(shop))
+    rejected = replay.outcomes.where(~accepted()).select("command_id", "ts", "kind", "email", "order_id", "message")
+    return {
         "shop_orders": Upsert(replay.changed_orders(shop.shop_orders), ["id"]),
         "escrows": Upsert(replay.changed_escrows(shop.shop_orders, shop.escrows), ["contract"]),
         "command_outcomes": Append(replay.outcomes),
-        "rejected_commands": Append(replay.outcomes.where(~accepted()).select("command_id", "ts", "kind", "email", "order_id", "message")),
+        "rejected_commands": Append(rejected),
     }
 
 
@@ -100,12 +105,21 @@ def advance_states(warehouse: Warehouse, commands: DataFrame) -> tuple[Replay, C
 
     That table joins orders and escrows once, which suits jobs that run often on few commands.
     """
-    unseen = warehouse.unseen(commands, "merged_commands", "command_id")
-    replay = Replay(parse_commands(unseen), warehouse.seeded("order_states", order_states))
-    return replay, {"order_states": Upsert(replay.changed_states, ["order_id"]), "merged_commands": Append(replay.outcomes)}
+    parsed, states = concurrently(
+        warehouse.spark,
+        lambda: materialize(parse_commands(warehouse.unseen(commands, "merged_commands", "command_id"))),
+        lambda: warehouse.seeded("order_states", order_states),
+    )
+    replay = Replay(parsed, named_in(states, parsed, "order_id"))
+    return replay, {
+        "order_states": Upsert(replay.changed_states, ["order_id"]),
+        "merged_commands": Append(replay.outcomes),
+    }
 
 
-def _apply(spark: SparkSession, data_dir: str, output_dir: str | None, requests_dir: str | None, kinds: tuple[str, ...]) -> DataFrame:
+def _apply(
+    spark: SparkSession, data_dir: str, output_dir: str | None, requests_dir: str | None, kinds: tuple[str, ...]
+) -> DataFrame:
     warehouse = Warehouse(spark, output_dir, data_dir)
-    _, changes = advance_orders(warehouse, open_shop(spark, requests_dir or data_dir).order_commands, kinds)
-    return warehouse.publish(changes).read("command_outcomes")
+    warehouse.publish(advance_orders(warehouse, open_shop(spark, requests_dir or data_dir).order_commands, kinds))
+    return warehouse.read("command_outcomes").where(F.col("kind").isin(*kinds))

@@ -19,17 +19,27 @@ def order_intake(
     """Turn order requests into priced, unpaid orders with lines and escrows; return every outcome."""
     warehouse = Warehouse(spark, output_dir, data_dir)
     warehouse.publish(intake_changes(warehouse, open_shop(spark, requests_dir or data_dir).order_requests))
-    return as_doubles(warehouse.read("order_outcomes").select("request_id", "message", "order_id", "line_count", "price"))
+    return as_doubles(
+        warehouse.read("order_outcomes").select("request_id", "message", "order_id", "line_count", "price")
+    )
 
 
 def order_new_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish only the line table as the intake would leave it; return the new lines with their values."""
-    shop = open_shop(spark, data_dir)
-    lines = intake.OrderIntake(shop.order_requests, shop).lines
-    warehouse = Warehouse(spark, output_dir, data_dir).publish({"order_lines": Append(lines, anew=True)})
+    shop, warehouse = open_shop(spark, data_dir), Warehouse(spark, output_dir, data_dir)
+    if warehouse.has("order_outcomes"):
+        raise ValueError(f"{warehouse.root} holds placed orders; a preview needs a folder of its own")
+    warehouse.publish({"order_lines": Append(intake.OrderIntake(shop.order_requests, shop).lines, anew=True)})
     return as_doubles(warehouse.added("order_lines"))
 
 
+def order_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each order request its message or its price, and place none."""
+    shop = open_shop(spark, data_dir)
+    verdicts = intake.request_verdicts(shop.order_requests, shop.products)
+    return as_doubles(verdicts.select("request_id", "message", "line_count", "price"))
+
+
 def order_request_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse order bodies into item rows that tell missing, invalid and good values apart."""
     items = intake.request_items(open_shop(spark, data_dir).order_requests)
@@ -46,7 +56,8 @@ def order_history_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, email: str | None = None
 ) -> DataFrame:
     """Publish a nested JSON record per order, customer by customer; return a row per product in them."""
-    history = orders.order_history(open_shop(spark, data_dir), email).orderBy(F.lower("email"), "order_id")
+    history = orders.order_history(open_shop(spark, data_dir), email)
+    history = history.orderBy(F.lower("email"), "order_id", "products_before")
     warehouse = Warehouse(spark, output_dir).publish({"order_history": JsonRecords(history)})
     return as_doubles(with_joined_categories(orders.history_items(warehouse.read_export("order_history"))))
 
@@ -87,6 +98,11 @@ def _owner_address(warehouse: Warehouse) -> str:
     if chosen := warehouse.spark.conf.get(OWNER_SETTING, None):
         return chosen
     if "owner_address" not in warehouse.notes:
-        usual = warehouse.shop.escrows.groupBy("owner_address").count().orderBy(F.desc("count"), "owner_address").first()
+        usual = (
+            warehouse.shop.escrows.groupBy("owner_address")
+            .count()
+            .orderBy(F.desc("count"), "owner_address")
+            .first()
+        )
         warehouse.notes["owner_address"] = usual.owner_address if usual else f"0x{ZERO_ADDRESS}"
     return warehouse.notes["owner_address"]

@@ -3,6 +3,8 @@
 A job with ``relearn`` saves its model in ``output_dir`` and uses it again unless told to relearn.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from tillworks.plans.catalog import read_uploads
 from tillworks.session import concurrently, materialize
 from tillworks.sources.warehouse import Replace, Warehouse, open_shop
 
+_log = logging.getLogger(__name__)
+
 
 def product_recommendations(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, held_out_days: int = 28
@@ -28,7 +32,9 @@ def product_recommendations(
         lambda: materialize(recommender.recommend(bought, recommender.taste_groups(bought))),
         lambda: materialize(recommender.recommend(bought, recommender.one_group(bought))),
     )
-    return _publish(Warehouse(spark, output_dir), "recommendations", suggested, recommender.hits(suggested, popular, later))
+    return _publish(
+        Warehouse(spark, output_dir), "recommendations", suggested, recommender.hits(suggested, popular, later)
+    )
 
 
 def category_suggestions(
@@ -40,10 +46,14 @@ def category_suggestions(
     records = catalog_files.file_records(read_uploads(spark, data_dir, csv_dir))
     records = materialize(records.select("upload_id", "line_no", "name", "categories")).dropna(subset="name")
     suggestions = materialize(categorizer.suggest(model, records))
-    return _publish(warehouse, "category_suggestions", suggestions, categorizer.hit_rates(model, suggestions, records, shop))
+    return _publish(
+        warehouse, "category_suggestions", suggestions, categorizer.hit_rates(model, suggestions, records, shop)
+    )
 
 
-def unpaid_order_risk(spark: SparkSession, data_dir: str, output_dir: str | None = None, relearn: bool = False) -> DataFrame:
+def unpaid_order_risk(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, relearn: bool = False
+) -> DataFrame:
     """Estimate, from earlier orders, how likely each order of the last 90 days is to stay unpaid."""
     warehouse = Warehouse(spark, output_dir)
     examples = materialize(payment_risk.examples(open_shop(spark, data_dir)))
@@ -60,7 +70,9 @@ def delivery_time_estimates(
     cut = shop.order_commands.agg(F.date_sub(F.max(date_of("ts")), estimated_days - 1).cast("timestamp_ntz")).scalar()
     trips = delivery_time.with_load(fulfilment.trips(replay_log(shop)), shop.order_lines)
     trips = materialize(trips.withColumn("cut", cut))
-    model = saved_or_fitted(warehouse, "delivery_model", lambda: delivery_time.fit(trips.where("delivered_at < cut")), relearn)
+    model = saved_or_fitted(
+        warehouse, "delivery_model", lambda: delivery_time.fit(trips.where("delivered_at < cut")), relearn
+    )
     estimated = delivery_time.estimate(model, trips.where("picked_up_at >= cut"))
     result = estimated.selectExpr("order_id", "email AS courier_email", "hours AS actual_hours", "estimated_hours")
     return _publish(warehouse, "delivery_estimates", result, delivery_time.errors(model, estimated))
@@ -69,13 +81,18 @@ def delivery_time_estimates(
 def category_demand_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Forecast each category's daily units for the last two weeks, beside what was really ordered."""
     forecasts = materialize(forecast.backtest(open_shop(spark, data_dir)))
-    return _publish(Warehouse(spark, output_dir), "demand_forecast", forecasts.drop("baseline_units"), forecast.errors(forecasts))
+    return _publish(
+        Warehouse(spark, output_dir), "demand_forecast", forecasts.drop("baseline_units"), forecast.errors(forecasts)
+    )
 
 
 def customer_segments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Group customers into five segments by how recently, how often and how much they order."""
     segmented = as_doubles(segments.segment_customers(open_shop(spark, data_dir)))
-    changes = {"customer_segments": Replace(segmented), "segment_profiles": Replace(segments.segment_profiles(segmented))}
+    changes = {
+        "customer_segments": Replace(segmented),
+        "segment_profiles": Replace(segments.segment_profiles(segmented)),
+    }
     return Warehouse(spark, output_dir).publish(changes).read("customer_segments")
 
 
@@ -85,4 +102,7 @@ def suspicious_account_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _publish(warehouse: Warehouse, name: str, predictions: DataFrame, quality: DataFrame) -> DataFrame:
-    return warehouse.publish({name: Replace(predictions), f"{name}_quality": Replace(quality)}).read(name)
+    warehouse.publish({name: Replace(predictions), f"{name}_quality": Replace(quality)})
+    if _log.isEnabledFor(logging.INFO):
+        _log.info("Quality of %s: %s", name, warehouse.read(f"{name}_quality").first().asDict())
+    return warehouse.read(name)

@@ -21,7 +21,9 @@ from tillworks.sources.warehouse import Replace, Warehouse, open_shop
 def shop_integrity_check(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count the rows that break each key and value rule, and quarantine their keys."""
     shop = open_shop(spark, data_dir)
-    warehouse = Warehouse(spark, output_dir).publish({"integrity_violations": Replace(quality.integrity_violations(shop))})
+    warehouse = Warehouse(spark, output_dir).publish(
+        {"integrity_violations": Replace(quality.integrity_violations(shop))}
+    )
     return quality.integrity_summary(shop, warehouse.read("integrity_violations"))
 
 

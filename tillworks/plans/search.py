@@ -6,13 +6,19 @@ from pyspark.sql import functions as F
 from tillworks.functions.money import as_doubles
 from tillworks.operators.activity import failed_searches
 from tillworks.operators.catalog import with_joined_categories
-from tillworks.operators.search import TERMS, CatalogSearch, logged_searches, one_search
+from tillworks.operators.joins import stack
+from tillworks.operators.search import TERMS, CatalogSearch, by_name, logged_searches, one_search
 from tillworks.session import materialize
+from tillworks.sources.tables import Shop
 from tillworks.sources.warehouse import JsonRecords, Warehouse, open_shop
 
 
 def product_search(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, name: str | None = None, category: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    name: str | None = None,
+    category: str | None = None,
 ) -> DataFrame:
     """Publish the products that each search finds, each with all its categories, as JSON records."""
     hits = _search(spark, data_dir, name, category).products
@@ -21,15 +27,32 @@ def product_search(
 
 
 def category_search(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, name: str | None = None, category: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    name: str | None = None,
+    category: str | None = None,
 ) -> DataFrame:
     """Publish each search's category names as a JSON list; return them with their product counts."""
-    hits = materialize(_search(spark, data_dir, name, category).categories)
-    lists = hits.groupBy(*TERMS).agg(F.sort_array(F.collect_list("name")).alias("categories"))
+    search = _search(spark, data_dir, name, category)
+    hits = materialize(search.categories)
+    lists = stack(hits, search.searches).groupBy(*TERMS).agg(F.sort_array(F.collect_list("name")).alias("categories"))
     Warehouse(spark, output_dir).publish({"category_hits": JsonRecords(lists)})
     return hits
 
 
+def products_by_name(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
+    """List the products whose names each name term matches, whatever their categories."""
+    shop = open_shop(spark, data_dir)
+    return as_doubles(by_name(shop.products, _searches(spark, shop, name, None), "name_term"))
+
+
+def categories_by_name(spark: SparkSession, data_dir: str, category: str | None = None) -> DataFrame:
+    """List the categories whose names each category term matches, whatever their products."""
+    shop = open_shop(spark, data_dir)
+    return by_name(shop.categories, _searches(spark, shop, None, category), "category_term")
+
+
 def searches_without_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the logged searches that find nothing, with how often and by how many they were tried."""
     shop = open_shop(spark, data_dir)
@@ -38,5 +61,8 @@ def searches_without_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _search(spark: SparkSession, data_dir: str, name: str | None, category: str | None) -> CatalogSearch:
     shop = open_shop(spark, data_dir)
-    from_log = name is None and category is None
-    return CatalogSearch(logged_searches(shop.access_log) if from_log else one_search(spark, name, category), shop)
+    return CatalogSearch(_searches(spark, shop, name, category), shop)
+
+
+def _searches(spark: SparkSession, shop: Shop, name: str | None, category: str | None) -> DataFrame:
+    return logged_searches(shop.access_log) if name is None and category is None else one_search(spark, name, category)

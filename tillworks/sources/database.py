@@ -2,7 +2,6 @@
 
 import math
 from dataclasses import dataclass, field
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,7 +34,9 @@ class Database:
     def from_settings(cls, spark: SparkSession) -> "Database":
         """Take ``url``, ``connections`` and any JDBC option from ``spark.tillworks.database.<name>``."""
         settings = spark.conf.getAll
-        options = {key.removeprefix(SETTINGS_PREFIX): settings[key] for key in settings if key.startswith(SETTINGS_PREFIX)}
+        options = {
+            key.removeprefix(SETTINGS_PREFIX): settings[key] for key in settings if key.startswith(SETTINGS_PREFIX)
+        }
         if "url" not in options:
             raise ValueError(f"Set {SETTINGS_PREFIX}url to the JDBC address of the shop's database.")
         url, connections = options.pop("url"), int(options.pop("connections", cls.connections))
@@ -47,11 +48,9 @@ class Database:
         The ranges cover all numbers and do not overlap, so each row is read exactly once.
         """
         scope = "1 = 1" if from_id is None else f"id >= {from_id:d}"
-        bounds = [None, *self._cuts(spark, table, scope), None]
-        predicates = [
-            " AND ".join([scope, *([] if low is None else [f"id >= {low}"]), *([] if high is None else [f"id < {high}"])])
-            for low, high in pairwise(bounds)
-        ]
+        cuts = self._cuts(spark, table, scope)
+        starts, ends = [scope, *(f"id >= {cut}" for cut in cuts)], [*(f"id < {cut}" for cut in cuts), "1 = 1"]
+        predicates = [f"{start} AND {end}" for start, end in zip(starts, ends)]
         rows = spark.read.jdbc(self.url, table, predicates=predicates, properties=self._properties)
         return _as_declared(rows, table)
 

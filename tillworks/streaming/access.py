@@ -70,5 +70,7 @@ def _count_searches(warehouse: Warehouse, batch: DataFrame) -> Changes:
     if warehouse.has("search_trends"):
         still_open = F.col("window_end") > searches.where(~too_late).agg(F.min("ts")).scalar()
         stored = warehouse.read("search_trends").where(still_open).withColumnRenamed("searches", "before")
-        counts = counts.join(stored, key, "left").select(*key, (F.col("searches") + or_zero("before")).alias("searches"))
+        counts = counts.join(stored, key, "left").select(
+            *key, (F.col("searches") + or_zero("before")).alias("searches")
+        )
     return {"search_trends": Upsert(counts, key), "late_searches": Append(searches.where(too_late))}
