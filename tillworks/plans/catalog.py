@@ -10,7 +10,7 @@ from tillworks.functions.money import as_doubles
 from tillworks.operators import catalog, catalog_files
 from tillworks.operators.catalog_import import CatalogImport
 from tillworks.operators.lookalikes import lookalike_products
-from tillworks.session import materialize
+from tillworks.session import materialize, scratch_folder
 from tillworks.sources.uploads import read_upload_folder, write_upload_folder
 from tillworks.sources.warehouse import Append, Changes, Replace, Warehouse, open_shop
 
