@@ -5,6 +5,7 @@ from decimal import Decimal
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.support import expected
@@ -89,3 +90,18 @@ def test_a_stopped_append_is_completed_and_never_repeated(derby, awkward, tmp_pa
     for _ in range(2):
         totals = plans.order_database_append(derby.spark, awkward.folder, str(tmp_path))
         assert_same_rows(totals, expected.order_database_append(awkward))
+
+
+def test_an_append_survives_a_task_that_committed_and_ran_again(derby, monkeypatch):
+    rows = derby.spark.range(1, 101).selectExpr("id", "'x' AS name")
+    derby.create("categories", rows.limit(0))
+    write, lost_commits = DataFrameWriter.jdbc, ["INSERT INTO categories VALUES (50, 'x')"]
+
+    def write_after_a_lost_commit(*arguments):
+        while lost_commits:
+            derby.execute(lost_commits.pop())
+        write(*arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", write_after_a_lost_commit)
+    Database(derby.url).append_missing(rows, "categories")
+    assert_same_rows(Database(derby.url).read(derby.spark, "categories"), rows)

@@ -3,6 +3,7 @@
 import math
 from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,17 +58,24 @@ class Database:
     def append_missing(self, rows: DataFrame, table: str) -> None:
         """Insert those ``rows`` that the table does not hold yet, so that a rerun completes a stopped run.
 
-        Each task inserts in one transaction. An id that another writer has used for a different
-        row is refused by the table's primary key.
+        Each task inserts in one transaction. If its executor is lost just after the commit, the
+        repeated task runs into the primary key; what is still missing is then offered again. An id
+        that another writer has used for a different row stays missing and fails the job.
         """
         rows = rows.select(*TABLES[table])
         first_id = rows.agg(F.min("id")).first()[0]
-        if first_id is None:
-            return
-        missing = rows.join(self.read(rows.sparkSession, table, first_id), rows.columns, "left_anti")
-        # Each connection fills its own stretch of the primary key, in order.
-        in_order = materialize(missing).repartitionByRange(self.connections, "id").sortWithinPartitions("id")
-        in_order.write.jdbc(self.url, table, "append", self._properties)
+        left_before = math.inf
+        while first_id is not None:
+            missing = materialize(rows.join(self.read(rows.sparkSession, table, first_id), rows.columns, "left_anti"))
+            # Each connection fills its own stretch of the primary key, in order.
+            in_order = missing.repartitionByRange(self.connections, "id").sortWithinPartitions("id")
+            try:
+                in_order.write.jdbc(self.url, table, "append", self._properties)
+                return
+            except Py4JJavaError:
+                if (left := missing.count()) >= left_before:
+                    raise
+                left_before = left
 
     @property
     def _properties(self) -> dict[str, str]:

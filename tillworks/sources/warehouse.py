@@ -69,7 +69,8 @@ class JsonDocument:
     envelope: str = "statistics"
 
 
-Changes = dict[str, Replace | Append | Upsert | JsonRecords | JsonDocument]
+Change = Replace | Append | Upsert | JsonRecords | JsonDocument
+Changes = dict[str, Change]
 
 
 def open_shop(spark: SparkSession, folder: str, version: int | None = None) -> Shop:
@@ -91,7 +92,7 @@ class Warehouse:
         self.spark = prepare(spark)
         self.root = (root or scratch_folder(spark)).rstrip("/")
         self._files = Files(spark, self.root)
-        self._new_documents = []
+        self._has_new_documents = False
         opening = opening and Files(spark, opening).absolute(opening)
         if version := version or _latest_version(spark, self.root):
             self._state = json.loads(self._files.read_text(self._version_path(version)))
@@ -164,15 +165,21 @@ class Warehouse:
         entries = concurrently(self.spark, *(partial(self._write, *change) for change in changes.items()))
         for (name, change), entry in zip(changes.items(), entries):
             self._state["exports" if isinstance(change, JsonRecords | JsonDocument) else "tables"][name] = entry
-        self._new_documents += [name for name, change in changes.items() if isinstance(change, JsonDocument)]
+        self._has_new_documents |= any(isinstance(change, JsonDocument) for change in changes.values())
 
     def commit(self) -> None:
         """Make everything staged visible to all readers, in one step."""
         self._state["version"] += 1
         self._files.write_text(self._version_path(self._state["version"]), json.dumps(self._state, indent=1))
-        while self._new_documents:
-            name = self._new_documents.pop()
-            self._files.join(f"{self.root}/{name}.json", [self.export_path(name)])
+        if self._has_new_documents:
+            self.copy_documents()
+
+    def copy_documents(self) -> None:
+        """Put the current version of each document at ``<name>.json``, for readers that know only that path."""
+        for name, export in self._state["exports"].items():
+            if export["path"].endswith(".json"):
+                self._files.join(f"{self.root}/{name}.json", [self.export_path(name)])
+        self._has_new_documents = False
 
     def publish(self, changes: Changes) -> "Warehouse":
         """Stage ``changes`` and commit."""
@@ -180,7 +187,7 @@ class Warehouse:
         self.commit()
         return self
 
-    def _write(self, name: str, change: Replace | Append | Upsert | JsonRecords | JsonDocument) -> dict:
+    def _write(self, name: str, change: Change) -> dict:
         """Write one change, and return what the next version is to say about its table."""
         schema = ", ".join(f"{column} {kind}" for column, kind in change.rows.dtypes)
         match change:

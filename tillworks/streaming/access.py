@@ -58,6 +58,9 @@ def _refuse_calls(warehouse: Warehouse, batch: DataFrame) -> Changes:
 
 def _count_searches(warehouse: Warehouse, batch: DataFrame) -> Changes:
     searches = materialize(batch)
+    # Spark runs a batch without rows whenever the watermark has moved.
+    if warehouse.has("search_trends") and searches.isEmpty():
+        return {}
     too_late = F.col("logged_at") > F.col("ts") + seconds(TOO_LATE_SECONDS)
     key = ["window_start", "window_end", "name_term"]
     counts = (
