@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillworks.models.fitted import Fitted
 from tillworks.operators import catalog
+from tillworks.operators.joins import never_broadcast
 from tillworks.session import materialize
 from tillworks.sources.tables import Shop
 
@@ -20,16 +21,9 @@ def fit(shop: Shop) -> Fitted:
     """Learn each word's category from the stored products. The empty word holds the commonest category."""
     filed = materialize(catalog.memberships(shop))
     words = catalog.products(shop).join(filed, "product_id", "left_semi").select("product_id", _each_word())
-    best = (
-        words.join(filed, "product_id")
-        .groupBy("word", "category_id")
-        .count()
-        .groupBy("word")
-        .agg(
-            F.min(F.struct(-F.col("count"), "category_id"))["category_id"].alias("category_id"),
-            F.max("count").alias("agreeing"),
-        )
-    )
+    agreement = never_broadcast(words).join(filed, "product_id").groupBy("word", "category_id").count()
+    likeliest = F.min(F.struct(-F.col("count"), "category_id"))["category_id"]
+    best = agreement.groupBy("word").agg(likeliest.alias("category_id"), F.max("count").alias("agreeing"))
     confidence = (F.col("agreeing") / (F.col("count") + SMOOTHING)).alias("confidence")
     return Fitted(best.join(words.groupBy("word").count(), "word").select("word", "category_id", confidence), {})
 

@@ -5,7 +5,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tillworks.session import shuffle_partitions
 from tillworks.sources.warehouse import Replace, Warehouse
 
 
@@ -24,8 +23,3 @@ def saved_or_fitted(warehouse: Warehouse, name: str, fit: Callable[[], Fitted],
         warehouse.stage({name: Replace(model.table)})
         warehouse.notes[name] = model.constants
     return Fitted(warehouse.read(name), warehouse.notes[name])
-
-
-def in_fixed_order(rows: DataFrame, *key: str) -> DataFrame:
-    """Lay rows out by their key alone. A seeded algorithm repeats its result only on the same layout."""
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *key).sortWithinPartitions(*key)

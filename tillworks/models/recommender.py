@@ -8,7 +8,6 @@ grows with the number of purchases.
 
 from itertools import chain
 
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Normalizer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.recommendation import ALS
@@ -17,10 +16,10 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.columns import or_zero
 from tillworks.functions.times import date_of
-from tillworks.models.fitted import in_fixed_order
+from tillworks.models.clustering import in_fixed_order, k_means, training_partitions
 from tillworks.operators import catalog, orders
 from tillworks.operators.customers import customer
-from tillworks.operators.joins import stack
+from tillworks.operators.joins import never_broadcast, stack
 from tillworks.operators.ordering import with_position
 from tillworks.session import materialize
 from tillworks.sources.tables import Shop
@@ -29,7 +28,6 @@ TASTE_GROUPS = 24
 FACTORS = 20
 # The weight of a group's own purchases in its ranking; the rest is the whole shop's.
 GROUP_WEIGHT = 0.75
-PURCHASES_PER_BLOCK = 2_000_000
 RANKS_PER_ROW = 1000
 
 
@@ -42,53 +40,58 @@ def purchases(shop: Shop, held_out_days: int = 0) -> DataFrame:
 
 def taste_groups(bought: DataFrame) -> DataFrame:
     """Each customer's ``group``, learned from distinct pairs of email and product_id."""
-    size = bought.count()
-    if not size:
+    if bought.isEmpty():
         return one_group(bought)
     # The factorization takes 32-bit ids. A clash of hashes only blurs two tastes a little.
     coded = bought.select(F.hash("email").alias("user"), F.hash("product_id").alias("item"), F.lit(1.0).alias("rating"))
-    blocks = max(bought.sparkSession.sparkContext.defaultParallelism, size // PURCHASES_PER_BLOCK)
+    blocks = training_partitions(bought)
     factorization = ALS(rank=FACTORS, maxIter=6, implicitPrefs=True, alpha=10.0, regParam=0.1, seed=1)
-    factors = factorization.setNumBlocks(blocks).fit(in_fixed_order(coded, "user", "item")).userFactors
+    factors = factorization.setNumBlocks(blocks).fit(in_fixed_order(coded, blocks, "user", "item")).userFactors
     vectors = factors.select("id", array_to_vector("features").alias("factors"))
     points = materialize(Normalizer(inputCol="factors", outputCol="features").transform(vectors).drop("factors"))
-    clustering = KMeans(k=TASTE_GROUPS, maxIter=15, tol=0.01, predictionCol="group", solver="row", seed=1)
-    groups = clustering.fit(in_fixed_order(points, "id")).transform(points)
+    groups = k_means(points, "id", TASTE_GROUPS, iterations=15).setPredictionCol("group").transform(points)
     return bought.select("email").distinct().join(groups, F.hash("email") == F.col("id")).select("email", "group")
 
 
-def one_group(bought: DataFrame) -> DataFrame:
-    """All customers in the same group, whose ranking is plain popularity."""
-    return bought.select("email", F.lit(0).alias("group")).distinct()
+def one_group(purchased: DataFrame) -> DataFrame:
+    """All customers in the same group."""
+    return purchased.select("email", F.lit(0).alias("group")).distinct()
 
 
-def recommend(bought: DataFrame, groups: DataFrame, count: int = 10) -> DataFrame:
-    """email, place, product_id and score of each customer's best products that they have not bought."""
-    members = materialize(bought.groupBy("email").agg(F.count("*").alias("owned")).join(groups, "email"))
+def popularity(bought: DataFrame) -> DataFrame:
+    """The scores for ``one_group``: each product's number of buyers."""
+    return bought.groupBy("product_id").agg(F.count("*").alias("score")).withColumn("group", F.lit(0))
+
+
+def group_scores(bought: DataFrame, groups: DataFrame) -> DataFrame:
+    """Each product's ``score`` in each group: a blend of its shares of the group's and the shop's purchases."""
+    in_group = materialize(bought.join(groups, "email").groupBy("product_id", "group").count())
     # One entry per group, of which there is a fixed number.
-    sizes = dict(members.groupBy("group").agg(F.sum("owned")).collect())
+    sizes = dict(in_group.groupBy("group").sum("count").collect())
     group_sizes = F.create_map(*map(F.lit, chain(*sizes.items()))).cast("map<int, bigint>")
-    in_group = bought.join(members, "email").groupBy("product_id", "group").agg(F.count("*").alias("in_group"))
-    group_share, shop_share = or_zero("in_group") / F.col("size"), F.col("count") / sum(sizes.values())
-    score = GROUP_WEIGHT * group_share + (1 - GROUP_WEIGHT) * shop_share
-    scores = (
-        bought.groupBy("product_id")
-        .count()
+    group_share, shop_share = or_zero("count") / F.col("size"), F.col("buyers") / sum(sizes.values())
+    return (
+        in_group.groupBy("product_id")
+        .agg(F.sum("count").alias("buyers"))
         .select("*", F.explode(group_sizes).alias("group", "size"))
         .join(in_group, ["product_id", "group"], "left")
-        .select("group", "product_id", score.alias("score"))
+        .select("group", "product_id", (GROUP_WEIGHT * group_share + (1 - GROUP_WEIGHT) * shop_share).alias("score"))
     )
-    rankings = with_position(scores, [F.desc("score"), "product_id"], "rank", within="group")
 
+
+def recommend(bought: DataFrame, groups: DataFrame, scores: DataFrame, count: int = 10) -> DataFrame:
+    """email, place, product_id and score of the best products that each member of a group has not bought."""
+    rankings = with_position(scores, [F.desc("score"), "product_id"], "rank", within="group")
     # Looking as far down as a customer owns products, plus count, is sure to find count new ones.
+    members = bought.groupBy("email").agg((F.count("*") + count).alias("depth")).join(groups, "email")
     # A reseller's long stretch of ranks is cut up first, so that it is shared among tasks.
-    depth = F.col("owned") + count
-    stretches = members.withColumn("first", F.explode(F.sequence(F.lit(1), depth, F.lit(RANKS_PER_ROW))))
-    ranks = F.sequence("first", F.least(F.col("first") + RANKS_PER_ROW - 1, depth))
+    stretches = members.withColumn("first", F.explode(F.sequence(F.lit(1), "depth", F.lit(RANKS_PER_ROW))))
+    ranks = F.sequence("first", F.least(F.col("first") + RANKS_PER_ROW - 1, "depth"))
     candidates = stretches.hint("rebalance").select("email", "group", F.explode(ranks).alias("rank"))
     place = F.row_number().over(Window.partitionBy("email").orderBy("rank"))
     return (
-        candidates.join(rankings, ["group", "rank"])
+        never_broadcast(candidates)
+        .join(rankings, ["group", "rank"])
         .join(bought, ["email", "product_id"], "left_anti")
         .select("email", place.alias("place"), "product_id", "score")
         .where(F.col("place") <= count)
@@ -97,8 +100,6 @@ def recommend(bought: DataFrame, groups: DataFrame, count: int = 10) -> DataFram
 
 def hits(suggested: DataFrame, baseline: DataFrame, later_purchases: DataFrame) -> DataFrame:
     """How many of the suggestions, and of the baseline's, were bought later."""
-    found = (
-        pairs.join(later_purchases, ["email", "product_id"], "left_semi").select(F.lit(ours).alias("ours"))
-        for pairs, ours in ((suggested, True), (baseline, False))
-    )
-    return stack(*found).agg(F.count_if("ours").alias("hits"), F.count_if(~F.col("ours")).alias("baseline_hits"))
+    both = stack(suggested.withColumn("ours", F.lit(True)), baseline.withColumn("ours", F.lit(False)))
+    found = both.join(later_purchases, ["email", "product_id"], "left_semi")
+    return found.agg(F.count_if("ours").alias("hits"), F.count_if(~F.col("ours")).alias("baseline_hits"))

@@ -1,12 +1,11 @@
 """Customer segments: k-means on how recently, how often and how much each customer orders."""
 
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.times import date_of
-from tillworks.models.fitted import in_fixed_order
+from tillworks.models.clustering import k_means
 from tillworks.operators.customers import customer
 from tillworks.operators.orders import latest_order_date
 from tillworks.session import materialize
@@ -33,7 +32,8 @@ def segment_customers(shop: Shop, segments: int = 5) -> DataFrame:
     standardized = ((log - mean) / (spread or 1.0) for log, mean, spread in zip(logs, means, spreads))
     points = customers.withColumn("features", array_to_vector(F.array(*standardized)))
 
-    model = KMeans(k=segments, maxIter=100, tol=0.01, solver="row", seed=1).fit(in_fixed_order(points, "email"))
+    # A single attempt can spend a whole segment on one extreme customer.
+    model = k_means(points, "email", segments, iterations=100, attempts=3)
     spending = [centre[-1] for centre in model.clusterCenters()]
     by_spending = sorted(range(len(spending)), key=spending.__getitem__)
     segment = F.array_position(F.lit(by_spending), F.col("prediction")) - 1

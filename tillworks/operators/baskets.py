@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.columns import or_zero
 from tillworks.operators import catalog, orders
-from tillworks.operators.joins import lookup, stack
+from tillworks.operators.joins import lookup, never_broadcast, stack
 from tillworks.session import concurrently, materialize, shuffle_partitions
 from tillworks.sources.tables import Shop
 
@@ -143,9 +143,8 @@ def _neighbour_counts(sized: DataFrame) -> DataFrame:
     Baskets are compared as bitmaps in words of 64 product ids.
     """
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod("product_id", F.lit(64)).cast("int"))
-    words = materialize(
-        sized.groupBy("order_id", F.shiftright("product_id", 6).alias("word")).agg(F.bit_or(bit).alias("bits"))
-    )
+    word = F.shiftright("product_id", 6).alias("word")
+    words = never_broadcast(materialize(sized.groupBy("order_id", word).agg(F.bit_or(bit).alias("bits"))))
     largest = materialize(
         sized.groupBy("product_id")
         .agg(F.max(F.struct("size", "order_id")).alias("basket"))

@@ -26,6 +26,11 @@ def named_in(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     return table.join(batch.select(key).distinct(), key, "left_semi")
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark a join side that is far larger than Spark estimates, as the output of an explode is."""
+    return rows.hint("merge")
+
+
 def stack(*parts: DataFrame) -> DataFrame:
     """All rows of all ``parts``, with nulls in the columns that a part lacks."""
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.columns import computed_once
-from tillworks.operators.joins import lookup, stack
+from tillworks.operators.joins import lookup, never_broadcast, stack
 from tillworks.session import materialize
 
 MIN_SIMILARITY = 0.8
@@ -22,32 +22,36 @@ CROWDED = 16
 
 def lookalike_products(records: DataFrame, products: DataFrame, crowded: int = CROWDED) -> DataFrame:
     """upload_id, line_no, product_id and similarity of each record and product with similar names."""
-    uploaded = materialize(
-        records.where(F.length("name_key") >= 3).select("upload_id", "line_no", F.col("name_key").alias("new"))
-    )
-    stored = products.select(F.col("id").alias("product_id"), F.lower("name").alias("old")).where(F.length("old") >= 3)
+    uploaded = materialize(records.select("upload_id", "line_no", F.col("name_key").alias("new")))
+    stored = products.select(F.col("id").alias("product_id"), F.lower("name").alias("old"))
     names = stack(
-        uploaded.select(F.lit(True).alias("is_new"), F.col("new").alias("name")),
-        stored.select(F.lit(False).alias("is_new"), F.col("old").alias("name")),
+        uploaded.selectExpr("true AS is_new", "new AS name"),
+        stored.selectExpr("false AS is_new", "old AS name"),
     )
-    names = materialize(names.distinct().withColumns({"tag": F.xxhash64("name"), "bands": _band_keys(F.col("name"))}))
+    pairs = _proposed_pairs(names.where(F.length("name") >= 3).distinct(), crowded).where("new != old")
 
-    buckets = _split_crowded(names.select("is_new", "tag", F.explode("bands").alias("bucket")), names, crowded)
-    sides = {"new": F.col("is_new"), "old": ~F.col("is_new")}
-    new, old = (buckets.where(side).select("bucket", F.col("tag").alias(f"{name}_tag")) for name, side in sides.items())
-    pairs = new.join(old, "bucket").select("new_tag", "old_tag").distinct()
-    for name, side in sides.items():
-        pairs = pairs.join(
-            names.where(side).select(F.col("tag").alias(f"{name}_tag"), F.col("name").alias(name)), f"{name}_tag"
-        )
-
-    cut = pairs.where("new != old").select("new", "old", _pieces("new").alias("a"), _pieces("old").alias("b"))
-    similarity = F.size(F.array_intersect("a", "b")) / F.size(F.array_union("a", "b"))
-    measured = cut.select("new", "old", computed_once(similarity).alias("similarity"))
-    similar = measured.where(F.col("similarity") >= MIN_SIMILARITY)
+    cut = pairs.withColumns({"new_pieces": _pieces("new"), "old_pieces": _pieces("old")})
+    counted = cut.withColumn("shared", computed_once(F.size(F.array_intersect("new_pieces", "old_pieces"))))
+    similarity = F.col("shared") / (F.size("new_pieces") + F.size("old_pieces") - F.col("shared"))
+    similar = counted.select("new", "old", similarity.alias("similarity")).where(F.col("similarity") >= MIN_SIMILARITY)
     return uploaded.join(similar.join(stored, "old"), "new").select("upload_id", "line_no", "product_id", "similarity")
 
 
+def _proposed_pairs(names: DataFrame, crowded: int) -> DataFrame:
+    """The ``new`` and ``old`` names that share a bucket. Only their hashes travel through the buckets."""
+    names = materialize(names.withColumns({"tag": F.xxhash64("name"), "bands": _band_keys(F.col("name"))}))
+    buckets = _split_crowded(names.select("is_new", "tag", F.explode("bands").alias("bucket")), names, crowded)
+    return (
+        never_broadcast(buckets.where("is_new").selectExpr("bucket", "tag AS new_tag"))
+        .join(buckets.where("NOT is_new").selectExpr("bucket", "tag AS old_tag"), "bucket")
+        .select("new_tag", "old_tag")
+        .distinct()
+        .join(names.where("is_new").selectExpr("tag AS new_tag", "name AS new"), "new_tag")
+        .join(names.where("NOT is_new").selectExpr("tag AS old_tag", "name AS old"), "old_tag")
+        .select("new", "old")
+    )
+
+
 def _split_crowded(buckets: DataFrame, names: DataFrame, limit: int) -> DataFrame:
     """Split crowded buckets, such as a family of products with one long stem, by their rare pieces.
 

@@ -27,14 +27,17 @@ def product_recommendations(
     """Suggest ten new products to each customer, and test the suggestions on the latest orders."""
     purchases = materialize(recommender.purchases(open_shop(spark, data_dir), held_out_days))
     bought, later = (purchases.where(part).drop("held_out") for part in ("NOT held_out", "held_out"))
-    suggested, popular = concurrently(
-        spark,
-        lambda: materialize(recommender.recommend(bought, recommender.taste_groups(bought))),
-        lambda: materialize(recommender.recommend(bought, recommender.one_group(bought))),
-    )
-    return _publish(
-        Warehouse(spark, output_dir), "recommendations", suggested, recommender.hits(suggested, popular, later)
-    )
+
+    def by_taste() -> DataFrame:
+        groups = materialize(recommender.taste_groups(bought))
+        return materialize(recommender.recommend(bought, groups, recommender.group_scores(bought, groups)))
+
+    def by_popularity() -> DataFrame:
+        return materialize(recommender.recommend(bought, recommender.one_group(later), recommender.popularity(bought)))
+
+    suggested, baseline = concurrently(spark, by_taste, by_popularity)
+    quality = recommender.hits(suggested, baseline, later)
+    return _publish(Warehouse(spark, output_dir), "recommendations", suggested, quality)
 
 
 def category_suggestions(
