@@ -5,11 +5,15 @@ import re
 from collections import Counter, defaultdict
 from datetime import timedelta
 from decimal import Decimal
-from itertools import chain, permutations
+from itertools import chain, pairwise, permutations
+from operator import itemgetter
+from os.path import commonprefix
 
 import numpy as np
 
 from tests.support.one_by_one import ZEROS, age, plain_wallet
+from tests.support.tables import run_sql
+from tillworks.plans.sql import statements
 
 
 def catalog_file_records(shop):
@@ -71,6 +75,12 @@ def order_verdict(shop):
     return [(request_id, message, *priced) for request_id, message, _, *priced in shop.intake.outcomes]
 
 
+def repeated_order_submissions(shop):
+    for _, orders in _grouped(shop.intake.placed, lambda order: (order.email.lower(), order.body)):
+        close = ((one, other) for one, other in pairwise(orders) if age(one.ts, other.ts) <= 600)
+        yield from ((again.request_id, first.request_id, again.email, again.ts, again.price) for first, again in close)
+
+
 def order_new_lines(shop):
     return shop.intake.lines
 
@@ -115,6 +125,14 @@ def order_stage_history(shop):
         yield from ((order_id, version, *period, end) for version, (period, end) in enumerate(zip(periods, ends)))
 
 
+def daily_order_backlog(shop):
+    for stage, periods in _grouped(order_stage_history(shop), lambda period: period[2]):
+        starts, ends = ([period[end].date() for period in periods if period[end]] for end in (4, 5))
+        for day in {*starts, *ends}:
+            orders = len(periods) - sum(start > day for start in starts) - sum(end <= day for end in ends)
+            yield stage, day, starts.count(day), ends.count(day), orders
+
+
 def delivery_lead_times(shop):
     pick_ups = (command for command in shop.lifecycle.outcomes if command.kind == "pick_up")
     for email, commands in _grouped(pick_ups, lambda command: command.email.lower()):
@@ -256,6 +274,20 @@ def search_to_order_attribution(shop):
         yield term, len(calls), len(prices), sum(map(len, prices)), sum(map(sum, prices), Decimal(0))
 
 
+def search_term_corrections(shop):
+    def one_slip_apart(one, other):
+        same = len(commonprefix([one, other]))
+        rests = ((one[same + skip :], other[same + other_skip :]) for skip, other_skip in [(1, 1), (1, 0), (0, 1)])
+        return one != other and any(rest == other_rest for rest, other_rest in rests)
+
+    words = Counter(word for product in shop.products for word in set(product.name.lower().split(" ")) if word)
+    misses = run_sql(shop.folder, statements()["searches_without_products"]).to_pylist()
+    for term, searches in _grouped((miss for miss in misses if miss["cause"] == "name"), itemgetter("name_term")):
+        if near := [word for word in words if one_slip_apart(term, word)]:
+            best = min(near, key=lambda word: (-words[word], word))
+            yield term, sum(search["searches"] for search in searches), best, words[best]
+
+
 def wallet_linked_customers(shop):
     wallets, users = defaultdict(set), defaultdict(set)
     for order in (order for order in shop.shop_orders if order.contract in shop.escrow):

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.support import expected
+from tests.support.results import assert_right
 from tests.support.tables import assert_same_rows, tuples
 from tillworks import plans
 from tillworks.schemas import TABLES, TOTAL, SchemaError
@@ -70,6 +71,16 @@ def test_a_table_of_another_shape_is_refused(derby):
         Database(derby.url).read(derby.spark, "products")
 
 
+def test_reports_run_straight_on_a_database_with_names_of_its_own(derby, awkward):
+    derby.load(awkward.folder, *SHOP_TABLES)
+    derby.execute("RENAME COLUMN shop_orders.created_at TO placed")
+    derby.execute("RENAME TABLE shop_orders TO purchases")
+    derby.spark.conf.set("spark.tillworks.database.name.created_at", "placed")
+    derby.spark.conf.set("spark.tillworks.database.name.shop_orders", "purchases")
+    for job in ("product_statistics_report", "category_statistics_report", "idle_products"):
+        assert_right(job, awkward, getattr(plans, job)(derby.spark, derby.url).toArrow())
+
+
 def test_narrower_database_types_are_widened(derby):
     derby.execute("CREATE TABLE products (id INT, name VARCHAR(9), price REAL)")
     derby.execute("INSERT INTO products VALUES (1, 'Lamp', 27.34)")

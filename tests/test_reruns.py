@@ -1,6 +1,7 @@
 """Jobs that change tables can be run again, stopped, and fed their log slice by slice."""
 
 import json
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -9,6 +10,7 @@ from tests.support import expected
 from tests.support.results import assert_right, run_side_by_side, selected_cases
 from tests.support.tables import assert_same_rows, run_sql, tuples, write_shop
 from tillworks import plans
+from tillworks.operators.sketches import users_between
 from tillworks.plans.sql import statements
 from tillworks.schemas import LOGS, SNAPSHOT_TABLES
 from tillworks.sources.warehouse import Warehouse, open_shop
@@ -101,6 +103,11 @@ def test_sketches_of_earlier_logs_are_kept(spark, awkward, tmp_path):
     results = [plans.approx_active_users(spark, part, str(tmp_path / "sketches")) for part in (first, second, first)]
     assert_right("approx_active_users", awkward, results[-1].toArrow())
 
+    stored = Warehouse(spark, str(tmp_path / "sketches")).read("daily_user_sketches")
+    calls = (call for call in awkward.access_log if call.token_role == "courier" and 2 <= call.ts.day <= 20)
+    estimates = dict(users_between(stored, date(2026, 1, 2), date(2026, 1, 20)).collect())
+    assert estimates["courier"] == len({call.email.lower() for call in calls if call.email is not None})
+
 
 def test_a_sign_up_ends_the_revocation_that_a_deletion_began(spark, awkward, tmp_path):
     deletions = plans.delete_accounts(spark, awkward.folder, str(tmp_path)).dropna(subset="revoked_until")

@@ -1,13 +1,13 @@
 """Views of orders on their way: work lists, stage history, waiting times and trips."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.checks import accepted
 from tillworks.functions.columns import or_zero
 from tillworks.functions.times import date_of, hours_between
 from tillworks.operators.joins import lookup
-from tillworks.operators.lifecycle import Replay, status_given
+from tillworks.operators.lifecycle import Replay, order_states, replay_log, status_given
 from tillworks.operators.ordering import with_position
 from tillworks.operators.orders import latest_order_date
 from tillworks.schemas import COMMAND_KINDS, CREATED, DELIVER, OPEN_STATUSES, PENDING, PICK_UP
@@ -62,6 +62,22 @@ def changed_periods(replay: Replay) -> DataFrame:
     )
 
 
+def daily_backlog(shop: Shop) -> DataFrame:
+    """Per stage and date on which it changed: the orders that entered and left it, and those in it at midnight."""
+    moves = changed_periods(replay_log(shop)).select(
+        "stage", F.posexplode(F.array(date_of("valid_from"), date_of("valid_to"))).alias("leaves", "backlog_date")
+    )
+    days = (
+        moves.dropna(subset="backlog_date")
+        .groupBy("stage", "backlog_date")
+        .agg(F.count_if(F.col("leaves") == 0).alias("entered"), F.count_if(F.col("leaves") == 1).alias("moved_on"))
+    )
+    opening = open_periods(order_states(shop)).groupBy("stage").agg(F.count("*").alias("opening"))
+    # A stage has at most one row per day here.
+    net = F.sum(F.col("entered") - F.col("moved_on")).over(Window.partitionBy("stage").orderBy("backlog_date"))
+    return days.join(opening, "stage", "left").select(*days.columns, (or_zero("opening") + net).alias("orders"))
+
+
 def trips(replay: Replay) -> DataFrame:
     """One row per accepted pick-up, with its ``hours`` on the road if it was delivered."""
     picked_up_at, delivered_at = F.col(PICK_UP)["ts"], F.col(DELIVER)["ts"]

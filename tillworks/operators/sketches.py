@@ -1,5 +1,7 @@
 """Estimates from summaries of fixed size, which each task builds before anything is shuffled."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -73,6 +75,12 @@ def active_users(sketches: DataFrame, spans: tuple[int, ...] = (1, 7)) -> DataFr
     return dated.agg(F.min("age").alias("age"), *estimates).where("age = 0").drop("age")
 
 
+def users_between(sketches: DataFrame, first: date, last: date) -> DataFrame:
+    """Per token_role: the estimated number of ``users`` from one date to another, both included."""
+    span = sketches.where(F.col("activity_date").between(first, last))
+    return span.groupBy("token_role").agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("users"))
+
+
 def _person() -> Column:
     """An email as a number: smaller to shuffle, and the sketch would skip an empty string."""
     return F.xxhash64(F.lower("email")).alias("person")

@@ -1,7 +1,8 @@
 """Complete batch jobs, from stored tables to published results.
 
 Every job takes ``(spark, data_dir)`` and returns its main result, with money as doubles.
-``data_dir`` holds ``<table>.parquet`` files or is the output folder of an earlier job.
+``data_dir`` holds ``<table>.parquet`` files or is the output folder of an earlier job. A job
+that only reads the catalog and the orders can also be given the JDBC address of their database.
 
 A job that publishes also takes ``output_dir``; without one it uses a new folder under
 ``spark.checkpoint.dir``. A job that applies requests takes them from ``requests_dir`` if that is
@@ -48,6 +49,7 @@ from tillworks.plans.lifecycle import (
     apply_payments,
     apply_pickups,
     commands_on_foreign_orders,
+    daily_order_backlog,
     delivery_lead_times,
     open_order_aging,
     order_command_precheck,
@@ -66,6 +68,7 @@ from tillworks.plans.orders import (
     order_request_items,
     order_verdict,
     orders_to_deliver,
+    repeated_order_submissions,
 )
 from tillworks.plans.predictions import (
     category_demand_forecast,
@@ -109,6 +112,7 @@ from tillworks.plans.search import (
     category_search,
     product_search,
     products_by_name,
+    search_term_corrections,
     searches_without_products,
 )
 
@@ -148,6 +152,7 @@ __all__ = [
     "customer_segments",
     "customer_sessions",
     "customer_value_summary",
+    "daily_order_backlog",
     "delete_accounts",
     "delivery_lead_times",
     "delivery_time_estimates",
@@ -187,8 +192,10 @@ __all__ = [
     "products_by_name",
     "register_accounts",
     "rejection_summary",
+    "repeated_order_submissions",
     "request_log_compaction",
     "revived_token_accesses",
+    "search_term_corrections",
     "search_to_order_attribution",
     "searches_without_products",
     "shop_batch_close",

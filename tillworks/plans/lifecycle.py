@@ -76,6 +76,11 @@ def open_order_aging(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(fulfilment.open_order_aging(open_shop(spark, data_dir)))
 
 
+def daily_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow, day by day, how many orders enter, leave and wait in each stage."""
+    return fulfilment.daily_backlog(open_shop(spark, data_dir))
+
+
 def delivery_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each courier's pick-ups won and refused, and their typical and slow times on the road."""
     return fulfilment.lead_times(replay_log(open_shop(spark, data_dir)))

@@ -40,6 +40,12 @@ def order_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(verdicts.select("request_id", "message", "line_count", "price"))
 
 
+def repeated_order_submissions(spark: SparkSession, data_dir: str, within_seconds: int = 600) -> DataFrame:
+    """Find orders that were probably placed twice by mistake: the same customer and body, minutes apart."""
+    shop = open_shop(spark, data_dir)
+    return as_doubles(intake.repeated_submissions(shop.order_requests, shop.products, within_seconds))
+
+
 def order_request_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse order bodies into item rows that tell missing, invalid and good values apart."""
     items = intake.request_items(open_shop(spark, data_dir).order_requests)

@@ -8,6 +8,7 @@ from tillworks.operators.activity import failed_searches
 from tillworks.operators.catalog import with_joined_categories
 from tillworks.operators.joins import stack
 from tillworks.operators.search import TERMS, CatalogSearch, by_name, logged_searches, one_search
+from tillworks.operators.spelling import corrections
 from tillworks.session import materialize
 from tillworks.sources.tables import Shop
 from tillworks.sources.warehouse import JsonRecords, Warehouse, open_shop
@@ -59,6 +60,14 @@ def searches_without_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return failed_searches(shop.access_log, shop)
 
 
+def search_term_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propose a catalog word for each logged name term that matches nothing but is one slip away from it."""
+    shop = open_shop(spark, data_dir)
+    misses = failed_searches(shop.access_log, shop).where("cause = 'name'")
+    terms = materialize(misses.groupBy("name_term").agg(F.sum("searches").alias("searches")))
+    return terms.join(corrections(terms, shop.products), "name_term")
+
+
 def _search(spark: SparkSession, data_dir: str, name: str | None, category: str | None) -> CatalogSearch:
     shop = open_shop(spark, data_dir)
     return CatalogSearch(_searches(spark, shop, name, category), shop)

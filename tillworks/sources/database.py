@@ -25,23 +25,25 @@ _HISTOGRAM_CELLS = 256
 
 @dataclass(frozen=True)
 class Database:
-    """A JDBC location, further connection options such as the login, and how many connections to open."""
+    """A JDBC address with its connection options, such as the login.
+
+    ``names`` says what the database calls a table or column, other than ``id``, if not what we do.
+    """
 
     url: str = field(repr=False)
     options: dict[str, str] = field(default_factory=dict, repr=False)
+    names: dict[str, str] = field(default_factory=dict)
     connections: int = 8
 
     @classmethod
-    def from_settings(cls, spark: SparkSession) -> "Database":
-        """Take ``url``, ``connections`` and any JDBC option from ``spark.tillworks.database.<name>``."""
-        settings = spark.conf.getAll
-        options = {
-            key.removeprefix(SETTINGS_PREFIX): settings[key] for key in settings if key.startswith(SETTINGS_PREFIX)
-        }
-        if "url" not in options:
+    def from_settings(cls, spark: SparkSession, url: str | None = None) -> "Database":
+        """Take ``url``, ``connections``, ``name.<ours>`` and JDBC options from ``spark.tillworks.database.*``."""
+        settings = _under(SETTINGS_PREFIX, spark.conf.getAll)
+        configured_url, connections = settings.pop("url", None), int(settings.pop("connections", cls.connections))
+        if not (url or configured_url):
             raise ValueError(f"Set {SETTINGS_PREFIX}url to the JDBC address of the shop's database.")
-        url, connections = options.pop("url"), int(options.pop("connections", cls.connections))
-        return cls(url, options, connections)
+        options = {key: value for key, value in settings.items() if not key.startswith("name.")}
+        return cls(url or configured_url, options, _under("name.", settings), connections)
 
     def read(self, spark: SparkSession, table: str, from_id: int | None = None) -> DataFrame:
         """A table, or its rows from an id on, read in id ranges of about equal size.
@@ -49,11 +51,17 @@ class Database:
         The ranges cover all numbers and do not overlap, so each row is read exactly once.
         """
         scope = "1 = 1" if from_id is None else f"id >= {from_id:d}"
-        cuts = self._cuts(spark, table, scope)
+        cuts = self._cuts(spark, self._name(table), scope)
         starts, ends = [scope, *(f"id >= {cut}" for cut in cuts)], [*(f"id < {cut}" for cut in cuts), "1 = 1"]
         predicates = [f"{start} AND {end}" for start, end in zip(starts, ends)]
-        rows = spark.read.jdbc(self.url, table, predicates=predicates, properties=self._properties)
-        return _as_declared(rows, table)
+        rows = spark.read.jdbc(self.url, self._name(table), predicates=predicates, properties=self._properties)
+
+        found = {column.lower(): kind.split("(")[0] for column, kind in rows.dtypes}
+        for column, declared in TABLES[table].items():
+            kind = found.get(self._name(column).lower(), "missing")
+            if kind not in _READABLE_AS[declared.split("(")[0]]:
+                raise SchemaError(f"{table}.{column} should be {declared} but is {kind}")
+        return rows.select(*(F.col(self._name(name)).cast(kind).alias(name) for name, kind in TABLES[table].items()))
 
     def append_missing(self, rows: DataFrame, table: str) -> None:
         """Insert those ``rows`` that the table does not hold yet, so that a rerun completes a stopped run.
@@ -70,13 +78,18 @@ class Database:
             # Each connection fills its own stretch of the primary key, in order.
             in_order = missing.repartitionByRange(self.connections, "id").sortWithinPartitions("id")
             try:
-                in_order.write.jdbc(self.url, table, "append", self._properties)
+                in_order.withColumnsRenamed(self.names).write.jdbc(
+                    self.url, self._name(table), "append", self._properties
+                )
                 return
             except Py4JJavaError:
                 if (left := missing.count()) >= left_before:
                     raise
                 left_before = left
 
+    def _name(self, ours: str) -> str:
+        return self.names.get(ours, ours)
+
     @property
     def _properties(self) -> dict[str, str]:
         return {"preferTimestampNTZ": "true", "fetchsize": "10000", "batchsize": "10000", **self.options}
@@ -106,9 +119,5 @@ class Database:
         return list(starts.values())[1:]
 
 
-def _as_declared(rows: DataFrame, table: str) -> DataFrame:
-    found = {column.lower(): kind.split("(")[0] for column, kind in rows.dtypes}
-    for column, kind in TABLES[table].items():
-        if found.get(column) not in _READABLE_AS[kind.split("(")[0]]:
-            raise SchemaError(f"{table}.{column} should be {kind} but is {found.get(column, 'missing')}")
-    return rows.select(*(F.col(column).cast(kind).alias(column) for column, kind in TABLES[table].items()))
+def _under(prefix: str, settings: dict[str, str]) -> dict[str, str]:
+    return {key.removeprefix(prefix): value for key, value in settings.items() if key.startswith(prefix)}

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tillworks.schemas import SNAPSHOT_TABLES, TABLES
 from tillworks.session import concurrently, prepare, scratch_folder
+from tillworks.sources.database import Database
 from tillworks.sources.documents import write_document
 from tillworks.sources.files import Files
 from tillworks.sources.tables import Shop, largest_id, read_table
@@ -74,7 +75,9 @@ Changes = dict[str, Change]
 
 
 def open_shop(spark: SparkSession, folder: str, version: int | None = None) -> Shop:
-    """The tables in a folder: plain ``<table>.parquet`` files, or the output of an earlier job."""
+    """The tables in a folder of ``<table>.parquet`` files, in an earlier job's output, or at a JDBC address."""
+    if folder.startswith("jdbc:"):
+        return Shop(partial(Database.from_settings(spark, folder).read, spark))
     version = _latest_version(spark, folder) if version is None else version
     return Warehouse(spark, folder, version=version).shop if version else Shop(partial(read_table, spark, folder))
 
@@ -93,6 +96,8 @@ class Warehouse:
         self.root = (root or scratch_folder(spark)).rstrip("/")
         self._files = Files(spark, self.root)
         self._has_new_documents = False
+        if opening and opening.startswith("jdbc:"):
+            raise ValueError("Changes need an opening snapshot that stays as it is; extract the database first")
         opening = opening and Files(spark, opening).absolute(opening)
         if version := version or _latest_version(spark, self.root):
             self._state = json.loads(self._files.read_text(self._version_path(version)))
@@ -153,11 +158,11 @@ class Warehouse:
     def unseen(self, requests: DataFrame, ledger: str, key: str) -> DataFrame:
         """The requests that have no row in ``ledger`` yet. This is what makes reruns harmless.
 
-        Copies of a request have the same ``ts``, so older parts of the ledger are not read.
+        Ids rise as requests arrive, so Parquet's statistics rule out most of a long ledger.
         """
         if not self.has(ledger):
             return requests
-        recent = self.read(ledger).where(F.col("ts") >= requests.agg(F.min("ts")).scalar())
+        recent = self.read(ledger).where(F.col(key) >= requests.agg(F.min(key)).scalar())
         return requests.join(recent.select(key), key, "left_anti")
 
     def stage(self, changes: Changes) -> None:
