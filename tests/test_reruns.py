@@ -55,6 +55,13 @@ def test_several_runs_end_where_one_would(reruns, awkward, job):
     assert_right(job, awkward, reruns[job,].result())
 
 
+def test_jobs_that_would_count_each_others_requests_cannot_share_a_folder(spark, awkward, tmp_path):
+    plans.apply_payments(spark, awkward.folder, str(tmp_path))
+    for job in (plans.order_state_merge, plans.order_new_lines):
+        with pytest.raises(ValueError, match="another output folder"):
+            job(spark, awkward.folder, str(tmp_path))
+
+
 def test_a_stopped_close_publishes_nothing_and_can_be_repeated(spark, awkward, tmp_path, monkeypatch):
     output = str(tmp_path / "closed")
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):

@@ -123,8 +123,9 @@ def story(spark, tmp_path_factory):
         account_requests=logged(request[:-1] for request in ACCOUNT_REQUESTS),
     )
     output = str(tmp_path_factory.mktemp("story"))
-    for job in (plans.catalog_import, plans.order_intake, plans.order_lifecycle_replay, plans.account_log_replay):
-        job(spark, requests, output)
+    plans.catalog_import(spark, requests, output)
+    for job in (plans.order_intake, plans.order_lifecycle_replay, plans.account_log_replay):
+        job(spark, output, output)
     return output
 
 

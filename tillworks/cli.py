@@ -15,6 +15,27 @@ from tillworks.streaming.runner import StreamSetup
 
 JOBS = {name: getattr(package, name) for package in (plans, streaming) for name in package.__all__}
 
+OPTION_HELP = {
+    "data_dir": "the shop's tables: a folder of <table>.parquet, or an earlier job's output",
+    "output_dir": "where the job publishes",
+    "requests_dir": "take the request logs from here instead of the data folder",
+    "csv_dir": "take the uploads from the *.csv files here instead of the data folder",
+    "source_dir": "the folder in which new files arrive",
+    "progress_dir": "where the stream records which files it has read",
+    "every_seconds": "keep running and look for files this often, instead of stopping when done",
+    "files_per_batch": "read at most this many files in one batch",
+    "csv_files": "the source folder holds *.csv uploads rather than Parquet",
+    "name": "search for this name term instead of the logged ones",
+    "category": "search for this category term instead of the logged ones",
+    "email": "only this customer",
+    "url": "the database's JDBC address, if not the one in the settings",
+    "owner_takes_rest": "give the owner all that the courier leaves",
+    "within_seconds": "the longest gap between a request and its repeat",
+    "relearn": "learn again although the output holds a saved model",
+    "held_out_days": "how many of the last days to test on; 0 learns from all",
+    "estimated_days": "how many of the last days to estimate",
+}
+
 
 def build_parser() -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
@@ -73,8 +94,9 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     flag = "--" + parameter.name.replace("_", "-")
     kind = (typing.get_args(parameter.annotation) or [parameter.annotation])[0]
     if kind is bool:
-        command.add_argument(flag, action="store_true")
+        command.add_argument(flag, action="store_true", help=OPTION_HELP[parameter.name])
     else:
         # From the command line, results that went to a scratch folder could not be found again.
         required = parameter.default is parameter.empty or parameter.name == "output_dir"
-        command.add_argument(flag, type=kind, required=required, default=None if required else parameter.default)
+        default = None if required else parameter.default
+        command.add_argument(flag, type=kind, required=required, default=default, help=OPTION_HELP[parameter.name])

@@ -19,6 +19,8 @@ from tillworks.sources.tables import Shop
 # Baskets with more products than this are bulk baskets, and are cut into chunks of about this size.
 BULK_SIZE = 256
 
+_PAIR = ["product_a", "product_b"]
+
 
 def basket_items(shop: Shop) -> DataFrame:
     """The distinct pairs of order_id and product_id."""
@@ -27,34 +29,11 @@ def basket_items(shop: Shop) -> DataFrame:
 
 
 def bought_together(items: DataFrame, min_baskets: int = 3, bulk_size: int = BULK_SIZE) -> DataFrame:
-    """The pairs of products that share at least ``min_baskets`` baskets, with confidence and lift.
-
-    Each product sits out its ``min_baskets - 1`` largest bulk baskets while pairs are proposed: a
-    pair that qualifies still meets in the smallest basket that it shares. The baskets sat out are
-    then looked up for the proposed pairs alone.
-    """
+    """The pairs of products that share at least ``min_baskets`` baskets, with confidence and lift."""
     items = materialize(items)
     support = materialize(items.groupBy("product_id").count().where(F.col("count") >= min_baskets))
     sized = materialize(_with_size(items.join(support, "product_id", "left_semi")))
-    bulk = sized.where(F.col("size") > bulk_size)
-    largest_first = F.row_number().over(Window.partitionBy("product_id").orderBy(F.desc("size"), "order_id"))
-    sat_out = bulk.withColumn("rank", largest_first).where(F.col("rank") < min_baskets).select(*items.columns)
-
-    pair = ["product_a", "product_b"]
-    if bulk.isEmpty():
-        counts = _pair_counts(sized, bulk_size)
-    else:
-        proposed = materialize(_pair_counts(sized.join(sat_out, items.columns, "left_anti"), bulk_size))
-        overlooked = stack(
-            *(
-                lookup(proposed, sat_out.withColumnRenamed("product_id", one), one, "inner")
-                .join(bulk.withColumnRenamed("product_id", other), ["order_id", other], "left_semi")
-                .select(*pair, "order_id", F.lit(1).alias("together"))
-                for one, other in (pair, pair[::-1])
-            )
-        )
-        counts = stack(proposed, overlooked.distinct()).groupBy(*pair).agg(F.sum("together").alias("together"))
-
+    counts = _shared_baskets(sized, min_baskets - 1, bulk_size)
     baskets = items.agg(F.count_distinct("order_id")).scalar()
     together = F.col("together")
     return (
@@ -62,7 +41,7 @@ def bought_together(items: DataFrame, min_baskets: int = 3, bulk_size: int = BUL
         .join(support.toDF("product_a", "with_a"), "product_a")
         .join(support.toDF("product_b", "with_b"), "product_b")
         .select(
-            *pair,
+            *_PAIR,
             together,
             (together / F.col("with_a")).alias("confidence_ab"),
             (together / F.col("with_b")).alias("confidence_ba"),
@@ -177,6 +156,31 @@ def _chunks(sized: DataFrame, chunk_size: int) -> DataFrame:
     )
 
 
+def _shared_baskets(sized: DataFrame, spared: int, bulk_size: int) -> DataFrame:
+    """The number of baskets, ``together``, of at least every pair that shares more than ``spared``.
+
+    Each product sits out its ``spared`` largest bulk baskets while pairs are proposed: a pair that
+    shares more than that many still meets in the smallest of them. The baskets sat out are then
+    looked up for the proposed pairs alone.
+    """
+    bulk = sized.where(F.col("size") > bulk_size)
+    if bulk.isEmpty():
+        return _pair_counts(sized, bulk_size)
+    largest_first = F.row_number().over(Window.partitionBy("product_id").orderBy(F.desc("size"), "order_id"))
+    sat_out = bulk.withColumn("rank", largest_first).where(F.col("rank") <= spared).select("order_id", "product_id")
+    proposed = materialize(_pair_counts(sized.join(sat_out, sat_out.columns, "left_anti"), bulk_size))
+
+    def overlooked(one: str, other: str) -> DataFrame:
+        return (
+            lookup(proposed, sat_out.withColumnRenamed("product_id", one), one, "inner")
+            .join(bulk.withColumnRenamed("product_id", other), ["order_id", other], "left_semi")
+            .select(*_PAIR, "order_id", F.lit(1).alias("together"))
+        )
+
+    further = stack(overlooked("product_a", "product_b"), overlooked("product_b", "product_a")).distinct()
+    return stack(proposed, further).groupBy(*_PAIR).agg(F.sum("together").alias("together"))
+
+
 def _pair_counts(sized: DataFrame, chunk_size: int) -> DataFrame:
     """Count pairs tile by tile, a tile being two chunks of a basket, so one basket can occupy many tasks."""
     chunks = (

@@ -23,6 +23,8 @@ TERMS = ["name_term", "category_term"]
 # apart in a very large catalog; a term of wildcards alone gets the empty fragment, which all names hold.
 FRAGMENT_WIDTHS = [0, 1, 2, 3, 5, 7]
 
+_FRAGMENT = ["field", "fragment"]
+
 
 def normalized(searches: DataFrame) -> DataFrame:
     """Put both terms in lower case, with '' for a term that was left out."""
@@ -43,36 +45,24 @@ def one_search(spark: SparkSession, name: str | None = None, category: str | Non
 
 def match_terms(terms: DataFrame, names: DataFrame) -> DataFrame:
     """Pair distinct terms (field, term) with the names (field, id, text) of the same field that they match."""
-    runs = terms.withColumn("runs", F.array_append(literal_runs(F.col("term")), ""))
-    longest = F.array_max(F.transform("runs", lambda run: F.length(run)))
-    width = F.array_max(F.filter(F.lit(FRAGMENT_WIDTHS), lambda option: option <= longest))
-    all_fragments = F.array_distinct(F.flatten(F.transform("runs", lambda run: substrings(run, F.col("width")))))
-    fragments = materialize(
-        runs.withColumn("width", width).select("field", "term", "width", F.explode(all_fragments).alias("fragment"))
-    )
-
-    by_fragment = ["field", "fragment"]
-    widths_in_use = fragments.agg(F.collect_set("width")).scalar()
-    last_start = F.length("text") - F.col("width") + 1
-    cut_names = (
-        names.withColumn("widths", widths_in_use)
-        .withColumn("width", F.explode("widths"))
-        .where(F.length("text") >= F.col("width"))
-        .withColumn("start", F.explode(F.sequence(F.lit(1), last_start)))
-        .withColumn("fragment", F.substr("text", "start", "width"))
-    )
-    wanted = lookup(cut_names, fragments.select(*by_fragment).distinct(), by_fragment, "left_semi")
-    index = materialize(wanted.select(*by_fragment, "id", "text").distinct())
+    fragments = materialize(_term_fragments(terms))
+    index = materialize(_names_holding(fragments, names))
 
     # A term with a fragment that no name holds picks that one, and so has no candidates at all.
     rarest = (
-        lookup(fragments, index.groupBy(*by_fragment).count(), by_fragment)
+        lookup(fragments, index.groupBy(*_FRAGMENT).count(), _FRAGMENT)
         .groupBy("field", "term")
         .agg(F.min(F.struct("count", "fragment"))["fragment"].alias("fragment"))
-        .withColumn("regex", F.when(~is_plain(F.col("term")), term_regex(F.col("term"))))
     )
-    fits = F.when(F.col("regex").isNull(), F.contains("text", "term")).otherwise(F.regexp_like("text", "regex"))
-    return index.join(rarest, by_fragment).where(fits).select("field", "term", "id")
+    # Two substring tests settle a plain term, and spare most other candidates the regular expression.
+    term, runs = F.col("term"), literal_runs(F.col("term"))
+    tests = {
+        "head": F.coalesce(F.try_element_at(runs, F.lit(1)), F.lit("")),
+        "tail": F.coalesce(F.try_element_at(runs, F.lit(-1)), F.lit("")),
+        "regex": F.when(~is_plain(term), term_regex(term)),
+    }
+    fits = "contains(text, head) AND contains(text, tail) AND (regex IS NULL OR regexp_like(text, regex))"
+    return index.join(rarest.withColumns(tests), _FRAGMENT).where(fits).select("field", "term", "id")
 
 
 def by_name(table: DataFrame, searches: DataFrame, field: str) -> DataFrame:
@@ -96,29 +86,19 @@ class CatalogSearch:
     @property
     def products(self) -> DataFrame:
         """One row per search and product found, with the list of all the product's categories."""
-        named, filed = F.col("name_term") != "", F.col("category_term") != ""
-        by_name = self.searches.where(named | ~filed).join(self._product_hits, "name_term")
-        in_category = (
-            self._shop.product_categories.join(self._category_hits.where(filed), "category_id")
-            .select("category_term", "product_id")
-            .distinct()
-        )
-        found = stack(
-            by_name.where(~filed),
-            lookup(by_name.where(filed), in_category, ["category_term", "product_id"], "left_semi"),
-            self.searches.where(~named).join(in_category, "category_term"),
-        )
+        filed = F.col("category_term") != ""
+        wanted = self.searches.where(filed).join(self._category_hits, "category_term")
+        in_category = self._stocked.join(wanted, ["name_term", "category_id"]).select(*TERMS, "product_id").distinct()
+        found = stack(in_category, self._product_hits.join(self.searches.where(~filed), "name_term"))
         detailed = lookup(found, catalog.category_lists(self._shop), "product_id", "inner")
         return detailed.select(*TERMS, "product_id", "name", "price", "categories")
 
     @property
     def categories(self) -> DataFrame:
         """One row per search and category found, with its number of products that match the name term."""
-        links = self._shop.product_categories.select("product_id", "category_id").distinct()
-        stocked = lookup(self._product_hits, links, "product_id", "inner")
         even_if_empty = catalog.categories(self._shop).select(F.lit("").alias("name_term"), "category_id")
         counts = (
-            stack(stocked, even_if_empty)
+            stack(self._stocked, even_if_empty)
             .groupBy("name_term", "category_id")
             .agg(F.count("product_id").alias("product_count"))
         )
@@ -144,6 +124,12 @@ class CatalogSearch:
         names = stack(_names("name_term", self._shop.products), _names("category_term", self._shop.categories))
         return materialize(match_terms(terms, names))
 
+    @property
+    def _stocked(self) -> DataFrame:
+        """Each name term's products, once for every category that they are in."""
+        links = self._shop.product_categories.select("product_id", "category_id").distinct()
+        return lookup(self._product_hits, links, "product_id", "inner")
+
     @property
     def _product_hits(self) -> DataFrame:
         return self._hits_of("name_term", "product_id")
@@ -158,3 +144,26 @@ class CatalogSearch:
 
 def _names(field: str, table: DataFrame) -> DataFrame:
     return table.select(F.lit(field).alias("field"), "id", F.lower("name").alias("text"))
+
+
+def _term_fragments(terms: DataFrame) -> DataFrame:
+    """Each term's ``width`` and all its fragments of that width."""
+    runs = terms.withColumn("runs", F.array_append(literal_runs(F.col("term")), ""))
+    longest = F.array_max(F.transform("runs", lambda run: F.length(run)))
+    width = F.array_max(F.filter(F.lit(FRAGMENT_WIDTHS), lambda option: option <= longest))
+    fragments = F.array_distinct(F.flatten(F.transform("runs", lambda run: substrings(run, F.col("width")))))
+    return runs.withColumn("width", width).select("field", "term", "width", F.explode(fragments).alias("fragment"))
+
+
+def _names_holding(fragments: DataFrame, names: DataFrame) -> DataFrame:
+    """Each name once for every one of ``fragments`` that it contains."""
+    cut_names = (
+        names.withColumn("widths", fragments.agg(F.collect_set("width")).scalar())
+        .withColumn("width", F.explode("widths"))
+        .where("length(text) >= width")
+        .withColumn("start", F.explode(F.expr("sequence(1, length(text) - width + 1)")))
+        .withColumn("fragment", F.substr("text", "start", "width"))
+        .where("instr(text, fragment) = start")
+        .select(*_FRAGMENT, "id", "text")
+    )
+    return lookup(cut_names, fragments.select(*_FRAGMENT).distinct(), _FRAGMENT, "left_semi")

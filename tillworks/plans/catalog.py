@@ -12,7 +12,7 @@ from tillworks.operators.catalog_import import CatalogImport
 from tillworks.operators.lookalikes import lookalike_products
 from tillworks.session import materialize, scratch_folder
 from tillworks.sources.uploads import read_upload_folder, write_upload_folder
-from tillworks.sources.warehouse import Append, Changes, Replace, Warehouse, open_shop
+from tillworks.sources.warehouse import LIVE_TABLES, PREVIEWS, Append, Changes, Replace, Warehouse, open_shop
 
 
 def catalog_import(
@@ -95,6 +95,7 @@ def read_uploads(spark: SparkSession, data_dir: str, csv_dir: str | None) -> Dat
 
 def import_changes(warehouse: Warehouse, uploads: DataFrame) -> Changes:
     """What uploads not seen before add to the catalog and to its quarantine."""
+    warehouse.reserve_for(LIVE_TABLES)
     result = CatalogImport(warehouse.unseen(uploads, "upload_outcomes", "upload_id"), warehouse.shop)
     return {
         "products": Append(result.products),
@@ -108,6 +109,5 @@ def import_changes(warehouse: Warehouse, uploads: DataFrame) -> Changes:
 def _preview(spark: SparkSession, data_dir: str, output_dir: str | None) -> tuple[Warehouse, CatalogImport]:
     """The import of all uploads into the opening catalog. It takes the place of any earlier preview."""
     shop, warehouse = open_shop(spark, data_dir), Warehouse(spark, output_dir, data_dir)
-    if warehouse.has("upload_outcomes"):
-        raise ValueError(f"{warehouse.root} holds a real import; a preview needs a folder of its own")
+    warehouse.reserve_for(PREVIEWS)
     return warehouse, CatalogImport(shop.catalog_uploads, shop)

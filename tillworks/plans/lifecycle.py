@@ -10,7 +10,7 @@ from tillworks.operators.joins import named_in
 from tillworks.operators.lifecycle import Replay, order_states, parse_commands, precheck, replay_log
 from tillworks.schemas import COMMAND_KINDS, DELIVER, PAY, PICK_UP
 from tillworks.session import concurrently, materialize
-from tillworks.sources.warehouse import Append, Changes, Upsert, Warehouse, open_shop
+from tillworks.sources.warehouse import LIVE_TABLES, Append, Changes, Upsert, Warehouse, open_shop
 
 
 def order_lifecycle_replay(
@@ -65,7 +65,8 @@ def order_stage_history(
 ) -> DataFrame:
     """Keep a table of every stage that each order has been in, with the period for which it held."""
     warehouse = Warehouse(spark, output_dir, data_dir)
-    replay, changes = advance_states(warehouse, open_shop(spark, requests_dir or data_dir).order_commands)
+    commands = open_shop(spark, requests_dir or data_dir).order_commands
+    replay, changes = advance_states(warehouse, commands, "the stage history")
     warehouse.seeded("order_stages", lambda _: fulfilment.open_periods(warehouse.read("order_states")))
     periods = Upsert(fulfilment.changed_periods(replay), ["order_id", "version"])
     return warehouse.publish(changes | {"order_stages": periods}).read("order_stages")
@@ -94,6 +95,7 @@ def commands_on_foreign_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def advance_orders(warehouse: Warehouse, commands: DataFrame, kinds: tuple[str, ...] = COMMAND_KINDS) -> Changes:
     """What commands not seen before change in ``shop_orders`` and ``escrows``."""
+    warehouse.reserve_for(LIVE_TABLES)
     shop, unseen = warehouse.shop, warehouse.unseen(commands, "command_outcomes", "command_id")
     replay = Replay(parse_commands(unseen, kinds), order_states(shop))
     rejected = replay.outcomes.where(~accepted()).select("command_id", "ts", "kind", "email", "order_id", "message")
@@ -105,11 +107,12 @@ def advance_orders(warehouse: Warehouse, commands: DataFrame, kinds: tuple[str,
     }
 
 
-def advance_states(warehouse: Warehouse, commands: DataFrame) -> tuple[Replay, Changes]:
+def advance_states(warehouse: Warehouse, commands: DataFrame, purpose: str = "order states") -> tuple[Replay, Changes]:
     """Replay commands not seen before, and say what they change in ``order_states``.
 
     That table joins orders and escrows once, which suits jobs that run often on few commands.
     """
+    warehouse.reserve_for(purpose)
     parsed, states = concurrently(
         warehouse.spark,
         lambda: materialize(parse_commands(warehouse.unseen(commands, "merged_commands", "command_id"))),

@@ -7,7 +7,7 @@ from tillworks.functions.money import as_doubles
 from tillworks.functions.wallets import ZERO_ADDRESS
 from tillworks.operators import fulfilment, intake, orders
 from tillworks.operators.catalog import with_joined_categories
-from tillworks.sources.warehouse import Append, Changes, JsonRecords, Warehouse, open_shop
+from tillworks.sources.warehouse import LIVE_TABLES, PREVIEWS, Append, Changes, JsonRecords, Warehouse, open_shop
 
 OWNER_SETTING = "spark.tillworks.ownerAddress"
 STATUS_ROUTE = "/status"
@@ -27,8 +27,7 @@ def order_intake(
 def order_new_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish only the line table as the intake would leave it; return the new lines with their values."""
     shop, warehouse = open_shop(spark, data_dir), Warehouse(spark, output_dir, data_dir)
-    if warehouse.has("order_outcomes"):
-        raise ValueError(f"{warehouse.root} holds placed orders; a preview needs a folder of its own")
+    warehouse.reserve_for(PREVIEWS)
     warehouse.publish({"order_lines": Append(intake.OrderIntake(shop.order_requests, shop).lines, anew=True)})
     return as_doubles(warehouse.added("order_lines"))
 
@@ -89,6 +88,7 @@ def orders_to_deliver(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def intake_changes(warehouse: Warehouse, requests: DataFrame) -> Changes:
     """What order requests not seen before add to the shop and to its quarantine."""
+    warehouse.reserve_for(LIVE_TABLES)
     result = intake.OrderIntake(warehouse.unseen(requests, "order_outcomes", "request_id"), warehouse.shop)
     return {
         "shop_orders": Append(result.orders),

@@ -16,9 +16,13 @@ def write_document(rows: DataFrame, item: Column, order: list, envelope: str, pa
     """
     in_list = F.to_json(F.array(item), {"ignoreNullFields": "false"})
     line = F.concat(F.lit(","), F.substr(in_list, F.lit(2), F.length(in_list) - 2))
-    folder = f"{path}.parts"
-    rows.orderBy(*order).select(line).write.text(folder, compression="none")
-
     files = Files(rows.sparkSession, path)
-    names = sorted(files.names(folder), key=lambda name: (int(name.split("-")[1]), len(name)))
-    files.join(path, [f"{folder}/{name}" for name in names], f"{{{json.dumps(envelope)}: [\n", "]}\n", skip=len(","))
+    with files.temporary_folder(path.rpartition("/")[0]) as folder:
+        rows.orderBy(*order).select(line).write.mode("append").text(folder, compression="none")
+        parts = [f"{folder}/{name}" for name in sorted(files.names(folder), key=_part_number)]
+        files.join(path, parts, f"{{{json.dumps(envelope)}: [\n", "]}\n", skip=len(","))
+
+
+def _part_number(name: str) -> tuple[int, int]:
+    """The task and the file within it, from a name like part-00007-<job>-c002.txt."""
+    return int(name.split("-")[1]), int(name.removesuffix(".txt").rpartition("-c")[2])

@@ -10,9 +10,11 @@ read, which keeps what a run writes in proportion to what it changes.
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +30,9 @@ from tillworks.sources.tables import Shop, largest_id, read_table
 # has changed n times is read from O(log n) folders.
 MERGE_FAN_IN = 8
 
+# The two purposes that several jobs can serve in one folder; see ``Warehouse.reserve_for``.
+LIVE_TABLES, PREVIEWS = "the shop's tables", "previews of the shop's tables"
+
 
 @dataclass(frozen=True)
 class Replace:
@@ -96,18 +101,12 @@ class Warehouse:
         self.root = (root or scratch_folder(spark)).rstrip("/")
         self._files = Files(spark, self.root)
         self._has_new_documents = False
-        if opening and opening.startswith("jdbc:"):
-            raise ValueError("Changes need an opening snapshot that stays as it is; extract the database first")
-        opening = opening and Files(spark, opening).absolute(opening)
+        self._state = {"version": 0, "opening": None, "tables": {}, "exports": {}, "notes": {}}
         if version := version or _latest_version(spark, self.root):
-            self._state = json.loads(self._files.read_text(self._version_path(version)))
-        else:
-            base = opening and {"folder": opening, "version": _latest_version(spark, opening)}
-            self._state = {"version": 0, "opening": base, "tables": {}, "exports": {}, "notes": {}}
-        base = self._state["opening"]
-        if opening and opening != (base or {}).get("folder"):
-            raise ValueError(f"{self.root} does not hold changes to {opening}; choose another output folder")
-        self._opening = open_shop(spark, **base) if base else Shop.of()
+            self._state = json.loads(self._files.read_text(_version_path(self.root, version)))
+        if opening:
+            self._start_from(opening)
+        self._opening = open_shop(spark, **self._state["opening"]) if self._state["opening"] else Shop.of()
 
     @property
     def shop(self) -> Shop:
@@ -126,6 +125,8 @@ class Warehouse:
     def read(self, table: str) -> DataFrame:
         """The current rows of a table. Columns that only added rows have are null in the others."""
         if not self.has(table):
+            if table not in TABLES or not self._state["opening"]:
+                raise KeyError(f"{self.root} has no table {table}")
             return getattr(self._opening, table)
         entry = self._state["tables"][table]
         plain = [getattr(self._opening, table)] if entry["extends_opening"] else []
@@ -149,6 +150,11 @@ class Warehouse:
         """The rows of an export of JSON records."""
         return self.spark.read.json(self.export_path(name), self._state["exports"][name]["schema"], mode="FAILFAST")
 
+    def reserve_for(self, purpose: str) -> None:
+        """Refuse a folder that applies requests for another purpose; each would skip or repeat the other's."""
+        if (reserved := self.notes.setdefault("purpose", purpose)) != purpose:
+            raise ValueError(f"{self.root} keeps {reserved}; choose another output folder for {purpose}")
+
     def seeded(self, table: str, initial: Callable[[Shop], DataFrame]) -> DataFrame:
         """The current rows of a derived table, which is staged from ``initial`` on first use."""
         if not self.has(table):
@@ -175,7 +181,7 @@ class Warehouse:
     def commit(self) -> None:
         """Make everything staged visible to all readers, in one step."""
         self._state["version"] += 1
-        self._files.write_text(self._version_path(self._state["version"]), json.dumps(self._state, indent=1))
+        self._files.write_text(_version_path(self.root, self._state["version"]), json.dumps(self._state, indent=1))
         if self._has_new_documents:
             self.copy_documents()
 
@@ -192,6 +198,18 @@ class Warehouse:
         self.commit()
         return self
 
+    def _start_from(self, opening: str) -> None:
+        """Record the opening snapshot at its present version, or check that it is the recorded one."""
+        if opening.startswith("jdbc:"):
+            raise ValueError("Changes need an opening snapshot that stays as it is; extract the database first")
+        folder = Files(self.spark, opening).absolute(opening)
+        if self._state["version"] and folder == self._files.absolute(self.root):
+            return
+        recorded = self._state["opening"] or {"folder": folder, "version": _latest_version(self.spark, folder)}
+        if recorded["folder"] != folder:
+            raise ValueError(f"{self.root} holds changes to {recorded['folder']}; choose another output folder")
+        self._state["opening"] = recorded
+
     def _write(self, name: str, change: Change) -> dict:
         """Write one change, and return what the next version is to say about its table."""
         schema = ", ".join(f"{column} {kind}" for column, kind in change.rows.dtypes)
@@ -252,13 +270,20 @@ class Warehouse:
     def _scan(self, schema: str, folders: list) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*(f"{self.root}/{folder['path']}" for folder in folders))
 
-    def _version_path(self, version: int) -> str:
-        return f"{self.root}/versions/{version:012d}.json"
-
 
 def _latest_version(spark: SparkSession, root: str) -> int:
-    names = Files(spark, root).names(f"{root}/versions")
-    return int(names[-1].removesuffix(".json")) if names else 0
+    """Versions count from 1 without gaps, so a few probes find the last without listing them all."""
+    files = Files(spark, root)
+
+    def is_unused(version: int) -> bool:
+        return not files.exists(_version_path(root, version))
+
+    limit = next(2**power for power in count() if is_unused(2**power))
+    return bisect_left(range(1, limit), True, key=is_unused)
+
+
+def _version_path(root: str, version: int) -> str:
+    return f"{root}/versions/{version:012d}.json"
 
 
 def _new_folder(name: str) -> str:
