@@ -25,8 +25,8 @@ def access_decisions(access_log: DataFrame, events: DataFrame) -> DataFrame:
     period of a deletion also gets ``deleted_at`` and ``last_event``, as of its own time.
     """
     calls = access_log.select("access_id", "ts", "route", "required_role", "email", "token_role", "issued_at")
-    calls = calls.withColumn("email_key", F.lower("email"))
-    informed = calls.distinct().join(_account_history(calls, events), ["email_key", "ts"], "left")
+    calls = calls.distinct().withColumn("email_key", F.lower("email"))
+    informed = calls.join(_account_history(calls, events), ["email_key", "ts"], "left")
 
     token_fault = first_failure(
         (F.col("email").isNull() | F.col("issued_at").isNull(), NO_TOKEN),

@@ -169,7 +169,7 @@ class Warehouse:
         if not self.has(ledger):
             return requests
         recent = self.read(ledger).where(F.col(key) >= requests.agg(F.min(key)).scalar())
-        return requests.join(recent.select(key), key, "left_anti")
+        return requests.distinct().join(recent.select(key), key, "left_anti")
 
     def stage(self, changes: Changes) -> None:
         """Write ``changes`` side by side. Until the next commit, only this object sees them."""
