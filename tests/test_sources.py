@@ -36,6 +36,13 @@ def test_a_partition_column_is_not_missing(spark, tmp_path):
     assert tuples(read_table(spark, str(tmp_path), "categories")) == [(1, "Toys")]
 
 
+def test_a_folder_without_finished_files_is_an_empty_table(spark, tmp_path):
+    unfinished = tmp_path / "categories.parquet" / "_temporary"
+    unfinished.mkdir(parents=True)
+    (unfinished / "part-0.parquet").write_text("made up: half a file")
+    assert read_table(spark, str(tmp_path), "categories").isEmpty()
+
+
 def test_csv_files_read_like_the_upload_table(spark, awkward, tmp_path):
     uploads = [upload for upload in awkward.catalog_uploads if upload.content]
     for upload in uploads:

@@ -25,8 +25,8 @@ def access_decisions(access_log: DataFrame, events: DataFrame) -> DataFrame:
     period of a deletion also gets ``deleted_at`` and ``last_event``, as of its own time.
     """
     calls = access_log.select("access_id", "ts", "route", "required_role", "email", "token_role", "issued_at")
-    calls = calls.distinct().withColumn("email_key", F.lower("email"))
-    informed = calls.join(_account_history(calls, events), ["email_key", "ts"], "left")
+    calls = calls.withColumn("email_key", F.lower("email"))
+    informed = calls.distinct().join(_account_history(calls, events), ["email_key", "ts"], "left")
 
     token_fault = first_failure(
         (F.col("email").isNull() | F.col("issued_at").isNull(), NO_TOKEN),
@@ -61,9 +61,9 @@ def _account_history(calls: DataFrame, events: DataFrame) -> DataFrame:
     deletes = F.col("kind") == DELETE
     slot = time_slot(F.col("ts"), REVOCATION_SECONDS)
     affected = events.where(deletes).select("email_key", F.explode(F.array(slot, slot + 1)).alias("slot")).distinct()
-    moments = lookup(calls.withColumn("slot", slot), affected, ["email_key", "slot"], "left_semi")
+    moments = calls.select("email_key", "ts").distinct().withColumn("slot", slot)
     timeline = with_previous(
-        stack(events, moments.select("email_key", "ts").distinct()),
+        stack(events, lookup(moments, affected, ["email_key", "slot"], "left_semi")),
         "email_key",
         ["ts", F.asc_nulls_last("request_id")],
         last_event=F.when(F.col("kind").isNotNull(), F.struct("ts", "kind", "role_name")),

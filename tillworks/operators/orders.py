@@ -54,12 +54,12 @@ def order_history(shop: Shop, customers: DataFrame | str | None = None, page_siz
     order with more than ``page_size`` products would not fit a row and continues in further ones;
     ``products_before`` says how many of its products earlier rows hold.
     """
-    if customers is None:
-        orders = shop.shop_orders.withColumn("created", iso_seconds("created_at"))
-    else:
+    orders, own_lines = shop.shop_orders.withColumn("created", iso_seconds("created_at")), lines(shop)
+    if customers is not None:
         orders = customer_orders(shop.shop_orders, customers)
+        own_lines = own_lines.join(orders.select(F.col("id").alias("order_id")), "order_id", "left_semi")
     first_line = [F.min("line_id").alias("line_id"), F.min_by("quantity", "line_id").alias("quantity")]
-    items = _paged(_per_product(shop.replacing(shop_orders=orders), *first_line), shop.order_lines, page_size)
+    items = _paged(_per_product(own_lines, shop, *first_line), own_lines, page_size)
     item = F.struct("line_id", "name", "price", "quantity", "categories")
     pages = items.groupBy("order_id", "products_before").agg(F.sort_array(F.collect_list(item)).alias("listed"))
     products = F.coalesce(F.transform("listed", lambda product: product.dropFields("line_id")), F.array())
@@ -81,7 +81,8 @@ def history_items(history: DataFrame) -> DataFrame:
 
 def invoice_lines(shop: Shop) -> DataFrame:
     """Each product once per order, with its whole quantity and its value at the catalog price."""
-    summed = _per_product(shop, F.sum("quantity").alias("quantity"), F.count("*").alias("line_count"))
+    measures = [F.sum("quantity").alias("quantity"), F.count("*").alias("line_count")]
+    summed = _per_product(ordered_lines(shop), shop, *measures)
     line_value = (F.col("price") * F.col("quantity")).alias("line_value")
     return summed.select("order_id", "product_id", "name", "price", "quantity", "line_count", line_value, "categories")
 
@@ -135,7 +136,7 @@ def _paged(items: DataFrame, order_lines: DataFrame, page_size: int) -> DataFram
     )
 
 
-def _per_product(shop: Shop, *measures: Column) -> DataFrame:
-    """``measures`` over the lines of each existing order and product, with the product's details."""
-    summed = ordered_lines(shop).groupBy("order_id", "product_id").agg(*measures)
+def _per_product(order_lines: DataFrame, shop: Shop, *measures: Column) -> DataFrame:
+    """``measures`` over the lines of each order and existing product, with the product's details."""
+    summed = order_lines.groupBy("order_id", "product_id").agg(*measures)
     return lookup(summed, catalog.category_lists(shop), "product_id", "inner")

@@ -78,7 +78,7 @@ class Files:
         found = self._system.listFiles(self._path(path), True)
         while found.hasNext():
             file = found.next().getPath()
-            if file.getName().endswith(".parquet"):
+            if file.getName().endswith(".parquet") and "/_temporary/" not in file.toString():
                 footer = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader").readFooter
                 schema = footer(self._settings, file).getFileMetaData().getSchema()
                 return {schema.getFieldName(index) for index in range(schema.getFieldCount())}

@@ -18,11 +18,11 @@ def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     path = f"{folder}/{table}.parquet"
     rows = prepare(spark).read.schema(ddl(table)).parquet(path)
     missing = TABLES[table].keys() - Files(spark, path).parquet_columns(path)
-    if missing:
+    if missing and rows.inputFiles():
         # Partition columns are in folder names, not footers. Finding those costs a Spark job.
         missing -= {column.lower() for column in spark.read.parquet(path).columns}
-    if missing:
-        raise SchemaError(f"{path} lacks the columns {sorted(missing)}")
+        if missing:
+            raise SchemaError(f"{path} lacks the columns {sorted(missing)}")
     return rows.select(*TABLES[table])
 
 
