@@ -9,6 +9,7 @@ from tests.support.one_by_one import OneByOne
 from tests.support.results import run_side_by_side, selected_cases
 from tests.support.tables import assert_same_rows, sample_shop, tuples, write_shop
 from tillworks import plans
+from tillworks.models.recommender import taste_groups
 from tillworks.models.suspicion import suspicion_scores
 from tillworks.schemas import TABLES
 from tillworks.sources.warehouse import Warehouse
@@ -106,6 +107,12 @@ def test_knowing_the_courier_beats_the_median(runs, job):
     assert quality.error < 0.9 * quality.baseline_error
 
 
+def test_customers_keep_one_group_each_when_hot_keys_are_split(spark):
+    bought = spark.range(600).selectExpr("concat('user', if(id < 200, 0, id % 50)) AS email", "id % 77 AS product_id")
+    groups = taste_groups(bought.distinct(), shard_size=5)
+    assert_same_rows(groups.select("email"), [(f"user{number}",) for number in range(50)])
+
+
 def test_failing_often_is_suspicious_but_being_busy_is_not(spark):
     ordinary = [(f"user{number}@shop.xq", "failed_logins", 10, number % 3) for number in range(60)]
     special = [("busy@shop.xq", "failed_logins", 100_000, 10_000), ("guessed@shop.xq", "failed_logins", 40, 39)]

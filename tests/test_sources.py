@@ -15,10 +15,10 @@ from tests.support.tables import assert_same_rows, tuples, write_shop
 from tillworks import plans
 from tillworks.schemas import SchemaError
 from tillworks.session import scratch_folder, shared_folder
-from tillworks.sources import warehouse as warehouse_module
+from tillworks.sources.changes import Append, JsonDocument, Replace, Upsert
 from tillworks.sources.tables import read_table
 from tillworks.sources.uploads import read_upload_folder
-from tillworks.sources.warehouse import Append, JsonDocument, Replace, Upsert, Warehouse, open_shop
+from tillworks.sources.warehouse import Warehouse, open_shop
 
 
 def categories(spark, *rows):
@@ -66,7 +66,7 @@ def test_a_cluster_must_name_a_shared_folder():
 
 
 def test_changes_are_laid_over_the_opening_tables(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(warehouse_module, "MERGE_FAN_IN", 2)
+    monkeypatch.setattr("tillworks.sources.layers.MERGE_FAN_IN", 2)
     dice, table = random.Random(7), {key: "opening" for key in range(6)}
     opening, root = write_shop(tmp_path / "in", categories=list(table.items())), str(tmp_path / "out")
     for step in range(9):

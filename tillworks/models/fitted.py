@@ -5,7 +5,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tillworks.sources.warehouse import Replace, Warehouse
+from tillworks.sources.changes import Replace
+from tillworks.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)

@@ -19,7 +19,7 @@ from tillworks.functions.times import date_of
 from tillworks.models.clustering import in_fixed_order, k_means, training_partitions
 from tillworks.operators import catalog, orders
 from tillworks.operators.customers import customer
-from tillworks.operators.joins import never_broadcast, stack
+from tillworks.operators.joins import lookup, never_broadcast, stack
 from tillworks.operators.ordering import with_position
 from tillworks.session import materialize
 from tillworks.sources.tables import Shop
@@ -28,6 +28,7 @@ TASTE_GROUPS = 24
 FACTORS = 20
 # The weight of a group's own purchases in its ranking; the rest is the whole shop's.
 GROUP_WEIGHT = 0.75
+SHARD_SIZE = 10_000
 RANKS_PER_ROW = 1000
 
 
@@ -38,19 +39,20 @@ def purchases(shop: Shop, held_out_days: int = 0) -> DataFrame:
     return existing.select(customer(), "product_id", held_out.alias("held_out")).distinct()
 
 
-def taste_groups(bought: DataFrame) -> DataFrame:
+def taste_groups(bought: DataFrame, shard_size: int = SHARD_SIZE) -> DataFrame:
     """Each customer's ``group``, learned from distinct pairs of email and product_id."""
     if bought.isEmpty():
         return one_group(bought)
-    # The factorization takes 32-bit ids. A clash of hashes only blurs two tastes a little.
-    coded = bought.select(F.hash("email").alias("user"), F.hash("product_id").alias("item"), F.lit(1.0).alias("rating"))
+    with_users = _with_code(bought, "user", "email", shard_size)
+    coded = materialize(_with_code(with_users, "item", "product_id", shard_size))
+    ratings = coded.select("user", "item", F.lit(1.0).alias("rating"))
     blocks = training_partitions(bought)
     factorization = ALS(rank=FACTORS, maxIter=6, implicitPrefs=True, alpha=10.0, regParam=0.1, seed=1)
-    factors = factorization.setNumBlocks(blocks).fit(in_fixed_order(coded, blocks, "user", "item")).userFactors
+    factors = factorization.setNumBlocks(blocks).fit(in_fixed_order(ratings, blocks, "user", "item")).userFactors
     vectors = factors.select("id", array_to_vector("features").alias("factors"))
     points = materialize(Normalizer(inputCol="factors", outputCol="features").transform(vectors).drop("factors"))
     groups = k_means(points, "id", TASTE_GROUPS, iterations=15).setPredictionCol("group").transform(points)
-    return bought.select("email").distinct().join(groups, F.hash("email") == F.col("id")).select("email", "group")
+    return coded.groupBy("email").agg(F.min("user").alias("id")).join(groups, "id").select("email", "group")
 
 
 def one_group(purchased: DataFrame) -> DataFrame:
@@ -103,3 +105,14 @@ def hits(suggested: DataFrame, baseline: DataFrame, later_purchases: DataFrame)
     both = stack(suggested.withColumn("ours", F.lit(True)), baseline.withColumn("ours", F.lit(False)))
     found = both.join(later_purchases, ["email", "product_id"], "left_semi")
     return found.agg(F.count_if("ours").alias("hits"), F.count_if(~F.col("ours")).alias("baseline_hits"))
+
+
+def _with_code(bought: DataFrame, name: str, key: str, shard_size: int) -> DataFrame:
+    """Add the 32-bit id that the factorization needs for ``key``. A clash only blurs two tastes a little.
+
+    The factorization keeps all purchases of one id in one block, so a best seller or a reseller
+    is given several ids, each with about ``shard_size`` of its purchases.
+    """
+    hot = bought.groupBy(key).agg(F.ceil(F.count("*") / shard_size).alias("shards")).where("shards > 1")
+    shard = F.pmod(F.xxhash64("email", "product_id"), "shards")
+    return lookup(bought, hot, key).withColumn(name, F.hash(key, shard)).drop("shards")

@@ -11,8 +11,9 @@ from tillworks.operators import catalog, catalog_files
 from tillworks.operators.catalog_import import CatalogImport
 from tillworks.operators.lookalikes import lookalike_products
 from tillworks.session import materialize, scratch_folder
+from tillworks.sources.changes import Append, Changes, Replace
 from tillworks.sources.uploads import read_upload_folder, write_upload_folder
-from tillworks.sources.warehouse import LIVE_TABLES, PREVIEWS, Append, Changes, Replace, Warehouse, open_shop
+from tillworks.sources.warehouse import LIVE_TABLES, PREVIEWS, Warehouse, open_shop
 
 
 def catalog_import(

@@ -6,7 +6,8 @@ from tillworks.functions.checks import accepted
 from tillworks.functions.money import as_doubles
 from tillworks.operators import activity, customers, sketches
 from tillworks.operators.intake import request_verdicts
-from tillworks.sources.warehouse import Replace, Warehouse, open_shop
+from tillworks.sources.changes import Replace
+from tillworks.sources.warehouse import Warehouse, open_shop
 
 
 def customer_value_summary(spark: SparkSession, data_dir: str) -> DataFrame:

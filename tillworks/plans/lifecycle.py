@@ -10,7 +10,8 @@ from tillworks.operators.joins import named_in
 from tillworks.operators.lifecycle import Replay, order_states, parse_commands, precheck, replay_log
 from tillworks.schemas import COMMAND_KINDS, DELIVER, PAY, PICK_UP
 from tillworks.session import concurrently, materialize
-from tillworks.sources.warehouse import LIVE_TABLES, Append, Changes, Upsert, Warehouse, open_shop
+from tillworks.sources.changes import Append, Changes, Upsert
+from tillworks.sources.warehouse import LIVE_TABLES, Warehouse, open_shop
 
 
 def order_lifecycle_replay(

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.operators import escrow
 from tillworks.operators.lifecycle import replay_log
-from tillworks.sources.warehouse import Append, Warehouse, open_shop
+from tillworks.sources.changes import Append
+from tillworks.sources.warehouse import Warehouse, open_shop
 
 
 def order_settlement(

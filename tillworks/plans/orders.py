@@ -7,7 +7,8 @@ from tillworks.functions.money import as_doubles
 from tillworks.functions.wallets import ZERO_ADDRESS
 from tillworks.operators import fulfilment, intake, orders
 from tillworks.operators.catalog import with_joined_categories
-from tillworks.sources.warehouse import LIVE_TABLES, PREVIEWS, Append, Changes, JsonRecords, Warehouse, open_shop
+from tillworks.sources.changes import Append, Changes, JsonRecords
+from tillworks.sources.warehouse import LIVE_TABLES, PREVIEWS, Warehouse, open_shop
 
 OWNER_SETTING = "spark.tillworks.ownerAddress"
 STATUS_ROUTE = "/status"

@@ -16,7 +16,8 @@ from tillworks.operators import catalog_files, fulfilment
 from tillworks.operators.lifecycle import replay_log
 from tillworks.plans.catalog import read_uploads
 from tillworks.session import concurrently, materialize
-from tillworks.sources.warehouse import Replace, Warehouse, open_shop
+from tillworks.sources.changes import Replace
+from tillworks.sources.warehouse import Warehouse, open_shop
 
 _log = logging.getLogger(__name__)
 

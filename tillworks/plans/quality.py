@@ -14,8 +14,9 @@ from tillworks.operators.joins import stack
 from tillworks.operators.lifecycle import replay_log
 from tillworks.schemas import LOGS, key_of
 from tillworks.session import concurrently, materialize, scratch_folder
+from tillworks.sources.changes import Replace
 from tillworks.sources.files import Files
-from tillworks.sources.warehouse import Replace, Warehouse, open_shop
+from tillworks.sources.warehouse import Warehouse, open_shop
 
 
 def shop_integrity_check(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

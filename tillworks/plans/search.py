@@ -10,8 +10,9 @@ from tillworks.operators.joins import stack
 from tillworks.operators.search import TERMS, CatalogSearch, by_name, logged_searches, one_search
 from tillworks.operators.spelling import corrections
 from tillworks.session import materialize
+from tillworks.sources.changes import JsonRecords
 from tillworks.sources.tables import Shop
-from tillworks.sources.warehouse import JsonRecords, Warehouse, open_shop
+from tillworks.sources.warehouse import Warehouse, open_shop
 
 
 def product_search(

@@ -1,0 +1,100 @@
+"""A table made of Parquet folders that are never changed: appended rows, and upserts laid over them."""
+
+import uuid
+from collections.abc import Callable
+from dataclasses import dataclass, field, replace
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillworks.sources.tables import largest_id
+
+# This many folders of one generation are merged into one of the next, so a table that a stream
+# has changed n times is read from O(log n) folders.
+MERGE_FAN_IN = 8
+
+# Paths under the output folder, oldest first, each with its generation.
+Folders = dict[str, int]
+
+
+@dataclass(frozen=True)
+class Layout:
+    """Which folders make up a table. With ``extends_opening`` they add to the opening snapshot's rows."""
+
+    schema: str
+    extends_opening: bool = False
+    key: list[str] = field(default_factory=list)
+    appends: Folders = field(default_factory=dict)
+    upserts: Folders = field(default_factory=dict)
+
+
+@dataclass(frozen=True)
+class LayeredTable:
+    """Reads a layout, and writes the folders of the next one."""
+
+    spark: SparkSession
+    root: str
+    name: str
+    layout: Layout
+
+    def rows(self, opening: DataFrame | None) -> DataFrame:
+        """The current rows. Columns that only added rows have are null in those of ``opening``."""
+        plain = [] if opening is None else [opening]
+        plain += [self.appended()] if self.layout.appends else []
+        if not self.layout.upserts:
+            return _union(plain)
+        newest = self._newest(list(self.layout.upserts))
+        untouched = [_union(plain).join(newest, self.layout.key, "left_anti")] if plain else []
+        return _union([newest.where("_live").drop("_live"), *untouched])
+
+    def appended(self) -> DataFrame:
+        """The appended rows, as they were written."""
+        return self._scan(list(self.layout.appends))
+
+    def last_appended_id(self) -> int | None:
+        """The largest appended id. New ids only rise, so the latest folder with any rows holds it."""
+        found = (largest_id(self._scan([path])) for path in reversed(self.layout.appends))
+        return next((largest for largest in found if largest is not None), None)
+
+    def append(self, rows: DataFrame) -> Layout:
+        """Write ``rows`` and return the layout that includes them."""
+        return replace(self.layout, appends=self._extend(self.layout.appends, rows, self._scan))
+
+    def upsert(self, rows: DataFrame, key: list[str], removed: DataFrame | None) -> Layout:
+        """Write ``rows`` and the keys of ``removed``, and return the layout that includes them."""
+        removals = [] if removed is None else [removed.select(*key, F.lit(False).alias("_live"))]
+        marked = _union([rows.withColumn("_live", F.lit(True)), *removals])
+        return replace(self.layout, key=key, upserts=self._extend(self.layout.upserts, marked, self._newest))
+
+    def _extend(self, folders: Folders, rows: DataFrame, merge: Callable, generation: int = 0) -> Folders:
+        """``folders`` and a new one holding ``rows``, with a full generation merged into one."""
+        path = new_folder(self.name)
+        rows.write.parquet(f"{self.root}/{path}")
+        peers = [*(other for other in folders if folders[other] == generation), path]
+        if len(peers) < MERGE_FAN_IN:
+            return folders | {path: generation}
+        older = {other: folders[other] for other in folders if other not in peers}
+        return self._extend(older, merge(peers).hint("rebalance"), merge, generation + 1)
+
+    def _newest(self, paths: list[str]) -> DataFrame:
+        """The last word on each key in a run of upserts, removals included."""
+        layers = [self._scan([path], ", _live boolean") for path in paths]
+        if len(layers) == 1:
+            return layers[0]
+        stacked = _union([rows.withColumn("_layer", F.lit(number)) for number, rows in enumerate(layers)])
+        last = F.max_by(F.struct(*layers[0].columns), F.struct("_layer", "_live"))
+        return stacked.groupBy(*self.layout.key).agg(last.alias("row")).select("row.*")
+
+    def _scan(self, paths: list[str], more_columns: str = "") -> DataFrame:
+        reader = self.spark.read.schema(self.layout.schema + more_columns)
+        return reader.parquet(*(f"{self.root}/{path}" for path in paths))
+
+
+def new_folder(name: str) -> str:
+    """A path under the output folder that no version uses."""
+    return f"data/{name}/{uuid.uuid4().hex}"
+
+
+def _union(parts: list[DataFrame]) -> DataFrame:
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)

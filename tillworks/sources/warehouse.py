@@ -9,76 +9,28 @@ read, which keeps what a run writes in proportion to what it changes.
 """
 
 import json
-import uuid
 from bisect import bisect_left
 from collections.abc import Callable
-from dataclasses import dataclass
-from functools import partial, reduce
+from dataclasses import asdict
+from functools import partial
 from itertools import count
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.schemas import SNAPSHOT_TABLES, TABLES
 from tillworks.session import concurrently, prepare, scratch_folder
+from tillworks.sources.changes import Append, Change, Changes, JsonDocument, JsonRecords, Replace, Upsert
 from tillworks.sources.database import Database
 from tillworks.sources.documents import write_document
 from tillworks.sources.files import Files
-from tillworks.sources.tables import Shop, largest_id, read_table
-
-# This many folders of one generation are merged into one of the next, so a table that a stream
-# has changed n times is read from O(log n) folders.
-MERGE_FAN_IN = 8
+from tillworks.sources.layers import LayeredTable, Layout, new_folder
+from tillworks.sources.tables import Shop, read_table
 
 # The two purposes that several jobs can serve in one folder; see ``Warehouse.reserve_for``.
 LIVE_TABLES, PREVIEWS = "the shop's tables", "previews of the shop's tables"
 
 
-@dataclass(frozen=True)
-class Replace:
-    """The table is now exactly ``rows``."""
-
-    rows: DataFrame
-
-
-@dataclass(frozen=True)
-class Append:
-    """The table gains ``rows``, whose keys it does not hold. With ``anew``, earlier appends are dropped first."""
-
-    rows: DataFrame
-    anew: bool = False
-
-
-@dataclass(frozen=True)
-class Upsert:
-    """The keys in ``removed`` leave the table; then ``rows`` are added or replace their keys' rows."""
-
-    rows: DataFrame
-    key: list[str]
-    removed: DataFrame | None = None
-
-
-@dataclass(frozen=True)
-class JsonRecords:
-    """An export with one JSON object per row, in the order of ``rows``."""
-
-    rows: DataFrame
-
-
-@dataclass(frozen=True)
-class JsonDocument:
-    """An export as the single document ``{envelope: [item, ...]}``, with a copy at ``<name>.json``."""
-
-    rows: DataFrame
-    item: Column
-    order: list
-    envelope: str = "statistics"
-
-
-Change = Replace | Append | Upsert | JsonRecords | JsonDocument
-Changes = dict[str, Change]
-
-
 def open_shop(spark: SparkSession, folder: str, version: int | None = None) -> Shop:
     """The tables in a folder of ``<table>.parquet`` files, in an earlier job's output, or at a JDBC address."""
     if folder.startswith("jdbc:"):
@@ -123,24 +75,17 @@ class Warehouse:
         return table in self._state["tables"]
 
     def read(self, table: str) -> DataFrame:
-        """The current rows of a table. Columns that only added rows have are null in the others."""
+        """The current rows of a table."""
         if not self.has(table):
             if table not in TABLES or not self._state["opening"]:
                 raise KeyError(f"{self.root} has no table {table}")
             return getattr(self._opening, table)
-        entry = self._state["tables"][table]
-        plain = [getattr(self._opening, table)] if entry["extends_opening"] else []
-        plain += [self.added(table)] if entry["appends"] else []
-        if not entry["upserts"]:
-            return _union(plain)
-        newest = self._newest(entry, entry["upserts"])
-        untouched = [_union(plain).join(newest, entry["key"], "left_anti")] if plain else []
-        return _union([newest.where("_live").drop("_live"), *untouched])
+        stored = self._table(table)
+        return stored.rows(getattr(self._opening, table) if stored.layout.extends_opening else None)
 
     def added(self, table: str) -> DataFrame:
         """The rows that have been appended to a table."""
-        entry = self._state["tables"][table]
-        return self._scan(entry["schema"], entry["appends"])
+        return self._table(table).appended()
 
     def export_path(self, name: str) -> str:
         """Where the current version of a JSON export lies."""
@@ -213,62 +158,33 @@ class Warehouse:
     def _write(self, name: str, change: Change) -> dict:
         """Write one change, and return what the next version is to say about its table."""
         schema = ", ".join(f"{column} {kind}" for column, kind in change.rows.dtypes)
+        extends_opening = name in SNAPSHOT_TABLES and bool(self._state["opening"])
         match change:
             case JsonDocument(rows, item, order, envelope):
-                path = f"{_new_folder(name)}/{name}.json"
+                path = f"{new_folder(name)}/{name}.json"
                 write_document(rows, item, order, envelope, f"{self.root}/{path}")
                 return {"path": path}
             case JsonRecords(rows):
-                path = _new_folder(name)
+                path = new_folder(name)
                 rows.write.json(f"{self.root}/{path}", ignoreNullFields=False)
                 return {"path": path, "schema": schema}
             case Replace(rows):
-                entry = {"schema": schema, "extends_opening": False, "upserts": []}
-                return entry | {"appends": self._extend(name, [], rows, partial(self._scan, schema))}
+                return asdict(self._table(name, Layout(schema), anew=True).append(rows))
             case Append(rows, anew):
-                entry = self._entry(name, schema)
-                earlier = [] if anew else entry["appends"]
-                return entry | {"appends": self._extend(name, earlier, rows, partial(self._scan, schema))}
+                return asdict(self._table(name, Layout(schema, extends_opening), anew).append(rows))
             case Upsert(rows, key, removed):
-                entry = self._entry(name, schema) | {"key": key}
-                removals = [] if removed is None else [removed.select(*key, F.lit(False).alias("_live"))]
-                marked = _union([rows.withColumn("_live", F.lit(True)), *removals])
-                return entry | {"upserts": self._extend(name, entry["upserts"], marked, partial(self._newest, entry))}
-
-    def _entry(self, table: str, schema: str) -> dict:
-        extends_opening = table in SNAPSHOT_TABLES and bool(self._state["opening"])
-        first = {"schema": schema, "extends_opening": extends_opening, "appends": [], "upserts": []}
-        return self._state["tables"].get(table, first)
-
-    def _extend(self, table: str, folders: list, rows: DataFrame, merge: Callable, generation: int = 0) -> list:
-        """``folders`` and a new one holding ``rows``, with a full generation merged into one."""
-        path = _new_folder(table)
-        rows.write.parquet(f"{self.root}/{path}")
-        folders = [*folders, {"path": path, "generation": generation}]
-        peers = [folder for folder in folders if folder["generation"] == generation]
-        if len(peers) < MERGE_FAN_IN:
-            return folders
-        return self._extend(table, folders[: -len(peers)], merge(peers).hint("rebalance"), merge, generation + 1)
-
-    def _newest(self, entry: dict, folders: list) -> DataFrame:
-        """The last word on each key in a run of upserts, removals included."""
-        layers = [self._scan(f"{entry['schema']}, _live boolean", [folder]) for folder in folders]
-        if len(layers) == 1:
-            return layers[0]
-        stacked = _union([rows.withColumn("_layer", F.lit(number)) for number, rows in enumerate(layers)])
-        last = F.max_by(F.struct(*layers[0].columns), F.struct("_layer", "_live"))
-        return stacked.groupBy(*entry["key"]).agg(last.alias("row")).select("row.*")
+                return asdict(self._table(name, Layout(schema, extends_opening)).upsert(rows, key, removed))
 
-    def _last_id(self, table: str) -> int:
-        """New ids only rise, so the latest folder that has any rows holds the largest."""
-        entry = self._entry(table, "")
-        for folder in reversed(entry["appends"]):
-            if (found := largest_id(self._scan(entry["schema"], [folder]))) is not None:
-                return found
-        return self._opening.last_id(table) if entry["extends_opening"] else 0
+    def _table(self, name: str, first: Layout | None = None, anew: bool = False) -> LayeredTable:
+        """A stored table, or one with the layout ``first`` if there is none or it is to start anew."""
+        layout = Layout(**self._state["tables"][name]) if self.has(name) and not anew else first
+        return LayeredTable(self.spark, self.root, name, layout)
 
-    def _scan(self, schema: str, folders: list) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*(f"{self.root}/{folder['path']}" for folder in folders))
+    def _last_id(self, table: str) -> int:
+        appended = self._table(table).last_appended_id() if self.has(table) else None
+        if appended is not None:
+            return appended
+        return self._opening.last_id(table) if self._state["opening"] else 0
 
 
 def _latest_version(spark: SparkSession, root: str) -> int:
@@ -284,11 +200,3 @@ def _latest_version(spark: SparkSession, root: str) -> int:
 
 def _version_path(root: str, version: int) -> str:
     return f"{root}/versions/{version:012d}.json"
-
-
-def _new_folder(name: str) -> str:
-    return f"data/{name}/{uuid.uuid4().hex}"
-
-
-def _union(parts: list[DataFrame]) -> DataFrame:
-    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)

@@ -13,7 +13,8 @@ from tillworks.operators.accounts import REVOCATION_SECONDS
 from tillworks.operators.search import logged_searches
 from tillworks.plans.accounts import CHANGE_KINDS, account_changes
 from tillworks.session import materialize
-from tillworks.sources.warehouse import Append, Changes, Upsert, Warehouse
+from tillworks.sources.changes import Append, Changes, Upsert
+from tillworks.sources.warehouse import Warehouse
 from tillworks.streaming.runner import StreamSetup, rows_of, start, watch, watch_together
 
 TREND_WINDOW, TREND_SLIDE = "24 hours", "6 hours"

@@ -6,7 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillworks.operators import reports
 from tillworks.plans.reports import category_document, refresh_changes
-from tillworks.sources.warehouse import Changes, Replace, Warehouse
+from tillworks.sources.changes import Changes, Replace
+from tillworks.sources.warehouse import Warehouse
 from tillworks.streaming.runner import StreamSetup, rows_of, start, watch, watch_together
 
 
