@@ -228,13 +228,11 @@ def _requests(dice: random.Random) -> dict:
         issued_at = mostly(
             [ts - timedelta(seconds=pick([0, 300, 3600, -5]))], [None, ts - timedelta(seconds=3600.000001)]
         )
-        route, email = pick(
-            ["/search", "/search", "/order", "/status", "/Search"]
-        ), mostly(EMAILS, [None, "", "guest1@shop.xq"])
+        route = pick(["/search", "/search", "/order", "/status", "/Search"])
+        email = mostly(EMAILS, [None, "", "guest1@shop.xq"])
         token_role = mostly(["customer"], [None, "", "Customer", "courier", "customer,owner"])
-        return route, mostly(
-            ["customer"], ["owner", ""]
-        ), email, token_role, issued_at, pick(TERMS), pick([None, pick(TERMS)])
+        required_role = mostly(["customer"], ["owner", ""])
+        return route, required_role, email, token_role, issued_at, pick(TERMS), pick([None, pick(TERMS)])
 
     def within_hours():
         return at(300 * dice.randrange(60) + pick([0, 0, 0.000001]))

@@ -36,6 +36,5 @@ def test_a_failed_run_says_so_and_keeps_the_previous_report(spark, awkward, tmp_
 def test_a_stream_takes_its_four_locations(spark, awkward, tmp_path):
     folders = {"data": awkward.folder, "source": awkward.folder, "output": tmp_path, "progress": tmp_path / "progress"}
     assert main(["category_ranking_stream", *(f"--{name}-dir={path}" for name, path in folders.items())], spark) == 0
-    assert len(
-        json.loads((tmp_path / "category_statistics.json").read_text("utf-8"))["statistics"]
-    ) == len(awkward.categories)
+    document = json.loads((tmp_path / "category_statistics.json").read_text("utf-8"))
+    assert len(document["statistics"]) == len(awkward.categories)

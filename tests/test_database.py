@@ -101,6 +101,7 @@ def test_a_stopped_append_is_completed_and_never_repeated(derby, awkward, tmp_pa
     for _ in range(2):
         totals = plans.order_database_append(derby.spark, awkward.folder, str(tmp_path))
         assert_same_rows(totals, expected.order_database_append(awkward))
+        derby.execute("UPDATE shop_orders SET email = 'moved@shop.xq'")
 
 
 def test_an_append_survives_a_task_that_committed_and_ran_again(derby, monkeypatch):
@@ -114,5 +115,12 @@ def test_an_append_survives_a_task_that_committed_and_ran_again(derby, monkeypat
         write(*arguments)
 
     monkeypatch.setattr(DataFrameWriter, "jdbc", write_after_a_lost_commit)
-    Database(derby.url).append_missing(rows, "categories")
+    Database(derby.url).append_missing(rows, "categories", witness="name")
     assert_same_rows(Database(derby.url).read(derby.spark, "categories"), rows)
+
+
+def test_an_id_that_another_writer_took_fails_the_append(derby):
+    derby.create("categories", derby.spark.createDataFrame([(1, "Theirs")], "id bigint, name string"))
+    ours = derby.spark.createDataFrame([(1, "Ours")], "id bigint, name string")
+    with pytest.raises(Py4JJavaError, match="duplicate key"):
+        Database(derby.url).append_missing(ours, "categories", witness="name")

@@ -110,9 +110,8 @@ def test_terms_match_like_sql_patterns(spark):
     wanted = {pair: row[0] for pair, row in zip(pairs, duckdb.execute(fits, [list(map(json.dumps, pairs))]).fetchall())}
     term = F.col("term")
     rows = spark.createDataFrame(pairs, "term string, name string")
-    for row in rows.select(
-        "*", F.regexp_like("name", term_regex(term)).alias("fits"), literal_runs(term).alias("runs")
-    ).collect():
+    matched = rows.withColumns({"fits": F.regexp_like("name", term_regex(term)), "runs": literal_runs(term)})
+    for row in matched.collect():
         assert row.fits == wanted[row.term, row.name]
         assert not row.fits or all(run in row.name for run in row.runs)
 

@@ -43,9 +43,8 @@ def reruns(request, spark, awkward, tmp_path_factory):
 
     def run(job):
         runs = [{"requests_dir": part} for part in (first, second, first)] if job in TAKE_SLICES else [{}, {}]
-        return [
-            getattr(plans, job)(spark, awkward.folder, str(folder / job), **options) for options in runs
-        ][-1].toArrow()
+        results = [getattr(plans, job)(spark, awkward.folder, str(folder / job), **options) for options in runs]
+        return results[-1].toArrow()
 
     return run_side_by_side(run, selected_cases(request, "job"))
 

@@ -15,6 +15,7 @@ from tillworks.operators import reports
 from tillworks.operators.search import CatalogSearch
 from tillworks.sources.warehouse import Warehouse, open_shop
 
+# The sample catalog file: eleven products in seven categories.
 CATALOG = """\
 Category0,Product0,27.34
 Category0,Product1,41.44

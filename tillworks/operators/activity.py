@@ -78,22 +78,7 @@ def failed_login_bursts(logins: DataFrame, gap: int = 300, min_failures: int = 5
         .where(F.col("failures") >= min_failures)
         .drop("run")
     )
-    # The watched period is at least a slot long, so it holds a slot's first or last success if it holds any.
-    successes = (
-        attempts.where("succeeded")
-        .groupBy("email", "slot")
-        .agg(F.min("ts").alias("earliest"), F.max("ts").alias("latest"))
-    )
-    watched_until = F.col("last_at") + seconds(gap)
-    watched = bursts.withColumn(
-        "slot", F.explode(F.sequence(time_slot(F.col("first_at"), gap), time_slot(watched_until, gap)))
-    )
-    inside = (F.col("latest") >= F.col("first_at")) & (F.col("earliest") <= watched_until)
-    return (
-        watched.join(successes, ["email", "slot"], "left")
-        .groupBy(*bursts.columns)
-        .agg((F.count_if(inside) > 0).alias("then_succeeded"))
-    )
+    return _with_then_succeeded(bursts, attempts.where("succeeded"), gap)
 
 
 def search_attribution(access_log: DataFrame, placed: DataFrame, horizon: int = 1800) -> DataFrame:
@@ -130,3 +115,19 @@ def failed_searches(access_log: DataFrame, shop: Shop) -> DataFrame:
         .agg(F.count("*").alias("searches"), F.count_distinct("email").alias("searchers"), F.max("ts").alias("last_at"))
     )
     return tried.join(CatalogSearch(tried, shop).misses, TERMS)
+
+
+def _with_then_succeeded(bursts: DataFrame, successes: DataFrame, gap: int) -> DataFrame:
+    """Add whether a login succeeded between a burst's start and ``gap`` seconds after its end.
+
+    That period is at least a slot long, so if it holds any success, it holds a slot's first or last.
+    """
+    extremes = successes.groupBy("email", "slot").agg(F.min("ts").alias("earliest"), F.max("ts").alias("latest"))
+    start, end = F.col("first_at"), F.col("last_at") + seconds(gap)
+    inside = (F.col("latest") >= start) & (F.col("earliest") <= end)
+    return (
+        bursts.withColumn("slot", F.explode(F.sequence(time_slot(start, gap), time_slot(end, gap))))
+        .join(extremes, ["email", "slot"], "left")
+        .groupBy(*bursts.columns)
+        .agg((F.count_if(inside) > 0).alias("then_succeeded"))
+    )

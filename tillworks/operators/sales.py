@@ -21,22 +21,17 @@ def category_rollup(shop: Shop) -> DataFrame:
     A line belongs to several categories, so the month and overall rows come from the lines
     themselves rather than from the category rows.
     """
-    priced = reports.delivered_lines(shop).join(catalog.products(shop), "product_id").select(
-        "order_id",
-        "product_id",
-        month_start("created_at").alias("month"),
-        F.col("quantity").alias("units"),
-        (F.col("price") * F.col("quantity")).alias("revenue"),
-    )
-    whole_shop = catalog.products(shop).select("product_id")
-    scopes = stack(catalog.memberships(shop), whole_shop)
+    # Each product appears once per category, and once without one to stand for the whole shop.
+    products = catalog.products(shop).select("product_id", "price")
+    scopes = stack(catalog.memberships(shop).join(products, "product_id"), products)
     measures = [F.sum("units").alias("units"), F.sum("revenue").alias("revenue")]
-    # An order lies in one month, so its months' counts of distinct orders can simply be added.
     monthly = (
-        lookup(priced, scopes, "product_id", "inner")
-        .groupBy("category_id", "month")
+        lookup(reports.delivered_lines(shop), scopes, "product_id", "inner")
+        .withColumns({"units": F.col("quantity"), "revenue": F.col("price") * F.col("quantity")})
+        .groupBy("category_id", month_start("created_at").alias("month"))
         .agg(*measures, F.count_distinct("order_id").alias("order_count"))
     )
+    # An order lies in one month, so the months' counts of distinct orders can simply be added.
     rolled = monthly.groupingSets([["category_id", "month"], ["category_id"]], "category_id", "month").agg(
         *measures, F.sum("order_count").alias("order_count")
     )
@@ -73,9 +68,9 @@ def revenue_classes(shop: Shop) -> DataFrame:
         .select("product_id", (F.col("price") * F.col("sold")).alias("revenue"))
         .where("revenue > 0")
     )
-    ranked = with_running_totals(
-        earning, [F.desc("revenue"), "product_id"], place=F.lit(1), so_far=F.col("revenue")
-    ).withColumn("total", earning.agg(F.sum("revenue")).scalar())
+    best_first = [F.desc("revenue"), "product_id"]
+    ranked = with_running_totals(earning, best_first, place=F.lit(1), so_far=F.col("revenue"))
+    ranked = ranked.withColumn("total", earning.agg(F.sum("revenue")).scalar())
     before = F.col("so_far") - F.col("revenue")
     classes = (F.when(before * 100 < F.col("total") * percent, name) for name, percent in REVENUE_CLASSES.items())
     return ranked.select(

@@ -22,12 +22,9 @@ TRACKED_PRODUCTS = 10_000
 
 def category_buyers(shop: Shop) -> DataFrame:
     """Every category with an estimate of how many different customers have received its products."""
-    bought = lookup(
-        reports.delivered_lines(shop).select("product_id", _person()), catalog.memberships(shop), "product_id", "inner"
-    )
-    buyers = bought.groupBy("category_id").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("person", HLL_PRECISION)).alias("buyers")
-    )
+    received = reports.delivered_lines(shop).select("product_id", _person())
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("person", HLL_PRECISION)).alias("buyers")
+    buyers = lookup(received, catalog.memberships(shop), "product_id", "inner").groupBy("category_id").agg(estimate)
     return catalog.categories(shop).join(buyers, "category_id", "left").select("category_id", "name", or_zero("buyers"))
 
 

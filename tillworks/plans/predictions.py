@@ -1,4 +1,4 @@
-"""Jobs that learn and predict. Each publishes its predictions and, as ``*_quality``, how good they are.
+"""Jobs that learn and predict. Those that can be tested publish, as ``*_quality``, how good they are.
 
 A job with ``relearn`` saves its model in ``output_dir`` and uses it again unless told to relearn.
 """
@@ -50,9 +50,8 @@ def category_suggestions(
     records = catalog_files.file_records(read_uploads(spark, data_dir, csv_dir))
     records = materialize(records.select("upload_id", "line_no", "name", "categories")).dropna(subset="name")
     suggestions = materialize(categorizer.suggest(model, records))
-    return _publish(
-        warehouse, "category_suggestions", suggestions, categorizer.hit_rates(model, suggestions, records, shop)
-    )
+    quality = categorizer.hit_rates(model, suggestions, records, shop)
+    return _publish(warehouse, "category_suggestions", suggestions, quality)
 
 
 def unpaid_order_risk(
@@ -74,9 +73,8 @@ def delivery_time_estimates(
     cut = shop.order_commands.agg(F.date_sub(F.max(date_of("ts")), estimated_days - 1).cast("timestamp_ntz")).scalar()
     trips = delivery_time.with_load(fulfilment.trips(replay_log(shop)), shop.order_lines)
     trips = materialize(trips.withColumn("cut", cut))
-    model = saved_or_fitted(
-        warehouse, "delivery_model", lambda: delivery_time.fit(trips.where("delivered_at < cut")), relearn
-    )
+    finished = trips.where("delivered_at < cut")
+    model = saved_or_fitted(warehouse, "delivery_model", lambda: delivery_time.fit(finished), relearn)
     estimated = delivery_time.estimate(model, trips.where("picked_up_at >= cut"))
     result = estimated.selectExpr("order_id", "email AS courier_email", "hours AS actual_hours", "estimated_hours")
     return _publish(warehouse, "delivery_estimates", result, delivery_time.errors(model, estimated))
@@ -85,9 +83,8 @@ def delivery_time_estimates(
 def category_demand_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Forecast each category's daily units for the last two weeks, beside what was really ordered."""
     forecasts = materialize(forecast.backtest(open_shop(spark, data_dir)))
-    return _publish(
-        Warehouse(spark, output_dir), "demand_forecast", forecasts.drop("baseline_units"), forecast.errors(forecasts)
-    )
+    quality = forecast.errors(forecasts)
+    return _publish(Warehouse(spark, output_dir), "demand_forecast", forecasts.drop("baseline_units"), quality)
 
 
 def customer_segments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

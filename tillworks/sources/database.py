@@ -48,7 +48,8 @@ class Database:
     def read(self, spark: SparkSession, table: str, from_id: int | None = None) -> DataFrame:
         """A table, or its rows from an id on, read in id ranges of about equal size.
 
-        The ranges cover all numbers and do not overlap, so each row is read exactly once.
+        The ranges cover all numbers and do not overlap, so each row is read exactly once. Each has
+        a transaction of its own, so for a consistent picture read a database that nobody is changing.
         """
         scope = "1 = 1" if from_id is None else f"id >= {from_id:d}"
         cuts = self._cuts(spark, self._name(table), scope)
@@ -63,24 +64,25 @@ class Database:
                 raise SchemaError(f"{table}.{column} should be {declared} but is {kind}")
         return rows.select(*(F.col(self._name(name)).cast(kind).alias(name) for name, kind in TABLES[table].items()))
 
-    def append_missing(self, rows: DataFrame, table: str) -> None:
+    def append_missing(self, rows: DataFrame, table: str, witness: str) -> None:
         """Insert those ``rows`` that the table does not hold yet, so that a rerun completes a stopped run.
 
+        A stored row is ours if its id and its ``witness`` column match; its other columns may have
+        moved on since. An id that another writer has used for a different row fails the job.
+
         Each task inserts in one transaction. If its executor is lost just after the commit, the
-        repeated task runs into the primary key; what is still missing is then offered again. An id
-        that another writer has used for a different row stays missing and fails the job.
+        repeated task runs into the primary key; what is still missing is then offered again.
         """
         rows = rows.select(*TABLES[table])
         first_id = rows.agg(F.min("id")).first()[0]
         left_before = math.inf
         while first_id is not None:
-            missing = materialize(rows.join(self.read(rows.sparkSession, table, first_id), rows.columns, "left_anti"))
+            stored = self.read(rows.sparkSession, table, first_id)
+            missing = materialize(rows.join(stored, ["id", witness], "left_anti").withColumnsRenamed(self.names))
             # Each connection fills its own stretch of the primary key, in order.
             in_order = missing.repartitionByRange(self.connections, "id").sortWithinPartitions("id")
             try:
-                in_order.withColumnsRenamed(self.names).write.jdbc(
-                    self.url, self._name(table), "append", self._properties
-                )
+                in_order.write.jdbc(self.url, self._name(table), "append", self._properties)
                 return
             except Py4JJavaError:
                 if (left := missing.count()) >= left_before:
