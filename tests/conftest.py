@@ -15,6 +15,8 @@ def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        # Any join without a condition then fails its test.
+        "spark.sql.crossJoin.enabled": "false",
         "spark.checkpoint.dir": str(scratch / "shared"),
         "spark.sql.warehouse.dir": str(scratch / "tables"),
         "spark.driver.memory": "6g",

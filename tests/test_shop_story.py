@@ -140,7 +140,7 @@ def story(spark, tmp_path_factory):
     ],
 )
 def test_every_request_gets_its_message(spark, story, table, requests):
-    outcomes = Warehouse(spark, story).read(table).orderBy("ts")
+    outcomes = plans.published_table(spark, story, table).orderBy("ts")
     assert [row.message for row in outcomes.collect()] == [request[-1] for request in requests]
     assert "credential" not in outcomes.columns
 

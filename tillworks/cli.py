@@ -28,6 +28,7 @@ OPTION_HELP = {
     "name": "search for this name term instead of the logged ones",
     "category": "search for this category term instead of the logged ones",
     "email": "only this customer",
+    "table": "the name of the table",
     "url": "the database's JDBC address, if not the one in the settings",
     "owner_takes_rest": "give the owner all that the courier leaves",
     "within_seconds": "the longest gap between a request and its repeat",

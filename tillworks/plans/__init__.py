@@ -33,7 +33,7 @@ from tillworks.plans.catalog import (
     catalog_upload_precheck,
     product_category_lists,
 )
-from tillworks.plans.closing import shop_batch_close, snapshot_export
+from tillworks.plans.closing import published_table, shop_batch_close, snapshot_export
 from tillworks.plans.customers import (
     approx_active_users,
     customer_cohort_retention,
@@ -190,6 +190,7 @@ __all__ = [
     "product_statistics_report",
     "products_bought_together",
     "products_by_name",
+    "published_table",
     "register_accounts",
     "rejection_summary",
     "repeated_order_submissions",

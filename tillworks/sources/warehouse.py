@@ -78,7 +78,7 @@ class Warehouse:
         """The current rows of a table."""
         if not self.has(table):
             if table not in TABLES or not self._state["opening"]:
-                raise KeyError(f"{self.root} has no table {table}")
+                raise KeyError(f"{self.root} has no table {table}, only {sorted(self._state['tables'])}")
             return getattr(self._opening, table)
         stored = self._table(table)
         return stored.rows(getattr(self._opening, table) if stored.layout.extends_opening else None)
