@@ -8,7 +8,9 @@ from itertools import chain
 import numpy as np
 
 from tests.support.one_by_one import age
-from tests.support.tables import assert_same_rows
+from tests.support.tables import assert_same_rows, read_rows
+from tillworks.operators.erasure import PERSONAL_TABLES
+from tillworks.schemas import key_of
 
 
 def approx_category_buyers(shop, rows):
@@ -74,6 +76,26 @@ def approx_lookalike_products(shop, rows):
     assert len(pairs) - len(rows) <= max(1, 0.05 * len(pairs))
 
 
+def erased_people(shop):
+    deleted = {email for email, events in shop.account_log.events.items() if events}
+    known = deleted | {order.email.lower() for order in shop.shop_orders}
+    return {email for email in known if not shop.account_log.accounts.get(email)}
+
+
+def deleted_account_erasure(shop, rows):
+    people, changed = erased_people(shop), Counter()
+    for table in PERSONAL_TABLES:
+        mentions = (row for row in read_rows(shop.folder, table) if row.email is not None)
+        keyed = ((table, getattr(row, key_of(table)), row.email.lower()) for row in mentions)
+        changed.update(mention for mention in keyed if mention[2] in people)
+    sizes = Counter(email for _, _, email in changed)
+    wanted = [(table, key, copies, sizes[email]) for (table, key, email), copies in changed.items()]
+    assert_same_rows([(*row[:3], row[4]) for row in rows], wanted)
+    pseudonyms = {row[:2]: row[3] for row in rows}
+    pairs = {(email, pseudonyms[table, key]) for table, key, email in changed}
+    assert len(pairs) == len(sizes) == len(set(pseudonyms.values())) and "@" not in "".join(pseudonyms.values())
+
+
 def product_recommendations(shop, rows):
     earlier, later, today = defaultdict(set), defaultdict(set), _today(shop)
     for line, order in _sales(shop):

@@ -128,7 +128,8 @@ def order_stage_history(shop):
 def daily_order_backlog(shop):
     for stage, periods in _grouped(order_stage_history(shop), lambda period: period[2]):
         starts, ends = ([period[end].date() for period in periods if period[end]] for end in (4, 5))
-        for day in {*starts, *ends}:
+        first_day, last_day = (shop.order_commands[place].ts.date() for place in (0, -1))
+        for day in (first_day + timedelta(days) for days in range((last_day - first_day).days + 1)):
             orders = len(periods) - sum(start > day for start in starts) - sum(end <= day for end in ends)
             yield stage, day, starts.count(day), ends.count(day), orders
 
@@ -403,6 +404,56 @@ def order_database_append(shop):
         yield status, len(members), sum(price for _, _, price in members), len(quantities), sum(quantities)
 
 
+def order_status_database_update(shop):
+    states = shop.lifecycle.states
+    return [(o.id, o.price, states[o.id].status, o.created_at, o.email, o.contract, o.status) for o in shop.shop_orders]
+
+
+def catalog_database_import(shop):
+    products = {p.id: (p.name, p.price) for p in shop.products} | {row[0]: row[1:3] for row in shop.imported.products}
+    categories = {key: name for key, name, _ in catalog_category_upsert(shop)}
+    links = [tuple(vars(link).values()) for link in shop.product_categories] + shop.imported.links
+    for key, product, category in links:
+        yield key, product, *products.get(product, (None, None)), category, categories.get(category)
+    yield from ((None, key, *products[key], None, None) for key in products.keys() - {link[1] for link in links})
+    yield from ((*[None] * 4, key, categories[key]) for key in categories.keys() - {link[2] for link in links})
+
+
+def account_database_extract(shop):
+    return [(account.email, account.forename, account.surname, account.role_name) for account in shop.accounts]
+
+
+def account_database_sync(shop):
+    before, after = _account_values(shop.accounts), _account_values(chain(*shop.account_log.accounts.values()))
+    yield from ((email, "deleted", None, None, None) for email in before.keys() - after.keys())
+    for email, values in after.items():
+        change = "inserted" if email not in before else "kept" if values == before[email] else "replaced"
+        yield email, change, values["forename"], values["surname"], values["role_name"]
+
+
+def snapshot_change_feed(shop):
+    inserted = {
+        "products": shop.imported.products,
+        "categories": shop.imported.categories,
+        "product_categories": shop.imported.links,
+        "shop_orders": [outcome[2:] for outcome in shop.intake.outcomes if not outcome[1]],
+        "order_lines": shop.intake.lines,
+    }
+    yield from ((table, str(row[0]), "insert", None) for table, rows in inserted.items() for row in rows)
+    moved = (order for order in shop.shop_orders if shop.lifecycle.states[order.id].status != order.status)
+    yield from (("shop_orders", str(order.id), "update", "status") for order in moved)
+    before, after = _account_values(shop.accounts), _account_values(chain(*shop.account_log.accounts.values()))
+    yield from (("accounts", email, "insert" if email in after else "delete", None) for email in before.keys() ^ after)
+    for email in before.keys() & after.keys():
+        if columns := sorted(column for column, _ in before[email].items() - after[email].items()):
+            yield "accounts", email, "update", ",".join(columns)
+
+
+def _account_values(accounts):
+    columns = ("credential", "forename", "surname", "role_name")
+    return {account.email: {column: getattr(account, column) for column in columns} for account in accounts}
+
+
 def _grouped(rows, key):
     groups = defaultdict(list)
     for row in rows:

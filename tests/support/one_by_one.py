@@ -199,6 +199,7 @@ class OneByOne:
             escrow = self.escrow.get(order.contract)
             return SimpleNamespace(
                 status=order.status,
+                price=order.price,
                 customer=escrow and plain_wallet(escrow.customer_address),
                 courier=plain_wallet(escrow.courier_address) if escrow else ZEROS,
                 paid=bool(escrow and escrow.paid),
@@ -322,7 +323,7 @@ def _escrow_message(command, state) -> str | None:
     return first(
         (stranger, "Insufficient funds."),
         (state.paid, "Transfer already complete."),
-        (state.ended, "Insufficient funds."),
+        (state.ended or state.price > 2**63 - 1, "Insufficient funds."),
     )
 
 

@@ -1,22 +1,35 @@
 """Judging a job's result by whichever independent statement of it exists."""
 
+import tomllib
 from collections.abc import Callable, Iterable
 from concurrent.futures import Future, ThreadPoolExecutor
+from pathlib import Path
 
 import pyarrow as pa
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tests.support import estimates, expected
 from tests.support.one_by_one import OneByOne
 from tests.support.tables import assert_same_rows, run_sql, tuples
 from tillworks.plans.sql import statements
 
+INTERFACES = tomllib.loads(Path(__file__).with_name("interfaces.toml").read_text("utf-8"))
+
+
+def only_its_tables(job: str, shop: OneByOne, folder: Path) -> str:
+    """Make ``folder`` a view of the shop that holds just the tables that the job is meant to read."""
+    folder.mkdir(parents=True)
+    for table in INTERFACES[job]["reads"].split():
+        (folder / f"{table}.parquet").symlink_to(Path(shop.folder, f"{table}.parquet"))
+    return str(folder)
+
 
 def assert_right(job: str, shop: OneByOne, result: pa.Table) -> None:
-    """Compare with the job's SQL, or else with plain Python, or else check its bounds."""
+    """Check the columns, then compare with the job's SQL, or else with plain Python, or else check its bounds."""
+    columns = (f"{field.name} {field.dataType.simpleString()}" for field in from_arrow_schema(result.schema, True))
+    assert ", ".join(columns) == INTERFACES[job]["returns"]
     if sql := statements().get(job):
-        wanted = run_sql(shop.folder, sql)
-        assert (result.schema.names, result.schema.types) == (wanted.schema.names, wanted.schema.types)
-        assert_same_rows(result, wanted)
+        assert_same_rows(result, run_sql(shop.folder, sql))
     elif hasattr(expected, job):
         assert_same_rows(result, getattr(expected, job)(shop))
     else:

@@ -28,6 +28,8 @@ _ARROW_TYPES = {
 
 def sample_shop(scale: str) -> str:
     """The folder of one of the generated shops."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -35,13 +37,14 @@ def at(seconds: float) -> datetime:
     return START + timedelta(seconds=seconds)
 
 
-def add_rows(folder, table: str, rows: list[tuple]) -> None:
-    """Add one Parquet file to a table. Rows list their values in the declared order."""
+def add_rows(folder, table: str, rows: list[tuple]) -> Path:
+    """Add one Parquet file to a table, and return it. Rows list their values in the declared order."""
     schema = pa.schema((column, _ARROW_TYPES[kind]) for column, kind in TABLES[table].items())
     target = Path(folder) / f"{table}.parquet"
     target.mkdir(parents=True, exist_ok=True)
     named = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    pq.write_table(pa.Table.from_pylist(named, schema), target / f"{uuid.uuid4().hex}.parquet")
+    pq.write_table(pa.Table.from_pylist(named, schema), file := target / f"{uuid.uuid4().hex}.parquet")
+    return file
 
 
 def write_shop(folder, **tables: list[tuple]) -> str:

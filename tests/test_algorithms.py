@@ -12,13 +12,14 @@ from tests.support.estimates import lookalike_pairs
 from tests.support.one_by_one import OneByOne
 from tests.support.tables import assert_same_rows, at, run_sql, sample_shop, tuples
 from tillworks.operators import orders
-from tillworks.operators.baskets import bought_together, copurchase_rank
-from tillworks.operators.catalog import with_joined_categories
+from tillworks.operators.baskets import bought_together, copurchase_rank, neighbour_counts
 from tillworks.operators.catalog_files import file_records
 from tillworks.operators.components import component_roots
 from tillworks.operators.lookalikes import lookalike_products
 from tillworks.operators.name_claims import contested_name_owners
+from tillworks.operators.search import match_terms
 from tillworks.plans.sql import statements
+from tillworks.session import materialize
 from tillworks.sources.warehouse import open_shop
 
 
@@ -88,11 +89,40 @@ def test_splitting_crowded_buckets_loses_no_lookalike(spark):
     assert len(split) >= 0.95 * len(lookalike_pairs(OneByOne(sample_shop("sf0.01")))) > 0
 
 
-def test_an_order_too_large_for_one_record_continues_in_others(spark, awkward_dir):
-    history = orders.order_history(open_shop(spark, awkward_dir), page_size=2)
-    assert history.agg(F.max(F.size("products")), F.min(F.size("products"))).first() == (2, 0)
-    wanted = run_sql(awkward_dir, statements()["order_history_export"])
-    assert_same_rows(with_joined_categories(orders.history_items(history)), wanted)
+def test_an_order_of_any_size_is_one_record(spark, awkward_dir):
+    many = spark.range(10_001)
+    shop = open_shop(spark, awkward_dir).replacing(
+        products=many.selectExpr("id", "string(id) AS name", "1 AS price"),
+        order_lines=materialize(many.selectExpr("id", "1 AS order_id", "id AS product_id", "1 AS quantity")),
+    )
+    assert tuples(orders.order_history(shop).where("order_id = 1").select(F.size("products"))) == [(10_001,)]
+
+
+def neighbours_in(items, **options):
+    sized = items.join(items.groupBy("order_id").agg(F.count("*").alias("size")), "order_id")
+    return neighbour_counts(materialize(sized), **options)
+
+
+def test_overlapping_bulk_orders_of_sparse_ids_are_counted_without_pairs(spark):
+    # Three orders of 20,000 products, each shifted by half against the one before.
+    items = spark.range(60_000).selectExpr("id div 20000 AS order_id", "(id - order_id * 10000) * 997 AS product_id")
+    assert_same_rows(neighbours_in(items).groupBy("neighbours").count(), [(19_999, 20_000), (29_999, 20_000)])
+
+
+def test_neighbours_are_exact_across_bulk_and_small_baskets(spark):
+    dice = random.Random(8)
+    baskets = [dice.sample(range(0, 300_000, 1000), dice.choice([2, 3, 5, 6, 40, 90])) for _ in range(25)]
+    items = [(number, product) for number, basket in enumerate(baskets) for product in basket]
+    wanted = {product: len(set().union(*(b for b in baskets if product in b))) - 1 for _, product in items}
+    found = neighbours_in(spark.createDataFrame(items, "order_id long, product_id long"), bulk_size=5)
+    assert_same_rows(found, wanted.items())
+
+
+def test_names_dealt_into_lanes_match_as_before(spark):
+    names = spark.range(60).selectExpr("'name' AS field", "id", "concat('lamp ', id) AS text")
+    terms = spark.createDataFrame([("name", term) for term in ("%", "_______", "p 1", "nothing")], ["field", "term"])
+    counts = match_terms(terms, names, names_per_lane=4).groupBy("term").agg(F.count("*"), F.count_distinct("id"))
+    assert_same_rows(counts, [("%", 60, 60), ("_______", 50, 50), ("p 1", 11, 11)])
 
 
 @pytest.mark.parametrize(("facts", "how"), [("product_order_facts", "left"), ("category_order_facts", "full")])

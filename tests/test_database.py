@@ -12,10 +12,11 @@ from tests.support import expected
 from tests.support.results import assert_right
 from tests.support.tables import assert_same_rows, tuples
 from tillworks import plans
+from tillworks.plans.database import CATALOG_TABLES
 from tillworks.schemas import TABLES, TOTAL, SchemaError
 from tillworks.sources.database import SHOP_TABLES, Database
 from tillworks.sources.tables import read_table
-from tillworks.sources.warehouse import open_shop
+from tillworks.sources.warehouse import Warehouse, open_shop
 
 DERBY_TYPES = {"string": "VARCHAR(1000)", "timestamp_ntz": "TIMESTAMP", TOTAL: "DECIMAL(31,6)"}
 
@@ -28,11 +29,12 @@ class Derby:
         self.spark = spark.newSession()
         self.spark.conf.set("spark.tillworks.database.url", self.url)
         self.spark.conf.set("spark.tillworks.database.connections", "4")
+        self.spark.conf.set("spark.tillworks.usersDatabase.url", self.url)
         self.execute = spark._jvm.java.sql.DriverManager.getConnection(self.url).createStatement().execute
 
     def create(self, table, rows):
         columns = ", ".join(f"{name} {DERBY_TYPES.get(kind, kind)}" for name, kind in TABLES[table].items())
-        self.execute(f"CREATE TABLE {table} ({columns}, PRIMARY KEY (id))")
+        self.execute(f"CREATE TABLE {table} ({columns}{', PRIMARY KEY (id)' * ('id' in TABLES[table])})")
         rows.write.jdbc(self.url, table, "append")
 
     def load(self, folder, *tables):
@@ -124,3 +126,62 @@ def test_an_id_that_another_writer_took_fails_the_append(derby):
     ours = derby.spark.createDataFrame([(1, "Ours")], "id bigint, name string")
     with pytest.raises(Py4JJavaError, match="duplicate key"):
         Database(derby.url).append_missing(ours, "categories", witness="name")
+
+
+def test_reports_on_the_database_show_the_deliveries_written_back(derby, awkward, tmp_path):
+    derby.load(awkward.folder, *SHOP_TABLES)
+    for _ in range(2):
+        orders = plans.order_status_database_update(derby.spark, awkward.folder, str(tmp_path))
+        assert_right("order_status_database_update", awkward, orders.toArrow())
+    for report in (plans.product_statistics_report, plans.category_statistics_report):
+        assert_same_rows(report(derby.spark, derby.url), report(derby.spark, str(tmp_path)))
+
+
+def test_a_stored_order_never_moves_back(derby, awkward):
+    derby.load(awkward.folder, "shop_orders")
+    derby.execute("UPDATE shop_orders SET status = 'COMPLETE'")
+    orders = plans.order_status_database_update(derby.spark, awkward.folder)
+    assert tuples(orders.select("status").distinct()) == [("COMPLETE",)]
+
+
+def test_a_stopped_catalog_import_stores_nothing_and_is_then_completed_once(derby, awkward, tmp_path):
+    derby.load(awkward.folder, *CATALOG_TABLES)
+    last_link = awkward.imported.links[-1][0]
+    derby.execute(f"ALTER TABLE product_categories ADD CONSTRAINT obstacle CHECK (id <> {last_link})")
+    with pytest.raises(Py4JJavaError, match="OBSTACLE"):
+        plans.catalog_database_import(derby.spark, awkward.folder, str(tmp_path))
+    assert Database(derby.url).read(derby.spark, "products").count() == len(awkward.products)
+    derby.execute("ALTER TABLE product_categories DROP CONSTRAINT obstacle")
+    for _ in range(2):
+        catalog = plans.catalog_database_import(derby.spark, awkward.folder, str(tmp_path))
+        assert_right("catalog_database_import", awkward, catalog.toArrow())
+    rejected = Warehouse(derby.spark, str(tmp_path)).read("rejected_uploads").select("upload_id", "message")
+    assert_same_rows(rejected, [outcome[:2] for outcome in awkward.imported.outcomes if outcome[1]])
+    assert derby.spark.read.jdbc(derby.url, "sys.systables").where("tabletype = 'T'").count() == len(CATALOG_TABLES)
+
+
+def test_accounts_are_read_once_each_in_balanced_ranges(derby, tmp_path):
+    odd = ["", " ", "ann@shop.xq", "ann@shop.xq ", "Ann@shop.xq", "o'neil@shop.xq", "\\", "žofie@shop.xq", "🎁🎁"]
+    emails = [*odd, *(f"user{number}@shop.xq" for number in range(400))]
+    rows = [(email, "made-up-1", "Made", "Up ", "customer") for email in emails]
+    derby.create("accounts", derby.spark.createDataFrame(rows, list(TABLES["accounts"])))
+    sizes = Database(derby.url, connections=4).read(derby.spark, "accounts").groupBy(F.spark_partition_id()).count()
+    assert sizes.agg(F.max("count")).first()[0] < len(emails) / 2
+    profiles = plans.account_database_extract(derby.spark, str(tmp_path))
+    assert_same_rows(profiles, [(email, *names) for email, _, *names in rows])
+    assert_same_rows(open_shop(derby.spark, str(tmp_path)).accounts, rows)
+
+
+def test_account_changes_reach_the_database_once_even_after_a_stop(derby, awkward, tmp_path, monkeypatch):
+    derby.load(awkward.folder, "accounts")
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Warehouse, "commit", lambda _: 1 / 0)
+        plans.account_database_sync(derby.spark, awkward.folder, str(tmp_path))
+    fates = plans.account_database_sync(derby.spark, awkward.folder, str(tmp_path))
+    assert_right("account_database_sync", awkward, fates.toArrow())
+
+    derby.execute("UPDATE accounts SET surname = 'Since'")
+    fates = plans.account_database_sync(derby.spark, awkward.folder, str(tmp_path))
+    assert tuples(fates.select("surname").dropna().distinct()) == [("Since",)]
+    events = Warehouse(derby.spark, str(tmp_path)).read("account_events")
+    assert events.count() == sum(map(len, awkward.account_log.events.values()))

@@ -1,18 +1,21 @@
 """Models learn only from what they may, report their quality truthfully, and can be used again."""
 
+import random
 from datetime import timedelta
+from decimal import Decimal
 
 import pytest
 
 from tests.support import estimates
 from tests.support.one_by_one import OneByOne
 from tests.support.results import run_side_by_side, selected_cases
-from tests.support.tables import assert_same_rows, sample_shop, tuples, write_shop
+from tests.support.tables import assert_same_rows, at, sample_shop, tuples, write_shop
 from tillworks import plans
+from tillworks.models.forecast import backtest
 from tillworks.models.recommender import taste_groups
 from tillworks.models.suspicion import suspicion_scores
 from tillworks.schemas import TABLES
-from tillworks.sources.warehouse import Warehouse
+from tillworks.sources.warehouse import Warehouse, open_shop
 
 
 @pytest.fixture(scope="module")
@@ -107,10 +110,41 @@ def test_knowing_the_courier_beats_the_median(runs, job):
     assert quality.error < 0.9 * quality.baseline_error
 
 
-def test_customers_keep_one_group_each_when_hot_keys_are_split(spark):
-    bought = spark.range(600).selectExpr("concat('user', if(id < 200, 0, id % 50)) AS email", "id % 77 AS product_id")
-    groups = taste_groups(bought.distinct(), shard_size=5)
-    assert_same_rows(groups.select("email"), [(f"user{number}",) for number in range(50)])
+def test_a_reseller_is_grouped_by_all_of_their_purchases(spark):
+    # Even and odd customers buy from separate halves of the catalog; customer 0 buys their whole half.
+    bought = spark.range(54_000).selectExpr("if(id < 24000, 0, id % 100) AS customer", "pmod(hash(id), 12000) AS item")
+    bought = bought.selectExpr("string(customer) AS email", "2 * item + customer % 2 AS product_id").distinct()
+    groups = dict(taste_groups(bought).collect())
+    assert groups.keys() == set(map(str, range(100)))
+    assert {int(email) % 2 for email, group in groups.items() if group == groups["0"]} == {0}
+
+
+def forecasts_for(spark, folder, lines):
+    """The backtest of 300 days with one order each, and with ``lines`` of (day, product and category, units)."""
+    shop = write_shop(
+        folder,
+        categories=[(key, f"Category {key}") for key in (1, 2)],
+        products=[(key, f"Product {key}", Decimal(1)) for key in (1, 2)],
+        product_categories=[(key, key, key) for key in (1, 2)],
+        shop_orders=[(day, Decimal(1), "COMPLETE", at(day * 86400), "ann@shop.xq", f"0x{day}") for day in range(300)],
+        order_lines=[(number, *line) for number, line in enumerate(lines)],
+    )
+    return backtest(open_shop(spark, shop)).toPandas().set_index("category_id")
+
+
+def test_the_forecast_follows_a_category_ordered_three_days_a_week(spark, tmp_path):
+    dice, lines = random.Random(9), []
+    for day in range(300):
+        lines += [(day, 1, dice.randint(70, 130))] * (day % 7 in (0, 2, 4)) + [(day, 2, dice.randint(3, 7))]
+    forecasts = forecasts_for(spark, tmp_path, lines)
+    misses = forecasts[["forecast_units", "baseline_units"]].sub(forecasts.actual_units.astype(float), axis=0).abs()
+    assert misses.forecast_units[1].sum() < misses.baseline_units[1].sum()
+    assert forecasts.forecast_units.groupby("category_id").sum().tolist() == pytest.approx([600, 70], rel=0.1)
+
+
+def test_the_forecast_learns_from_orders_of_long_ago(spark, tmp_path):
+    lines = [(day, 1, 40) for day in range(100)] + [(day, 2, 5) for day in range(300)]
+    assert forecasts_for(spark, tmp_path, lines).forecast_units[1].sum() > 0
 
 
 def test_failing_often_is_suspicious_but_being_busy_is_not(spark):

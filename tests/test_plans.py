@@ -5,11 +5,17 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tests.support.tables import assert_same_rows, at, run_sql, write_shop
 from tillworks.operators import reports
+from tillworks.operators.catalog import with_joined_categories
 from tillworks.operators.joins import lookup, named_in
+from tillworks.operators.search import SingleSearch
+from tillworks.plans.database import CATALOG_TABLES
+from tillworks.plans.sql import statements
 from tillworks.session import concurrently, materialize, prepare, short_lived_intermediates
+from tillworks.sources.changes import Append, Upsert
 from tillworks.sources.files import Files
-from tillworks.sources.warehouse import open_shop
+from tillworks.sources.warehouse import Warehouse, open_shop
 
 
 @pytest.fixture
@@ -42,6 +48,42 @@ def test_a_small_batch_picks_its_rows_without_shuffling_the_table(spark, final_p
     assert "BroadcastHashJoin" in plan and plan.count("Exchange hashpartitioning") == 1
 
 
+def test_a_batchs_keys_meet_state_and_ledger_below_any_shuffle(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    for start in (0, 500, 900):
+        rows = spark.range(start, start + 1000)
+        warehouse.publish({"states": Upsert(rows, ["id"]), "ledger": Append(rows)})
+    batch = materialize(spark.range(0, 3000, 1000))
+    for rows, table, ids in (
+        (named_in(warehouse.read("states"), batch, "id"), "states", [0, 1000]),
+        (warehouse.unseen(batch, "ledger", "id"), "ledger", [2000]),
+    ):
+        assert sorted(row.id for row in rows.collect()) == ids
+        (above,) = steps_above_scans(rows._jdf.queryExecution().executedPlan().initialPlan(), f"/data/{table}/")
+        assert [step for step in above if re.search("Join|Exchange|Aggregate", step)][-1] == "BroadcastHashJoin"
+
+
+def steps_above_scans(step, path: str, above: tuple = ()) -> list[tuple]:
+    """For each scan of files under ``path`` in a physical plan, the names of the steps from the top down to it."""
+    if step.nodeName().startswith("Scan parquet"):
+        return [above] if path in step.relation().inputFiles()[0] else []
+    children = (step.children().apply(place) for place in range(step.children().size()))
+    return [found for child in children for found in steps_above_scans(child, path, (*above, step.nodeName()))]
+
+
+@pytest.mark.parametrize(
+    ("name", "category"), [("LAMP", None), ("", "toys"), ("oak%le", "_"), ("lamp\\", ""), ("", "")]
+)
+def test_one_search_is_a_filter_with_the_answers_of_the_bulk_search(spark, awkward, tmp_path, name, category):
+    catalog = {table: [tuple(vars(row).values()) for row in getattr(awkward, table)] for table in CATALOG_TABLES}
+    call = (1, at(0), at(0), "/search", "customer", None, None, None, name, category)
+    shop = write_shop(tmp_path, access_log=[call], **catalog)
+    search = SingleSearch(name, category, open_shop(spark, shop))
+    assert_same_rows(with_joined_categories(search.products), run_sql(shop, statements()["product_search"]))
+    assert_same_rows(search.categories, run_sql(shop, statements()["category_search"]))
+    assert all(shop in file for file in search.products.inputFiles())
+
+
 def test_the_category_report_filters_and_prunes_at_the_scan(spark, awkward_dir, final_plan):
     plan = final_plan(reports.category_statistics(open_shop(spark, awkward_dir)))
     assert "EqualTo(status,COMPLETE)" in plan

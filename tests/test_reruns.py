@@ -24,7 +24,8 @@ TAKE_SLICES = [
     "order_state_merge",
     "product_statistics_refresh",
 ]
-TAKE_ALL = ["catalog_category_upsert", "catalog_import", "order_new_lines", "order_settlement"]
+TAKE_ALL = ["catalog_import", "order_settlement"]
+PREVIEWS = ["catalog_category_upsert", "catalog_new_links", "catalog_new_products", "order_new_lines"]
 
 
 def slices_of(shop, folder: Path, column: str) -> list[str]:
@@ -44,12 +45,14 @@ def reruns(request, spark, awkward, tmp_path_factory):
     def run(job):
         runs = [{"requests_dir": part} for part in (first, second, first)] if job in TAKE_SLICES else [{}, {}]
         results = [getattr(plans, job)(spark, awkward.folder, str(folder / job), **options) for options in runs]
+        if job in PREVIEWS:
+            results.append(getattr(plans, job)(spark, str(folder / job), str(folder / job)))
         return results[-1].toArrow()
 
     return run_side_by_side(run, selected_cases(request, "job"))
 
 
-@pytest.mark.parametrize("job", TAKE_SLICES + TAKE_ALL)
+@pytest.mark.parametrize("job", TAKE_SLICES + TAKE_ALL + PREVIEWS)
 def test_several_runs_end_where_one_would(reruns, awkward, job):
     assert_right(job, awkward, reruns[job,].result())
 

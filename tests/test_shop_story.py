@@ -216,7 +216,6 @@ def test_history_nests_products_in_orders(spark, story, tmp_path):
         "status": "COMPLETE",
         "price": 179,
         "created": "2026-01-01T00:00:08",
-        "products_before": 0,
         "products": [
             {"name": "Product0", "price": 27.34, "quantity": 2, "categories": ["Category0"]},
             {"name": "Product1", "price": 41.44, "quantity": 3, "categories": ["Category0"]},

@@ -44,7 +44,8 @@ def test_a_folder_without_finished_files_is_an_empty_table(spark, tmp_path):
 
 
 def test_csv_files_read_like_the_upload_table(spark, awkward, tmp_path):
-    uploads = [upload for upload in awkward.catalog_uploads if upload.content]
+    uploads = [upload for upload in awkward.catalog_uploads if upload.content is not None]
+    assert any(upload.content == "" for upload in uploads)
     for upload in uploads:
         file = tmp_path / f"{upload.upload_id}.csv"
         file.write_bytes(upload.content.encode())
@@ -55,6 +56,12 @@ def test_csv_files_read_like_the_upload_table(spark, awkward, tmp_path):
     assert_same_rows(from_files, plans.catalog_file_records(spark, awkward.folder))
 
 
+def test_a_file_of_zero_bytes_is_accepted(spark, awkward_dir, tmp_path):
+    (tmp_path / "1.csv").write_text("Toys,Kite,3\n")
+    (tmp_path / "2.csv").touch()
+    assert_same_rows(plans.catalog_upload_precheck(spark, awkward_dir, str(tmp_path)), [(1, None, 1), (2, None, 0)])
+
+
 def test_scratch_space_is_under_the_configured_folder(spark):
     assert scratch_folder(spark).startswith(spark.conf.get("spark.checkpoint.dir"))
 
@@ -65,8 +72,7 @@ def test_a_cluster_must_name_a_shared_folder():
         shared_folder(cluster)
 
 
-def test_changes_are_laid_over_the_opening_tables(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("tillworks.sources.layers.MERGE_FAN_IN", 2)
+def test_appends_and_upserts_change_the_opening_tables(spark, tmp_path):
     dice, table = random.Random(7), {key: "opening" for key in range(6)}
     opening, root = write_shop(tmp_path / "in", categories=list(table.items())), str(tmp_path / "out")
     for step in range(9):
@@ -82,8 +88,15 @@ def test_changes_are_laid_over_the_opening_tables(spark, tmp_path, monkeypatch):
         Warehouse(spark, root, opening).publish({"categories": change})
         assert_same_rows(open_shop(spark, root).categories, table.items())
     assert open_shop(spark, root).last_id("categories") == 106
-    assert open_shop(spark, root, version=1).categories.count() == 7
-    assert len(open_shop(spark, root).categories.inputFiles()) <= 5
+
+
+def test_an_upsert_writes_again_only_the_files_with_its_keys(spark, tmp_path):
+    in_four_files = spark.range(0, 40, 1, 4).selectExpr("id", "0 AS n")
+    warehouse = Warehouse(spark, str(tmp_path)).publish({"marks": Replace(in_four_files)})
+    before = set(warehouse.read("marks").inputFiles())
+    warehouse.publish({"marks": Upsert(spark.range(38, 41).selectExpr("id", "1 AS n"), ["id"])})
+    assert len(before & set(warehouse.read("marks").inputFiles())) == 3
+    assert_same_rows(warehouse.read("marks"), [(key, int(key >= 38)) for key in range(41)])
 
 
 def test_one_failing_table_holds_all_others_back(spark, tmp_path):

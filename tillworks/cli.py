@@ -18,6 +18,7 @@ JOBS = {name: getattr(package, name) for package in (plans, streaming) for name
 OPTION_HELP = {
     "data_dir": "the shop's tables: a folder of <table>.parquet, or an earlier job's output",
     "output_dir": "where the job publishes",
+    "later_dir": "the later snapshot, to compare with the one in the data folder",
     "requests_dir": "take the request logs from here instead of the data folder",
     "csv_dir": "take the uploads from the *.csv files here instead of the data folder",
     "source_dir": "the folder in which new files arrive",

@@ -1,14 +1,34 @@
 """Small expressions that many reports share."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.schemas import UNITS
+
+_LARGEST_BIGINT = 2**63 - 1
+
 
 def sum_if(condition: Column, value: Column | str) -> Column:
     """The sum of ``value`` over a group's rows that meet ``condition``; 0 if none does."""
     return F.sum(F.when(condition, F.col(value) if isinstance(value, str) else value).otherwise(0))
 
 
+def sum_of_units(quantity: Column | str = "quantity") -> Column:
+    """The sum of 64-bit quantities, as a whole decimal that they cannot overflow."""
+    return F.sum((F.col(quantity) if isinstance(quantity, str) else quantity).cast(UNITS))
+
+
+def as_bigints(rows: DataFrame) -> DataFrame:
+    """Turn the sums of units in a finished result into bigints. One beyond their range shows as the nearest."""
+    sums = (name for name, kind in rows.dtypes if kind == UNITS)
+    return rows.withColumns({name: _nearest_bigint(F.col(name)) for name in sums})
+
+
+def beyond_bigint(*sums: str) -> Column:
+    """Whether ``as_bigints`` would change any of these sums."""
+    return F.array_max(F.array(*map(F.abs, sums))) > _LARGEST_BIGINT
+
+
 def or_zero(column: str) -> Column:
     """A measure that an outer join may have left null, as 0 and under its own name."""
     return F.coalesce(column, F.lit(0)).alias(column)
@@ -17,3 +37,7 @@ def or_zero(column: str) -> Column:
 def computed_once(costly: Column) -> Column:
     """``costly``, in a form that Spark does not copy into every later filter that mentions it."""
     return F.explode(F.array(costly))
+
+
+def _nearest_bigint(units: Column) -> Column:
+    return F.coalesce(units.try_cast("bigint"), F.signum(units).cast("bigint") * _LARGEST_BIGINT)

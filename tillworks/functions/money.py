@@ -20,8 +20,19 @@ def parse_price(text: Column | str) -> Column:
     return F.nullif(F.when(plausible, number.try_cast(MONEY)), F.lit(0))
 
 
+def value_of(price: str, units: str) -> Column:
+    """Price times units as a double: rounded once from the exact product, unless no decimal can hold that."""
+    return F.coalesce(F.try_multiply(price, units).cast("double"), F.col(price).cast("double") * F.col(units))
+
+
+def total_of(money: Column | str) -> Column:
+    """A sum of money as a double: rounded once from the exact sum, unless no decimal can hold that."""
+    money = F.col(money) if isinstance(money, str) else money
+    return F.coalesce(F.try_sum(money).cast("double"), F.sum(money.cast("double")), F.lit(0.0))
+
+
 def amount_due(price: Column | str) -> Column:
-    """What a customer pays into the escrow: the price rounded up to whole units."""
+    """What a customer pays into the escrow: the price rounded up to whole units; null if no escrow can hold that."""
     return F.ceil(price).try_cast("bigint")
 
 
@@ -42,6 +53,6 @@ def _percent(amount: Column, percent: int) -> Column:
 
 
 def as_doubles(rows: DataFrame) -> DataFrame:
-    """Turn the decimal columns of a finished result into doubles."""
-    exact = [field.name for field in rows.schema if isinstance(field.dataType, DecimalType)]
+    """Turn the money columns of a finished result into doubles."""
+    exact = [field.name for field in rows.schema if isinstance(field.dataType, DecimalType) and field.dataType.scale]
     return rows.withColumns({name: F.col(name).cast("double") for name in exact})

@@ -10,19 +10,11 @@ from tillworks.session import concurrently
 ROWS_PER_PARTITION = 2_000_000
 
 
-def training_partitions(rows: DataFrame) -> int:
-    """How many partitions an iterative algorithm should keep ``rows`` in: one per core, or more if large."""
-    return max(rows.sparkSession.sparkContext.defaultParallelism, rows.count() // ROWS_PER_PARTITION)
-
-
-def in_fixed_order(rows: DataFrame, partitions: int, *key: str) -> DataFrame:
-    """Lay rows out by their key alone. A seeded algorithm repeats its result only on the same layout."""
-    return rows.repartition(partitions, *key).sortWithinPartitions(*key)
-
-
 def k_means(points: DataFrame, key: str, clusters: int, iterations: int, attempts: int = 1) -> KMeansModel:
     """Cluster the ``features`` of ``points``, and keep the tightest of several ``attempts``."""
-    laid_out = in_fixed_order(points, training_partitions(points), key)
+    partitions = max(points.sparkSession.sparkContext.defaultParallelism, points.count() // ROWS_PER_PARTITION)
+    # A seeded algorithm repeats its result only on the same layout, so rows are laid out by their key alone.
+    laid_out = points.repartition(partitions, key).sortWithinPartitions(key)
     # The block solver fails when there are fewer distinct points than clusters.
     searches = (KMeans(k=clusters, maxIter=iterations, tol=0.01, solver="row", seed=seed) for seed in range(attempts))
     models = concurrently(points.sparkSession, *(partial(search.fit, laid_out) for search in searches))

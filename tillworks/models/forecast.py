@@ -1,47 +1,58 @@
-"""Daily demand per category: the shop's trend and weekly rhythm, times the category's usual share.
+"""Daily demand per category: the shop's trend and weekly rhythm, times the category's share on that weekday.
 
 One category's days are too noisy to show a trend, so trend and rhythm are learned from the sum of
-all of them. Medians are used throughout, which keeps a sales peak or a bulk order out of the forecast.
+all of them. Every earlier day counts, with a weight that halves as the day ages.
 """
 
-from itertools import combinations
-
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.columns import or_zero
-from tillworks.functions.times import date_of
 from tillworks.operators import catalog, orders, sales
 from tillworks.session import materialize
 from tillworks.sources.tables import Shop
 
-HISTORY_WEEKS = 16
-SHARE_DAYS = 56
+TREND_HALF_LIFE_WEEKS = 8
+SHARE_HALF_LIFE_DAYS = 56
 
 
 def backtest(shop: Shop, horizon: int = 14) -> DataFrame:
-    """Forecast each category's last ``horizon`` days from the days before, beside what was ordered.
+    """Forecast each category's last ``horizon`` days from all days before, beside what was ordered.
 
     ``baseline_units`` repeats the last week before the forecast.
     """
-    days = _daily_grid(shop, horizon)
-    history = days.where("day < 0")
-    # One row per day of the history, whatever the size of the shop.
-    totals = dict(history.groupBy("day").agg(F.sum("units")).collect())
-    past = [totals.get(day, 0) for day in range(-7 * HISTORY_WEEKS, 0)]
-
-    share = F.try_divide("units", F.element_at(F.lit([float(total) for total in past]), F.col("day")))
-    usual = history.groupBy("category_id").agg(
-        F.median(F.when(F.col("day") >= -SHARE_DAYS, share)).alias("share"),
-        F.sort_array(F.collect_list(F.when(F.col("day") >= -7, F.struct("day", "units"))))["units"].alias("last_week"),
+    first_day = F.date_sub(orders.latest_order_date(shop), horizon - 1)
+    # Day 0 is the first to be forecast. Only days with lines have a row.
+    days = materialize(
+        sales.daily_units(shop)
+        .join(catalog.memberships(shop), "product_id")
+        .groupBy("category_id", "order_date")
+        .agg(F.sum("units").alias("units"))
+        .select("category_id", F.datediff("order_date", first_day).alias("day"), "units")
     )
-    return days.where("day >= 0").join(usual, "category_id").select(
-        "category_id",
-        "order_date",
-        F.col("units").alias("actual_units"),
-        F.greatest(F.col("share") * F.lit(_project(past, horizon))[F.col("day")], F.lit(0.0)).alias("forecast_units"),
-        F.col("last_week")[F.col("day") % 7].alias("baseline_units"),
+    history = days.where("day < 0").withColumn("units", F.col("units").cast("double"))
+    # One row per day of trade, whatever the size of the shop.
+    totals = np.array(sorted(history.groupBy("day").agg(F.sum("units")).collect()), float).reshape(-1, 2)
+    day, total = totals[:, 0].astype(int), totals[:, 1]
+
+    last_week = history.where("day >= -7").select("category_id", _weekday(), F.col("units").alias("baseline_units"))
+    forecast = or_zero("share") * F.lit(_project(day, total, horizon))[F.col("day")]
+    return (
+        catalog.categories(shop)
+        .select("category_id", F.explode(F.sequence(F.lit(0), F.lit(horizon - 1))).alias("day"))
+        .select("*", _weekday(), F.date_add(first_day, "day").alias("order_date"))
+        .dropna(subset="order_date")
+        .join(days.where("day >= 0"), ["category_id", "day"], "left")
+        .join(_shares(history, day, total), ["category_id", "weekday"], "left")
+        .join(last_week, ["category_id", "weekday"], "left")
+        .select(
+            "category_id",
+            "order_date",
+            or_zero("units").alias("actual_units"),
+            F.greatest(forecast, F.lit(0.0)).alias("forecast_units"),
+            or_zero("baseline_units"),
+        )
     )
 
 
@@ -53,36 +64,65 @@ def errors(forecasts: DataFrame) -> DataFrame:
     )
 
 
-def _daily_grid(shop: Shop, horizon: int) -> DataFrame:
-    """Units per category and ``day``, zeros included. Day 0 is the first to be forecast."""
-    first_day = F.date_sub(orders.latest_order_date(shop), horizon - 1)
-    recent_orders = shop.shop_orders.where(date_of("created_at") >= F.date_sub(first_day, 7 * HISTORY_WEEKS))
-    units = (
-        sales.daily_units(shop.replacing(shop_orders=recent_orders))
-        .join(catalog.memberships(shop), "product_id")
-        .groupBy("category_id", "order_date")
-        .agg(F.sum("units").alias("units"))
+def _weekday() -> Column:
+    return F.pmod("day", F.lit(7)).alias("weekday")
+
+
+def _shares(history: DataFrame, day: np.ndarray, total: np.ndarray) -> DataFrame:
+    """Each category's ``share`` of the shop's units on each weekday, as a ratio of weighted sums.
+
+    A category's seven shares are drawn towards their mean by as much of their spread as noise
+    explains. Most categories so follow the shop's rhythm, and one with delivery days keeps its own.
+    """
+    newest = int(day.max(initial=-1))
+    weighted_totals = total * 0.5 ** ((newest - day) / SHARE_HALF_LIFE_DAYS)
+    shop_sum, shop_squares = (
+        F.lit(np.bincount(day % 7, values, 7).astype(float).tolist())[F.col("weekday")]
+        for values in (weighted_totals, weighted_totals**2)
     )
-    calendar = (
-        catalog.categories(shop)
-        .select("category_id", F.explode(F.sequence(F.lit(-7 * HISTORY_WEEKS), F.lit(horizon - 1))).alias("day"))
-        .withColumn("order_date", F.date_add(first_day, "day"))
-        .dropna(subset="order_date")
+    weight = F.pow(0.5, (newest - F.col("day")) / SHARE_HALF_LIFE_DAYS)
+    own, all_units = weight * F.col("units"), weight * F.col("total")
+    sums = (
+        history.join(history.groupBy("day").agg(F.sum("units").alias("total")), "day")
+        .groupBy("category_id", _weekday())
+        .agg(F.sum(own).alias("sum"), F.sum(own * own).alias("squares"), F.sum(own * all_units).alias("products"))
     )
-    return materialize(
-        calendar.join(units, ["category_id", "order_date"], "left").withColumn("units", or_zero("units"))
+    weekdays = history.select("category_id").distinct().withColumn("weekday", F.explode(F.lit(list(range(7)))))
+    ratio = F.coalesce(F.try_divide("sum", shop_sum), F.lit(0.0))
+    noise = F.try_divide(F.col("squares") - 2 * ratio * F.col("products") + ratio**2 * shop_squares, shop_sum**2)
+    # A category has seven rows here.
+    week = Window.partitionBy("category_id")
+    spread = F.sum((ratio - F.col("mean")) ** 2).over(week)
+    trust = F.greatest(1 - F.try_divide(F.sum(noise).over(week), spread), F.lit(0))
+    return (
+        weekdays.join(sums, ["category_id", "weekday"], "left")
+        .fillna(0.0)
+        .withColumn("mean", F.try_divide(F.sum("sum").over(week), F.lit(float(weighted_totals.sum()))))
+        .select("category_id", "weekday", (F.col("mean") + trust * (ratio - F.col("mean"))).alias("share"))
     )
 
 
-def _project(past: list[int], horizon: int) -> list[float]:
-    """Continue whole weeks of daily totals: a Theil-Sen line through the weeks, spread over weekdays."""
-    weeks = np.array(past, float).reshape(-1, 7)
-    trading = np.flatnonzero(weeks.sum(axis=1) > 0)
-    if not trading.size:
+def _project(day: np.ndarray, total: np.ndarray, horizon: int) -> list[float]:
+    """Continue the daily totals: a weighted Theil-Sen line through the weeks, spread over weekdays.
+
+    Medians keep a sales peak or a bulk order out of the line.
+    """
+    weeks, week = np.unique(day // 7, return_inverse=True)
+    table = np.zeros((len(weeks), 7))
+    table[week, day % 7] = total
+    trading = table.sum(axis=1) > 0
+    if not trading.any():
         return [0.0] * horizon
-    totals = weeks[trading].sum(axis=1)
-    slopes = [(b - a) / (j - i) for (i, a), (j, b) in combinations(zip(trading, totals), 2)]
-    slope = np.median(slopes) if len(trading) > 3 else 0.0
-    level = np.median(totals - slope * trading)
-    rhythm = np.mean(weeks[trading] / totals[:, None], axis=0)
-    return [float(max(level + slope * (len(weeks) + day // 7), 0) * rhythm[day % 7]) for day in range(horizon)]
+    weeks, table = weeks[trading], table[trading]
+    sums, weights = table.sum(axis=1), 0.5 ** ((weeks[-1] - weeks) / TREND_HALF_LIFE_WEEKS)
+    slope = 0.0
+    if len(weeks) > 3:
+        one, other = np.triu_indices(len(weeks), 1)
+        slope = _median((sums[other] - sums[one]) / (weeks[other] - weeks[one]), weights[one] * weights[other])
+    level = _median(sums - slope * weeks, weights)
+    rhythm = np.average(table / sums[:, None], axis=0, weights=weights)
+    return [float(max(level + slope * (ahead // 7), 0) * rhythm[ahead % 7]) for ahead in range(horizon)]
+
+
+def _median(values: np.ndarray, weights: np.ndarray) -> float:
+    return np.quantile(values, 0.5, weights=weights, method="inverted_cdf")

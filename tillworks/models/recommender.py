@@ -1,35 +1,34 @@
 """Product suggestions from groups of customers with similar taste.
 
-Matrix factorization places the customers, k-means groups them, and each group ranks the catalog by
-what its members buy. A customer gets the first products of their group's ranking that they do not
-have. Scoring every customer against every product would grow with the square of the shop; this
-grows with the number of purchases.
+Customers are placed near those who buy the same things, k-means groups them, and each group ranks
+the catalog by what its members buy. A customer gets the first products of their group's ranking that
+they do not have. Scoring every customer against every product would grow with the square of the
+shop; this grows with the number of purchases.
 """
 
 from itertools import chain
 
 from pyspark.ml.feature import Normalizer
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.columns import or_zero
 from tillworks.functions.times import date_of
-from tillworks.models.clustering import in_fixed_order, k_means, training_partitions
+from tillworks.models.clustering import k_means
 from tillworks.operators import catalog, orders
 from tillworks.operators.customers import customer
-from tillworks.operators.joins import lookup, never_broadcast, stack
+from tillworks.operators.joins import stack
 from tillworks.operators.ordering import with_position
-from tillworks.session import materialize
+from tillworks.session import materialize, shuffle_partitions
 from tillworks.sources.tables import Shop
 
 TASTE_GROUPS = 24
-FACTORS = 20
+DIMENSIONS = 20
+ITERATIONS = 2
 # The weight of a group's own purchases in its ranking; the rest is the whole shop's.
 GROUP_WEIGHT = 0.75
-SHARD_SIZE = 10_000
-RANKS_PER_ROW = 1000
+RANKS_PER_PAGE = 64
 
 
 def purchases(shop: Shop, held_out_days: int = 0) -> DataFrame:
@@ -39,20 +38,34 @@ def purchases(shop: Shop, held_out_days: int = 0) -> DataFrame:
     return existing.select(customer(), "product_id", held_out.alias("held_out")).distinct()
 
 
-def taste_groups(bought: DataFrame, shard_size: int = SHARD_SIZE) -> DataFrame:
-    """Each customer's ``group``, learned from distinct pairs of email and product_id."""
-    if bought.isEmpty():
+def taste_groups(bought: DataFrame) -> DataFrame:
+    """Each customer's ``group``, learned from distinct pairs of email and product_id.
+
+    Every customer starts at a random point. Products move to the mean of their buyers and customers
+    to the mean of their products, which is a power iteration on the purchases. Means are combined
+    before they are shuffled, so a best seller or a reseller counts in full and needs no special care.
+    """
+    size = bought.agg(F.count("*"), F.count_distinct("email"), F.count_distinct("product_id")).first()
+    purchase_count, customer_count, product_count = size
+    if not purchase_count:
         return one_group(bought)
-    with_users = _with_code(bought, "user", "email", shard_size)
-    coded = materialize(_with_code(with_users, "item", "product_id", shard_size))
-    ratings = coded.select("user", "item", F.lit(1.0).alias("rating"))
-    blocks = training_partitions(bought)
-    factorization = ALS(rank=FACTORS, maxIter=6, implicitPrefs=True, alpha=10.0, regParam=0.1, seed=1)
-    factors = factorization.setNumBlocks(blocks).fit(in_fixed_order(ratings, blocks, "user", "item")).userFactors
-    vectors = factors.select("id", array_to_vector("features").alias("factors"))
-    points = materialize(Normalizer(inputCol="factors", outputCol="features").transform(vectors).drop("factors"))
-    groups = k_means(points, "id", TASTE_GROUPS, iterations=15).setPredictionCol("group").transform(points)
-    return coded.groupBy("email").agg(F.min("user").alias("id")).join(groups, "id").select("email", "group")
+    axes = [f"axis_{number}" for number in range(DIMENSIONS)]
+
+    def means(placed: DataFrame, key: str, key_count: int) -> DataFrame:
+        # Adding the usual number of purchases keeps rare products and customers from dominating.
+        weight = F.count("*") + purchase_count / key_count
+        return materialize(placed.groupBy(key).agg(*((F.sum(axis) / weight).alias(axis) for axis in axes)))
+
+    placed = bought.withColumns({axis: F.xxhash64("email", F.lit(axis)) / 2.0**63 for axis in axes})
+    for _ in range(ITERATIONS):
+        products = means(placed, "product_id", product_count)
+        customers = means(bought.join(products, "product_id"), "email", customer_count)
+        placed = bought.join(customers, "email")
+    # Single precision hides the last bits, which depend on the order of summing.
+    vectors = customers.select("email", array_to_vector(F.array(axes).cast("array<float>")).alias("place"))
+    points = Normalizer(inputCol="place", outputCol="features").transform(vectors)
+    clusters = k_means(points, "email", TASTE_GROUPS, iterations=15)
+    return clusters.setPredictionCol("group").transform(points).select("email", "group")
 
 
 def one_group(purchased: DataFrame) -> DataFrame:
@@ -82,18 +95,28 @@ def group_scores(bought: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def recommend(bought: DataFrame, groups: DataFrame, scores: DataFrame, count: int = 10) -> DataFrame:
-    """email, place, product_id and score of the best products that each member of a group has not bought."""
+    """email, place, product_id and score of the best products that each member of a group has not bought.
+
+    Rankings are cut into pages, and most customers need only the first. They ask for a page under
+    a salt of their own, and each page is copied to the salts that ask for it.
+    """
     rankings = with_position(scores, [F.desc("score"), "product_id"], "rank", within="group")
+    pages = rankings.groupBy("group", F.ceil(F.col("rank") / RANKS_PER_PAGE).alias("page"))
+    pages = pages.agg(F.collect_list(F.struct("rank", "product_id", "score")).alias("ranks"))
     # Looking as far down as a customer owns products, plus count, is sure to find count new ones.
     members = bought.groupBy("email").agg((F.count("*") + count).alias("depth")).join(groups, "email")
-    # A reseller's long stretch of ranks is cut up first, so that it is shared among tasks.
-    stretches = members.withColumn("first", F.explode(F.sequence(F.lit(1), "depth", F.lit(RANKS_PER_ROW))))
-    ranks = F.sequence("first", F.least(F.col("first") + RANKS_PER_ROW - 1, "depth"))
-    candidates = stretches.hint("rebalance").select("email", "group", F.explode(ranks).alias("rank"))
+    asking = members.select(
+        "*",
+        F.pmod(F.hash("email"), F.lit(shuffle_partitions(bought.sparkSession))).alias("salt"),
+        F.explode(F.sequence(F.lit(1), F.ceil(F.col("depth") / RANKS_PER_PAGE))).alias("page"),
+    )
+    key = ["group", "page", "salt"]
+    copies = asking.select(key).distinct().join(pages, ["group", "page"])
     place = F.row_number().over(Window.partitionBy("email").orderBy("rank"))
     return (
-        never_broadcast(candidates)
-        .join(rankings, ["group", "rank"])
+        asking.join(copies, key)
+        .select("email", "depth", F.inline("ranks"))
+        .where("rank <= depth")
         .join(bought, ["email", "product_id"], "left_anti")
         .select("email", place.alias("place"), "product_id", "score")
         .where(F.col("place") <= count)
@@ -105,14 +128,3 @@ def hits(suggested: DataFrame, baseline: DataFrame, later_purchases: DataFrame)
     both = stack(suggested.withColumn("ours", F.lit(True)), baseline.withColumn("ours", F.lit(False)))
     found = both.join(later_purchases, ["email", "product_id"], "left_semi")
     return found.agg(F.count_if("ours").alias("hits"), F.count_if(~F.col("ours")).alias("baseline_hits"))
-
-
-def _with_code(bought: DataFrame, name: str, key: str, shard_size: int) -> DataFrame:
-    """Add the 32-bit id that the factorization needs for ``key``. A clash only blurs two tastes a little.
-
-    The factorization keeps all purchases of one id in one block, so a best seller or a reseller
-    is given several ids, each with about ``shard_size`` of its purchases.
-    """
-    hot = bought.groupBy(key).agg(F.ceil(F.count("*") / shard_size).alias("shards")).where("shards > 1")
-    shard = F.pmod(F.xxhash64("email", "product_id"), "shards")
-    return lookup(bought, hot, key).withColumn(name, F.hash(key, shard)).drop("shards")

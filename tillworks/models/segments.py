@@ -4,6 +4,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.functions.money import total_of
 from tillworks.functions.times import date_of
 from tillworks.models.clustering import k_means
 from tillworks.operators.customers import customer
@@ -19,7 +20,7 @@ def segment_customers(shop: Shop, segments: int = 5) -> DataFrame:
     totals = shop.shop_orders.groupBy(customer()).agg(
         F.max(date_of("created_at")).alias("last_date"),
         F.count("*").alias("order_count"),
-        F.sum("price").alias("order_value"),
+        total_of("price").alias("order_value"),
     )
     recency = F.datediff(latest_order_date(shop), "last_date")
     customers = materialize(totals.withColumn("recency_days", recency).select("email", *MEASURES))

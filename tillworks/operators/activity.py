@@ -62,7 +62,7 @@ def failed_login_bursts(logins: DataFrame, gap: int = 300, min_failures: int = 5
             "ts",
             time_slot(F.col("ts"), gap).alias("slot"),
             accepted().alias("succeeded"),
-            F.sha2("credential", 256).alias("guess"),
+            F.col("credential_digest").alias("guess"),
         )
     )
     failures = attempts.where("NOT succeeded")
@@ -85,18 +85,19 @@ def search_attribution(access_log: DataFrame, placed: DataFrame, horizon: int =
     """Per search term: the ``placed`` orders for which it was the customer's last recent search."""
     searches = logged_searches(access_log).select("access_id", "ts", customer(), "name_term").distinct()
     timeline = with_previous(
-        stack(searches.dropna(subset="email"), placed.select("request_id", "ts", customer(), "price")),
+        stack(searches.dropna(subset="email"), placed.select("request_id", "ts", customer(), "price", "exact_price")),
         "email",
         ["ts", F.asc_nulls_first("request_id"), "access_id"],
         search=F.when(F.col("access_id").isNotNull(), F.struct("ts", "access_id", "name_term")),
     )
+    exact_value = F.when(F.count("exact_price") == F.count("*"), F.try_sum("exact_price"))
     credited = (
         timeline.where(F.col("request_id").isNotNull() & (F.col("ts") <= F.col("search.ts") + seconds(horizon)))
         .groupBy(F.col("search.name_term").alias("name_term"))
         .agg(
             F.count_distinct("search.access_id").alias("converting_searches"),
             F.count("*").alias("order_count"),
-            F.sum("price").alias("order_value"),
+            F.coalesce(exact_value.cast("double"), F.sum("price")).alias("order_value"),
         )
     )
     terms = searches.groupBy("name_term").agg(F.count("*").alias("searches"))

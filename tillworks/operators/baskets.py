@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tillworks.functions.columns import or_zero
 from tillworks.operators import catalog, orders
 from tillworks.operators.joins import lookup, never_broadcast, stack
+from tillworks.operators.ordering import with_position
 from tillworks.session import concurrently, materialize, shuffle_partitions
 from tillworks.sources.tables import Shop
 
@@ -20,6 +21,8 @@ from tillworks.sources.tables import Shop
 BULK_SIZE = 256
 
 _PAIR = ["product_a", "product_b"]
+# The two halves of a 128-bit hash of a set of baskets.
+_CLASS = ["class_high", "class_low"]
 
 
 def basket_items(shop: Shop) -> DataFrame:
@@ -84,12 +87,50 @@ def copurchase_rank(items: DataFrame, iterations: int = 20, damping: float = 0.8
     shared = materialize(_with_size(materialize(items)).where("size > 1"))
     neighbours, scores = concurrently(
         items.sparkSession,
-        lambda: materialize(_neighbour_counts(shared)),
+        lambda: materialize(neighbour_counts(shared)),
         lambda: _page_rank(shared, iterations, damping),
     )
     return neighbours.join(scores, "product_id").select("product_id", "neighbours", "score")
 
 
+def neighbour_counts(sized: DataFrame, bulk_size: int = BULK_SIZE) -> DataFrame:
+    """Per product of stored basket items with their ``size``: how many other products share a basket with it.
+
+    Baskets are compared as bitmaps in words of 64 products, which are numbered without gaps for that.
+    Products in the same bulk baskets form a class. Those baskets are united once per class, in
+    tiles of ``bulk_size`` classes, and each product then adds only what its small baskets hold besides.
+    """
+    bulk = F.col("size") > bulk_size
+    marks = (F.bit_xor(F.when(bulk, F.xxhash64(F.lit(half), "order_id")).otherwise(0)).alias(half) for half in _CLASS)
+    products = with_position(sized.groupBy("product_id").agg(*marks), [*_CLASS, "product_id"], "number")
+    items = materialize(sized.join(products, "product_id"))
+    words = items.groupBy("order_id", "size", F.shiftright("number", 6).alias("word"))
+    words = materialize(words.agg(F.expr("bit_or(shiftleft(1L, int(number % 64)))").alias("bits")))
+
+    # A fixed number of partitions: a tile is small as input, so adaptive execution would merge them.
+    tiles, spread = F.ceil(F.col("size") / bulk_size), (shuffle_partitions(sized.sparkSession), "order_id", "tile")
+    classes = items.where(bulk).select("order_id", F.pmod(_CLASS[0], tiles).alias("tile"), *_CLASS).distinct()
+    tiled_words = words.where(bulk).withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
+    reached = materialize(
+        never_broadcast(classes.repartition(*spread))
+        .join(tiled_words.repartition(*spread), ["order_id", "tile"])
+        .groupBy(*_CLASS, "word")
+        .agg(F.bit_or("bits").alias("counted"))
+    )
+    further = (
+        items.where(~bulk)
+        .join(never_broadcast(words.where(~bulk)), "order_id")
+        .groupBy("product_id", *_CLASS, "word")
+        .agg(F.bit_or("bits").alias("bits"))
+        .join(reached, [*_CLASS, "word"], "left")
+        .groupBy("product_id")
+        .agg(F.sum(F.bit_count(F.col("bits").bitwiseAND(F.bitwise_not(or_zero("counted"))))).alias("further"))
+    )
+    in_bulk = reached.groupBy(*_CLASS).agg(F.sum(F.bit_count("counted")).alias("in_bulk"))
+    counted = lookup(products, in_bulk, _CLASS).join(further, "product_id", "left")
+    return counted.select("product_id", (or_zero("in_bulk") + or_zero("further") - 1).alias("neighbours"))
+
+
 def _page_rank(sized: DataFrame, iterations: int, damping: float) -> DataFrame:
     chunks = materialize(_chunks(sized, BULK_SIZE).select("order_id", "products"))
     members = F.explode("products").alias("product_id")
@@ -116,33 +157,6 @@ def _page_rank(sized: DataFrame, iterations: int, damping: float) -> DataFrame:
     return scores
 
 
-def _neighbour_counts(sized: DataFrame) -> DataFrame:
-    """Per product: the others in its largest basket, plus those that only its other baskets hold.
-
-    Baskets are compared as bitmaps in words of 64 product ids.
-    """
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod("product_id", F.lit(64)).cast("int"))
-    word = F.shiftright("product_id", 6).alias("word")
-    words = never_broadcast(materialize(sized.groupBy("order_id", word).agg(F.bit_or(bit).alias("bits"))))
-    largest = materialize(
-        sized.groupBy("product_id")
-        .agg(F.max(F.struct("size", "order_id")).alias("basket"))
-        .select("product_id", F.col("basket.order_id").alias("largest"), F.col("basket.size").alias("largest_size"))
-    )
-    further = (
-        sized.join(largest, "product_id")
-        .where(F.col("order_id") != F.col("largest"))
-        .join(words, "order_id")
-        .groupBy("product_id", "largest", "word")
-        .agg(F.bit_or("bits").alias("bits"))
-        .join(words.toDF("largest", "word", "counted"), ["largest", "word"], "left")
-        .groupBy("product_id")
-        .agg(F.sum(F.bit_count(F.col("bits").bitwiseAND(F.bitwise_not(or_zero("counted"))))).alias("further"))
-    )
-    neighbours = F.col("largest_size") - 1 + or_zero("further")
-    return largest.join(further, "product_id", "left").select("product_id", neighbours.alias("neighbours"))
-
-
 def _with_size(items: DataFrame) -> DataFrame:
     return lookup(items, items.groupBy("order_id").agg(F.count("*").alias("size")), "order_id", "inner")
 

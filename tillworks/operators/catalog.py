@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.functions.checks import first_failure
+from tillworks.operators.joins import stack
 from tillworks.sources.tables import Shop
 
 
@@ -44,6 +46,28 @@ def category_lists(shop: Shop) -> DataFrame:
     )
 
 
+def link_details(shop: Shop) -> DataFrame:
+    """Every link with its product and category, null where missing, and those of either that no link names."""
+    named_products = products(shop).withColumnRenamed("name", "product_name")
+    named_categories = categories(shop).withColumnRenamed("name", "category_name")
+    all_links = shop.product_categories.withColumnRenamed("id", "link_id")
+    return stack(
+        all_links.join(named_products, "product_id", "left").join(named_categories, "category_id", "left"),
+        named_products.join(all_links.select("product_id").distinct(), "product_id", "left_anti"),
+        named_categories.join(all_links.select("category_id").distinct(), "category_id", "left_anti"),
+    ).select("link_id", "product_id", "product_name", "price", "category_id", "category_name")
+
+
+def upload_records(shop: Shop) -> DataFrame:
+    """Every product as the three fields of an upload, with the ``problem`` that an import would have with them."""
+    problem = first_failure(
+        (F.size("categories") == 0, "no category"),
+        (F.exists("categories", lambda name: name.contains("|")), "separator in a category"),
+        (F.col("price") <= 0, "price not above 0"),
+    )
+    return with_joined_categories(category_lists(shop).select("categories", "name", "price", problem.alias("problem")))
+
+
 def with_joined_categories(rows: DataFrame) -> DataFrame:
     """Write the ``categories`` list as in an upload, joined by '|'; null if the list is empty."""
     return rows.withColumn("categories", F.when(F.size("categories") > 0, F.array_join("categories", "|")))

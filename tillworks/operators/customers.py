@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillworks.functions.columns import sum_if
+from tillworks.functions.columns import sum_if, sum_of_units
+from tillworks.functions.money import total_of
 from tillworks.functions.times import month_label, month_start
 from tillworks.functions.wallets import wallet
 from tillworks.operators import catalog, orders
@@ -16,18 +17,18 @@ from tillworks.sources.tables import Shop
 
 def value_summary(shop: Shop) -> DataFrame:
     """Per customer: orders, money spent and pending, first and last order, and favourite category."""
-    status = F.col("status")
+    status, price = F.col("status"), F.col("price")
     money = shop.shop_orders.groupBy(customer()).agg(
         F.count("*").alias("order_count"),
-        sum_if(status == COMPLETE, "price").alias("spent"),
-        sum_if(status.isin(*OPEN_STATUSES), "price").alias("open_value"),
+        total_of(F.when(status == COMPLETE, price)).alias("spent"),
+        total_of(F.when(status.isin(*OPEN_STATUSES), price)).alias("open_value"),
         F.min("created_at").alias("first_order_at"),
         F.max("created_at").alias("last_order_at"),
     )
     favourites = (
         lookup(orders.ordered_lines(shop), catalog.memberships(shop), "product_id", "inner")
         .groupBy(customer(), "category_id")
-        .agg(F.sum("quantity").alias("units"))
+        .agg(sum_of_units().alias("units"))
         .groupBy("email")
         .agg(F.min(F.struct(-F.col("units"), "category_id"))["category_id"].alias("favourite_category_id"))
     )
@@ -37,12 +38,14 @@ def value_summary(shop: Shop) -> DataFrame:
 def cohort_retention(shop_orders: DataFrame) -> DataFrame:
     """How many customers of each first-order month order in each later month, and for how much."""
     month = month_start("created_at").alias("month")
-    months = shop_orders.groupBy(customer(), month).agg(F.sum("price").alias("value"))
+    sums = F.try_sum("price").alias("exact"), total_of("price").alias("value")
+    months = shop_orders.groupBy(customer(), month).agg(*sums)
+    exact = F.when(F.count("exact") == F.count("*"), F.try_sum("exact")).cast("double")
     # Both windows see at most one row per calendar month in each of their groups.
     cohorts = (
         months.withColumn("cohort", F.min("month").over(Window.partitionBy("email")))
         .groupBy("cohort", F.months_between("month", "cohort").cast("int").alias("months_later"))
-        .agg(F.count("*").alias("active_customers"), F.sum("value").alias("order_value"))
+        .agg(F.count("*").alias("active_customers"), F.coalesce(exact, F.sum("value")).alias("order_value"))
         .withColumn("cohort_size", F.max("active_customers").over(Window.partitionBy("cohort")))
     )
     return cohorts.select(

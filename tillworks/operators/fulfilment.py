@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.checks import accepted
 from tillworks.functions.columns import or_zero
+from tillworks.functions.money import total_of
 from tillworks.functions.times import date_of, hours_between
-from tillworks.operators.joins import lookup
+from tillworks.operators.joins import lookup, stack
 from tillworks.operators.lifecycle import Replay, order_states, replay_log, status_given
 from tillworks.operators.ordering import with_position
 from tillworks.operators.orders import latest_order_date
 from tillworks.schemas import COMMAND_KINDS, CREATED, DELIVER, OPEN_STATUSES, PENDING, PICK_UP
+from tillworks.session import materialize
 from tillworks.sources.tables import Shop
 
 
@@ -31,7 +33,7 @@ def open_order_aging(shop: Shop) -> DataFrame:
         .agg(
             F.count("*").alias("order_count"),
             F.count_distinct(F.lower("email")).alias("customer_count"),
-            F.sum("price").alias("price_sum"),
+            total_of("price").alias("price_sum"),
             F.min(F.struct("created_at", "id"))["id"].alias("oldest_order_id"),
         )
     )
@@ -63,19 +65,22 @@ def changed_periods(replay: Replay) -> DataFrame:
 
 
 def daily_backlog(shop: Shop) -> DataFrame:
-    """Per stage and date on which it changed: the orders that entered and left it, and those in it at midnight."""
+    """Per stage and day of the command log: the orders that entered and left it, and those in it at midnight."""
     moves = changed_periods(replay_log(shop)).select(
         "stage", F.posexplode(F.array(date_of("valid_from"), date_of("valid_to"))).alias("leaves", "backlog_date")
     )
-    days = (
+    days = materialize(
         moves.dropna(subset="backlog_date")
         .groupBy("stage", "backlog_date")
         .agg(F.count_if(F.col("leaves") == 0).alias("entered"), F.count_if(F.col("leaves") == 1).alias("moved_on"))
     )
-    opening = open_periods(order_states(shop)).groupBy("stage").agg(F.count("*").alias("opening"))
-    # A stage has at most one row per day here.
+    stages = stack(open_periods(order_states(shop)), days).groupBy("stage").agg(F.count("order_id").alias("opening"))
+    dates = shop.order_commands.agg(F.sequence(F.min(date_of("ts")), F.max(date_of("ts")))).scalar()
+    calendar = stages.withColumn("dates", dates).select("stage", "opening", F.explode("dates").alias("backlog_date"))
+    # A stage has one row per day here.
     net = F.sum(F.col("entered") - F.col("moved_on")).over(Window.partitionBy("stage").orderBy("backlog_date"))
-    return days.join(opening, "stage", "left").select(*days.columns, (or_zero("opening") + net).alias("orders"))
+    filled = calendar.join(days, ["stage", "backlog_date"], "left").fillna(0)
+    return filled.select(*days.columns, (F.col("opening") + net).alias("orders"))
 
 
 def trips(replay: Replay) -> DataFrame:

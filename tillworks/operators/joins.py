@@ -17,7 +17,7 @@ def lookup(rows: DataFrame, summary: DataFrame, on: str | list[str], how: str =
     return rows.join(summary.withColumns({key: F.greatest(key, key) for key in keys}), on, how)
 
 
-def named_in(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+def named_in(table: DataFrame, batch: DataFrame, key: str | list[str]) -> DataFrame:
     """The rows of a stored table whose key occurs in a batch.
 
     An outer join from a small batch would shuffle the whole table, because the side that is kept

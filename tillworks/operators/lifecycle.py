@@ -141,7 +141,9 @@ class Replay:
         ended = F.col("ended") | _after(DELIVER)
         stranger = ~F.col("wallet").eqNullSafe(F.col("customer_address"))
         escrow_faults = {
-            PAY: first_failure((stranger, PAYMENT_REFUSED), (_paid(), ALREADY_PAID), (ended, PAYMENT_REFUSED)),
+            PAY: first_failure(
+                (stranger, PAYMENT_REFUSED), (_paid(), ALREADY_PAID), (ended | F.col("due").isNull(), PAYMENT_REFUSED)
+            ),
             PICK_UP: first_failure((~_paid(), NOT_PAID), (ended, ALREADY_ENDED)),
             DELIVER: first_failure(
                 (stranger, NOT_THE_CUSTOMER),
@@ -210,7 +212,7 @@ class Replay:
         """The commands that would be accepted if they came at the right moment."""
         by_customer = F.col("wallet") == F.col("customer_address")
         fits = (
-            F.when(F.col("kind") == PAY, by_customer & ~F.col("paid"))
+            F.when(F.col("kind") == PAY, by_customer & ~F.col("paid") & F.col("due").isNotNull())
             .when(F.col("kind") == PICK_UP, F.col("status") == CREATED)
             .otherwise(by_customer & F.col("status").isin(CREATED, PENDING))
         )

@@ -33,11 +33,10 @@ def with_position(rows: DataFrame, order: list, name: str, within: str | None =
 
 def with_running_totals(rows: DataFrame, order: list, **amounts: Column) -> DataFrame:
     """Add, for each of ``amounts``, its sum over all rows up to and including this one."""
-    sliced = _sorted_slices(rows, order)
-    before = _totals_before(sliced, amounts)
     so_far = Window.partitionBy(_SLICE).orderBy(_ROW).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    totals = [(before[name] + F.sum(amount).over(so_far)).alias(name) for name, amount in amounts.items()]
-    return sliced.select(*rows.columns, *totals)
+    sliced = _sorted_slices(rows, order, {f"_{name}": F.sum(amount).over(so_far) for name, amount in amounts.items()})
+    before = _totals_before(sliced, amounts)
+    return sliced.select(*rows.columns, *((before[name] + F.col(f"_{name}")).alias(name) for name in amounts))
 
 
 def with_previous(rows: DataFrame, key: str, order: list, **values: Column) -> DataFrame:
@@ -70,10 +69,10 @@ def with_previous(rows: DataFrame, key: str, order: list, **values: Column) -> D
     return sliced.join(F.broadcast(inherited), [_SLICE, key], "left").select(*rows.columns, *previous)
 
 
-def _sorted_slices(rows: DataFrame, order: list) -> DataFrame:
+def _sorted_slices(rows: DataFrame, order: list, in_slice: dict[str, Column] | None = None) -> DataFrame:
     """Sort and store the rows. Slice bounds come from a sample, so they must be drawn only once."""
     place = {_SLICE: F.spark_partition_id(), _ROW: F.monotonically_increasing_id().bitwiseAND(_ROW_MASK)}
-    return materialize(rows.orderBy(*order).withColumns(place))
+    return materialize(rows.orderBy(*order).withColumns(place).withColumns(in_slice or {}))
 
 
 def _totals_before(sliced: DataFrame, amounts: dict[str, Column]) -> dict[str, Column]:

@@ -5,15 +5,13 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.columns import or_zero
+from tillworks.functions.columns import sum_of_units
+from tillworks.functions.money import value_of
 from tillworks.functions.times import date_of, iso_seconds
 from tillworks.operators import catalog
 from tillworks.operators.joins import lookup, stack
-from tillworks.operators.ordering import with_position
 from tillworks.sources.tables import Shop
 
-PAGE_SIZE = 10_000
-
 _FROM_THE_MANY_SIDE = {"left": "inner", "full": "left"}
 
 
@@ -47,43 +45,41 @@ def customer_orders(orders: DataFrame, customers: DataFrame | str) -> DataFrame:
     return chosen.select("id", "email", "price", "status", iso_seconds("created_at").alias("created"))
 
 
-def order_history(shop: Shop, customers: DataFrame | str | None = None, page_size: int = PAGE_SIZE) -> DataFrame:
+def order_history(shop: Shop, customers: DataFrame | str | None = None) -> DataFrame:
     """One row per order, with its ``products`` nested in the order in which they were listed.
 
-    As on the customer's status page, a product listed twice shows only its first quantity. An
-    order with more than ``page_size`` products would not fit a row and continues in further ones;
-    ``products_before`` says how many of its products earlier rows hold.
+    As on the customer's status page, a product listed twice shows only its first quantity.
     """
     orders, own_lines = shop.shop_orders.withColumn("created", iso_seconds("created_at")), lines(shop)
     if customers is not None:
         orders = customer_orders(shop.shop_orders, customers)
         own_lines = own_lines.join(orders.select(F.col("id").alias("order_id")), "order_id", "left_semi")
     first_line = [F.min("line_id").alias("line_id"), F.min_by("quantity", "line_id").alias("quantity")]
-    items = _paged(_per_product(own_lines, shop, *first_line), own_lines, page_size)
+    items = _per_product(own_lines, shop, *first_line)
     item = F.struct("line_id", "name", "price", "quantity", "categories")
-    pages = items.groupBy("order_id", "products_before").agg(F.sort_array(F.collect_list(item)).alias("listed"))
+    lists = items.groupBy("order_id").agg(F.sort_array(F.collect_list(item)).alias("listed"))
     products = F.coalesce(F.transform("listed", lambda product: product.dropFields("line_id")), F.array())
     return (
         orders.withColumnRenamed("id", "order_id")
-        .join(pages, "order_id", "left")
+        .join(lists, "order_id", "left")
         .withColumn("products", products)
-        .select("order_id", "email", "status", "price", "created", or_zero("products_before"), "products")
+        .select("order_id", "email", "status", "price", "created", "products")
     )
 
 
 def history_items(history: DataFrame) -> DataFrame:
     """``order_history`` as one row per product. An order without any has one row, with item_no 0."""
     items = history.select("*", F.posexplode_outer("products").alias("at", "product"))
-    item_no = F.coalesce(F.col("products_before") + F.col("at") + 1, F.lit(0)).cast("int").alias("item_no")
+    item_no = F.coalesce(F.col("at") + 1, F.lit(0)).alias("item_no")
     order_price = F.col("price").alias("order_price")
     return items.select("order_id", item_no, "email", "status", order_price, "created", "product.*")
 
 
 def invoice_lines(shop: Shop) -> DataFrame:
     """Each product once per order, with its whole quantity and its value at the catalog price."""
-    measures = [F.sum("quantity").alias("quantity"), F.count("*").alias("line_count")]
+    measures = [sum_of_units().alias("quantity"), F.count("*").alias("line_count")]
     summed = _per_product(ordered_lines(shop), shop, *measures)
-    line_value = (F.col("price") * F.col("quantity")).alias("line_value")
+    line_value = value_of("price", "quantity").alias("line_value")
     return summed.select("order_id", "product_id", "name", "price", "quantity", "line_count", line_value, "categories")
 
 
@@ -122,20 +118,6 @@ def category_order_facts(shop: Shop, how: Literal["left", "full"] = "left") -> D
     ).select("category_name", "link_id", "product_id", "line_id", "quantity", "order_id", "status")
 
 
-def _paged(items: DataFrame, order_lines: DataFrame, page_size: int) -> DataFrame:
-    """Add ``products_before``: the number of the order's products on pages before an item's own."""
-    on_one_page = items.withColumn("products_before", F.lit(0).cast("bigint"))
-    oversized = order_lines.groupBy("order_id").count().where(F.col("count") > page_size)
-    if oversized.isEmpty():
-        return on_one_page
-    numbered = with_position(lookup(items, oversized, "order_id", "left_semi"), ["line_id"], "at", within="order_id")
-    before = F.col("at") - 1
-    return stack(
-        lookup(on_one_page, oversized, "order_id", "left_anti"),
-        numbered.withColumn("products_before", before - before % page_size),
-    )
-
-
 def _per_product(order_lines: DataFrame, shop: Shop, *measures: Column) -> DataFrame:
     """``measures`` over the lines of each order and existing product, with the product's details."""
     summed = order_lines.groupBy("order_id", "product_id").agg(*measures)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.columns import or_zero
+from tillworks.functions.money import value_of
 from tillworks.functions.times import date_of, seconds
 from tillworks.functions.wallets import courier_wallet
 from tillworks.operators import catalog
@@ -99,25 +100,30 @@ def escrow_mismatches(shop: Shop) -> DataFrame:
 
 def total_mismatches(shop: Shop) -> DataFrame:
     """The orders whose stored total is not what their lines add up to, or that name a missing product."""
+    value = F.try_multiply("price", "quantity")
     summed = (
         shop.order_lines.join(catalog.products(shop), "product_id", "left")
         .groupBy("order_id")
         .agg(
-            F.sum(F.col("price") * F.col("quantity")).alias("line_total"),
+            F.when(F.count(value) == F.count("price"), F.try_sum(F.coalesce(value, F.lit(0)))).alias("exact_total"),
+            F.sum(value_of("price", "quantity")).alias("rough_total"),
             F.count("*").alias("line_count"),
             F.count_if(F.col("price").isNull()).alias("unpriced_lines"),
         )
     )
     stored = shop.shop_orders.select(F.col("id").alias("order_id"), F.col("price").alias("stored_price"))
-    compared = stored.join(summed, "order_id", "left").select(
+    # The exact total is null only where no decimal holds it, so that no stored price can agree with it.
+    exact = F.when(F.col("line_count").isNull(), 0).otherwise(F.col("exact_total"))
+    total, difference = F.coalesce(exact.cast("double"), "rough_total"), F.try_subtract("stored_price", exact)
+    disagrees = F.coalesce(F.abs(difference) > TOTAL_TOLERANCE, F.lit(True)) | (F.col("unpriced_lines") > 0)
+    return stored.join(summed, "order_id", "left").where(disagrees).select(
         "order_id",
         "stored_price",
-        or_zero("line_total"),
-        (F.col("stored_price") - or_zero("line_total")).alias("difference"),
+        total.alias("line_total"),
+        F.coalesce(difference.cast("double"), F.col("stored_price") - total).alias("difference"),
         or_zero("line_count"),
         or_zero("unpriced_lines"),
     )
-    return compared.where((F.abs("difference") > TOTAL_TOLERANCE) | (F.col("unpriced_lines") > 0))
 
 
 def counted_copies(log: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillworks.functions.columns import or_zero
+from tillworks.functions.columns import or_zero, sum_of_units
 from tillworks.functions.times import date_of, month_label, month_start
 from tillworks.operators import catalog, orders, reports
 from tillworks.operators.joins import lookup, stack
@@ -24,7 +24,7 @@ def category_rollup(shop: Shop) -> DataFrame:
     # Each product appears once per category, and once without one to stand for the whole shop.
     products = catalog.products(shop).select("product_id", "price")
     scopes = stack(catalog.memberships(shop).join(products, "product_id"), products)
-    measures = [F.sum("units").alias("units"), F.sum("revenue").alias("revenue")]
+    measures = [sum_of_units("units").alias("units"), F.sum("revenue").alias("revenue")]
     monthly = (
         lookup(reports.delivered_lines(shop), scopes, "product_id", "inner")
         .withColumns({"units": F.col("quantity"), "revenue": F.col("price") * F.col("quantity")})
@@ -56,7 +56,7 @@ def top_products(shop: Shop, count: int = 10) -> DataFrame:
     place = F.row_number().over(Window.partitionBy("category_id").orderBy(F.desc("sold"), "product_id"))
     best = candidates.withColumn("place", place).where(F.col("place") <= count).join(totals, "category_id")
     return best.select(
-        "category_id", "place", "product_id", "name", "sold", (F.col("sold") / F.col("total")).alias("share")
+        "category_id", "place", "product_id", "name", "sold", F.expr("double(sold) / total").alias("share")
     )
 
 
@@ -99,7 +99,7 @@ def idle_products(shop: Shop, days: int = 90) -> DataFrame:
 def daily_units(shop: Shop) -> DataFrame:
     """The ``units`` ordered per product_id and order_date, in any status."""
     by_day = orders.ordered_lines(shop).groupBy("product_id", date_of("created_at").alias("order_date"))
-    return by_day.agg(F.sum("quantity").alias("units"))
+    return by_day.agg(sum_of_units().alias("units"))
 
 
 def demand_trend(shop: Shop) -> DataFrame:
@@ -116,7 +116,7 @@ def demand_trend(shop: Shop) -> DataFrame:
 def category_rank_by_month(shop: Shop) -> DataFrame:
     """The category ranking for each month with orders, and the places gained since the one before."""
     month = month_start("created_at").alias("month")
-    sold = reports.delivered_lines(shop).groupBy("product_id", month).agg(F.sum("quantity").alias("sold"))
+    sold = reports.delivered_lines(shop).groupBy("product_id", month).agg(sum_of_units().alias("sold"))
     units = (
         catalog.links(shop)
         .join(sold, "product_id")

@@ -1,19 +1,24 @@
-"""Answering many catalog searches at once.
+"""Answering catalog searches, one or many at once.
 
-Testing every term against every name would grow with the square of the shop. Instead each term
-picks its rarest fragment and is tested only against the names that contain it, found by an
-equi-join.
+One search is a filter on the scan. For many, testing every term against every name would grow
+with the square of the shop. Instead each term picks its rarest fragment and is tested only against
+the names that contain it, found by an equi-join.
+
+Case is ignored, accents are not. An empty term sets no condition at all: without a category term
+a product needs no category, and without a name term a category needs no product.
 """
 
+from collections.abc import Callable
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillworks.functions.columns import or_zero
 from tillworks.functions.patterns import is_plain, literal_runs, substrings, term_regex
 from tillworks.operators import catalog
 from tillworks.operators.joins import lookup, stack
-from tillworks.session import materialize
+from tillworks.session import materialize, shuffle_partitions
 from tillworks.sources.tables import Shop
 
 SEARCH_ROUTE = "/search"
@@ -22,6 +27,8 @@ TERMS = ["name_term", "category_term"]
 # A term uses the widest fragments that its text allows. Seven code points still tell model codes
 # apart in a very large catalog; a term of wildcards alone gets the empty fragment, which all names hold.
 FRAGMENT_WIDTHS = [0, 1, 2, 3, 5, 7]
+# The names that hold one fragment are dealt into lanes of about this many, each a join key of its own.
+NAMES_PER_LANE = 10_000
 
 _FRAGMENT = ["field", "fragment"]
 
@@ -36,24 +43,27 @@ def logged_searches(access_log: DataFrame) -> DataFrame:
     return normalized(access_log.where(F.col("route") == SEARCH_ROUTE))
 
 
-def one_search(spark: SparkSession, name: str | None = None, category: str | None = None) -> DataFrame:
-    """A table of searches that holds just this one."""
-    return spark.range(1, numPartitions=1).select(
-        F.lit(name or "").alias("name_term"), F.lit(category or "").alias("category_term")
-    )
-
+def match_terms(terms: DataFrame, names: DataFrame, names_per_lane: int = NAMES_PER_LANE) -> DataFrame:
+    """Pair distinct terms (field, term) with the names (field, id, text) of the same field that they match.
 
-def match_terms(terms: DataFrame, names: DataFrame) -> DataFrame:
-    """Pair distinct terms (field, term) with the names (field, id, text) of the same field that they match."""
+    Further columns of the names are carried along.
+    """
     fragments = materialize(_term_fragments(terms))
     index = materialize(_names_holding(fragments, names))
 
     # A term with a fragment that no name holds picks that one, and so has no candidates at all.
+    holders = index.groupBy(*_FRAGMENT).count()
     rarest = (
-        lookup(fragments, index.groupBy(*_FRAGMENT).count(), _FRAGMENT)
+        lookup(fragments, holders, _FRAGMENT)
         .groupBy("field", "term")
-        .agg(F.min(F.struct("count", "fragment"))["fragment"].alias("fragment"))
+        .agg(F.min(F.struct("count", "fragment")).alias("rarest"))
+        .select("field", "term", "rarest.*")
     )
+    lanes = F.least(F.ceil(F.col("count") / names_per_lane), F.lit(shuffle_partitions(terms.sparkSession)))
+    crowded = holders.where(F.col("count") > names_per_lane).select(*_FRAGMENT, lanes.alias("lanes"))
+    dealt = lookup(index, crowded, _FRAGMENT).withColumn("lane", F.coalesce(F.pmod(F.hash("id"), "lanes"), F.lit(0)))
+    rarest = rarest.dropna(subset="count").withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+
     # Two substring tests settle a plain term, and spare most other candidates the regular expression.
     term, runs = F.col("term"), literal_runs(F.col("term"))
     tests = {
@@ -62,22 +72,58 @@ def match_terms(terms: DataFrame, names: DataFrame) -> DataFrame:
         "regex": F.when(~is_plain(term), term_regex(term)),
     }
     fits = "contains(text, head) AND contains(text, tail) AND (regex IS NULL OR regexp_like(text, regex))"
-    return index.join(rarest.withColumns(tests), _FRAGMENT).where(fits).select("field", "term", "id")
+    matched = dealt.join(rarest.withColumns(tests), [*_FRAGMENT, "lane"]).where(fits)
+    return matched.select("term", *names.drop("text").columns)
 
 
-def by_name(table: DataFrame, searches: DataFrame, field: str) -> DataFrame:
-    """Each distinct term in one field of ``searches``, with the rows of ``table`` whose name it matches."""
+def by_name(table: DataFrame, searches: DataFrame | str, field: str) -> DataFrame:
+    """One term, or each distinct term in one field of ``searches``, with the rows of ``table`` that it matches."""
+    if isinstance(searches, str):
+        found = table.where(_matcher(table.sparkSession, searches)(F.col("name")))
+        return found.select(F.lower(F.lit(searches)).alias(field), "*")
     terms = normalized(searches).unpivot([], field, "field", "term").distinct()
     hits = match_terms(terms, _names(field, table))
     return hits.join(table, "id").select(F.col("term").alias(field), *table.columns)
 
 
-class CatalogSearch:
-    """The answers to the distinct searches in a table of name_term and category_term.
+def unknown_names(terms: DataFrame, products: DataFrame) -> DataFrame:
+    """The rows of ``terms`` whose distinct, normalized ``name_term`` matches no product."""
+    hits = match_terms(terms.unpivot([], "name_term", "field", "term"), _names("name_term", products))
+    return terms.join(hits.select(F.col("term").alias("name_term")).distinct(), "name_term", "left_anti")
 
-    Case is ignored, accents are not. An empty term sets no condition at all: without a category
-    term a product needs no category, and without a name term a category needs no product.
-    """
+
+class SingleSearch:
+    """The answers to one search, in the shapes of ``CatalogSearch``."""
+
+    def __init__(self, name: str | None, category: str | None, shop: Shop):
+        spark = shop.products.sparkSession
+        self._shop, self._name, self._category = shop, name or "", category or ""
+        self._terms = [F.lower(F.lit(term)).alias(field) for field, term in zip(TERMS, (self._name, self._category))]
+        self._is_category = _matcher(spark, self._category)
+        self._found = shop.products.where(_matcher(spark, self._name)(F.col("name")))
+        found_ids = self._found.select(F.col("id").alias("product_id"))
+        self._links = shop.product_categories.join(found_ids, "product_id", "left_semi")
+        self.searches = spark.sql("VALUES (1)").select(self._terms)
+
+    @property
+    def products(self) -> DataFrame:
+        """One row per product found, with the list of all its categories."""
+        found = catalog.category_lists(self._shop.replacing(products=self._found, product_categories=self._links))
+        if self._category:
+            found = found.where(F.exists("categories", self._is_category))
+        return found.select(*self._terms, "product_id", "name", "price", "categories")
+
+    @property
+    def categories(self) -> DataFrame:
+        """One row per category found, with its number of products that match the name term."""
+        counts = self._links.groupBy("category_id").agg(F.count_distinct("product_id").alias("product_count"))
+        found = catalog.categories(self._shop).where(self._is_category(F.col("name")))
+        counted = found.join(counts, "category_id", "inner" if self._name else "left")
+        return counted.select(*self._terms, "name", or_zero("product_count"))
+
+
+class CatalogSearch:
+    """The answers to the distinct searches in a table of name_term and category_term."""
 
     def __init__(self, searches: DataFrame, shop: Shop):
         self._shop = shop
@@ -111,18 +157,34 @@ class CatalogSearch:
 
     @property
     def misses(self) -> DataFrame:
-        """The searches that find no product, with the term that is the ``cause``."""
-        known_names = self._product_hits.select("name_term", F.lit(True).alias("known")).distinct()
-        served = self.categories.where("product_count > 0").select(*TERMS).distinct()
-        unserved = lookup(self.searches.join(served, TERMS, "left_anti"), known_names, "name_term")
+        """The searches that find no product, with the term that is the ``cause``.
+
+        Hits are reduced where they arise, to the categories that each term reaches, and never stored.
+        """
+        filed = self._shop.product_categories.groupBy(F.col("product_id").alias("id"))
+        filed = filed.agg(F.collect_set("category_id").alias("category_ids"))
+        names = stack(
+            _names("name_term", self._shop.products).join(filed, "id", "left"),
+            _names("category_term", self._shop.categories).withColumn("category_ids", F.array("id")),
+        )
+        hits = match_terms(self._terms, names).select("field", "term", F.explode_outer("category_ids").alias("id"))
+        reached = materialize(hits.distinct())
+        by_name, by_category = (_of_field(reached, field, "category_id") for field in TERMS)
+        served = self.searches.join(by_name, "name_term").join(by_category, by_category.columns, "left_semi")
+        known_names = by_name.select("name_term", F.lit(True).alias("known")).distinct()
+        unserved = self.searches.join(served.select(*TERMS).distinct(), TERMS, "left_anti")
+        unserved = lookup(unserved, known_names, "name_term")
         cause = F.when(F.col("known").isNull(), "name").when(F.col("category_term") != "", "category")
         return unserved.select(*TERMS, cause.alias("cause")).dropna(subset="cause")
 
+    @property
+    def _terms(self) -> DataFrame:
+        return self.searches.unpivot([], TERMS, "field", "term").distinct()
+
     @cached_property
     def _hits(self) -> DataFrame:
-        terms = self.searches.unpivot([], TERMS, "field", "term").distinct()
         names = stack(_names("name_term", self._shop.products), _names("category_term", self._shop.categories))
-        return materialize(match_terms(terms, names))
+        return materialize(match_terms(self._terms, names))
 
     @property
     def _stocked(self) -> DataFrame:
@@ -132,14 +194,22 @@ class CatalogSearch:
 
     @property
     def _product_hits(self) -> DataFrame:
-        return self._hits_of("name_term", "product_id")
+        return _of_field(self._hits, "name_term", "product_id")
 
     @property
     def _category_hits(self) -> DataFrame:
-        return self._hits_of("category_term", "category_id")
+        return _of_field(self._hits, "category_term", "category_id")
+
+
+def _matcher(spark: SparkSession, term: str) -> Callable[[Column], Column]:
+    """The test of a name against one term. Its pattern is worked out once, which starts no job."""
+    lowered = F.lower(F.lit(term))
+    plain, regex = spark.sql("VALUES (1)").select(is_plain(lowered), term_regex(lowered)).first()
+    return lambda name: F.lower(name).contains(lowered) if plain else F.lower(name).rlike(regex)
+
 
-    def _hits_of(self, field: str, id_name: str) -> DataFrame:
-        return self._hits.where(F.col("field") == field).select(F.col("term").alias(field), F.col("id").alias(id_name))
+def _of_field(hits: DataFrame, field: str, id_name: str) -> DataFrame:
+    return hits.where(F.col("field") == field).select(F.col("term").alias(field), F.col("id").alias(id_name))
 
 
 def _names(field: str, table: DataFrame) -> DataFrame:
@@ -164,6 +234,6 @@ def _names_holding(fragments: DataFrame, names: DataFrame) -> DataFrame:
         .withColumn("start", F.explode(F.expr("sequence(1, length(text) - width + 1)")))
         .withColumn("fragment", F.substr("text", "start", "width"))
         .where("instr(text, fragment) = start")
-        .select(*_FRAGMENT, "id", "text")
+        .select("fragment", *names.columns)
     )
     return lookup(cut_names, fragments.select(*_FRAGMENT).distinct(), _FRAGMENT, "left_semi")

@@ -34,6 +34,7 @@ from tillworks.plans.catalog import (
     product_category_lists,
 )
 from tillworks.plans.closing import published_table, shop_batch_close, snapshot_export
+from tillworks.plans.copies import deleted_account_erasure, snapshot_change_feed
 from tillworks.plans.customers import (
     approx_active_users,
     customer_cohort_retention,
@@ -43,7 +44,14 @@ from tillworks.plans.customers import (
     search_to_order_attribution,
     wallet_linked_customers,
 )
-from tillworks.plans.database import order_database_append, shop_database_extract
+from tillworks.plans.database import (
+    account_database_extract,
+    account_database_sync,
+    catalog_database_import,
+    order_database_append,
+    order_status_database_update,
+    shop_database_extract,
+)
 from tillworks.plans.lifecycle import (
     apply_deliveries,
     apply_payments,
@@ -118,6 +126,8 @@ from tillworks.plans.search import (
 
 __all__ = [
     "access_audit",
+    "account_database_extract",
+    "account_database_sync",
     "account_log_replay",
     "account_state_merge",
     "apply_deliveries",
@@ -130,6 +140,7 @@ __all__ = [
     "approx_order_value_quantiles",
     "catalog_category_upsert",
     "catalog_csv_export",
+    "catalog_database_import",
     "catalog_duplicate_names",
     "catalog_file_records",
     "catalog_import",
@@ -154,6 +165,7 @@ __all__ = [
     "customer_value_summary",
     "daily_order_backlog",
     "delete_accounts",
+    "deleted_account_erasure",
     "delivery_lead_times",
     "delivery_time_estimates",
     "escrow_daily_ledger",
@@ -175,6 +187,7 @@ __all__ = [
     "order_settlement",
     "order_stage_history",
     "order_state_merge",
+    "order_status_database_update",
     "order_total_reconciliation",
     "order_verdict",
     "orders_to_deliver",
@@ -202,6 +215,7 @@ __all__ = [
     "shop_batch_close",
     "shop_database_extract",
     "shop_integrity_check",
+    "snapshot_change_feed",
     "snapshot_export",
     "suspicious_account_scores",
     "top_products_per_category",

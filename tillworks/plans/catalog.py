@@ -3,12 +3,15 @@
 Uploads come from the ``catalog_uploads`` table, or from a folder of CSV files given as ``csv_dir``.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.money import as_doubles
 from tillworks.operators import catalog, catalog_files
 from tillworks.operators.catalog_import import CatalogImport
+from tillworks.operators.joins import stack
 from tillworks.operators.lookalikes import lookalike_products
 from tillworks.session import materialize, scratch_folder
 from tillworks.sources.changes import Append, Changes, Replace
@@ -27,21 +30,22 @@ def catalog_import(
 
 def catalog_new_products(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish only the product table as the import would leave it; return the new rows."""
-    warehouse, result = _preview(spark, data_dir, output_dir)
-    return as_doubles(warehouse.publish({"products": Append(result.products, anew=True)}).added("products"))
+    warehouse = _preview(spark, data_dir, output_dir, "products", lambda result: result.products)
+    return as_doubles(warehouse.added("products"))
 
 
 def catalog_category_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish only the category table as the import would leave it, and return it."""
-    warehouse, result = _preview(spark, data_dir, output_dir)
-    warehouse.publish({"categories": Append(result.categories.withColumn("is_new", F.lit(True)), anew=True)})
+    warehouse = _preview(
+        spark, data_dir, output_dir, "categories", lambda result: result.categories.withColumn("is_new", F.lit(True))
+    )
     return warehouse.read("categories").fillna(False)
 
 
 def catalog_new_links(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish only the link table as the import would leave it; return the new rows."""
-    warehouse, result = _preview(spark, data_dir, output_dir)
-    return warehouse.publish({"product_categories": Append(result.links, anew=True)}).added("product_categories")
+    warehouse = _preview(spark, data_dir, output_dir, "product_categories", lambda result: result.links)
+    return warehouse.added("product_categories")
 
 
 def catalog_file_records(spark: SparkSession, data_dir: str, csv_dir: str | None = None) -> DataFrame:
@@ -82,11 +86,18 @@ def product_category_lists(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def catalog_csv_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the catalog to a new folder as upload files; return what an import would read from them."""
+    """Write the catalog to a new folder as upload files; return what an import would read from them.
+
+    A product that the format cannot express is not written there. It is returned with its
+    ``problem``, and listed as JSON in the subfolder ``_left_out``.
+    """
     folder = output_dir or scratch_folder(spark)
-    lists = catalog.category_lists(open_shop(spark, data_dir))
-    write_upload_folder(lists.select(F.array_join("categories", "|"), "name", "price"), folder)
-    return catalog_file_records(spark, data_dir, folder).select("categories", "name", "price")
+    records = materialize(catalog.upload_records(open_shop(spark, data_dir)))
+    write_upload_folder(records.where("problem IS NULL").drop("problem"), folder)
+    left_out = records.dropna(subset="problem")
+    left_out.write.json(f"{folder}/_left_out")
+    written = catalog_file_records(spark, data_dir, folder).select("categories", "name", "price")
+    return stack(written, as_doubles(left_out))
 
 
 def read_uploads(spark: SparkSession, data_dir: str, csv_dir: str | None) -> DataFrame:
@@ -107,8 +118,12 @@ def import_changes(warehouse: Warehouse, uploads: DataFrame) -> Changes:
     }
 
 
-def _preview(spark: SparkSession, data_dir: str, output_dir: str | None) -> tuple[Warehouse, CatalogImport]:
-    """The import of all uploads into the opening catalog. It takes the place of any earlier preview."""
+def _preview(
+    spark: SparkSession, data_dir: str, output_dir: str | None, table: str, rows: Callable[[CatalogImport], DataFrame]
+) -> Warehouse:
+    """Append to one table what the uploads that it has not seen yet add to it."""
     shop, warehouse = open_shop(spark, data_dir), Warehouse(spark, output_dir, data_dir)
     warehouse.reserve_for(PREVIEWS)
-    return warehouse, CatalogImport(shop.catalog_uploads, shop)
+    ledger = f"uploads_in_{table}"
+    result = CatalogImport(warehouse.unseen(shop.catalog_uploads, ledger, "upload_id"), shop)
+    return warehouse.publish({table: Append(rows(result)), ledger: Append(result.verdicts)})

@@ -112,12 +112,13 @@ def advance_states(warehouse: Warehouse, commands: DataFrame, purpose: str = "or
     """Replay commands not seen before, and say what they change in ``order_states``.
 
     That table joins orders and escrows once, which suits jobs that run often on few commands.
+    Its files hold ranges of ids, so commands for recent orders leave the older files alone.
     """
     warehouse.reserve_for(purpose)
     parsed, states = concurrently(
         warehouse.spark,
         lambda: materialize(parse_commands(warehouse.unseen(commands, "merged_commands", "command_id"))),
-        lambda: warehouse.seeded("order_states", order_states),
+        lambda: warehouse.seeded("order_states", lambda shop: order_states(shop).repartitionByRange("order_id")),
     )
     replay = Replay(parsed, named_in(states, parsed, "order_id"))
     return replay, {

@@ -1,12 +1,16 @@
 """Placing orders, and exporting them for customers, couriers and billing."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillworks.functions.columns import as_bigints
 from tillworks.functions.money import as_doubles
 from tillworks.functions.wallets import ZERO_ADDRESS
 from tillworks.operators import fulfilment, intake, orders
 from tillworks.operators.catalog import with_joined_categories
+from tillworks.session import concurrently
 from tillworks.sources.changes import Append, Changes, JsonRecords
 from tillworks.sources.warehouse import LIVE_TABLES, PREVIEWS, Warehouse, open_shop
 
@@ -19,31 +23,32 @@ def order_intake(
 ) -> DataFrame:
     """Turn order requests into priced, unpaid orders with lines and escrows; return every outcome."""
     warehouse = Warehouse(spark, output_dir, data_dir)
-    warehouse.publish(intake_changes(warehouse, open_shop(spark, requests_dir or data_dir).order_requests))
-    return as_doubles(
-        warehouse.read("order_outcomes").select("request_id", "message", "order_id", "line_count", "price")
-    )
+    requests = open_shop(spark, requests_dir or data_dir).order_requests
+    warehouse.publish(intake_changes(warehouse, requests, usual_owner))
+    return warehouse.read("order_outcomes").select("request_id", "message", "order_id", "line_count", "price")
 
 
 def order_new_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish only the line table as the intake would leave it; return the new lines with their values."""
     shop, warehouse = open_shop(spark, data_dir), Warehouse(spark, output_dir, data_dir)
     warehouse.reserve_for(PREVIEWS)
-    warehouse.publish({"order_lines": Append(intake.OrderIntake(shop.order_requests, shop).lines, anew=True)})
-    return as_doubles(warehouse.added("order_lines"))
+    ledger = "requests_in_order_lines"
+    result = intake.OrderIntake(warehouse.unseen(shop.order_requests, ledger, "request_id"), shop)
+    warehouse.publish({"order_lines": Append(result.lines), ledger: Append(result.verdicts)})
+    return warehouse.added("order_lines")
 
 
 def order_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each order request its message or its price, and place none."""
     shop = open_shop(spark, data_dir)
     verdicts = intake.request_verdicts(shop.order_requests, shop.products)
-    return as_doubles(verdicts.select("request_id", "message", "line_count", "price"))
+    return verdicts.select("request_id", "message", "line_count", "price")
 
 
 def repeated_order_submissions(spark: SparkSession, data_dir: str, within_seconds: int = 600) -> DataFrame:
     """Find orders that were probably placed twice by mistake: the same customer and body, minutes apart."""
     shop = open_shop(spark, data_dir)
-    return as_doubles(intake.repeated_submissions(shop.order_requests, shop.products, within_seconds))
+    return intake.repeated_submissions(shop.order_requests, shop.products, within_seconds)
 
 
 def order_request_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,8 +67,7 @@ def order_history_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, email: str | None = None
 ) -> DataFrame:
     """Publish a nested JSON record per order, customer by customer; return a row per product in them."""
-    history = orders.order_history(open_shop(spark, data_dir), email)
-    history = history.orderBy(F.lower("email"), "order_id", "products_before")
+    history = orders.order_history(open_shop(spark, data_dir), email).orderBy(F.lower("email"), "order_id")
     warehouse = Warehouse(spark, output_dir).publish({"order_history": JsonRecords(history)})
     return as_doubles(with_joined_categories(orders.history_items(warehouse.read_export("order_history"))))
 
@@ -77,7 +81,7 @@ def customer_order_headers(spark: SparkSession, data_dir: str, email: str | None
 
 def order_invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each ordered product once per order, with its whole quantity, value and categories."""
-    return as_doubles(with_joined_categories(orders.invoice_lines(open_shop(spark, data_dir))))
+    return as_bigints(as_doubles(with_joined_categories(orders.invoice_lines(open_shop(spark, data_dir)))))
 
 
 def orders_to_deliver(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -87,22 +91,33 @@ def orders_to_deliver(spark: SparkSession, data_dir: str, output_dir: str | None
     return waiting
 
 
-def intake_changes(warehouse: Warehouse, requests: DataFrame) -> Changes:
-    """What order requests not seen before add to the shop and to its quarantine."""
+def intake_changes(warehouse: Warehouse, requests: DataFrame, find_owner: Callable[[Warehouse], str | None]) -> Changes:
+    """What order requests not seen before add to the shop and to its quarantine.
+
+    Escrows are opened if ``find_owner`` names a wallet for them to pay.
+    """
     warehouse.reserve_for(LIVE_TABLES)
-    result = intake.OrderIntake(warehouse.unseen(requests, "order_outcomes", "request_id"), warehouse.shop)
-    return {
+    unseen = warehouse.unseen(requests, "order_outcomes", "request_id")
+    result, owner = concurrently(
+        warehouse.spark, lambda: intake.OrderIntake(unseen, warehouse.shop), lambda: find_owner(warehouse)
+    )
+    escrows = {"escrows": Append(result.escrows(owner))} if owner else {}
+    return escrows | {
         "shop_orders": Append(result.orders),
         "order_lines": Append(result.lines),
-        "escrows": Append(result.escrows(_owner_address(warehouse))),
         "order_outcomes": Append(result.outcomes),
         "rejected_order_requests": Append(result.rejected),
     }
 
 
-def _owner_address(warehouse: Warehouse) -> str:
-    """The wallet that new escrows pay: the setting, or else the one that most stored escrows pay."""
-    if chosen := warehouse.spark.conf.get(OWNER_SETTING, None):
+def configured_owner(warehouse: Warehouse) -> str | None:
+    """The wallet that new escrows pay, if the settings name one."""
+    return warehouse.spark.conf.get(OWNER_SETTING, None)
+
+
+def usual_owner(warehouse: Warehouse) -> str:
+    """The ``configured_owner``, or else the wallet that most stored escrows pay."""
+    if chosen := configured_owner(warehouse):
         return chosen
     if "owner_address" not in warehouse.notes:
         usual = (

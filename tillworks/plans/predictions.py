@@ -8,6 +8,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillworks.functions.columns import as_bigints
 from tillworks.functions.money import as_doubles
 from tillworks.functions.times import date_of
 from tillworks.models import categorizer, delivery_time, forecast, payment_risk, recommender, segments, suspicion
@@ -84,7 +85,8 @@ def category_demand_forecast(spark: SparkSession, data_dir: str, output_dir: str
     """Forecast each category's daily units for the last two weeks, beside what was really ordered."""
     forecasts = materialize(forecast.backtest(open_shop(spark, data_dir)))
     quality = forecast.errors(forecasts)
-    return _publish(Warehouse(spark, output_dir), "demand_forecast", forecasts.drop("baseline_units"), quality)
+    published = _publish(Warehouse(spark, output_dir), "demand_forecast", forecasts.drop("baseline_units"), quality)
+    return as_bigints(published)
 
 
 def customer_segments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

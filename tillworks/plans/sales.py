@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillworks.functions.columns import as_bigints
 from tillworks.functions.money import as_doubles
 from tillworks.operators import baskets, sales, sketches
 from tillworks.sources.warehouse import open_shop
@@ -9,12 +10,12 @@ from tillworks.sources.warehouse import open_shop
 
 def category_sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum delivered units, revenue and orders by category and month, with totals that count a line once."""
-    return as_doubles(sales.category_rollup(open_shop(spark, data_dir)))
+    return as_bigints(as_doubles(sales.category_rollup(open_shop(spark, data_dir))))
 
 
 def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each category's ten best sellers with their share of its delivered units."""
-    return sales.top_products(open_shop(spark, data_dir))
+    return as_bigints(sales.top_products(open_shop(spark, data_dir)))
 
 
 def product_revenue_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,12 +30,12 @@ def idle_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_demand_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each product's daily units with one-week, four-week and running sums."""
-    return sales.demand_trend(open_shop(spark, data_dir))
+    return as_bigints(sales.demand_trend(open_shop(spark, data_dir)))
 
 
 def category_rank_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the categories month by month, with each one's rise or fall."""
-    return sales.category_rank_by_month(open_shop(spark, data_dir))
+    return as_bigints(sales.category_rank_by_month(open_shop(spark, data_dir)))
 
 
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from tillworks.functions.money import as_doubles
 from tillworks.operators.activity import failed_searches
 from tillworks.operators.catalog import with_joined_categories
 from tillworks.operators.joins import stack
-from tillworks.operators.search import TERMS, CatalogSearch, by_name, logged_searches, one_search
+from tillworks.operators.search import TERMS, CatalogSearch, SingleSearch, by_name, logged_searches, unknown_names
 from tillworks.operators.spelling import corrections
 from tillworks.session import materialize
 from tillworks.sources.changes import JsonRecords
@@ -46,13 +46,13 @@ def category_search(
 def products_by_name(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
     """List the products whose names each name term matches, whatever their categories."""
     shop = open_shop(spark, data_dir)
-    return as_doubles(by_name(shop.products, _searches(spark, shop, name, None), "name_term"))
+    return as_doubles(by_name(shop.products, _term_or_log(shop, name), "name_term"))
 
 
 def categories_by_name(spark: SparkSession, data_dir: str, category: str | None = None) -> DataFrame:
     """List the categories whose names each category term matches, whatever their products."""
     shop = open_shop(spark, data_dir)
-    return by_name(shop.categories, _searches(spark, shop, None, category), "category_term")
+    return by_name(shop.categories, _term_or_log(shop, category), "category_term")
 
 
 def searches_without_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,15 +64,17 @@ def searches_without_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_term_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose a catalog word for each logged name term that matches nothing but is one slip away from it."""
     shop = open_shop(spark, data_dir)
-    misses = failed_searches(shop.access_log, shop).where("cause = 'name'")
-    terms = materialize(misses.groupBy("name_term").agg(F.sum("searches").alias("searches")))
+    tried = logged_searches(shop.access_log).groupBy("name_term").agg(F.count_distinct("access_id").alias("searches"))
+    terms = materialize(unknown_names(materialize(tried), shop.products))
     return terms.join(corrections(terms, shop.products), "name_term")
 
 
-def _search(spark: SparkSession, data_dir: str, name: str | None, category: str | None) -> CatalogSearch:
+def _search(spark: SparkSession, data_dir: str, name: str | None, category: str | None) -> CatalogSearch | SingleSearch:
     shop = open_shop(spark, data_dir)
-    return CatalogSearch(_searches(spark, shop, name, category), shop)
+    if name is None and category is None:
+        return CatalogSearch(logged_searches(shop.access_log), shop)
+    return SingleSearch(name, category, shop)
 
 
-def _searches(spark: SparkSession, shop: Shop, name: str | None, category: str | None) -> DataFrame:
-    return logged_searches(shop.access_log) if name is None and category is None else one_search(spark, name, category)
+def _term_or_log(shop: Shop, term: str | None) -> DataFrame | str:
+    return logged_searches(shop.access_log) if term is None else term

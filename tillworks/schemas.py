@@ -3,6 +3,8 @@
 MONEY = "decimal(20,6)"
 # Any 64-bit quantity can be ordered, so an order's total needs more digits than a unit price.
 TOTAL = "decimal(38,6)"
+# Sums of quantities can pass 64 bits too.
+UNITS = "decimal(38,0)"
 
 CREATED, PENDING, COMPLETE = STATUSES = ("CREATED", "PENDING", "COMPLETE")
 OPEN_STATUSES = (CREATED, PENDING)
@@ -88,6 +90,10 @@ class SchemaError(ValueError):
     """An input does not have the columns that its table declares."""
 
 
+class MissingTable(KeyError):
+    """A folder does not hold a table that was asked for."""
+
+
 def ddl(table: str) -> str:
     """The schema of a table in the form that Spark's readers take."""
     return ", ".join(f"{column} {kind}" for column, kind in TABLES[table].items())

@@ -14,10 +14,9 @@ class Replace:
 
 @dataclass(frozen=True)
 class Append:
-    """The table gains ``rows``, whose keys are new to it. With ``anew``, earlier changes are dropped first."""
+    """The table gains ``rows``, whose keys are new to it."""
 
     rows: DataFrame
-    anew: bool = False
 
 
 @dataclass(frozen=True)
@@ -28,6 +27,12 @@ class Upsert:
     key: list[str]
     removed: DataFrame | None = None
 
+    @property
+    def keys(self) -> DataFrame:
+        """The keys whose stored rows go."""
+        written = self.rows.select(self.key)
+        return written if self.removed is None else written.union(self.removed.select(self.key))
+
 
 @dataclass(frozen=True)
 class JsonRecords:
@@ -38,7 +43,7 @@ class JsonRecords:
 
 @dataclass(frozen=True)
 class JsonDocument:
-    """An export as the single document ``{envelope: [item, ...]}``, with a copy at ``<name>.json``."""
+    """An export as the single document ``{envelope: [item, ...]}`` at ``<name>.json``."""
 
     rows: DataFrame
     item: Column

@@ -1,16 +1,19 @@
-"""The shop's relational database, over JDBC."""
+"""The shop's and the users' relational databases, over JDBC."""
 
 import math
+import re
+from contextlib import closing
 from dataclasses import dataclass, field
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.schemas import TABLES, SchemaError
+from tillworks.schemas import TABLES, SchemaError, key_of
 from tillworks.session import materialize
 
-SETTINGS_PREFIX = "spark.tillworks.database."
+SHOP_SETTINGS, USERS_SETTINGS = "spark.tillworks.database.", "spark.tillworks.usersDatabase."
 SHOP_TABLES = ("categories", "product_categories", "products", "order_lines", "shop_orders")
 
 # The kinds of column that a database may use for each declared kind.
@@ -21,6 +24,8 @@ _READABLE_AS = {
     "timestamp_ntz": {"timestamp_ntz"},
 }
 _HISTOGRAM_CELLS = 256
+_TEXT_CELLS = 4096
+_TEXT_WIDTHS = (1, 2, 3, 4, 6, 8, 10, 12, 16, 24, 32)
 
 
 @dataclass(frozen=True)
@@ -36,33 +41,34 @@ class Database:
     connections: int = 8
 
     @classmethod
-    def from_settings(cls, spark: SparkSession, url: str | None = None) -> "Database":
-        """Take ``url``, ``connections``, ``name.<ours>`` and JDBC options from ``spark.tillworks.database.*``."""
-        settings = _under(SETTINGS_PREFIX, spark.conf.getAll)
+    def from_settings(cls, spark: SparkSession, url: str | None = None, prefix: str = SHOP_SETTINGS) -> "Database":
+        """Take ``url``, ``connections``, ``name.<ours>`` and JDBC options from the settings under ``prefix``."""
+        settings = _under(prefix, spark.conf.getAll)
         configured_url, connections = settings.pop("url", None), int(settings.pop("connections", cls.connections))
         if not (url or configured_url):
-            raise ValueError(f"Set {SETTINGS_PREFIX}url to the JDBC address of the shop's database.")
+            raise ValueError(f"Set {prefix}url to the JDBC address of the database.")
         options = {key: value for key, value in settings.items() if not key.startswith("name.")}
         return cls(url or configured_url, options, _under("name.", settings), connections)
 
     def read(self, spark: SparkSession, table: str, from_id: int | None = None) -> DataFrame:
-        """A table, or its rows from an id on, read in id ranges of about equal size.
+        """A table, or its rows from an id on, read in key ranges of about equal size.
 
-        The ranges cover all numbers and do not overlap, so each row is read exactly once. Each has
+        The ranges cover all keys and do not overlap, so each row is read exactly once. Each has
         a transaction of its own, so for a consistent picture read a database that nobody is changing.
         """
         scope = "1 = 1" if from_id is None else f"id >= {from_id:d}"
-        cuts = self._cuts(spark, self._name(table), scope)
-        starts, ends = [scope, *(f"id >= {cut}" for cut in cuts)], [*(f"id < {cut}" for cut in cuts), "1 = 1"]
+        theirs, key = self.name(table), self.name(key_of(table))
+        cuts = self._id_cuts(spark, theirs, scope) if key == "id" else self._text_cuts(spark, theirs, key)
+        starts, ends = [scope, *(f"{key} >= {cut}" for cut in cuts)], [*(f"{key} < {cut}" for cut in cuts), "1 = 1"]
         predicates = [f"{start} AND {end}" for start, end in zip(starts, ends)]
-        rows = spark.read.jdbc(self.url, self._name(table), predicates=predicates, properties=self._properties)
+        rows = spark.read.jdbc(self.url, theirs, predicates=predicates, properties=self._properties)
 
         found = {column.lower(): kind.split("(")[0] for column, kind in rows.dtypes}
         for column, declared in TABLES[table].items():
-            kind = found.get(self._name(column).lower(), "missing")
+            kind = found.get(self.name(column).lower(), "missing")
             if kind not in _READABLE_AS[declared.split("(")[0]]:
                 raise SchemaError(f"{table}.{column} should be {declared} but is {kind}")
-        return rows.select(*(F.col(self._name(name)).cast(kind).alias(name) for name, kind in TABLES[table].items()))
+        return rows.select(*(F.col(self.name(name)).cast(kind).alias(name) for name, kind in TABLES[table].items()))
 
     def append_missing(self, rows: DataFrame, table: str, witness: str) -> None:
         """Insert those ``rows`` that the table does not hold yet, so that a rerun completes a stopped run.
@@ -78,25 +84,37 @@ class Database:
         left_before = math.inf
         while first_id is not None:
             stored = self.read(rows.sparkSession, table, first_id)
-            missing = materialize(rows.join(stored, ["id", witness], "left_anti").withColumnsRenamed(self.names))
+            missing = materialize(rows.join(stored, ["id", witness], "left_anti"))
             # Each connection fills its own stretch of the primary key, in order.
             in_order = missing.repartitionByRange(self.connections, "id").sortWithinPartitions("id")
             try:
-                in_order.write.jdbc(self.url, self._name(table), "append", self._properties)
+                self.insert(in_order, table)
                 return
             except Py4JJavaError:
                 if (left := missing.count()) >= left_before:
                     raise
                 left_before = left
 
-    def _name(self, ours: str) -> str:
+    def insert(self, rows: DataFrame, table: str) -> None:
+        """Insert ``rows``, each partition in a transaction of its own."""
+        rows.withColumnsRenamed(self.names).write.jdbc(self.url, self.name(table), "append", self._properties)
+
+    def connect(self, spark: SparkSession) -> JavaObject:
+        """A JDBC connection from this process, opened as Spark opens those of its tasks."""
+        sql = spark._jvm.org.apache.spark.sql
+        settings = spark._jvm.PythonUtils.toScalaMap(self._properties)
+        options = sql.execution.datasources.jdbc.JDBCOptions(self.url, "any_table", settings)
+        return sql.jdbc.JdbcDialects.get(self.url).createConnectionFactory(options).apply(-1)
+
+    def name(self, ours: str) -> str:
+        """What the database calls one of our tables or columns."""
         return self.names.get(ours, ours)
 
     @property
     def _properties(self) -> dict[str, str]:
         return {"preferTimestampNTZ": "true", "fetchsize": "10000", "batchsize": "10000", **self.options}
 
-    def _cuts(self, spark: SparkSession, table: str, scope: str) -> list[int]:
+    def _id_cuts(self, spark: SparkSession, table: str, scope: str) -> list[int]:
         """Ids that split the rows evenly. Equal steps between the extremes would not: ids have gaps."""
 
         def cells(condition: str, grouping: str = "") -> list[tuple[int, int, int]]:
@@ -113,12 +131,39 @@ class Database:
             else:
                 width = (high - low) // _HISTOGRAM_CELLS + 1
                 crowded += cells(f"id BETWEEN {low} AND {high}", f"GROUP BY id - MOD(id, {width})")
+        return _even_cuts(sorted(histogram), share)
 
-        starts, seen = {}, 0
-        for low, size in sorted(histogram):
-            starts.setdefault(seen // share, low)
-            seen += size
-        return list(starts.values())[1:]
+    def _text_cuts(self, spark: SparkSession, table: str, key: str) -> list[str]:
+        """Quoted beginnings of a text key that split the rows evenly, sorted by the database's own rules.
+
+        Beginnings grow until none holds more than a connection's share, or there are too many to list.
+        """
+        histogram, share = [], 1
+        with closing(self.connect(spark)) as connection:
+            statement = connection.createStatement()
+            statement.setMaxRows(_TEXT_CELLS)
+            for width in _TEXT_WIDTHS:
+                start = f"CASE WHEN LENGTH({key}) > {width} THEN SUBSTR({key}, 1, {width}) ELSE {key} END"
+                found = statement.executeQuery(
+                    f"SELECT cell, COUNT(*) FROM (SELECT {start} AS cell FROM {table}) t GROUP BY cell ORDER BY cell"
+                )
+                cells = [(found.getString(1), found.getLong(2)) for _ in iter(found.next, False)]
+                if len(cells) == _TEXT_CELLS and histogram:
+                    break
+                histogram, share = cells, math.ceil(sum(size for _, size in cells) / self.connections)
+                if all(size <= share for _, size in cells):
+                    break
+        # Databases disagree on how to escape other characters. A cut that is left out only joins two ranges.
+        return [f"'{cut}'" for cut in _even_cuts(histogram, share) if re.fullmatch(r"[\w@.+-]+", cut)]
+
+
+def _even_cuts(histogram: list[tuple], share: int) -> list:
+    """Of sorted cells (start, size), the starts at which another ``share`` of the rows has gone by."""
+    starts, seen = {}, 0
+    for start, size in histogram:
+        starts.setdefault(seen // share, start)
+        seen += size
+    return list(starts.values())[1:]
 
 
 def _under(prefix: str, settings: dict[str, str]) -> dict[str, str]:

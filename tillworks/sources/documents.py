@@ -8,19 +8,17 @@ from pyspark.sql import functions as F
 from tillworks.sources.files import Files
 
 
-def write_document(rows: DataFrame, item: Column, order: list, envelope: str, path: str) -> None:
-    """Write ``{envelope: [item, ...]}`` to ``path``, with one item per row in the given order.
-
-    Tasks sort and encode the items. Their files are then appended to one another through a
-    buffer of fixed size, so no process ever holds the list.
-    """
+def write_items(rows: DataFrame, item: Column, order: list, folder: str) -> None:
+    """Let tasks sort the rows and encode an ``item`` for each, in files that only need joining."""
     in_list = F.to_json(F.array(item), {"ignoreNullFields": "false"})
     line = F.concat(F.lit(","), F.substr(in_list, F.lit(2), F.length(in_list) - 2))
-    files = Files(rows.sparkSession, path)
-    with files.temporary_folder(path.rpartition("/")[0]) as folder:
-        rows.orderBy(*order).select(line).write.mode("append").text(folder, compression="none")
-        parts = [f"{folder}/{name}" for name in sorted(files.names(folder), key=_part_number)]
-        files.join(path, parts, f"{{{json.dumps(envelope)}: [\n", "]}\n", skip=len(","))
+    rows.orderBy(*order).select(line).write.text(folder, compression="none")
+
+
+def join_document(files: Files, folder: str, envelope: str, path: str) -> None:
+    """Replace ``path`` by ``{envelope: [item, ...]}``. The items pass once through a buffer of fixed size."""
+    parts = [f"{folder}/{name}" for name in sorted(files.names(folder), key=_part_number)]
+    files.join(path, parts, f"{{{json.dumps(envelope)}: [\n", "]}\n", skip=len(","))
 
 
 def _part_number(name: str) -> tuple[int, int]:

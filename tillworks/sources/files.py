@@ -33,6 +33,12 @@ class Files:
         names = (status.getPath().getName() for status in self._system.listStatus(self._path(folder)))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def empty_files(self, folder: str) -> dict[str, int]:
+        """The paths of a folder's files of zero bytes, each with its time of last change in milliseconds."""
+        listed = self._system.listStatus(self._path(folder))
+        empty = (found for found in listed if not found.getLen() and found.isFile())
+        return {found.getPath().toString(): found.getModificationTime() for found in empty}
+
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""
         with closing(self._system.open(self._path(path))) as stream:

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.schemas import TABLES, SchemaError, ddl
+from tillworks.schemas import TABLES, MissingTable, SchemaError, ddl
 from tillworks.session import prepare
 from tillworks.sources.files import Files
 
@@ -16,8 +16,11 @@ def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     Spark would fill a column that the files lack with nulls; here that is an error.
     """
     path = f"{folder}/{table}.parquet"
+    files = Files(spark, path)
+    if not files.exists(path):
+        raise MissingTable(f"{folder} has no {table}.parquet")
     rows = prepare(spark).read.schema(ddl(table)).parquet(path)
-    missing = TABLES[table].keys() - Files(spark, path).parquet_columns(path)
+    missing = TABLES[table].keys() - files.parquet_columns(path)
     if missing and rows.inputFiles():
         # Partition columns are in folder names, not footers. Finding those costs a Spark job.
         missing -= {column.lower() for column in spark.read.parquet(path).columns}

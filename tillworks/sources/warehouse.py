@@ -1,68 +1,62 @@
 """An output folder whose tables change together or not at all.
 
 Parquet has no transactions. A job therefore writes each change to a new folder under ``data/``
-and then adds one small file under ``versions/`` that lists the folders making up every table.
-Readers go by the newest such file, so a job that stops early has changed nothing.
-
-The tables of the opening snapshot are never rewritten. Changes are laid over them when they are
-read, which keeps what a run writes in proportion to what it changes.
+and then adds one small file under ``versions/`` that lists the paths making up every table.
+Readers go by the newest such file, so a job that stops early has changed nothing. A table is
+always a plain Parquet scan of its paths.
 """
 
 import json
+import uuid
 from bisect import bisect_left
 from collections.abc import Callable
-from dataclasses import asdict
 from functools import partial
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.schemas import SNAPSHOT_TABLES, TABLES
+from tillworks.operators.joins import named_in, stack
+from tillworks.schemas import SNAPSHOT_TABLES, TABLES, MissingTable
 from tillworks.session import concurrently, prepare, scratch_folder
 from tillworks.sources.changes import Append, Change, Changes, JsonDocument, JsonRecords, Replace, Upsert
 from tillworks.sources.database import Database
-from tillworks.sources.documents import write_document
+from tillworks.sources.documents import join_document, write_items
 from tillworks.sources.files import Files
-from tillworks.sources.layers import LayeredTable, Layout, new_folder
-from tillworks.sources.tables import Shop, read_table
+from tillworks.sources.tables import Shop, largest_id, read_table
 
 # The two purposes that several jobs can serve in one folder; see ``Warehouse.reserve_for``.
 LIVE_TABLES, PREVIEWS = "the shop's tables", "previews of the shop's tables"
 
 
-def open_shop(spark: SparkSession, folder: str, version: int | None = None) -> Shop:
+def open_shop(spark: SparkSession, folder: str) -> Shop:
     """The tables in a folder of ``<table>.parquet`` files, in an earlier job's output, or at a JDBC address."""
     if folder.startswith("jdbc:"):
         return Shop(partial(Database.from_settings(spark, folder).read, spark))
-    version = _latest_version(spark, folder) if version is None else version
-    return Warehouse(spark, folder, version=version).shop if version else Shop(partial(read_table, spark, folder))
+    return Warehouse(spark, folder).shop if _latest_state(spark, folder) else Shop(partial(read_table, spark, folder))
 
 
 class Warehouse:
     """The tables published under ``root``, on top of those in the folder ``opening``.
 
     Without a ``root`` the results go to a new folder under the session's shared folder. Only one
-    job at a time may publish to a root. ``version`` opens an earlier state for reading.
+    job at a time may publish to a root.
     """
 
-    def __init__(
-        self, spark: SparkSession, root: str | None = None, opening: str | None = None, version: int | None = None
-    ):
+    def __init__(self, spark: SparkSession, root: str | None = None, opening: str | None = None):
         self.spark = prepare(spark)
         self.root = (root or scratch_folder(spark)).rstrip("/")
         self._files = Files(spark, self.root)
         self._has_new_documents = False
-        self._state = {"version": 0, "opening": None, "tables": {}, "exports": {}, "notes": {}}
-        if version := version or _latest_version(spark, self.root):
-            self._state = json.loads(self._files.read_text(_version_path(self.root, version)))
+        nothing = {"version": 0, "opening": None, "tables": {}, "exports": {}, "notes": {}}
+        self._state = _latest_state(spark, self.root) or nothing
         if opening:
             self._start_from(opening)
-        self._opening = open_shop(spark, **self._state["opening"]) if self._state["opening"] else Shop.of()
+        self._opening = _opening_shop(spark, self._state)
 
     @property
     def shop(self) -> Shop:
-        """The shop's tables with the changes laid over them."""
+        """The shop's tables as they are now."""
         return Shop(lambda table: self.read(table).select(*TABLES[table]), self._last_id)
 
     @property
@@ -76,16 +70,13 @@ class Warehouse:
 
     def read(self, table: str) -> DataFrame:
         """The current rows of a table."""
-        if not self.has(table):
-            if table not in TABLES or not self._state["opening"]:
-                raise KeyError(f"{self.root} has no table {table}, only {sorted(self._state['tables'])}")
-            return getattr(self._opening, table)
-        stored = self._table(table)
-        return stored.rows(getattr(self._opening, table) if stored.layout.extends_opening else None)
+        return _rows(self.spark, self.root, self._state, self._opening, table)
 
     def added(self, table: str) -> DataFrame:
-        """The rows that have been appended to a table."""
-        return self._table(table).appended()
+        """The rows that have been appended to one of the shop's tables with an ``id``."""
+        entry = self._state["tables"][table]
+        own = _scan(self.spark, self.root, entry["schema"], entry["paths"])
+        return own if entry["extends_opening"] else own.where(F.col("id") > self._opening.last_id(table))
 
     def export_path(self, name: str) -> str:
         """Where the current version of a JSON export lies."""
@@ -107,14 +98,10 @@ class Warehouse:
         return self.read(table)
 
     def unseen(self, requests: DataFrame, ledger: str, key: str) -> DataFrame:
-        """The requests that have no row in ``ledger`` yet. This is what makes reruns harmless.
-
-        Ids rise as requests arrive, so Parquet's statistics rule out most of a long ledger.
-        """
+        """The requests that have no row in ``ledger`` yet. This is what makes reruns harmless."""
         if not self.has(ledger):
             return requests
-        recent = self.read(ledger).where(F.col(key) >= requests.agg(F.min(key)).scalar())
-        return requests.distinct().join(recent.select(key), key, "left_anti")
+        return requests.distinct().join(named_in(self.read(ledger).select(key), requests, key), key, "left_anti")
 
     def stage(self, changes: Changes) -> None:
         """Write ``changes`` side by side. Until the next commit, only this object sees them."""
@@ -128,13 +115,13 @@ class Warehouse:
         self._state["version"] += 1
         self._files.write_text(_version_path(self.root, self._state["version"]), json.dumps(self._state, indent=1))
         if self._has_new_documents:
-            self.copy_documents()
+            self.join_documents()
 
-    def copy_documents(self) -> None:
-        """Put the current version of each document at ``<name>.json``, for readers that know only that path."""
+    def join_documents(self) -> None:
+        """Put the current version of each document at ``<name>.json``."""
         for name, export in self._state["exports"].items():
-            if export["path"].endswith(".json"):
-                self._files.join(f"{self.root}/{name}.json", [self.export_path(name)])
+            if "envelope" in export:
+                join_document(self._files, self.export_path(name), export["envelope"], f"{self.root}/{name}.json")
         self._has_new_documents = False
 
     def publish(self, changes: Changes) -> "Warehouse":
@@ -144,13 +131,13 @@ class Warehouse:
         return self
 
     def _start_from(self, opening: str) -> None:
-        """Record the opening snapshot at its present version, or check that it is the recorded one."""
+        """Record the opening snapshot as it is now, or check that it is the recorded one."""
         if opening.startswith("jdbc:"):
             raise ValueError("Changes need an opening snapshot that stays as it is; extract the database first")
         folder = Files(self.spark, opening).absolute(opening)
         if self._state["version"] and folder == self._files.absolute(self.root):
             return
-        recorded = self._state["opening"] or {"folder": folder, "version": _latest_version(self.spark, folder)}
+        recorded = self._state["opening"] or {"folder": folder, "state": _latest_state(self.spark, folder)}
         if recorded["folder"] != folder:
             raise ValueError(f"{self.root} holds changes to {recorded['folder']}; choose another output folder")
         self._state["opening"] = recorded
@@ -158,44 +145,99 @@ class Warehouse:
     def _write(self, name: str, change: Change) -> dict:
         """Write one change, and return what the next version is to say about its table."""
         schema = ", ".join(f"{column} {kind}" for column, kind in change.rows.dtypes)
-        extends_opening = name in SNAPSHOT_TABLES and bool(self._state["opening"])
+        in_opening = name in SNAPSHOT_TABLES and bool(self._state["opening"])
+        entry = self._state["tables"].get(name, {"schema": schema, "extends_opening": in_opening, "paths": []})
         match change:
             case JsonDocument(rows, item, order, envelope):
-                path = f"{new_folder(name)}/{name}.json"
-                write_document(rows, item, order, envelope, f"{self.root}/{path}")
-                return {"path": path}
+                write_items(rows, item, order, f"{self.root}/{(path := _new_folder(name))}")
+                return {"path": path, "envelope": envelope}
             case JsonRecords(rows):
-                path = new_folder(name)
-                rows.write.json(f"{self.root}/{path}", ignoreNullFields=False)
+                rows.write.json(f"{self.root}/{(path := _new_folder(name))}", ignoreNullFields=False)
                 return {"path": path, "schema": schema}
             case Replace(rows):
-                return asdict(self._table(name, Layout(schema), anew=True).append(rows))
-            case Append(rows, anew):
-                return asdict(self._table(name, Layout(schema, extends_opening), anew).append(rows))
-            case Upsert(rows, key, removed):
-                return asdict(self._table(name, Layout(schema, extends_opening)).upsert(rows, key, removed))
-
-    def _table(self, name: str, first: Layout | None = None, anew: bool = False) -> LayeredTable:
-        """A stored table, or one with the layout ``first`` if there is none or it is to start anew."""
-        layout = Layout(**self._state["tables"][name]) if self.has(name) and not anew else first
-        return LayeredTable(self.spark, self.root, name, layout)
+                return {"schema": schema, "extends_opening": False, "paths": [self._write_rows(name, rows)]}
+            case Upsert(rows, key) if entry["extends_opening"]:
+                others = self.read(name).join(change.keys, key, "left_anti")
+                return self._write(name, Replace(stack(others, rows)))
+            case Upsert(rows, key) if entry["paths"]:
+                path, others = concurrently(
+                    self.spark, partial(self._write_rows, name, rows), partial(self._without, name, change.keys, key)
+                )
+                return entry | {"paths": [*others, path]}
+            case Append(rows) | Upsert(rows):
+                return entry | {"paths": [*entry["paths"], self._write_rows(name, rows)]}
+
+    def _write_rows(self, name: str, rows: DataFrame) -> str:
+        path = _new_folder(name)
+        rows.write.parquet(f"{self.root}/{path}")
+        return path
+
+    def _without(self, name: str, keys: DataFrame, key: list[str]) -> list[str]:
+        """Paths that hold a table's rows but those of ``keys``. Only files with such a row are written again."""
+        entry = self._state["tables"][name]
+        located = self.read(name).select(*key, "_metadata.file_name").join(keys, key, "left_semi")
+        touched = {row.file_name for row in located.select("file_name").distinct().collect()}
+        if not touched:
+            return entry["paths"]
+        files = {file.rpartition("/")[2]: file for path in entry["paths"] for file in self._files_at(path)}
+        others = _scan(self.spark, self.root, entry["schema"], [files.pop(file) for file in sorted(touched)])
+        return [*files.values(), self._write_rows(name, others.join(keys, key, "left_anti"))]
+
+    def _files_at(self, path: str) -> list[str]:
+        if path.endswith(".parquet"):
+            return [path]
+        return [f"{path}/{name}" for name in self._files.names(f"{self.root}/{path}")]
 
     def _last_id(self, table: str) -> int:
-        appended = self._table(table).last_appended_id() if self.has(table) else None
-        if appended is not None:
-            return appended
+        """New ids only rise, so of appended folders the latest with any rows holds the largest."""
+        entry = self._state["tables"].get(table, {"extends_opening": True, "paths": []})
+        if not entry["extends_opening"]:
+            return largest_id(self.read(table)) or 0
+        for path in reversed(entry["paths"]):
+            if (largest := largest_id(_scan(self.spark, self.root, entry["schema"], [path]))) is not None:
+                return largest
         return self._opening.last_id(table) if self._state["opening"] else 0
 
 
-def _latest_version(spark: SparkSession, root: str) -> int:
-    """Versions count from 1 without gaps, so a few probes find the last without listing them all."""
+def _rows(spark: SparkSession, root: str, state: dict, opening: Shop, table: str) -> DataFrame:
+    if entry := state["tables"].get(table):
+        own = _scan(spark, root, entry["schema"], entry["paths"])
+        return stack(getattr(opening, table), own) if entry["extends_opening"] else own
+    if table not in TABLES or not state["opening"]:
+        raise MissingTable(f"{root} has no table {table}, only {sorted(state['tables'])}")
+    return getattr(opening, table)
+
+
+def _opening_shop(spark: SparkSession, state: dict) -> Shop:
+    """The tables that an output started from, as they were then."""
+    match state["opening"]:
+        case None:
+            return Shop.of()
+        case {"folder": folder, "state": None}:
+            return Shop(partial(read_table, spark, folder))
+        case {"folder": folder, "state": earlier}:
+            before = _opening_shop(spark, earlier)
+            return Shop(lambda table: _rows(spark, folder, earlier, before, table).select(*TABLES[table]))
+
+
+def _scan(spark: SparkSession, root: str, schema: str, paths: list[str]) -> DataFrame:
+    return spark.read.schema(schema).parquet(*(f"{root}/{path}" for path in paths))
+
+
+def _new_folder(name: str) -> str:
+    return f"data/{name}/{uuid.uuid4().hex}"
+
+
+def _latest_state(spark: SparkSession, root: str) -> dict | None:
+    """The newest version file. Versions count from 1 without gaps, so a few probes find it."""
     files = Files(spark, root)
 
     def is_unused(version: int) -> bool:
         return not files.exists(_version_path(root, version))
 
     limit = next(2**power for power in count() if is_unused(2**power))
-    return bisect_left(range(1, limit), True, key=is_unused)
+    version = bisect_left(range(1, limit), True, key=is_unused)
+    return json.loads(files.read_text(_version_path(root, version))) if version else None
 
 
 def _version_path(root: str, version: int) -> str:

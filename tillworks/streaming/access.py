@@ -10,6 +10,7 @@ from tillworks.functions.columns import or_zero
 from tillworks.functions.times import seconds
 from tillworks.operators.access import ALLOWED, access_decisions
 from tillworks.operators.accounts import REVOCATION_SECONDS
+from tillworks.operators.joins import named_in
 from tillworks.operators.search import logged_searches
 from tillworks.plans.accounts import CHANGE_KINDS, account_changes
 from tillworks.session import materialize
@@ -19,8 +20,6 @@ from tillworks.streaming.runner import StreamSetup, rows_of, start, watch, watch
 
 TREND_WINDOW, TREND_SLIDE = "24 hours", "6 hours"
 TOO_LATE_SECONDS = 3600
-# How far the collector's files may be out of order before a search in them is taken for a repeat.
-COLLECTOR_DISORDER = "1 day"
 
 
 def access_guard_stream(spark: SparkSession, setup: StreamSetup) -> StreamingQuery:
@@ -35,16 +34,8 @@ def access_guard_stream(spark: SparkSession, setup: StreamSetup) -> StreamingQue
 
 def search_trends_stream(spark: SparkSession, setup: StreamSetup) -> StreamingQuery:
     """Count search terms in sliding one-day windows in ``search_trends``; set aside ``late_searches``."""
-    searches = (
-        logged_searches(watch(spark, setup, "access_log"))
-        .where(F.col("name_term") != "")
-        .select("access_id", "ts", "logged_at", "name_term", F.col("logged_at").cast("timestamp").alias("arrival"))
-        # A copy has its original's arrival time, so one that the watermark has passed was counted already.
-        .withWatermark("arrival", COLLECTOR_DISORDER)
-        .dropDuplicates(["access_id", "arrival"])
-        .drop("arrival")
-    )
-    return start(searches, setup, _count_searches)
+    searches = logged_searches(watch(spark, setup, "access_log")).where(F.col("name_term") != "")
+    return start(searches.select("access_id", "ts", "logged_at", "name_term"), setup, _count_searches)
 
 
 def _refuse_calls(warehouse: Warehouse, batch: DataFrame) -> Changes:
@@ -58,13 +49,11 @@ def _refuse_calls(warehouse: Warehouse, batch: DataFrame) -> Changes:
 
 
 def _count_searches(warehouse: Warehouse, batch: DataFrame) -> Changes:
-    searches = materialize(batch)
-    # Spark runs a batch without rows whenever the watermark has moved.
-    if warehouse.has("search_trends") and searches.isEmpty():
-        return {}
+    """Count the searches not seen before. A ledger tells repeats, so files may arrive in any order."""
+    searches = materialize(warehouse.unseen(batch, "seen_searches", "access_id").distinct())
     too_late = F.col("logged_at") > F.col("ts") + seconds(TOO_LATE_SECONDS)
     key = ["window_start", "window_end", "name_term"]
-    counts = (
+    counts = materialize(
         searches.where(~too_late)
         .groupBy(F.window("ts", TREND_WINDOW, TREND_SLIDE), "name_term")
         .count()
@@ -72,9 +61,11 @@ def _count_searches(warehouse: Warehouse, batch: DataFrame) -> Changes:
         .toDF(*key, "searches")
     )
     if warehouse.has("search_trends"):
-        still_open = F.col("window_end") > searches.where(~too_late).agg(F.min("ts")).scalar()
-        stored = warehouse.read("search_trends").where(still_open).withColumnRenamed("searches", "before")
-        counts = counts.join(stored, key, "left").select(
-            *key, (F.col("searches") + or_zero("before")).alias("searches")
-        )
-    return {"search_trends": Upsert(counts, key), "late_searches": Append(searches.where(too_late))}
+        stored = named_in(warehouse.read("search_trends"), counts, key).withColumnRenamed("searches", "before")
+        total = (F.col("searches") + or_zero("before")).alias("searches")
+        counts = materialize(counts.join(stored, key, "left").select(*key, total))
+    return {
+        "search_trends": Upsert(counts, key),
+        "late_searches": Append(searches.where(too_late)),
+        "seen_searches": Append(searches.select("access_id")),
+    }
