@@ -120,7 +120,8 @@ def _grow(bins: np.ndarray, errors: np.ndarray, curvatures: np.ndarray, settings
         )
         left = error**2 / (curvature + settings.penalty)
         right = (error[..., -1:] - error) ** 2 / (curvature[..., -1:] - curvature + settings.penalty)
-        gain = (left + right - left[..., -1:]).reshape(nodes, -1)
+        # Rounding lets the earlier feature win a tie, whatever the order in which the sums were taken.
+        gain = (left + right - left[..., -1:]).reshape(nodes, -1).round(6)
         feature, split = np.divmod(gain.argmax(axis=1), _BINS)
         split[gain.max(axis=1) < settings.min_gain] = _BINS - 1
         features.append(feature)

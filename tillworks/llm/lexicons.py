@@ -139,13 +139,21 @@ def learn_lexicon(sample: DataFrame, max_terms: int = 1024) -> Lexicon:
 
     marks = map_texts(sample.where("label > 0"), mark, "holds binary").toArrow()["holds"].to_pylist()
     holds = np.unpackbits(np.frombuffer(b"".join(marks), np.uint8).reshape(toxic, -1), axis=1, count=width)
-    gains, found, chosen = holds.sum(axis=0, dtype=np.int64), np.zeros(toxic, np.int64), []
+    return Lexicon(candidates.terms[_covering_columns(holds.view(bool))])
+
+
+def _covering_columns(holds: np.ndarray) -> list[int]:
+    """Greedily choose terms (columns) until each document (row) holds enough of them, or no term helps."""
+    totals, found, chosen = holds.sum(axis=0), np.zeros(len(holds), np.int64), []
+    gains = totals.copy()
     while gains.max(initial=0) >= _MIN_NEW_DOCUMENTS:
-        chosen.append(best := gains.argmax())
-        found += holds[:, best]
-        gains -= holds[(found == _TERMS_PER_DOCUMENT) & (holds[:, best] > 0)].sum(axis=0, dtype=np.int64)
-        gains[best] = 0
-    return Lexicon(candidates.terms[chosen])
+        chosen.append(best := np.lexsort((totals, gains))[-1])
+        holders = holds[:, best]
+        found += holders
+        gains -= holds[holders & (found == _TERMS_PER_DOCUMENT)].sum(axis=0)
+        # A term that never occurs without this one, such as a longer stem of the same word, adds nothing.
+        gains[holds[holders].sum(axis=0) == totals] = 0
+    return chosen
 
 
 def _telling_terms(sample: DataFrame, toxic_share: float, max_terms: int) -> Lexicon:
