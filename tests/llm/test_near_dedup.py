@@ -23,7 +23,8 @@ def test_shingle_sets_have_the_right_sizes(width):
 def test_signatures_estimate_similarity_with_less_variance_than_minhash():
     # Pairs of sets of 30 that share 20, so that their similarity is one half.
     elements = np.random.default_rng(1).integers(2**64, size=(2000, 40), dtype=np.uint64)
-    left, right = (signatures(part.ravel(), bounds_of([30] * 2000), 150) for part in (elements[:, :30], elements[:, 10:]))
+    bounds = bounds_of([30] * 2000)
+    left, right = (signatures(part.ravel(), bounds, 150) for part in (elements[:, :30], elements[:, 10:]))
     estimates = (left == right).mean(axis=1)
     assert estimates.mean() == pytest.approx(0.5, abs=0.003)
     assert estimates.var() < 0.65 * 0.25 / 150

@@ -33,7 +33,8 @@ def test_recall_holds_with_and_without_clusters_and_windows_fit_the_data(spark,
     table = embeddings(spark, vectors.items())
     with caplog.at_level("INFO", neighbours.log.name):
         settings = SearchSettings(block_size=32, recall_sample=80)
-        found = {(row[0], row[2]): row[3] for row in tuples(nearest_neighbours(table, table.where("vec_id % 10 = 0"), 5, settings))}
+        rows = tuples(nearest_neighbours(table, table.where("vec_id % 10 = 0"), 5, settings))
+        found = {(query, vec_id): score for query, _, vec_id, score in rows}
     wanted = brute_force.nearest_neighbours(vectors, {key: vectors[key] for key in range(0, 4000, 10)}, 5)
     hits = [(found[query, vec_id], score) for query, _, vec_id, score in wanted if (query, vec_id) in found]
     assert len(found) == len(wanted) and len(hits) >= 0.9 * len(wanted)

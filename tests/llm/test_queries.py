@@ -1,8 +1,9 @@
 """The queries with their production settings, on generated tables."""
 
-import hashlib
 import os
 import zlib
+from hashlib import sha256
+from itertools import cycle
 
 import duckdb
 import numpy as np
@@ -54,7 +55,8 @@ def test_near_duplicates_are_those_of_all_pairs(result, texts):
 @of("repeated_substrings")
 def test_repeated_substrings_are_those_of_all_windows(result, texts):
     rows = brute_force.remove_repeats(texts, 100)
-    assert_same_rows(result, [(i, n, n - len(kept), len(cut), hashlib.sha256(kept).hexdigest()) for i, n, cut, kept in rows])
+    wanted = [(key, size, size - len(kept), len(cut), sha256(kept).hexdigest()) for key, size, cut, kept in rows]
+    assert_same_rows(result, wanted)
 
 
 @of("exact_duplicates")
@@ -77,7 +79,8 @@ def test_neighbours_are_those_of_a_full_scan(result):
 def test_the_trigram_model_beats_its_unigrams_on_held_out_texts(result, texts):
     plain = brute_force.Trigrams((text for doc_id, text in texts.items() if fold(doc_id) != 1), strength=1.0)
     unigrams = result.select(["doc_id", "held_out", "train_tokens", "n_tokens", "n_known", "base_score"])
-    assert_same_rows(unigrams, [(i, fold(i) == 1, plain.contexts[()], *plain.unigram_row(text)) for i, text in texts.items()])
+    wanted = [(key, fold(key) == 1, plain.contexts[()], *plain.unigram_row(text)) for key, text in texts.items()]
+    assert_same_rows(unigrams, wanted)
     held_out = result.to_pandas().query("held_out")
     assert (held_out.score > held_out.base_score).mean() > 0.9
 
@@ -103,7 +106,8 @@ def test_every_logged_conversation_begins_a_transcript(result):
     for turn in sorted(generated("conversations", SCALE), key=lambda turn: turn.turn):
         logged[turn.conv_id] = logged.get(turn.conv_id, "") + f"<|im_start|>{turn.role}\n{turn.text}<|im_end|>\n"
     whole = set(logged.values())
-    assert sorted(result["text"].to_pylist()) == sorted(t for t in whole if not any(o.startswith(t) for o in whole - {t}))
+    maximal = (text for text in whole if not any(other.startswith(text) for other in whole - {text}))
+    assert sorted(result["text"].to_pylist()) == sorted(maximal)
 
 
 @of("packed_pieces")
@@ -123,6 +127,6 @@ def test_pieces_hold_every_token_with_little_padding(result, texts):
 def test_sources_come_near_their_targets(result):
     sources = result.to_pandas().groupby("source")
     sizes = sources["size"].sum().to_dict()
-    targets = brute_force.source_targets(sizes, {source: (5, 2, 1)[place % 3] for place, source in enumerate(sorted(sizes))})
+    targets = brute_force.source_targets(sizes, dict(zip(sorted(sizes), cycle((5, 2, 1)))))
     assert sources.target.first().to_dict() == pytest.approx(targets)
     assert ((sources.taken.sum() - sources.target.first()).abs() <= sources["size"].max() / 2).all()

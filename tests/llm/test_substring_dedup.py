@@ -25,7 +25,7 @@ def corpus(width: int) -> dict:
 
 
 def rows_of(result) -> list[tuple]:
-    return [(*row[:2], [tuple(span) for span in row.removed], bytes(row.kept)) for row in result.orderBy("doc_id").collect()]
+    return [(*row[:2], list(map(tuple, row.removed)), bytes(row.kept)) for row in sorted(result.collect())]
 
 
 @pytest.fixture(scope="module")

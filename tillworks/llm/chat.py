@@ -98,8 +98,8 @@ def _render(turns: DataFrame, template: ChatTemplate, segment_turns: int) -> Dat
         F.col("role").isin(*template.trained_roles).alias("trained"),
     )
     segment = F.expr(f"depth div {segment_turns}").alias("segment")
-    segments = turns.select("conv_id", segment, "copies", rendered.alias("turn")).groupBy("conv_id", "segment", "copies")
-    segments = segments.agg(F.sort_array(F.collect_set("turn")).alias("turns"))
+    segments = turns.select("conv_id", segment, "copies", rendered.alias("turn"))
+    segments = segments.groupBy("conv_id", "segment", "copies").agg(F.sort_array(F.collect_set("turn")).alias("turns"))
     lines = F.transform("turns", lambda turn: F.concat(turn["head"], turn["body"], F.lit("\n")))
     return segments.select(
         "conv_id",

@@ -93,7 +93,8 @@ def _drawn(points: DataFrame, count: int) -> pa.Table:
 
 def _with_places(points: DataFrame, count: int, dimensions: int, settings: SearchSettings) -> DataFrame:
     """Add ``places``: each point's rank, from 0, on every curve."""
-    curves = Curves.fit(_Vectors(_drawn(points, settings.scale_sample), dimensions).units, settings.curves, settings.seed)
+    sample = _Vectors(_drawn(points, settings.scale_sample), dimensions)
+    curves = Curves.fit(sample.units, settings.curves, settings.seed)
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
@@ -176,7 +177,8 @@ class _Vectors:
             rough = queries.units[start : start + _QUERIES_AT_ONCE] @ self.units.T
             query, found = np.nonzero(rough >= np.partition(rough, cut, axis=1)[:, cut, None] - _ROUNDING)
             query += start
-            score = (queries.values[query] * self.values[found]).sum(axis=1) / (queries.norms[query] * self.norms[found])
+            products = (queries.values[query] * self.values[found]).sum(axis=1)
+            score = products / (queries.norms[query] * self.norms[found])
             order = np.lexsort((self.ids[found], -score, query))[places(np.diff(run_bounds(query))) < k]
             yield query[order], found[order], score[order]
 

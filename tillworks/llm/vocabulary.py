@@ -60,7 +60,8 @@ class Vocabulary:
 
         parts = int(first_ids[-1]) // words_per_file + 1
         dealt = numbered.select(F.pmod("hash", F.lit(parts)).alias("part"), "hash", "position").repartition("part")
-        files = dict(map_partitions(dealt.sortWithinPartitions("part", "hash"), write, "part long, file string").collect())
+        written = map_partitions(dealt.sortWithinPartitions("part", "hash"), write, "part long, file string")
+        files = dict(written.collect())
         return cls(folder, [files.get(part) for part in range(parts)], first_ids, counts)
 
     @property
