@@ -44,10 +44,10 @@ class Files:
         with closing(self._system.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
-    def write_text(self, path: str, text: str) -> None:
+    def write_bytes(self, path: str, content: bytes) -> None:
         """Create a small file that appears whole or not at all. It must not exist yet."""
         with self._replacing(path) as stream:
-            stream.write(text.encode())
+            stream.write(content)
             if self.exists(path):
                 raise FileExistsError(path)
 

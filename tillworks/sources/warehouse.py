@@ -113,7 +113,8 @@ class Warehouse:
     def commit(self) -> None:
         """Make everything staged visible to all readers, in one step."""
         self._state["version"] += 1
-        self._files.write_text(_version_path(self.root, self._state["version"]), json.dumps(self._state, indent=1))
+        path = _version_path(self.root, self._state["version"])
+        self._files.write_bytes(path, json.dumps(self._state, indent=1).encode())
         if self._has_new_documents:
             self.join_documents()
 
