@@ -15,8 +15,9 @@ from tillworks.llm.queries import JUNK, SOURCE_WEIGHTS, graded_ratings, packing_
 
 
 def drop_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are at least as likely to be readable as junk, by the folder's ``labels``."""
-    return QualityModel.fit(docs, graded_ratings(read(spark, sf_dir, "labels"))).select(docs, min_grade=JUNK + 1)
+    """Keep the documents that are no likelier junk than readable, as learned from the folder's labelled ones."""
+    model = QualityModel.fit(read(spark, sf_dir, "documents"), graded_ratings(read(spark, sf_dir, "labels")))
+    return model.select(docs, min_grade=JUNK + 1)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
