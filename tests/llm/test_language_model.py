@@ -41,8 +41,8 @@ def test_a_sequence_takes_about_two_bits_more_than_its_gaps():
 def test_a_mapped_level_finds_only_the_children_of_the_right_parent(tmp_path):
     nodes = [(0, 0), (0, 7), (1, 0), (1, 2), (2, 9)]
     folder = f"file:{tmp_path}"
-    name = write_arrays(folder, Level.encode(*np.array(nodes).T, np.linspace(-7, 1, 5)))
-    level, (parents, words) = Level(map_arrays(folder, name)), np.mgrid[-1:3, :20].reshape(2, -1)
+    write_arrays(folder, "level", Level.encode(*np.array(nodes).T, np.linspace(-7, 1, 5)))
+    level, (parents, words) = Level(map_arrays(folder, "level")), np.mgrid[-1:3, :20].reshape(2, -1)
     found = level.find(parents, words)
     assert found.tolist() == [nodes.index(node) if node in nodes else -1 for node in zip(parents, words)]
     assert level.value(0, np.array([1, -1, 4]), 9.0).tolist() == [-5, 9, 1]

@@ -13,8 +13,9 @@ token before it serves as context. Each token therefore needs one shard only: to
 their shards, a task maps one shard at a time, and a text's score is the sum of what comes back.
 """
 
+import uuid
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from itertools import groupby, pairwise
 from operator import itemgetter
 
@@ -25,9 +26,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.llm.arrays import GOLDEN, bounds_of, owners, run_bounds, run_starts, segment_sums
-from tillworks.llm.frames import identified_texts, stored
+from tillworks.llm.frames import identified_texts
 from tillworks.llm.tasks import Columns, key_runs, lists, map_partitions, map_texts
-from tillworks.llm.trie import Level, map_arrays, write_arrays
+from tillworks.llm.trie import Level, map_arrays, write_shards
 from tillworks.llm.vocabulary import SLICE_BYTES, Vocabulary
 from tillworks.session import shared_folder
 from tillworks.sources.files import Files
@@ -41,10 +42,10 @@ _SCORE_UNIT = 2.0**-16
 
 @dataclass(frozen=True)
 class TrigramModel:
-    """A ``vocabulary``, and the file of each trie shard in its folder; None for a shard without n-grams."""
+    """A ``vocabulary``, and the number of trie ``shards`` that lie in its folder."""
 
     vocabulary: Vocabulary
-    shards: list[str | None]
+    shards: int
     strength: float
 
     @classmethod
@@ -53,23 +54,22 @@ class TrigramModel:
     ) -> "TrigramModel":
         """Count every unigram, bigram and trigram of ``docs`` and write the trie.
 
-        ``folder`` must be one that all executors reach; by default the model lasts as long as the
-        session. The number of shards follows the corpus. Documents are read as in ``score``. A model
-        of no documents gives every text the score 0.
+        It goes to a new subfolder of ``folder``, which all executors must reach; by default it lasts
+        as long as the session. The number of shards follows the corpus. Documents are read as in
+        ``score``. A model of no documents gives every text the score 0.
         """
         spark = docs.sparkSession
         files = Files(spark, folder or shared_folder(spark))
-        folder = files.absolute(folder or files.folder_until_exit(shared_folder(spark)))
+        folder = f"{files.absolute(folder or files.folder_until_exit(shared_folder(spark)))}/model-{uuid.uuid4().hex}"
         texts = identified_texts(docs)
         vocabulary = Vocabulary.fit(texts, folder, tokens_per_shard)
         if vocabulary.size > _ID_MASK:
             raise ValueError(f"{vocabulary.size} distinct tokens do not fit {_ID_BITS}-bit ids.")
-        model = cls(vocabulary, [None] * (vocabulary.tokens // tokens_per_shard + 1), strength)
+        model = cls(vocabulary, vocabulary.tokens // tokens_per_shard + 1, strength)
 
         counts = map_texts(texts, model._count_trigrams, "shard long, size long, block binary", SLICE_BYTES)
-        counts = counts.repartitionById(len(model.shards), F.col("shard").cast("int"))
-        written = dict(stored(map_partitions(counts, model._write_shards, "shard long, file string")).collect())
-        return replace(model, shards=[written.get(shard) for shard in range(len(model.shards))])
+        write_shards(counts, model.shards, folder, "trigrams", model._encode_shard)
+        return model
 
     def score(self, docs: DataFrame) -> DataFrame:
         """For each document: ``doc_id`` and ``score``, the log10 probability of its whole text.
@@ -97,8 +97,7 @@ class TrigramModel:
         return _pair(ids, previous), earlier, bounds
 
     def _shard_of(self, pairs: np.ndarray) -> np.ndarray:
-        shards = len(self.shards)
-        return ((pairs * GOLDEN >> 32) * shards >> 32).astype(np.min_scalar_type(shards))
+        return ((pairs * GOLDEN >> 32) * self.shards >> 32).astype(np.min_scalar_type(self.shards))
 
     def _count_trigrams(self, rows: pa.RecordBatch, texts: list[bytes]) -> Columns:
         """The distinct trigrams of a slice with their counts, as one block per shard."""
@@ -112,15 +111,9 @@ class TrigramModel:
         order = np.argsort(shard, kind="stable")
         return _blocks(shard[order], pairs[order], trigrams[order] & _ID_MASK, np.diff(runs)[order])
 
-    def _write_shards(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for (shard,), runs in groupby(key_runs(batches, "shard"), itemgetter(0)):
-            trigrams = _merged(_unpacked(part, 4) for _, rows in runs for part in _portions(rows))
-            yield [shard], [write_arrays(self.vocabulary.folder, self._encode_shard(*trigrams))]
-
-    def _encode_shard(
-        self, last: np.ndarray, previous: np.ndarray, earlier: np.ndarray, counts: np.ndarray
-    ) -> list[np.ndarray]:
-        """The three levels for sorted trigrams. Pairs hold their probability and backoff, trigrams their numerator."""
+    def _encode_shard(self, blocks: Iterator[pa.RecordBatch]) -> list[np.ndarray]:
+        """The three levels of a shard. Pairs hold their probability and backoff, and trigrams their numerator."""
+        last, previous, earlier, counts = _merged(_unpacked(part, 4) for rows in blocks for part in _portions(rows))
         pair_bounds = run_bounds(last, previous)
         last, previous = (ids[pair_bounds[:-1]].astype(np.int64) for ids in (last, previous))
         pair_counts = segment_sums(counts, pair_bounds)
@@ -148,10 +141,8 @@ class TrigramModel:
 
     def _answer(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for (shard,), runs in groupby(key_runs(batches, "shard"), itemgetter(0)):
-            levels = None
-            if self.shards[shard]:
-                arrays = map_arrays(self.vocabulary.folder, self.shards[shard])
-                levels = Level(arrays[:2]), Level(arrays[2:6]), Level(arrays[6:])
+            arrays = map_arrays(self.vocabulary.folder, f"trigrams-{shard}")
+            levels = (Level(arrays[:2]), Level(arrays[2:6]), Level(arrays[6:])) if arrays else None
             for part in (part for _, rows in runs for part in _portions(rows)):
                 scores = self._token_scores(levels, *_unpacked(part, 3))
                 sums = segment_sums(scores, bounds_of(part["tokens"].flatten().to_numpy()))

@@ -1,10 +1,8 @@
 """Running numpy code inside Spark tasks, on slices of text that are bounded in size."""
 
-import os
-import tempfile
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import cache
+from io import BytesIO
 from itertools import pairwise
 from pathlib import Path
 from threading import Lock
@@ -12,13 +10,14 @@ from threading import Lock
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillworks.llm.arrays import bounds_of, run_bounds
+from tillworks.session import shared_folder
+from tillworks.sources.files import Files
 
 SLICE_BYTES = 1 << 20
 # Each row counts as this much text at least, so that a slice of tiny texts has few rows too.
@@ -27,6 +26,7 @@ _ROW_BYTES = 256
 Columns = Sequence[np.ndarray | pa.Array | list]
 
 _shipping = Lock()
+_shipped_to: set[str] = set()
 
 
 def utf8(column: str = "text") -> Column:
@@ -38,8 +38,7 @@ def map_partitions(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Apply ``function`` to the batches of each partition. It yields columns in the order of ``schema``."""
-    with _shipping:
-        _ship_library(rows.sparkSession.sparkContext)
+    _ship_library(rows.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,14 +82,17 @@ def lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
 
-@cache
-def _ship_library(context: SparkContext) -> tempfile.TemporaryDirectory:
-    """Send the library's code to the executors, which need not have it installed. The cache keeps the archive."""
-    package = Path(__file__).resolve().parents[1]
-    folder = tempfile.TemporaryDirectory(prefix="tillworks-code-")
-    path = os.path.realpath(f"{folder.name}/{Path(folder.name).name}.zip")
-    with zipfile.ZipFile(path, "w", strict_timestamps=False) as archive:
-        for module in package.rglob("*.py"):
-            archive.write(module, module.relative_to(package.parent))
-    context.addPyFile(path)
-    return folder
+def _ship_library(spark: SparkSession) -> None:
+    """Send the library's code to the executors, once per application. They need not have it installed."""
+    package, context = Path(__file__).resolve().parents[1], spark.sparkContext
+    with _shipping:
+        if context.applicationId in _shipped_to:
+            return
+        with zipfile.ZipFile(content := BytesIO(), "w", strict_timestamps=False) as archive:
+            for module in package.rglob("*.py"):
+                archive.write(module, module.relative_to(package.parent))
+        files = Files(spark, shared_folder(spark))
+        path = files.absolute(f"{files.folder_until_exit(shared_folder(spark))}/{package.name}-code.zip")
+        files.write_bytes(path, content.getvalue())
+        context.addPyFile(path)
+        _shipped_to.add(context.applicationId)

@@ -4,14 +4,21 @@ After Pibiri and Venturini, "Efficient Data Structures for Massive N-Gram Datase
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import lru_cache
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillworks.llm.arrays import bounds_of, run_starts
 from tillworks.llm.elias_fano import EliasFano, PackedIntegers
+from tillworks.llm.frames import stored
+from tillworks.llm.tasks import Columns, map_partitions
 
 # Logarithms are stored as whole multiples of this, so each is off by at most half of it.
 QUANTUM = 1 / 64
@@ -54,28 +61,42 @@ class Level:
         return np.where(nodes >= 0, self._values[column][np.maximum(nodes, 0)] * QUANTUM, otherwise)
 
 
-def write_arrays(folder: str, arrays: Sequence[np.ndarray]) -> str:
-    """Write arrays to a new Arrow file in ``folder`` and return its name.
-
-    Every attempt of a task takes a name of its own, so a file is whole if its name was returned.
-    """
-    name = f"{uuid.uuid4().hex}.arrow"
+def write_arrays(folder: str, name: str, arrays: Sequence[np.ndarray]) -> None:
+    """Write arrays to an Arrow file that appears whole or not at all, however often a task is run."""
     system, path = _locate(folder)
+    draft = f"{path}/.draft-{uuid.uuid4().hex}"
     columns = [pa.LargeListArray.from_arrays([0, len(array)], array) for array in arrays]
     batch = pa.record_batch(columns, names=[str(number) for number in range(len(arrays))])
     system.create_dir(path)
-    with system.open_output_stream(f"{path}/{name}") as stream, pa.ipc.new_file(stream, batch.schema) as writer:
+    with system.open_output_stream(draft) as stream, pa.ipc.new_file(stream, batch.schema) as writer:
         writer.write_batch(batch)
-    return name
+    system.move(draft, f"{path}/{name}.arrow")
 
 
+@lru_cache(maxsize=8)
 def map_arrays(folder: str, name: str) -> list[np.ndarray]:
     """The arrays in a file: memory-mapped if the folder is mounted, and read if it lies in a remote store."""
     system, path = _locate(folder)
-    with system.open_input_file(f"{path}/{name}") as file:
+    with system.open_input_file(f"{path}/{name}.arrow") as file:
         return [column.values.to_numpy() for column in pa.ipc.open_file(file).get_batch(0).columns]
 
 
+def write_shards(
+    rows: DataFrame, shards: int, folder: str, kind: str, encode: Callable[[Iterator[pa.RecordBatch]], list]
+) -> None:
+    """Send rows to a task per ``shard``, which writes what ``encode`` makes of them as ``<kind>-<shard>``.
+
+    A shard without rows gets a file without arrays, so a missing file is always an error.
+    """
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        shard, first = TaskContext.get().partitionId(), list(islice(batches, 1))
+        write_arrays(folder, f"{kind}-{shard}", encode(chain(first, batches)) if first else [])
+        yield [[shard]]
+
+    stored(map_partitions(rows.repartitionById(shards, F.col("shard").cast("int")), write, "shard long"))
+
+
 def _locate(folder: str) -> tuple[fs.FileSystem, str]:
     """Arrow's file system and path for a folder as Hadoop qualifies it."""
     if folder.startswith("file:"):

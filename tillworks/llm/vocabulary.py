@@ -3,8 +3,6 @@
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import groupby
-from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -14,8 +12,8 @@ from pyspark.sql import functions as F
 
 from tillworks.llm.arrays import bounds_of, segment_sums
 from tillworks.llm.frames import identified_texts
-from tillworks.llm.tasks import Columns, key_runs, map_partitions, map_texts
-from tillworks.llm.trie import map_arrays, write_arrays
+from tillworks.llm.tasks import Columns, map_texts
+from tillworks.llm.trie import map_arrays, write_shards
 from tillworks.llm.words import Words
 from tillworks.operators.ordering import with_position
 
@@ -26,7 +24,7 @@ _END = 0
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Token ids in memory-mapped ``files`` of ``folder``, found by a 64-bit hash of the token.
+    """Token ids in memory-mapped ``shards`` in ``folder``, found by a 64-bit hash of the token.
 
     Ids ``first_ids[i]`` up to the next entry all have the count ``counts[i]``. That table is small,
     since ``n`` tokens cannot have more than ``sqrt(2n)`` different counts. Its last entry is the
@@ -34,22 +32,21 @@ class Vocabulary:
     """
 
     folder: str
-    files: list[str | None]
+    shards: int
     first_ids: np.ndarray
     counts: np.ndarray
 
     @classmethod
-    def fit(cls, texts: DataFrame, folder: str, words_per_file: int) -> "Vocabulary":
+    def fit(cls, texts: DataFrame, folder: str, words_per_shard: int) -> "Vocabulary":
         """Count all tokens of ``identified_texts`` and write their ids to ``folder``."""
 
         def count(rows: pa.RecordBatch, contents: list[bytes]) -> Columns:
             kinds, hashes = pd.factorize(_tokens(contents)[0])
             return hashes, np.bincount(kinds)
 
-        def write(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-            for (part,), runs in groupby(key_runs(batches, "part"), itemgetter(0)):
-                words = pa.Table.from_batches([rows for _, rows in runs])
-                yield [part], [write_arrays(folder, [words["hash"].to_numpy(), words["position"].to_numpy() - 1])]
+        def sort_by_hash(batches: Iterator[pa.RecordBatch]) -> list[np.ndarray]:
+            words = pa.Table.from_batches(batches).sort_by("hash")
+            return [words["hash"].to_numpy(), words["position"].to_numpy() - 1]
 
         counted = map_texts(texts, count, "hash long, count long", SLICE_BYTES)
         counted = counted.groupBy("hash").agg(F.sum("count").alias("count"))
@@ -58,11 +55,10 @@ class Vocabulary:
         counts, words_with_count = np.array([*steps, (0, 1)], np.int64).T
         first_ids = bounds_of(words_with_count)[:-1]
 
-        parts = int(first_ids[-1]) // words_per_file + 1
-        dealt = numbered.select(F.pmod("hash", F.lit(parts)).alias("part"), "hash", "position").repartition("part")
-        written = map_partitions(dealt.sortWithinPartitions("part", "hash"), write, "part long, file string")
-        files = dict(written.collect())
-        return cls(folder, [files.get(part) for part in range(parts)], first_ids, counts)
+        shards = int(first_ids[-1]) // words_per_shard + 1
+        dealt = numbered.select(F.pmod("hash", F.lit(shards)).alias("shard"), "hash", "position")
+        write_shards(dealt, shards, folder, "words", sort_by_hash)
+        return cls(folder, shards, first_ids, counts)
 
     @property
     def size(self) -> int:
@@ -108,9 +104,9 @@ class Vocabulary:
 
     def _ids(self, hashes: np.ndarray) -> np.ndarray:
         ids = np.full(len(hashes), self.size)
-        for part, asked in pd.Series(hashes).groupby(hashes % len(self.files)).indices.items():
-            if self.files[part]:
-                known, known_ids = map_arrays(self.folder, self.files[part])
+        for shard, asked in pd.Series(hashes).groupby(hashes % self.shards).indices.items():
+            if arrays := map_arrays(self.folder, f"words-{shard}"):
+                known, known_ids = arrays
                 place = np.minimum(np.searchsorted(known, hashes[asked]), len(known) - 1)
                 ids[asked] = np.where(known[place] == hashes[asked], known_ids[place], self.size)
         return ids
