@@ -79,12 +79,15 @@ class TrigramModel:
         that share an id are one document (see ``one_row_per_id``). Other columns are ignored; no rows
         give no rows.
         """
-        schema = "shard long, size long, block binary, doc_ids array<long>, tokens array<long>"
+        schema = "shard long, size long, block binary, slice long, doc_ids array<long>, tokens array<long>"
         asked = map_texts(identified_texts(docs), self._route_trigrams, schema, SLICE_BYTES)
         # Any task can map any shard, so Spark may split the queries of a shard that is asked very often.
         asked = asked.hint("rebalance", "shard").sortWithinPartitions("shard")
-        parts = map_partitions(asked, self._answer, "doc_id long, units long")
-        return parts.groupBy("doc_id").agg((F.sum("units") * _SCORE_UNIT).alias("score"))
+        # Answers travel back in the blocks that asked. Those of one slice of documents meet in one task.
+        answers = map_partitions(asked, self._answer, "slice long, doc_ids array<long>, units array<long>")
+        answers = answers.repartition("slice").sortWithinPartitions("slice")
+        sums = map_partitions(answers, _added, "doc_id long, units long")
+        return sums.groupBy("doc_id").agg((F.sum("units") * _SCORE_UNIT).alias("score"))
 
     def _trigrams(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each token, the pair of it and the one before, and the one before that; and the texts' bounds.
@@ -137,7 +140,8 @@ class TrigramModel:
         runs = run_bounds(shard, row)
         runs_of_shards = run_bounds(shard[runs[:-1]])
         documents = lists(rows["doc_id"].take(row[runs[:-1]]), runs_of_shards), lists(np.diff(runs), runs_of_shards)
-        return *_blocks(shard, pairs[order], earlier[order]), *documents
+        slice_name = pa.repeat(rows["doc_id"][0], len(runs_of_shards) - 1)
+        return *_blocks(shard, pairs[order], earlier[order]), slice_name, *documents
 
     def _answer(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for (shard,), runs in groupby(key_runs(batches, "shard"), itemgetter(0)):
@@ -146,7 +150,8 @@ class TrigramModel:
             for part in (part for _, rows in runs for part in _portions(rows)):
                 scores = self._token_scores(levels, *_unpacked(part, 3))
                 sums = segment_sums(scores, bounds_of(part["tokens"].flatten().to_numpy()))
-                yield part["doc_ids"].flatten(), np.rint(sums / _SCORE_UNIT).astype(np.int64)
+                documents = bounds_of(part["doc_ids"].value_lengths().to_numpy())
+                yield part["slice"], part["doc_ids"], lists(np.rint(sums / _SCORE_UNIT).astype(np.int64), documents)
 
     def _token_scores(
         self, levels: tuple[Level, ...] | None, last: np.ndarray, previous: np.ndarray, earlier: np.ndarray
@@ -165,14 +170,17 @@ class TrigramModel:
             words, bigrams, trigrams = levels
             nodes = bigrams.find(words.find(np.zeros_like(last), last), previous)
             backoff += bigrams.value(1, nodes, 0.0)
-            chance = trigrams.value(0, trigrams.find(nodes[pair], earlier[order]), bigrams.value(0, nodes, chance)[pair])
+            chance = bigrams.value(0, nodes, chance)
+            chance = trigrams.value(0, trigrams.find(nodes[pair], earlier[order]), chance[pair])
         else:
             chance = chance[pair]
         scores = np.empty(len(order))
         scores[order] = chance + backoff[pair]
         return scores
 
-    def _bigram_chance(self, last: np.ndarray, previous: np.ndarray, counts: np.ndarray | int) -> tuple[np.ndarray, ...]:
+    def _bigram_chance(
+        self, last: np.ndarray, previous: np.ndarray, counts: np.ndarray | int
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The chance of ``last`` after ``previous`` for pairs seen ``counts`` times, and the prior behind it."""
         context = self.vocabulary.count(previous)
         prior = self._prior(context)
@@ -182,6 +190,13 @@ class TrigramModel:
         return self.strength * np.sqrt(counts + 1)
 
 
+def _added(answers: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for batch in answers:
+        parts = pa.table({name: batch[name].flatten() for name in ("doc_ids", "units")})
+        sums = parts.group_by("doc_ids", use_threads=False).aggregate([("units", "sum")])
+        yield sums["doc_ids"].to_numpy(), sums["units_sum"].to_numpy()
+
+
 def _pair(last: np.ndarray, previous: np.ndarray) -> np.ndarray:
     return last.astype(np.uint64) << _ID_BITS | previous.astype(np.uint64)
 
@@ -202,7 +217,7 @@ def _unpacked(rows: pa.RecordBatch, columns: int) -> np.ndarray:
     """The columns of several ``_blocks`` together."""
     codec, width = pa.Codec("zstd"), 4 * columns
     blocks = zip(rows["block"].to_pylist(), rows["size"].to_pylist())
-    planes = [np.frombuffer(codec.decompress(block, size * width), np.uint8).reshape(width, size) for block, size in blocks]
+    planes = [np.ndarray((width, size), np.uint8, codec.decompress(block, size * width)) for block, size in blocks]
     return np.concatenate(planes, axis=1).T.copy().view("<u4").T
 
 
