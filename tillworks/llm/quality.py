@@ -27,6 +27,7 @@ _SHAPE_OF_BYTE = np.full(256, ord("a"), np.uint64)
 _SHAPE_OF_BYTE[list(string.ascii_uppercase.encode())] = ord("A")
 _SHAPE_OF_BYTE[list(string.digits.encode())] = ord("0")
 _SHAPE_OF_BYTE[list(string.punctuation.encode())] = list(string.punctuation.encode())
+_IS_PUNCTUATION = np.isin(np.arange(256), list(string.punctuation.encode()))
 
 
 @dataclass(frozen=True)
@@ -93,16 +94,21 @@ class QualityModel:
 
 
 def _feature_buckets(words: Words, buckets: int) -> np.ndarray:
-    """Three rows of hash buckets: each word itself, its shape, and whether it repeats one just before it."""
+    """Four rows of hash buckets: each word, its shape, its outline, and whether it repeats one just before it.
+
+    The outline only says where a word has punctuation, so what is learned of one sign carries over to others.
+    """
     hashes = words.hashes()
     last = words.starts + words.lengths - 1
     shapes = np.minimum(words.lengths // 4, 4).astype(np.uint64)
+    outlines = np.ones(len(hashes), np.uint64)
     for place in (words.starts, np.minimum(words.starts + 1, last), np.maximum(last - 1, words.starts), last):
         shapes = shapes << 8 | _SHAPE_OF_BYTE[words.data[place]]
+        outlines = outlines << 1 | _IS_PUNCTUATION[words.data[place]]
 
     text = owners(words.bounds)
     repeats = np.ones(len(hashes), np.uint64)
     for back in (3, 2, 1):
         repeats[back:][(hashes[back:] == hashes[:-back]) & (text[back:] == text[:-back])] = 1 + back
-    spread = np.stack((hashes, shapes, repeats)) * GOLDEN >> 32
+    spread = np.stack((hashes, shapes, outlines, repeats)) * GOLDEN >> 32
     return (spread * buckets >> 32).view(np.int64)
