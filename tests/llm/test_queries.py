@@ -17,6 +17,7 @@ from tests.llm.corpora import generated, generated_texts
 from tests.support.results import run_side_by_side, selected_cases
 from tests.support.tables import assert_same_rows, sample_shop
 from tillworks.llm import queries
+from tillworks.llm.__main__ import main
 
 SCALE = "sf0.01"
 
@@ -130,3 +131,8 @@ def test_sources_come_near_their_targets(result):
     targets = brute_force.source_targets(sizes, dict(zip(sorted(sizes), cycle((5, 2, 1)))))
     assert sources.target.first().to_dict() == pytest.approx(targets)
     assert ((sources.taken.sum() - sources.target.first()).abs() <= sources["size"].max() / 2).all()
+
+
+def test_the_command_line_writes_a_result(spark, tmp_path, texts):
+    main(["exact_duplicates", "--data-dir", sample_shop(SCALE), "--result-dir", str(tmp_path / "groups")], spark)
+    assert len(pq.read_table(tmp_path / "groups")) == len(texts)

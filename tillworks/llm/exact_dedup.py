@@ -2,7 +2,8 @@
 
 Documents are grouped by length, the groups of two or more again by a hash of their beginning, and
 only those that still share a group are compared by a hash of the whole text. Texts are never
-shuffled, and a group of any size is spread over tasks.
+shuffled, and a group of any size is spread over tasks. The first scan has to pass over each text,
+because the length that counts is that after white space is normalised; only survivors are read again.
 """
 
 from pyspark.sql import Column, DataFrame
