@@ -30,6 +30,10 @@ def assert_right(job: str, shop: OneByOne, result: pa.Table) -> None:
     assert ", ".join(columns) == INTERFACES[job]["returns"]
     if sql := statements().get(job):
         assert_same_rows(result, run_sql(shop.folder, sql))
+    elif job == "order_intake_stream":
+        first_id = max(shop.order, default=0) + 1
+        assert sorted(result["order_id"].to_pylist()) == list(range(first_id, first_id + len(result)))
+        assert_same_rows(result.drop_columns("order_id"), expected.order_intake_stream(shop))
     elif hasattr(expected, job):
         assert_same_rows(result, getattr(expected, job)(shop))
     else:

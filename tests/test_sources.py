@@ -81,9 +81,8 @@ def test_appends_and_upserts_change_the_opening_tables(spark, tmp_path):
             change = Append(categories(spark, *written.items()))
         else:
             written, removed = dict.fromkeys(dice.sample([*range(8), 100], 3), f"step {step}"), dice.sample(range(8), 3)
-            change = Upsert(
-                categories(spark, *written.items()), ["id"], categories(spark, *((key, "") for key in removed))
-            )
+            gone = categories(spark, *((key, "") for key in [*removed, *written]))
+            change = Upsert(categories(spark, *written.items()), ["id"], gone)
         table = {key: name for key, name in table.items() if key not in removed} | written
         Warehouse(spark, root, opening).publish({"categories": change})
         assert_same_rows(open_shop(spark, root).categories, table.items())

@@ -14,8 +14,10 @@ def sum_if(condition: Column, value: Column | str) -> Column:
 
 
 def sum_of_units(quantity: Column | str = "quantity") -> Column:
-    """The sum of 64-bit quantities, as a whole decimal that they cannot overflow."""
-    return F.sum((F.col(quantity) if isinstance(quantity, str) else quantity).cast(UNITS))
+    """The sum of 64-bit quantities, as a whole decimal. Their halves are added as longs, which is much faster."""
+    quantity = (F.col(quantity) if isinstance(quantity, str) else quantity).cast("bigint")
+    high, low = F.sum(F.shiftright(quantity, 32)), F.sum(quantity.bitwiseAND(2**32 - 1))
+    return high.cast(UNITS) * 2**32 + low
 
 
 def as_bigints(rows: DataFrame) -> DataFrame:

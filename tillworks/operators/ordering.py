@@ -45,6 +45,10 @@ def with_previous(rows: DataFrame, key: str, order: list, **values: Column) -> D
     Applied to the union of two tables, this is an as-of join.
     """
     sliced = _sorted_slices(rows, [key, *order])
+    earlier = Window.partitionBy(_SLICE, key).orderBy(_ROW).rowsBetween(Window.unboundedPreceding, -1)
+    in_slice = {name: F.last(value, True).over(earlier) for name, value in values.items()}
+    if _is_one_slice(sliced):
+        return sliced.select(*rows.columns, *(value.alias(name) for name, value in in_slice.items()))
 
     # What a slice can hand on is the last value of its last key; only its first key can inherit.
     last_values = [
@@ -60,11 +64,7 @@ def with_previous(rows: DataFrame, key: str, order: list, **values: Column) -> D
     }
     inherited = ends.withColumns(handed_on).where("is_last = 0").select(_SLICE, key, *handed_on)
 
-    earlier = Window.partitionBy(_SLICE, key).orderBy(_ROW).rowsBetween(Window.unboundedPreceding, -1)
-    previous = [
-        F.coalesce(F.last(value, True).over(earlier), f"_inherited_{name}").alias(name)
-        for name, value in values.items()
-    ]
+    previous = (F.coalesce(value, f"_inherited_{name}").alias(name) for name, value in in_slice.items())
     # The broadcast side has one row per slice, whatever the size of the data.
     return sliced.join(F.broadcast(inherited), [_SLICE, key], "left").select(*rows.columns, *previous)
 
@@ -75,8 +75,15 @@ def _sorted_slices(rows: DataFrame, order: list, in_slice: dict[str, Column] | N
     return materialize(rows.orderBy(*order).withColumns(place).withColumns(in_slice or {}))
 
 
+def _is_one_slice(sliced: DataFrame) -> bool:
+    """Whether there is nothing to pass on, as is usual in a micro-batch. Each slice has a file of its own."""
+    return len(sliced.inputFiles()) <= 1
+
+
 def _totals_before(sliced: DataFrame, amounts: dict[str, Column]) -> dict[str, Column]:
     """For each amount, its sum over the slices before a row's own. One row per slice is collected."""
+    if _is_one_slice(sliced):
+        return dict.fromkeys(amounts, F.lit(0))
     sums = sliced.groupBy(_SLICE).agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
     rows, before = sums.collect(), {}
     for name, kind in sums.drop(_SLICE).dtypes:

@@ -21,7 +21,10 @@ class Append:
 
 @dataclass(frozen=True)
 class Upsert:
-    """The keys in ``removed`` leave the table; then ``rows`` are added or replace their keys' rows."""
+    """``rows`` are added or replace their keys' rows.
+
+    To remove rows as well, name in ``removed`` every key whose stored row goes, replaced or not.
+    """
 
     rows: DataFrame
     key: list[str]
@@ -30,8 +33,7 @@ class Upsert:
     @property
     def keys(self) -> DataFrame:
         """The keys whose stored rows go."""
-        written = self.rows.select(self.key)
-        return written if self.removed is None else written.union(self.removed.select(self.key))
+        return (self.rows if self.removed is None else self.removed).select(self.key)
 
 
 @dataclass(frozen=True)

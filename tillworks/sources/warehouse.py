@@ -98,10 +98,15 @@ class Warehouse:
         return self.read(table)
 
     def unseen(self, requests: DataFrame, ledger: str, key: str) -> DataFrame:
-        """The requests that have no row in ``ledger`` yet. This is what makes reruns harmless."""
+        """The requests that have no row in ``ledger`` yet. This is what makes reruns harmless.
+
+        Ids rise as requests arrive, so Parquet's statistics usually rule out most of a long ledger.
+        What is read meets the requests' ids at the scan, and only those that match go further.
+        """
         if not self.has(ledger):
             return requests
-        return requests.distinct().join(named_in(self.read(ledger).select(key), requests, key), key, "left_anti")
+        recent = self.read(ledger).select(key).where(F.col(key) >= requests.agg(F.min(key)).scalar())
+        return requests.distinct().join(named_in(recent, requests, key), key, "left_anti")
 
     def stage(self, changes: Changes) -> None:
         """Write ``changes`` side by side. Until the next commit, only this object sees them."""
