@@ -7,12 +7,14 @@ prefixes twice as long. A position whose rank is its own has a unique prefix and
 """
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import pairwise
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.llm.arrays import owners
@@ -40,33 +42,48 @@ def repeated_positions(passages: DataFrame, width: int, seed_bytes: int = 32) ->
 
 
 def _seeds(passages: DataFrame, width: int, depth: int, offsets: list[int]) -> DataFrame:
-    """The first ``depth`` bytes at every position that the doubling of some whole string builds on."""
-    shifts = {0}
-    for offset in offsets:
-        shifts |= {shift + offset for shift in shifts}
-    last = F.length("text") - width
-    needed = F.array_distinct(F.concat(*(F.sequence(F.lit(shift), last + shift) for shift in sorted(shifts))))
-    positions = passages.where(last >= 0).withColumn("place", F.explode(needed))
-    return positions.select(
-        F.substring("text", F.col("place") + 1, depth).alias("head"),
+    """The first ``depth`` bytes at every position that the doubling of some whole string builds on.
+
+    ``roles`` has two bits for each round to come: whether the position is needed as a head, and as a tail.
+    """
+    shifts, roles = {0}, F.lit(0)
+    for offset in reversed(offsets):
+        tails = {shift + offset for shift in shifts}
+        roles = roles * 4 + _is_needed(tails) * 2 + _is_needed(shifts)
+        shifts |= tails
+    needed = F.concat(*(F.sequence(F.lit(shift), F.col("last") + shift) for shift in sorted(shifts)))
+    passages = passages.withColumn("last", F.length("text") - width).where("last >= 0")
+    return passages.withColumn("place", F.explode(F.array_distinct(needed))).select(
+        # Strings sort by their bytes too, and unlike binary values are compared without being copied.
+        F.substring("text", F.col("place") + 1, depth).cast("string").alias("head"),
         F.lit(0).alias("tail"),
         "doc_id",
         (F.col("origin") + F.col("place")).alias("start"),
+        roles.alias("roles"),
     )
 
 
+def _is_needed(shifts: set[int]) -> Column:
+    """1 if a place lies one of ``shifts`` after the start of a whole string in its passage, else 0."""
+    return reduce(or_, ((F.col("place") - shift).between(0, F.col("last")) for shift in sorted(shifts))).cast("int")
+
+
 def _rank_pairs(ranks: DataFrame, offset: int) -> DataFrame:
     """Each position with its own rank as ``head`` and the one ``offset`` bytes on as ``tail``, if both are shared."""
-    halves = ranks.select("doc_id", "start", "rank", F.explode(F.array(F.lit(0), F.lit(offset))).alias("back"))
-    pairs = halves.groupBy("doc_id", (F.col("start") - F.col("back")).alias("start")).agg(
-        F.max(F.when(F.col("back") == 0, F.col("rank"))).alias("head"),
-        F.max(F.when(F.col("back") != 0, F.col("rank"))).alias("tail"),
+    halves = ranks.withColumn("half", F.explode(F.lit([0, 1]))).where(F.bit_get("roles", "half") == 1)
+    is_head = F.col("half") == 0
+    # A key has two rows, and they lie far apart, so combining before the shuffle would only cost time.
+    placed = halves.select("doc_id", (F.col("start") - F.col("half") * offset).alias("start"), "half", "rank", "roles")
+    pairs = placed.repartition("doc_id", "start").groupBy("doc_id", "start").agg(
+        F.max(F.when(is_head, F.col("rank"))).alias("head"),
+        F.max(F.when(~is_head, F.col("rank"))).alias("tail"),
+        F.bit_or(F.when(is_head, F.shiftright("roles", 2))).alias("roles"),
     )
     return pairs.dropna(subset=_PAIR)
 
 
 def _ranked(pairs: DataFrame) -> DataFrame:
-    """The positions whose pair is shared: ``doc_id``, ``start``, ``rank``, and whether each is ``later`` than another.
+    """The positions whose pair is shared, each with its ``rank`` and whether it is ``later`` than another of that rank.
 
     A rank is the sorted place of the first position with that pair. Position breaks ties, so a pair
     that is very common spreads over many tasks. Pairs at either end of a batch may go on in the
@@ -82,15 +99,15 @@ def _ranked(pairs: DataFrame) -> DataFrame:
             kept = np.flatnonzero(at_end | (np.diff(bounds) > 1)[run])
             first = bounds[run[kept]]
             open_pairs = (batch[name].take(pa.array(kept, mask=~at_end[kept])) for name in _PAIR)
-            position = (batch[name].take(kept) for name in ("doc_id", "start"))
+            position = (batch[name].take(kept) for name in ("doc_id", "start", "roles"))
             yield *position, batch["place"].take(first), first != kept, *open_pairs
 
     ordered = pairs.orderBy(*_PAIR, "doc_id", "start").withColumn("place", F.monotonically_increasing_id())
     pair_types = ", ".join(f"{name} {dict(pairs.dtypes)[name]}" for name in _PAIR)
-    schema = f"doc_id long, start int, rank long, later boolean, {pair_types}"
+    schema = f"doc_id long, start int, roles int, rank long, later boolean, {pair_types}"
     ranked = stored(map_partitions(ordered, rank_batches, schema))
     at_ends = with_group_values(
         ranked.where("tail IS NOT NULL"), _PAIR, "rank", having="size > 1", size=F.count("*"), lowest=F.min("rank")
     )
-    mended = at_ends.select("doc_id", "start", "lowest", F.col("later") | (F.col("rank") != F.col("lowest")))
+    mended = at_ends.select("doc_id", "start", "roles", "lowest", F.expr("later OR rank != lowest"))
     return ranked.where("tail IS NULL").drop(*_PAIR).union(mended)

@@ -18,12 +18,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.llm.arrays import GOLDEN, eight_bytes, hash_spans, owners, run_bounds, run_starts, segment_sums
+from tillworks.llm.arrays import GOLDEN, eight_bytes, owners, run_bounds, run_starts, scramble, segment_sums
 from tillworks.llm.frames import stored
 from tillworks.llm.tasks import Columns, map_partitions, map_texts
 from tillworks.llm.words import joined
 
-_SLICE_BYTES = 1 << 18
+_SLICE_BYTES = 1 << 19
+_BLOCK = 1 << 16
+_PLACES_IN_BLOCK = np.arange(_BLOCK, dtype=np.uint32)
 _PLACE = ["doc_id", "origin", "start", "length"]
 _PLACE_SCHEMA = "doc_id long, origin int, start int, length int"
 
@@ -33,15 +35,15 @@ def reduce_passages(passages: DataFrame, width: int, anchor_bytes: int) -> tuple
 
     A window outside those repeats occurs earlier in the input exactly if it does in the new passages.
     """
-    if not 8 <= anchor_bytes <= width:
-        raise ValueError(f"An anchor takes from 8 to {width} bytes, not {anchor_bytes}.")
+    if not max(8, width - _BLOCK // 2) <= anchor_bytes <= width:
+        raise ValueError(f"Anchors of {anchor_bytes} bytes do not suit windows of {width}.")
 
     def describe(rows: pa.RecordBatch, texts: list[bytes]) -> Columns:
         whole, bounds = joined(texts)
         data = np.frombuffer(whole, np.uint8)
         row, starts, lengths, anchors = _stretches(data, bounds, width, anchor_bytes)
-        anchor = hash_spans(data, anchors, np.full(len(anchors), anchor_bytes)).view(np.int64)
-        content = hash_spans(data, starts, lengths).view(np.int64)
+        anchor = _hashes(data, anchors, anchor_bytes, anchor_bytes)
+        content = _hashes(data, starts, lengths, 2 * width - anchor_bytes)
         origin = rows["origin"].to_numpy()[row]
         return anchor, content, rows["doc_id"].take(row), origin, origin + starts - bounds[row], lengths
 
@@ -59,25 +61,46 @@ def reduce_passages(passages: DataFrame, width: int, anchor_bytes: int) -> tuple
 
 def _stretches(data: np.ndarray, bounds: np.ndarray, width: int, anchor_bytes: int) -> tuple[np.ndarray, ...]:
     """For each stretch of ``joined`` texts: its text, its start, its length and the start of its anchor."""
-    # The anchor begins where eight bytes hash lowest. The position in the low bits makes the leftmost win a tie.
-    lowest = eight_bytes(data) * GOLDEN
-    lowest &= 0xFFFFFFFF00000000
-    lowest |= np.arange(len(lowest), dtype=np.uint64)
-    seen, choices = 1, width - anchor_bytes + 1
-    while step := min(seen, choices - seen):
-        lowest = np.minimum(lowest[:-step], lowest[step:])
-        seen += step
-
+    changes, anchors = _anchor_changes(data, width - anchor_bytes + 1)
     window_stops = np.maximum(bounds[1:] - width, bounds[:-1])
-    cuts = np.zeros(len(data), bool)
-    cuts[: len(lowest)] = run_starts(lowest)
-    cuts[bounds] = cuts[window_stops] = True
-    cuts = np.flatnonzero(cuts[: bounds[-1] + 1])
-    cuts = cuts[cuts >= bounds[0]]
+    cuts = np.sort(np.concatenate((changes[(changes > bounds[0]) & (changes < bounds[-1])], bounds, window_stops)))
+    cuts = cuts[run_starts(cuts)]
     row = np.searchsorted(bounds, cuts[:-1], "right") - 1
     inside = cuts[:-1] < window_stops[row]
     starts = cuts[:-1][inside]
-    return row[inside], starts, np.diff(cuts)[inside] + width - 1, (lowest[starts] & 0xFFFFFFFF).view(np.int64)
+    anchors = anchors[np.searchsorted(changes, starts, "right") - 1]
+    return row[inside], starts, np.diff(cuts)[inside] + width - 1, anchors
+
+
+def _anchor_changes(data: np.ndarray, choices: int) -> tuple[np.ndarray, np.ndarray]:
+    """The windows whose anchor is not that of the one before, and their anchors.
+
+    Of a window's first ``choices`` positions, the anchor is the leftmost at which eight bytes hash
+    lowest. Within a block, hash and position share 32 bits, so a plain minimum finds it.
+    """
+    chunks, changes, anchors = eight_bytes(data), [], []
+    for first in range(0, len(chunks), _BLOCK - choices + 1):
+        lowest = (chunks[first : first + _BLOCK] * GOLDEN).view("<u4")[1::2] & (_BLOCK - 1) * _BLOCK
+        lowest |= _PLACES_IN_BLOCK[: len(lowest)]
+        seen = 1
+        while step := min(seen, choices - seen):
+            lowest = np.minimum(lowest[:-step], lowest[step:])
+            seen += step
+        changed = np.flatnonzero(run_starts(lowest))
+        changes.append(first + changed)
+        anchors.append(first + (lowest[changed] % _BLOCK).astype(np.int64))
+    changes, anchors = np.concatenate(changes), np.concatenate(anchors)
+    fresh = run_starts(anchors)
+    return changes[fresh], anchors[fresh]
+
+
+def _hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray | int, longest: int) -> np.ndarray:
+    """A hash of each span of 8 to ``longest`` bytes. All take the same steps; shorter ones repeat their last."""
+    chunks, last = eight_bytes(data), starts + lengths - 8
+    hashes = scramble((last - starts).view(np.uint64))
+    for offset in range(0, longest, 8):
+        hashes = scramble(hashes + chunks[np.minimum(starts + offset, last)])
+    return hashes.view(np.int64)
 
 
 def _shared_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
