@@ -46,7 +46,7 @@ class Similarity:
     percent: int = 80
     bands: int = 30
     band_size: int = 5
-    tile_shingles: int = 250_000
+    tile_shingles: int = 32_000
 
     def reached(self, shared: np.ndarray | Column, union: np.ndarray | Column) -> np.ndarray | Column:
         """Whether sets with so many shingles in common and in all are linked."""
