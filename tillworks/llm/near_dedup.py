@@ -126,9 +126,10 @@ def _pivot_links(members: DataFrame, texts: DataFrame, similarity: Similarity) -
         linked = similarity.reached(shared, sizes[: len(contents)] + sizes[pivot] - shared)
         return node[linked], root[linked]
 
-    pairs = stored(members.select("doc_id", "pivot").distinct())
+    pairs = members.select("doc_id", "pivot").distinct()
     pivot_texts = _texts_of(pairs.select(F.col("pivot").alias("doc_id")), texts).toDF("pivot", "pivot_text")
-    return map_texts(lookup(pairs, pivot_texts, "pivot", "inner").join(_texts_of(pairs, texts), "doc_id"), verify, _LINKS)
+    both_texts = lookup(pairs, pivot_texts, "pivot", "inner").join(_texts_of(pairs, texts), "doc_id")
+    return map_texts(both_texts, verify, _LINKS)
 
 
 def _in_mixed_buckets(members: DataFrame) -> DataFrame:
@@ -154,7 +155,7 @@ def _able_to_link(members: DataFrame, texts: DataFrame, similarity: Similarity)
         shingles, bounds = shingle_sets(contents, similarity.shingle_words)
         return rows["doc_id"], rows["component_id"], lists(shingles.view(np.int64), bounds)
 
-    documents = broadcast_if_few(stored(members.select("doc_id", "component_id").distinct()))
+    documents = broadcast_if_few(members.select("doc_id", "component_id").distinct())
     sets = map_texts(texts.join(documents, "doc_id"), spell_out, "doc_id long, component_id long, shingles array<long>")
     shingles = stored(sets).select("doc_id", "component_id", F.explode("shingles").alias("shingle"))
     mixed = F.min("component_id") != F.max("component_id")
@@ -174,9 +175,8 @@ def _tile_links(members: DataFrame, texts: DataFrame, similarity: Similarity) ->
     outside = F.col("component_id") != F.col("main_group")
     weight = (F.col("n_shingles") + _DOCUMENT_WEIGHT) / similarity.tile_shingles
     members = members.select("leader", "doc_id", "component_id", outside.alias("outside"), weight.alias("weight"))
-    members = stored(members.distinct())
     sized = with_group_values(
-        members,
+        members.distinct(),
         ["leader"],
         outer_blocks=F.ceil(F.sum(F.when(F.col("outside"), F.col("weight")).otherwise(0))),
         inner_blocks=F.ceil(F.sum(F.when(F.col("outside"), 0).otherwise(F.col("weight")))),
@@ -184,7 +184,7 @@ def _tile_links(members: DataFrame, texts: DataFrame, similarity: Similarity) ->
     outer, inner, draw = F.col("outer_blocks"), F.col("inner_blocks"), F.hash("doc_id")
     block = F.when(F.col("outside"), F.pmod(draw, outer)).otherwise(outer + F.pmod(draw, inner))
     partners = F.when(F.col("outside"), outer + inner).otherwise(outer)
-    blocks = stored(sized.select("leader", "doc_id", "component_id", block.alias("block"), partners.alias("partners")))
+    blocks = sized.select("leader", "doc_id", "component_id", block.alias("block"), partners.alias("partners"))
     tiles = blocks.join(_texts_of(members, texts), "doc_id")
     tiles = tiles.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
     tiles = tiles.withColumns({"first": F.least("block", "partner"), "second": F.greatest("block", "partner")})
