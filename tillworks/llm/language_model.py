@@ -20,7 +20,6 @@ from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -105,7 +104,7 @@ class TrigramModel:
     def _count_trigrams(self, rows: pa.RecordBatch, texts: list[bytes]) -> Columns:
         """The distinct trigrams of a slice with their counts, as one block per shard."""
         pairs, earlier, _ = self._trigrams(texts)
-        kinds, pairs = pd.factorize(pairs, sort=True)
+        pairs, kinds = np.unique(pairs, return_inverse=True)
         trigrams = np.sort(kinds << _ID_BITS | earlier)
         runs = run_bounds(trigrams)
         trigrams = trigrams[runs[:-1]]
@@ -168,7 +167,9 @@ class TrigramModel:
         chance = np.log10(self._bigram_chance(last, previous, 0)[0])
         if levels:
             words, bigrams, trigrams = levels
-            nodes = bigrams.find(words.find(np.zeros_like(last), last), previous)
+            new_word = run_starts(last)
+            parents = words.find(np.zeros(new_word.sum(), np.int64), last[new_word])
+            nodes = bigrams.find(parents[np.cumsum(new_word) - 1], previous)
             backoff += bigrams.value(1, nodes, 0.0)
             chance = bigrams.value(0, nodes, chance)
             chance = trigrams.value(0, trigrams.find(nodes[pair], earlier[order]), chance[pair])
@@ -240,7 +241,7 @@ def _merged(parts: Iterable[np.ndarray]) -> tuple[np.ndarray, ...]:
 
 def _summed(parts: list) -> tuple[np.ndarray, ...]:
     last, previous, earlier, counts = (np.concatenate(column) for column in zip(*parts))
-    trigrams = pd.factorize(_pair(last, previous), sort=True)[0] << _ID_BITS | earlier
+    trigrams = np.unique(_pair(last, previous), return_inverse=True)[1] << _ID_BITS | earlier
     order = np.argsort(trigrams, kind="stable")
     bounds = run_bounds(trigrams[order])
     first = order[bounds[:-1]]
