@@ -22,6 +22,8 @@ from tillworks.sources.files import Files
 SLICE_BYTES = 1 << 20
 # Each row counts as this much text at least, so that a slice of tiny texts has few rows too.
 _ROW_BYTES = 256
+# Several copies of a batch lie outside the executor's heap, so unless the session says otherwise batches are small.
+_BATCH_LIMIT, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 7 << 20
 
 Columns = Sequence[np.ndarray | pa.Array | list]
 
@@ -38,7 +40,10 @@ def map_partitions(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Apply ``function`` to the batches of each partition. It yields columns in the order of ``schema``."""
-    _ship_library(rows.sparkSession)
+    spark = rows.sparkSession
+    _ship_library(spark)
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, _BATCH_BYTES)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
