@@ -12,26 +12,28 @@ from tillworks.llm.arrays import bounds_of, places
 from tillworks.llm.words import Words
 
 _CACHE_SLOTS = 1 << 22
-_CACHE_IDS = 1 << 24
-_STRINGS_PER_CALL = 4096
+_START_BITS = 24
+_STRINGS_PER_CALL = 512
 _PROBE = b" Two  words,\tthen\nit's 12 more.\r\n"
 
 
 class TextEncoder:
     """A tokenizer that encodes each distinct word once, where white space only separates its tokens.
 
-    Most words of a corpus are repeats, so a cache of fixed size (about 110 MB when full) saves most
-    of the merging work. Words are recognised by a 64-bit hash. A tokenizer whose ids depend on
+    Most words of a corpus are repeats, so a cache of fixed size (64 to 96 MB when full) saves most
+    of the merging work. Words are recognised by 62 bits of a hash. A tokenizer whose ids depend on
     white space gets the whole texts instead.
     """
 
-    def __init__(self, definition: str, cache_slots: int = _CACHE_SLOTS, cache_ids: int = _CACHE_IDS):
+    def __init__(self, definition: str, cache_slots: int = _CACHE_SLOTS, cache_ids: int = 1 << _START_BITS):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = np.array_equal(self._encode_each([_PROBE])[0], self._encode_each(_PROBE.split())[0])
-        self._slots = np.zeros(cache_slots, [("hash", np.uint64), ("start", np.int32), ("count", np.int32)])
-        self._ids = np.empty(cache_ids, np.uint32)
+        # The low bits of a word's hash pick its slot. That holds the high bits, and where the word's
+        # number of ids and then its ids lie.
+        self._slots = np.zeros(cache_slots, np.uint64)
+        self._ids = np.empty(cache_ids, np.min_scalar_type(max(self._tokenizer.get_vocab().values())))
         self._used = 0
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -50,9 +52,10 @@ class TextEncoder:
     def _encode_distinct(self, words: Words, example: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, ...]:
         """The ids of the words numbered ``example``, with each word's start and count among them."""
         slots = self._slots[hashes % len(self._slots)]
-        cached = slots["hash"] == hashes
-        hits, missed = slots[cached], example[~cached]
-        known_ids = self._ids[np.repeat(hits["start"], hits["count"]) + places(hits["count"])]
+        cached = (slots ^ hashes) >> _START_BITS == 0
+        known_starts, missed = (slots[cached] % (1 << _START_BITS)).view(np.int64), example[~cached]
+        known_counts = self._ids[known_starts].astype(np.int64)
+        known_ids = self._ids[np.repeat(known_starts + 1, known_counts) + places(known_counts)]
 
         data = words.data.tobytes()
         spans = zip(words.starts[missed].tolist(), words.lengths[missed].tolist())
@@ -60,19 +63,21 @@ class TextEncoder:
         self._remember(hashes[~cached], new_ids, new_bounds)
 
         starts, counts = np.empty((2, len(hashes)), np.int64)
-        starts[cached], counts[cached] = bounds_of(hits["count"])[:-1], hits["count"]
+        starts[cached], counts[cached] = bounds_of(known_counts)[:-1], known_counts
         starts[~cached], counts[~cached] = len(known_ids) + new_bounds[:-1], np.diff(new_bounds)
         return np.concatenate((known_ids, new_ids)), starts, counts
 
     def _remember(self, hashes: np.ndarray, ids: np.ndarray, bounds: np.ndarray) -> None:
         """Cache words, each in place of whatever held its slot. A full cache starts again empty."""
-        if self._used + len(ids) > len(self._ids):
+        counts = np.diff(bounds)
+        if self._used + len(counts) + len(ids) > len(self._ids):
             self._slots[:], self._used = 0, 0
-            return
-        entries = np.rec.fromarrays([hashes, self._used + bounds[:-1], np.diff(bounds)], dtype=self._slots.dtype)
-        self._slots[hashes % len(self._slots)] = entries
-        self._ids[self._used : self._used + len(ids)] = ids
-        self._used += len(ids)
+        elif counts.max(initial=0) <= np.iinfo(self._ids.dtype).max:
+            starts = self._used + bounds[:-1] + np.arange(len(counts))
+            self._slots[hashes % len(self._slots)] = hashes >> _START_BITS << _START_BITS | starts.view(np.uint64)
+            entries = np.insert(ids, bounds[:-1], counts)
+            self._ids[self._used : self._used + len(entries)] = entries
+            self._used += len(entries)
 
     def _encode_each(self, strings: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         ids = []
