@@ -194,7 +194,7 @@ def _tile_links(members: DataFrame, texts: DataFrame, similarity: Similarity) ->
         for (_, first, second), runs in groupby(key_runs(batches, *tile), itemgetter(0)):
             yield _compare_blocks(pa.Table.from_batches([rows for _, rows in runs]), first, second, similarity)
 
-    tiles = tiles.select(*tile, "block", "component_id", "text").repartition(*tile).sortWithinPartitions(*tile)
+    tiles = tiles.select(*tile, "block", "component_id", "text").repartitionByRange(*tile).sortWithinPartitions(*tile)
     return map_partitions(tiles, compare, _LINKS)
 
 
