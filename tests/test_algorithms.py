@@ -121,7 +121,7 @@ def test_neighbours_are_exact_across_bulk_and_small_baskets(spark):
 def test_names_dealt_into_lanes_match_as_before(spark):
     names = spark.range(60).selectExpr("'name' AS field", "id", "concat('lamp ', id) AS text")
     terms = spark.createDataFrame([("name", term) for term in ("%", "_______", "p 1", "nothing")], ["field", "term"])
-    counts = match_terms(terms, names, names_per_lane=4).groupBy("term").agg(F.count("*"), F.count_distinct("id"))
+    counts = match_terms(terms, names).groupBy("term").agg(F.count("*"), F.count_distinct("id"))
     assert_same_rows(counts, [("%", 60, 60), ("_______", 50, 50), ("p 1", 11, 11)])
 
 

@@ -27,8 +27,8 @@ TERMS = ["name_term", "category_term"]
 # A term uses the widest fragments that its text allows. Seven code points still tell model codes
 # apart in a very large catalog; a term of wildcards alone gets the empty fragment, which all names hold.
 FRAGMENT_WIDTHS = [0, 1, 2, 3, 5, 7]
-# The names that hold one fragment are dealt into lanes of about this many, each a join key of its own.
-NAMES_PER_LANE = 10_000
+# Fragments this short are shared by many terms and most names. Their names are dealt into lanes, each a join key.
+CROWDED_WIDTH = 1
 
 _FRAGMENT = ["field", "fragment"]
 
@@ -43,7 +43,7 @@ def logged_searches(access_log: DataFrame) -> DataFrame:
     return normalized(access_log.where(F.col("route") == SEARCH_ROUTE))
 
 
-def match_terms(terms: DataFrame, names: DataFrame, names_per_lane: int = NAMES_PER_LANE) -> DataFrame:
+def match_terms(terms: DataFrame, names: DataFrame) -> DataFrame:
     """Pair distinct terms (field, term) with the names (field, id, text) of the same field that they match.
 
     Further columns of the names are carried along.
@@ -52,17 +52,14 @@ def match_terms(terms: DataFrame, names: DataFrame, names_per_lane: int = NAMES_
     index = materialize(_names_holding(fragments, names))
 
     # A term with a fragment that no name holds picks that one, and so has no candidates at all.
-    holders = index.groupBy(*_FRAGMENT).count()
     rarest = (
-        lookup(fragments, holders, _FRAGMENT)
+        lookup(fragments, index.groupBy(*_FRAGMENT).count(), _FRAGMENT)
         .groupBy("field", "term")
-        .agg(F.min(F.struct("count", "fragment")).alias("rarest"))
-        .select("field", "term", "rarest.*")
+        .agg(F.min(F.struct("count", "fragment"))["fragment"].alias("fragment"))
     )
-    lanes = F.least(F.ceil(F.col("count") / names_per_lane), F.lit(shuffle_partitions(terms.sparkSession)))
-    crowded = holders.where(F.col("count") > names_per_lane).select(*_FRAGMENT, lanes.alias("lanes"))
-    dealt = lookup(index, crowded, _FRAGMENT).withColumn("lane", F.coalesce(F.pmod(F.hash("id"), "lanes"), F.lit(0)))
-    rarest = rarest.dropna(subset="count").withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    lanes = F.when(F.length("fragment") <= CROWDED_WIDTH, shuffle_partitions(terms.sparkSession)).otherwise(1)
+    dealt = index.withColumn("lane", F.pmod(F.hash("id"), lanes))
+    rarest = rarest.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
 
     # Two substring tests settle a plain term, and spare most other candidates the regular expression.
     term, runs = F.col("term"), literal_runs(F.col("term"))
