@@ -11,8 +11,11 @@ from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, documents, odd_documents, prose
 from tests.support.tables import assert_same_rows, tuples
 from tillworks.llm.elias_fano import EliasFano, PackedIntegers
+from tillworks.llm.frames import identified_texts
 from tillworks.llm.language_model import TrigramModel
-from tillworks.llm.trie import QUANTUM, Level, map_arrays, write_arrays
+from tillworks.llm.tasks import lists
+from tillworks.llm.trie import MAPPED_FILES, QUANTUM, Level, map_arrays, write_arrays
+from tillworks.llm.vocabulary import Vocabulary
 
 
 @settings(database=None, deadline=None)
@@ -54,12 +57,13 @@ def test_the_smoothed_chances_add_up_to_one():
         assert sum(model.chance((*context, word)) for word in (*model.vocabulary, b"unseen")) == pytest.approx(1)
 
 
-@pytest.mark.parametrize("tokens_per_shard", [900, 10**6])
+@pytest.mark.parametrize("tokens_per_shard", [200, 900, 10**6])
 def test_scores_match_the_unquantised_model_however_it_is_sharded(spark, tokens_per_shard):
     dice = random.Random(7)
     training = ODD_TEXTS | {doc_id: prose(dice, 60, dice.choice([4, 3000])) for doc_id in range(100, 200)}
     texts = training | {doc_id: prose(dice, 60, dice.choice([6, 5000])) for doc_id in range(200, 240)}
     model = TrigramModel.fit(odd_documents(spark, training), strength=2.0, tokens_per_shard=tokens_per_shard)
+    assert (model.vocabulary.shards > MAPPED_FILES) == (tokens_per_shard == 200)
     plain, docs = brute_force.Trigrams(training.values(), 2.0), odd_documents(spark, texts)
     assert_same_rows(model.vocabulary.score(docs), [(key, *plain.unigram_row(text)) for key, text in texts.items()])
     scores = tuples(model.score(docs))
@@ -68,6 +72,27 @@ def test_scores_match_the_unquantised_model_however_it_is_sharded(spark, tokens_
         assert score == pytest.approx(plain.score(texts[doc_id]), abs=QUANTUM * len(plain.trigrams(texts[doc_id])))
 
 
+def test_a_vocabulary_too_large_to_map_keeps_the_tokens_of_many_slices_in_order(sliced_spark, tmp_path):
+    dice = random.Random(19)
+    known = " ".join(f"w{rank} " * (40 - rank) for rank in range(38))
+    vocabulary = Vocabulary.fit(identified_texts(documents(sliced_spark, {1: known})), f"file:{tmp_path}", 4)
+    assert vocabulary.shards > MAPPED_FILES and (vocabulary.end_id, vocabulary.size) == (38, 39)
+
+    def token_ids(texts):
+        return vocabulary.map_tokens(
+            identified_texts(documents(sliced_spark, texts).repartition(3)),
+            lambda tokens: (tokens.doc_ids, lists(tokens.ids[tokens.kinds], tokens.bounds)),
+            "doc_id long, ids array<long>",
+        )
+
+    texts = {doc_id: prose(dice, dice.choice([0, 1, 50]), 45) for doc_id in range(-50, 50)}
+    texts[50] = prose(dice, 1_300_000, 45)
+    ids = {f"w{rank}": rank for rank in range(38)}
+    wanted = {doc_id: [*(ids.get(word, 39) for word in text.split()), 38] for doc_id, text in texts.items()}
+    assert sorted(zip(*token_ids(texts).toArrow().to_pydict().values())) == sorted(wanted.items())
+    assert token_ids([]).isEmpty()
+
+
 def test_a_very_long_text_is_counted_whole_and_word_order_matters(spark):
     model = TrigramModel.fit(documents(spark, {1: "one two three " * 400_000}))
     assert model.vocabulary.tokens == 1_200_001

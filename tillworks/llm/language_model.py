@@ -26,9 +26,9 @@ from pyspark.sql import functions as F
 
 from tillworks.llm.arrays import GOLDEN, bounds_of, owners, run_bounds, run_starts, segment_sums
 from tillworks.llm.frames import identified_texts
-from tillworks.llm.tasks import Columns, key_runs, lists, map_partitions, map_texts
+from tillworks.llm.tasks import Columns, key_runs, lists, map_partitions
 from tillworks.llm.trie import Level, map_arrays, write_shards
-from tillworks.llm.vocabulary import SLICE_BYTES, Vocabulary
+from tillworks.llm.vocabulary import Tokens, Vocabulary
 from tillworks.session import shared_folder
 from tillworks.sources.files import Files
 
@@ -66,7 +66,7 @@ class TrigramModel:
             raise ValueError(f"{vocabulary.size} distinct tokens do not fit {_ID_BITS}-bit ids.")
         model = cls(vocabulary, vocabulary.tokens // tokens_per_shard + 1, strength)
 
-        counts = map_texts(texts, model._count_trigrams, "shard long, size long, block binary", SLICE_BYTES)
+        counts = vocabulary.map_tokens(texts, model._count_trigrams, "shard long, size long, block binary")
         write_shards(counts, model.shards, folder, "trigrams", model._encode_shard)
         return model
 
@@ -79,7 +79,7 @@ class TrigramModel:
         give no rows.
         """
         schema = "shard long, size long, block binary, slice long, doc_ids array<long>, tokens array<long>"
-        asked = map_texts(identified_texts(docs), self._route_trigrams, schema, SLICE_BYTES)
+        asked = self.vocabulary.map_tokens(identified_texts(docs), self._route_trigrams, schema)
         # Any task can map any shard, so Spark may split the queries of a shard that is asked very often.
         asked = asked.hint("rebalance", "shard").sortWithinPartitions("shard")
         # Answers travel back in the blocks that asked. Those of one slice of documents meet in one task.
@@ -88,22 +88,12 @@ class TrigramModel:
         sums = map_partitions(answers, _added, "doc_id long, units long")
         return sums.groupBy("doc_id").agg((F.sum("units") * _SCORE_UNIT).alias("score"))
 
-    def _trigrams(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each token, the pair of it and the one before, and the one before that; and the texts' bounds.
-
-        A text begins as if two ends came before it.
-        """
-        ids, bounds = self.vocabulary.encode(texts)
-        previous, earlier = np.roll(ids, 1), np.roll(ids, 2)
-        earlier[bounds[:-1]] = ids[-1]
-        return _pair(ids, previous), earlier, bounds
-
     def _shard_of(self, pairs: np.ndarray) -> np.ndarray:
         return ((pairs * GOLDEN >> 32) * self.shards >> 32).astype(np.min_scalar_type(self.shards))
 
-    def _count_trigrams(self, rows: pa.RecordBatch, texts: list[bytes]) -> Columns:
+    def _count_trigrams(self, tokens: Tokens) -> Columns:
         """The distinct trigrams of a slice with their counts, as one block per shard."""
-        pairs, earlier, _ = self._trigrams(texts)
+        pairs, earlier = _trigrams(tokens)
         pairs, kinds = np.unique(pairs, return_inverse=True)
         trigrams = np.sort(kinds << _ID_BITS | earlier)
         runs = run_bounds(trigrams)
@@ -130,16 +120,16 @@ class TrigramModel:
             *Level.encode(pair, earlier.astype(np.int64), np.log10(counts / prior[pair] + chance[pair])),
         ]
 
-    def _route_trigrams(self, rows: pa.RecordBatch, texts: list[bytes]) -> Columns:
+    def _route_trigrams(self, tokens: Tokens) -> Columns:
         """The trigrams of a slice as one block per shard, with the documents and their numbers of tokens in it."""
-        pairs, earlier, bounds = self._trigrams(texts)
+        pairs, earlier = _trigrams(tokens)
         shard = self._shard_of(pairs)
         order = np.argsort(shard, kind="stable")
-        shard, row = shard[order], owners(bounds)[order]
+        shard, row = shard[order], owners(tokens.bounds)[order]
         runs = run_bounds(shard, row)
         runs_of_shards = run_bounds(shard[runs[:-1]])
-        documents = lists(rows["doc_id"].take(row[runs[:-1]]), runs_of_shards), lists(np.diff(runs), runs_of_shards)
-        slice_name = pa.repeat(rows["doc_id"][0], len(runs_of_shards) - 1)
+        documents = lists(tokens.doc_ids.take(row[runs[:-1]]), runs_of_shards), lists(np.diff(runs), runs_of_shards)
+        slice_name = pa.repeat(tokens.doc_ids[0], len(runs_of_shards) - 1)
         return *_blocks(shard, pairs[order], earlier[order]), slice_name, *documents
 
     def _answer(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -198,6 +188,17 @@ def _added(answers: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         yield sums["doc_ids"].to_numpy(), sums["units_sum"].to_numpy()
 
 
+def _trigrams(tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
+    """For each token, the pair of it and the one before, and the one before that.
+
+    A text begins as if two ends came before it.
+    """
+    ids = tokens.ids[tokens.kinds]
+    previous, earlier = np.roll(ids, 1), np.roll(ids, 2)
+    earlier[tokens.bounds[:-1]] = ids[-1]
+    return _pair(ids, previous), earlier
+
+
 def _pair(last: np.ndarray, previous: np.ndarray) -> np.ndarray:
     return last.astype(np.uint64) << _ID_BITS | previous.astype(np.uint64)
 

@@ -87,6 +87,11 @@ def lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
 
+def segments(column: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """The values and bounds of an array column; the inverse of ``lists``."""
+    return column.flatten().to_numpy(), bounds_of(column.value_lengths().to_numpy())
+
+
 def _ship_library(spark: SparkSession) -> None:
     """Send the library's code to the executors, once per application. They need not have it installed."""
     package, context = Path(__file__).resolve().parents[1], spark.sparkContext

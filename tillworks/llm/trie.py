@@ -22,6 +22,8 @@ from tillworks.llm.tasks import Columns, map_partitions
 
 # Logarithms are stored as whole multiples of this, so each is off by at most half of it.
 QUANTUM = 1 / 64
+# The most files of a model that a worker holds at a time.
+MAPPED_FILES = 8
 
 
 class Level:
@@ -73,7 +75,7 @@ def write_arrays(folder: str, name: str, arrays: Sequence[np.ndarray]) -> None:
     system.move(draft, f"{path}/{name}.arrow")
 
 
-@lru_cache(maxsize=8)
+@lru_cache(maxsize=MAPPED_FILES)
 def map_arrays(folder: str, name: str) -> list[np.ndarray]:
     """The arrays in a file: memory-mapped if the folder is mounted, and read if it lies in a remote store."""
     system, path = _locate(folder)

@@ -1,8 +1,10 @@
 """The unigram level of a language model: every token of a corpus, numbered by falling count."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -10,16 +12,29 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.llm.arrays import bounds_of, segment_sums
-from tillworks.llm.frames import identified_texts
-from tillworks.llm.tasks import Columns, map_texts
-from tillworks.llm.trie import map_arrays, write_shards
+from tillworks.llm.arrays import bounds_of, run_bounds, segment_sums
+from tillworks.llm.frames import identified_texts, stored
+from tillworks.llm.tasks import Columns, key_runs, lists, map_partitions, map_texts, segments
+from tillworks.llm.trie import MAPPED_FILES, map_arrays, write_shards
 from tillworks.llm.words import Words
 from tillworks.operators.ordering import with_position
 
 SLICE_BYTES = 4 << 20
+UNIGRAM_SCORES = "doc_id long, n_tokens long, n_known long, unigram_score double"
 # The end of a text is a token too. It has the hash of the empty word.
 _END = 0
+# A slice in parts: per text its id and its tokens' kinds, and per shard its number and the hashes that it is asked.
+_PARTS = "slice long, is_text boolean, name long, numbers array<long>"
+
+
+@dataclass(frozen=True)
+class Tokens:
+    """A slice of texts as tokens. Token ``i`` has the id ``ids[kinds[i]]``, and ``bounds`` divide them into texts."""
+
+    doc_ids: pa.Array
+    kinds: np.ndarray
+    bounds: np.ndarray
+    ids: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -75,11 +90,26 @@ class Vocabulary:
         """The id of the token that ends each text."""
         return int(self._ids(np.array([_END]))[0])
 
-    def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The token ids of the texts in one array, and each text's bounds in it."""
-        tokens, bounds = _tokens(texts)
-        kinds, hashes = pd.factorize(tokens, sort=True)
-        return self._ids(hashes)[kinds], bounds
+    def map_tokens(self, texts: DataFrame, function: Callable[[Tokens], Columns], schema: str) -> DataFrame:
+        """Apply ``function`` to the tokens of ``identified_texts``, slice by slice.
+
+        A vocabulary of at most ``MAPPED_FILES`` shards is mapped by every task. A larger one stays
+        where it is: each slice sends its distinct words to their shards and is put together again
+        from the answers, so a task needs one shard at a time. The ids are the same either way.
+        """
+
+        def look_up(rows: pa.RecordBatch, contents: list[bytes]) -> Columns:
+            tokens, bounds = _tokens(contents)
+            kinds, hashes = pd.factorize(tokens, sort=True)
+            return function(Tokens(rows["doc_id"], kinds, bounds, self._ids(hashes)))
+
+        if self.shards <= MAPPED_FILES:
+            return map_texts(texts, look_up, schema, SLICE_BYTES)
+        parts = stored(map_texts(texts, self._taken_apart, _PARTS, SLICE_BYTES))
+        asked = parts.where("NOT is_text").hint("rebalance", "name").sortWithinPartitions("name")
+        parts = parts.where("is_text").unionByName(map_partitions(asked, self._answered, _PARTS))
+        parts = parts.repartition("slice").sortWithinPartitions("slice", "is_text", "name")
+        return map_partitions(parts, lambda batches: map(function, _put_together(batches)), schema)
 
     def count(self, ids: np.ndarray) -> np.ndarray:
         """How often each token occurred."""
@@ -91,16 +121,30 @@ class Vocabulary:
 
     def score(self, docs: DataFrame) -> DataFrame:
         """For each document: ``doc_id``, ``n_tokens``, ``n_known`` and the log10 ``unigram_score`` of its text."""
+        return self.map_tokens(identified_texts(docs), self.score_tokens, UNIGRAM_SCORES)
 
-        def score_texts(rows: pa.RecordBatch, texts: list[bytes]) -> Columns:
-            tokens, bounds = _tokens(texts)
-            kinds, hashes = pd.factorize(tokens, sort=True)
-            counts = self.count(self._ids(hashes))
-            known, scores = (counts > 0)[kinds], np.log10(self.probability(counts))[kinds]
-            return rows["doc_id"], np.diff(bounds), segment_sums(known, bounds), segment_sums(scores, bounds)
+    def score_tokens(self, tokens: Tokens) -> Columns:
+        """The columns of ``score`` for one slice."""
+        counts, bounds = self.count(tokens.ids), tokens.bounds
+        known, scores = (counts > 0)[tokens.kinds], np.log10(self.probability(counts))[tokens.kinds]
+        return tokens.doc_ids, np.diff(bounds), segment_sums(known, bounds), segment_sums(scores, bounds)
 
-        schema = "doc_id long, n_tokens long, n_known long, unigram_score double"
-        return map_texts(identified_texts(docs), score_texts, schema, SLICE_BYTES)
+    def _taken_apart(self, rows: pa.RecordBatch, texts: list[bytes]) -> Columns:
+        """The parts of a slice. Kinds are numbered shard by shard, in the order in which the answers will be read."""
+        tokens, bounds = _tokens(texts)
+        kinds, hashes = pd.factorize(tokens, sort=True)
+        order = np.argsort(hashes % self.shards, kind="stable")
+        kinds, hashes = np.argsort(order)[kinds], hashes[order]
+        runs = run_bounds(hashes % self.shards)
+        names = np.concatenate((rows["doc_id"].to_numpy(), hashes[runs[:-1]] % self.shards))
+        numbers = lists(np.concatenate((kinds, hashes)), np.concatenate((bounds, len(kinds) + runs[1:])))
+        return np.full(len(names), names[0]), np.arange(len(names)) < len(texts), names, numbers
+
+    def _answered(self, asked: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        """The parts that ask a shard, with ids in place of their hashes."""
+        for parts in asked:
+            hashes, bounds = segments(parts["numbers"])
+            yield parts["slice"], parts["is_text"], parts["name"], lists(self._ids(hashes), bounds)
 
     def _ids(self, hashes: np.ndarray) -> np.ndarray:
         ids = np.full(len(hashes), self.size)
@@ -112,6 +156,15 @@ class Vocabulary:
         return ids
 
 
+def _put_together(batches: Iterator[pa.RecordBatch]) -> Iterator[Tokens]:
+    """The slices of sorted parts, in which the shards' answers come before the texts."""
+    for _, runs in groupby(key_runs(batches, "slice"), itemgetter(0)):
+        parts = pa.Table.from_batches(rows for _, rows in runs)
+        names, numbers = parts["name"].combine_chunks(), parts["numbers"].combine_chunks()
+        answers = np.count_nonzero(~parts["is_text"].to_numpy())
+        yield Tokens(names[answers:], *segments(numbers[answers:]), segments(numbers[:answers])[0])
+
+
 def _tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of each text's lower-cased words and of its end, and the texts' bounds among them."""
     words = Words.of(texts)
