@@ -100,6 +100,13 @@ def test_a_very_long_text_is_counted_whole_and_word_order_matters(spark):
     assert scores[1] > scores[2] + 20
 
 
+def test_partial_scores_are_added_from_stored_rows_and_never_from_texts_sliced_again(spark, tmp_path):
+    documents(spark, ODD_TEXTS).write.parquet(path := str(tmp_path / "docs"))
+    docs = spark.read.parquet(path)
+    sources = TrigramModel.fit(docs).score(docs).inputFiles()
+    assert sources and not set(sources) & set(docs.inputFiles())
+
+
 def test_a_model_of_nothing_scores_zero_and_no_documents_give_no_rows(spark):
     model = TrigramModel.fit(documents(spark, []))
     assert tuples(model.score(documents(spark, {1: "any words"}))) == [(1, 0.0)]

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.llm.arrays import GOLDEN, bounds_of, owners, run_bounds, run_starts, segment_sums
-from tillworks.llm.frames import identified_texts
+from tillworks.llm.frames import identified_texts, stored
 from tillworks.llm.tasks import Columns, key_runs, lists, map_partitions
 from tillworks.llm.trie import Level, map_arrays, write_shards
 from tillworks.llm.vocabulary import Tokens, Vocabulary
@@ -83,7 +83,8 @@ class TrigramModel:
         # Any task can map any shard, so Spark may split the queries of a shard that is asked very often.
         asked = asked.hint("rebalance", "shard").sortWithinPartitions("shard")
         # Answers travel back in the blocks that asked. Those of one slice of documents meet in one task.
-        answers = map_partitions(asked, self._answer, "slice long, doc_ids array<long>, units array<long>")
+        # They are stored first, because a task that is run again may cut its rows into other slices.
+        answers = stored(map_partitions(asked, self._answer, "slice long, doc_ids array<long>, units array<long>"))
         answers = answers.repartition("slice").sortWithinPartitions("slice")
         sums = map_partitions(answers, _added, "doc_id long, units long")
         return sums.groupBy("doc_id").agg((F.sum("units") * _SCORE_UNIT).alias("score"))
