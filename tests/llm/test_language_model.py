@@ -68,6 +68,8 @@ def test_scores_match_the_unquantised_model_however_it_is_sharded(spark, tokens_
     assert_same_rows(model.vocabulary.score(docs), [(key, *plain.unigram_row(text)) for key, text in texts.items()])
     scores = tuples(model.score(docs))
     assert sorted(doc_id for doc_id, _ in scores) == sorted(texts)
+    both = [(doc_id, *plain.unigram_row(texts[doc_id]), score) for doc_id, score in scores]
+    assert_same_rows(model.score_with_unigrams(docs), both)
     for doc_id, score in scores:
         assert score == pytest.approx(plain.score(texts[doc_id]), abs=QUANTUM * len(plain.trigrams(texts[doc_id])))
 
@@ -111,3 +113,4 @@ def test_a_model_of_nothing_scores_zero_and_no_documents_give_no_rows(spark):
     model = TrigramModel.fit(documents(spark, []))
     assert tuples(model.score(documents(spark, {1: "any words"}))) == [(1, 0.0)]
     assert model.score(documents(spark, [])).isEmpty()
+    assert model.score_with_unigrams(documents(spark, [])).isEmpty()

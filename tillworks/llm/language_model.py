@@ -28,7 +28,8 @@ from tillworks.llm.arrays import GOLDEN, bounds_of, owners, run_bounds, run_star
 from tillworks.llm.frames import identified_texts, stored
 from tillworks.llm.tasks import Columns, key_runs, lists, map_partitions
 from tillworks.llm.trie import Level, map_arrays, write_shards
-from tillworks.llm.vocabulary import Tokens, Vocabulary
+from tillworks.llm.vocabulary import UNIGRAM_COLUMNS, UNIGRAM_SCORES, Tokens, Vocabulary
+from tillworks.operators.joins import never_broadcast
 from tillworks.session import shared_folder
 from tillworks.sources.files import Files
 
@@ -37,6 +38,8 @@ _ID_MASK = (1 << _ID_BITS) - 1
 _TOKENS_AT_ONCE = 1 << 18
 # Partial scores are added as whole multiples of this, so their order does not matter.
 _SCORE_UNIT = 2.0**-16
+# What a block carries to its shard and back. The first of a slice takes the slice's unigram scores along.
+_SENDER = f"slice long, doc_ids array<long>, unigrams array<struct<{UNIGRAM_SCORES}>>"
 
 
 @dataclass(frozen=True)
@@ -78,16 +81,23 @@ class TrigramModel:
         that share an id are one document (see ``one_row_per_id``). Other columns are ignored; no rows
         give no rows.
         """
-        schema = "shard long, size long, block binary, slice long, doc_ids array<long>, tokens array<long>"
+        return _totals(self._answers(docs))
+
+    def score_with_unigrams(self, docs: DataFrame) -> DataFrame:
+        """The columns of ``Vocabulary.score`` and of ``score`` together, from one pass over the texts."""
+        answers = self._answers(docs)
+        return never_broadcast(answers.select(F.inline("unigrams"))).join(_totals(answers), "doc_id")
+
+    def _answers(self, docs: DataFrame) -> DataFrame:
+        """Each shard's partial scores, in the blocks that asked for them.
+
+        They are stored, because a task that is run again may cut its rows into other slices.
+        """
+        schema = f"shard long, size long, block binary, {_SENDER}, tokens array<long>"
         asked = self.vocabulary.map_tokens(identified_texts(docs), self._route_trigrams, schema)
         # Any task can map any shard, so Spark may split the queries of a shard that is asked very often.
         asked = asked.hint("rebalance", "shard").sortWithinPartitions("shard")
-        # Answers travel back in the blocks that asked. Those of one slice of documents meet in one task.
-        # They are stored first, because a task that is run again may cut its rows into other slices.
-        answers = stored(map_partitions(asked, self._answer, "slice long, doc_ids array<long>, units array<long>"))
-        answers = answers.repartition("slice").sortWithinPartitions("slice")
-        sums = map_partitions(answers, _added, "doc_id long, units long")
-        return sums.groupBy("doc_id").agg((F.sum("units") * _SCORE_UNIT).alias("score"))
+        return stored(map_partitions(asked, self._answer, f"{_SENDER}, units array<long>"))
 
     def _shard_of(self, pairs: np.ndarray) -> np.ndarray:
         return ((pairs * GOLDEN >> 32) * self.shards >> 32).astype(np.min_scalar_type(self.shards))
@@ -129,9 +139,15 @@ class TrigramModel:
         shard, row = shard[order], owners(tokens.bounds)[order]
         runs = run_bounds(shard, row)
         runs_of_shards = run_bounds(shard[runs[:-1]])
-        documents = lists(tokens.doc_ids.take(row[runs[:-1]]), runs_of_shards), lists(np.diff(runs), runs_of_shards)
-        slice_name = pa.repeat(tokens.doc_ids[0], len(runs_of_shards) - 1)
-        return *_blocks(shard, pairs[order], earlier[order]), slice_name, *documents
+        blocks = len(runs_of_shards) - 1
+        unigrams = pa.StructArray.from_arrays(self.vocabulary.score_tokens(tokens), list(UNIGRAM_COLUMNS))
+        return (
+            *_blocks(shard, pairs[order], earlier[order]),
+            pa.repeat(tokens.doc_ids[0], blocks),
+            lists(tokens.doc_ids.take(row[runs[:-1]]), runs_of_shards),
+            lists(unigrams, np.append(0, np.full(blocks, len(unigrams)))),
+            lists(np.diff(runs), runs_of_shards),
+        )
 
     def _answer(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for (shard,), runs in groupby(key_runs(batches, "shard"), itemgetter(0)):
@@ -141,7 +157,8 @@ class TrigramModel:
                 scores = self._token_scores(levels, *_unpacked(part, 3))
                 sums = segment_sums(scores, bounds_of(part["tokens"].flatten().to_numpy()))
                 documents = bounds_of(part["doc_ids"].value_lengths().to_numpy())
-                yield part["slice"], part["doc_ids"], lists(np.rint(sums / _SCORE_UNIT).astype(np.int64), documents)
+                units = lists(np.rint(sums / _SCORE_UNIT).astype(np.int64), documents)
+                yield part["slice"], part["doc_ids"], part["unigrams"], units
 
     def _token_scores(
         self, levels: tuple[Level, ...] | None, last: np.ndarray, previous: np.ndarray, earlier: np.ndarray
@@ -182,6 +199,13 @@ class TrigramModel:
         return self.strength * np.sqrt(counts + 1)
 
 
+def _totals(answers: DataFrame) -> DataFrame:
+    """Each document's ``score``. The answers to one slice meet in one task, so few rows are left to be grouped."""
+    answers = answers.drop("unigrams").repartition("slice").sortWithinPartitions("slice")
+    sums = map_partitions(answers, _added, "doc_id long, units long")
+    return sums.groupBy("doc_id").agg((F.sum("units") * _SCORE_UNIT).alias("score"))
+
+
 def _added(answers: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in answers:
         parts = pa.table({name: batch[name].flatten() for name in ("doc_ids", "units")})

@@ -63,8 +63,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under a trigram model of four fifths of them, and under its unigrams."""
     docs, held_out = read(spark, data_dir, "documents"), _fold() == 1
     model = TrigramModel.fit(docs.where(~held_out))
-    scores = model.vocabulary.score(docs).join(model.score(docs), "doc_id")
-    return scores.select(
+    return model.score_with_unigrams(docs).select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",

@@ -20,7 +20,8 @@ from tillworks.llm.words import Words
 from tillworks.operators.ordering import with_position
 
 SLICE_BYTES = 4 << 20
-UNIGRAM_SCORES = "doc_id long, n_tokens long, n_known long, unigram_score double"
+UNIGRAM_COLUMNS = {"doc_id": "long", "n_tokens": "long", "n_known": "long", "unigram_score": "double"}
+UNIGRAM_SCORES = ", ".join(f"{name} {kind}" for name, kind in UNIGRAM_COLUMNS.items())
 # The end of a text is a token too. It has the hash of the empty word.
 _END = 0
 # A slice in parts: per text its id and its tokens' kinds, and per shard its number and the hashes that it is asked.
