@@ -5,19 +5,26 @@ import pytest
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, documents, odd_documents
 from tests.support.tables import assert_same_rows
-from tillworks.llm.exact_dedup import drop_duplicates, duplicate_groups
+from tillworks.llm.exact_dedup import _probably_in, drop_duplicates, duplicate_groups
 
 LONG = "word " * 300_000
 TEXTS = ODD_TEXTS | {20: f"{LONG}a", 21: f"{LONG}b", 22: f"{LONG}\na", 23: "two", 24: " "}
 TEXTS |= dict.fromkeys(range(100, 400), "a text with\r\nmany copies")
 
 
-@pytest.mark.parametrize("broadcast_rows", [0, 1000])
-def test_texts_of_equal_length_and_beginning_are_told_apart(spark, broadcast_rows):
-    groups = duplicate_groups(odd_documents(spark, TEXTS), broadcast_rows=broadcast_rows)
+@pytest.mark.parametrize("filter_words", [1, 1000])
+def test_texts_of_equal_length_and_beginning_are_told_apart(spark, filter_words):
+    groups = duplicate_groups(odd_documents(spark, TEXTS), filter_words=filter_words)
     assert_same_rows(groups, brute_force.duplicate_groups(TEXTS))
 
 
+def test_a_filter_smaller_than_the_survivors_finds_them_all_and_few_others(spark):
+    docs = spark.range(-20_000, 20_000).toDF("doc_id")
+    picked = _probably_in(docs, docs.where("doc_id % 4 = 0"), filter_words=1000)
+    counts = dict(picked.groupBy(picked.doc_id % 4 == 0).count().collect())
+    assert counts[True] == 10_000 and counts[False] < 0.1 * 30_000
+
+
 def test_the_first_of_each_group_stays_once_with_all_its_columns(spark):
     docs = odd_documents(spark, ODD_TEXTS)
     kept = drop_duplicates(docs)

@@ -17,12 +17,13 @@ def normalised(text: Column) -> Column:
     return F.regexp_replace(F.coalesce(text, F.lit("")), r"\s{2,}|[\t-\r]", " ")
 
 
-def duplicate_groups(docs: DataFrame, prefix_length: int = 128, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+def duplicate_groups(docs: DataFrame, prefix_length: int = 128, filter_words: int = BROADCAST_ROWS) -> DataFrame:
     """For each document: ``doc_id``, ``keep_id`` (the smallest id with an equal text) and ``group_size``.
 
     Texts are equal if they are after ``normalised``, so null and empty texts form one group, and
     texts of any length are compared whole. Rows without an id are left out, and rows that share an
     id are one document (see ``one_row_per_id``). Other columns are ignored; no rows give no rows.
+    ``filter_words`` changes only the cost; a word for every ten survivors spares nine in ten other texts their hash.
     """
     texts = one_row_per_id(docs.select("doc_id", "text"))
     keys = texts.select("doc_id", normalised(F.col("text")).alias("text")).select(
@@ -34,7 +35,8 @@ def duplicate_groups(docs: DataFrame, prefix_length: int = 128, broadcast_rows:
     for refinement in (["length"], ["length", "prefix"]):
         survivors = with_group_values(survivors, refinement, having="size > 1", size=F.count("*")).drop("size")
 
-    digests = stored(_digests(texts, stored(survivors.select("doc_id")), broadcast_rows))
+    digest = F.unhex(F.sha2(normalised(F.col("text")), 256)).alias("digest")
+    digests = stored(_probably_in(texts, survivors, filter_words).select("doc_id", digest))
     groups = with_group_values(digests, ["digest"], keep_id=F.min("doc_id"), group_size=F.count("*"))
     return keys.join(groups, "doc_id", "left").select(
         "doc_id",
@@ -48,13 +50,14 @@ def drop_duplicates(docs: DataFrame) -> DataFrame:
     return without(one_row_per_id(docs), duplicate_groups(docs).where("doc_id != keep_id"))
 
 
-def _digests(texts: DataFrame, ids: DataFrame, broadcast_rows: int) -> DataFrame:
-    """The full hash of the documents in ``ids``.
+def _probably_in(texts: DataFrame, survivors: DataFrame, filter_words: int) -> DataFrame:
+    """The texts of all ``survivors`` and of a few others, picked in the scan by a blocked Bloom filter of their ids.
 
-    Few ids are sent to the scan. With more, the hash is taken before the join, which costs less
-    than shuffling the texts to meet them.
+    The filter is broadcast. It has at most ``filter_words`` words of 64 bits, however many survive. A text
+    that slips through costs a hash and changes no result, since it equals no other.
     """
-    digest = F.unhex(F.sha2(normalised(F.col("text")), 256)).alias("digest")
-    if ids.count() <= broadcast_rows:
-        return texts.join(F.broadcast(ids), "doc_id").select("doc_id", digest)
-    return texts.select("doc_id", digest).join(ids, "doc_id")
+    word = F.pmod(F.xxhash64("doc_id"), F.lit(filter_words))
+    mask = F.expr("shiftleft(1L, hash(doc_id, 1) & 63) | shiftleft(1L, hash(doc_id, 2) & 63)")
+    words = survivors.groupBy(word.alias("word")).agg(F.bit_or(mask).alias("bits"))
+    is_set = (word == F.col("word")) & (F.col("bits").bitwiseAND(mask) == mask)
+    return texts.join(F.broadcast(stored(words)), is_set, "left_semi")
