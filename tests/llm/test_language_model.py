@@ -109,6 +109,15 @@ def test_partial_scores_are_added_from_stored_rows_and_never_from_texts_sliced_a
     assert sources and not set(sources) & set(docs.inputFiles())
 
 
+def test_a_model_that_is_loaded_again_gives_the_same_scores(spark, tmp_path):
+    docs = documents(spark, ODD_TEXTS)
+    model = TrigramModel.fit(docs.where("doc_id < 10"), str(tmp_path), strength=3.5, tokens_per_shard=200)
+    loaded = TrigramModel.load(model.vocabulary.folder)
+    assert sorted(tuples(loaded.score_with_unigrams(docs))) == sorted(tuples(model.score_with_unigrams(docs)))
+    with pytest.raises(FileNotFoundError):
+        TrigramModel.load(f"file:{tmp_path}")
+
+
 def test_a_model_of_nothing_scores_zero_and_no_documents_give_no_rows(spark):
     model = TrigramModel.fit(documents(spark, []))
     assert tuples(model.score(documents(spark, {1: "any words"}))) == [(1, 0.0)]

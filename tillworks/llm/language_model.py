@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from tillworks.llm.arrays import GOLDEN, bounds_of, owners, run_bounds, run_starts, segment_sums
 from tillworks.llm.frames import identified_texts, stored
 from tillworks.llm.tasks import Columns, key_runs, lists, map_partitions
-from tillworks.llm.trie import Level, map_arrays, write_shards
+from tillworks.llm.trie import Level, map_arrays, write_arrays, write_shards
 from tillworks.llm.vocabulary import UNIGRAM_COLUMNS, UNIGRAM_SCORES, Tokens, Vocabulary
 from tillworks.operators.joins import never_broadcast
 from tillworks.session import shared_folder
@@ -56,23 +56,32 @@ class TrigramModel:
     ) -> "TrigramModel":
         """Count every unigram, bigram and trigram of ``docs`` and write the trie.
 
-        It goes to a new subfolder of ``folder``, which all executors must reach; by default it lasts
-        as long as the session. The number of shards follows the corpus. Documents are read as in
-        ``score``. A model of no documents gives every text the score 0.
+        It goes to a new subfolder of ``folder``, which all executors must reach, and a later session can
+        ``load`` it from there; by default it lasts as long as the session. The number of shards follows
+        the corpus. Documents are read as in ``score``. A model of no documents gives every text the score 0.
         """
         spark = docs.sparkSession
         files = Files(spark, folder or shared_folder(spark))
-        folder = f"{files.absolute(folder or files.folder_until_exit(shared_folder(spark)))}/model-{uuid.uuid4().hex}"
+        path = f"{files.absolute(folder or files.folder_until_exit(shared_folder(spark)))}/model-{uuid.uuid4().hex}"
         texts = identified_texts(docs)
-        vocabulary = Vocabulary.fit(texts, folder, tokens_per_shard)
+        vocabulary = Vocabulary.fit(texts, path, tokens_per_shard)
         if vocabulary.size > _ID_MASK:
             raise ValueError(f"{vocabulary.size} distinct tokens do not fit {_ID_BITS}-bit ids.")
         model = cls(vocabulary, vocabulary.tokens // tokens_per_shard + 1, strength)
 
         counts = vocabulary.map_tokens(texts, model._count_trigrams, "shard long, size long, block binary")
-        write_shards(counts, model.shards, folder, "trigrams", model._encode_shard)
+        write_shards(counts, model.shards, path, "trigrams", model._encode_shard)
+        if folder:
+            shards = np.array([vocabulary.shards, model.shards])
+            write_arrays(path, "summary", [shards, np.array([strength]), vocabulary.first_ids, vocabulary.counts])
         return model
 
+    @classmethod
+    def load(cls, path: str) -> "TrigramModel":
+        """The model whose ``vocabulary.folder`` was ``path``. Its summary is written last, so it is never partial."""
+        (word_shards, shards), (strength,), first_ids, counts = map_arrays(path, "summary")
+        return cls(Vocabulary(path, int(word_shards), first_ids, counts), int(shards), float(strength))
+
     def score(self, docs: DataFrame) -> DataFrame:
         """For each document: ``doc_id`` and ``score``, the log10 probability of its whole text.
 
