@@ -118,6 +118,21 @@ def test_neighbours_are_exact_across_bulk_and_small_baskets(spark):
     assert_same_rows(found, wanted.items())
 
 
+def test_more_baskets_are_united_in_more_tasks(spark, capsys):
+    # Product 0 is in every basket, and the last basket is a bulk one.
+    dice = random.Random(9)
+    baskets = [[0, *dice.sample(range(1, 2000), size)] for size in [*[19] * 200, 300]]
+    items = [(number, product) for number, basket in enumerate(baskets) for product in basket]
+    reached = {}
+    for number, product in items:
+        reached.setdefault(product, set()).update(baskets[number])
+    found = neighbours_in(spark.createDataFrame(items, "order_id long, product_id long"), rows_per_task=790)
+    found.explain()
+    tasks = re.findall(r"hashpartitioning\(product_id#\w+, word#\w+, (\d+)\)", capsys.readouterr().out)
+    assert tasks and min(map(int, tasks)) > 50
+    assert_same_rows(found, [(product, len(others) - 1) for product, others in reached.items()])
+
+
 def test_names_dealt_into_lanes_match_as_before(spark):
     names = spark.range(60).selectExpr("'name' AS field", "id", "concat('lamp ', id) AS text")
     terms = spark.createDataFrame([("name", term) for term in ("%", "_______", "p 1", "nothing")], ["field", "term"])

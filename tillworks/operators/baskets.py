@@ -7,7 +7,7 @@ analysis here is exact, yet avoids spelling out the pairs of such baskets.
 import math
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.columns import or_zero
@@ -19,6 +19,8 @@ from tillworks.sources.tables import Shop
 
 # Baskets with more products than this are bulk baskets, and are cut into chunks of about this size.
 BULK_SIZE = 256
+# About how many rows one task groups. Items and bitmaps take many times their shuffled size in memory.
+ROWS_PER_TASK = 1_000_000
 
 _PAIR = ["product_a", "product_b"]
 # The two halves of a 128-bit hash of a set of baskets.
@@ -28,7 +30,8 @@ _CLASS = ["class_high", "class_low"]
 def basket_items(shop: Shop) -> DataFrame:
     """The distinct pairs of order_id and product_id."""
     existing = orders.ordered_lines(shop).join(catalog.products(shop), "product_id", "left_semi")
-    return existing.select("order_id", "product_id").distinct()
+    item, tasks = ("order_id", "product_id"), _tasks(existing.sparkSession, shop.order_lines.count())
+    return existing.select(*item).repartition(tasks, *item).distinct()
 
 
 def bought_together(items: DataFrame, min_baskets: int = 3, bulk_size: int = BULK_SIZE) -> DataFrame:
@@ -93,36 +96,49 @@ def copurchase_rank(items: DataFrame, iterations: int = 20, damping: float = 0.8
     return neighbours.join(scores, "product_id").select("product_id", "neighbours", "score")
 
 
-def neighbour_counts(sized: DataFrame, bulk_size: int = BULK_SIZE) -> DataFrame:
+def neighbour_counts(sized: DataFrame, bulk_size: int = BULK_SIZE, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Per product of stored basket items with their ``size``: how many other products share a basket with it.
 
     Baskets are compared as bitmaps in words of 64 products, which are numbered without gaps for that.
     Products in the same bulk baskets form a class. Those baskets are united once per class, in
     tiles of ``bulk_size`` classes, and each product then adds only what its small baskets hold besides.
+
+    Every item meets every word of its basket, which Spark cannot foresee from the size of the input.
+    The number of tasks therefore follows from a count of those meetings.
     """
     bulk = F.col("size") > bulk_size
     marks = (F.bit_xor(F.when(bulk, F.xxhash64(F.lit(half), "order_id")).otherwise(0)).alias(half) for half in _CLASS)
-    products = with_position(sized.groupBy("product_id").agg(*marks), [*_CLASS, "product_id"], "number")
+    traits = F.bool_or(bulk).alias("has_bulk"), (F.count("*") > rows_per_task // 4).alias("popular")
+    products = with_position(sized.groupBy("product_id").agg(*marks, *traits), [*_CLASS, "product_id"], "number")
     items = materialize(sized.join(products, "product_id"))
     words = items.groupBy("order_id", "size", F.shiftright("number", 6).alias("word"))
     words = materialize(words.agg(F.expr("bit_or(shiftleft(1L, int(number % 64)))").alias("bits")))
 
-    # A fixed number of partitions: a tile is small as input, so adaptive execution would merge them.
-    tiles, spread = F.ceil(F.col("size") / bulk_size), (shuffle_partitions(sized.sparkSession), "order_id", "tile")
+    # Fixed numbers of partitions: the joins' inputs are small, so adaptive execution would merge them.
+    def tasks_for(meetings: DataFrame) -> int:
+        return _tasks(sized.sparkSession, meetings.agg(F.sum("meetings")).first()[0] or 0, rows_per_task)
+
+    tiles = F.ceil(F.col("size") / bulk_size)
     classes = items.where(bulk).select("order_id", F.pmod(_CLASS[0], tiles).alias("tile"), *_CLASS).distinct()
+    widths = words.where(bulk).groupBy("order_id").agg(F.count("*").alias("meetings"))
+    bulk_tasks = tasks_for(lookup(classes, widths, "order_id"))
+    spread = (bulk_tasks, "order_id", "tile")
     tiled_words = words.where(bulk).withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
     reached = materialize(
         never_broadcast(classes.repartition(*spread))
         .join(tiled_words.repartition(*spread), ["order_id", "tile"])
+        .repartition(bulk_tasks, *_CLASS, "word")
         .groupBy(*_CLASS, "word")
         .agg(F.bit_or("bits").alias("counted"))
     )
+
+    tasks = tasks_for(words.where(~bulk).withColumnRenamed("size", "meetings"))
+    small = words.where(~bulk).repartition(tasks, "order_id")
+    by_class = (max(tasks, bulk_tasks), *_CLASS, "word")
+    with_bulk = _united_baskets(items.where(~bulk & F.col("has_bulk")), small, tasks).repartition(*by_class)
+    with_bulk = with_bulk.join(never_broadcast(reached.repartition(*by_class)), [*_CLASS, "word"], "left")
     further = (
-        items.where(~bulk)
-        .join(never_broadcast(words.where(~bulk)), "order_id")
-        .groupBy("product_id", *_CLASS, "word")
-        .agg(F.bit_or("bits").alias("bits"))
-        .join(reached, [*_CLASS, "word"], "left")
+        stack(with_bulk, _united_baskets(items.where(~F.col("has_bulk")), small, tasks))
         .groupBy("product_id")
         .agg(F.sum(F.bit_count(F.col("bits").bitwiseAND(F.bitwise_not(or_zero("counted"))))).alias("further"))
     )
@@ -131,6 +147,18 @@ def neighbour_counts(sized: DataFrame, bulk_size: int = BULK_SIZE) -> DataFrame:
     return counted.select("product_id", (or_zero("in_bulk") + or_zero("further") - 1).alias("neighbours"))
 
 
+def _tasks(spark: SparkSession, rows: int, rows_per_task: int = ROWS_PER_TASK) -> int:
+    return max(spark.sparkContext.defaultParallelism, math.ceil(rows / rows_per_task))
+
+
+def _united_baskets(items: DataFrame, words: DataFrame, tasks: int) -> DataFrame:
+    """Per product and word, the ``bits`` of all its baskets. Those of a popular product are united in two steps."""
+    key, united = ["product_id", *_CLASS, "word"], F.bit_or("bits").alias("bits")
+    met = items.repartition(tasks, "order_id").join(never_broadcast(words), "order_id")
+    thinned = stack(met.where("NOT popular").select(*key, "bits"), met.where("popular").groupBy(*key).agg(united))
+    return thinned.repartition(tasks, "product_id", "word").groupBy(*key).agg(united)
+
+
 def _page_rank(sized: DataFrame, iterations: int, damping: float) -> DataFrame:
     chunks = materialize(_chunks(sized, BULK_SIZE).select("order_id", "products"))
     members = F.explode("products").alias("product_id")
